@@ -9,10 +9,13 @@ from tests.support import make_data
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The inputs are tiny, so the time goes into compiling and into tracing call sites.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and off the hour, to show that no result depends on the time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -2,17 +2,18 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wordtide.plans.statements import statement
+from wordtide.plans.statements import statement, with_definitions
 from wordtide.sources.tables import ALL_TABLES, Table
 
 # 2024-03-01 01:00 UTC, the start of an hour.
@@ -36,8 +37,8 @@ def cell_write(write_id, word, n, *, batch=T0, at=None, row_key=None, family="wo
     return write_id, f"{batch} ms" if row_key is None else row_key, family, qualifier, value, batch if at is None else at
 
 
-def as_arrow(table: Table, rows: Sequence[tuple]) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(table.schema))
+def as_arrow(ddl: str, rows: Sequence[tuple]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
     columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
     typed = [
         pa.array(values, pa.timestamp("ms", "UTC") if pa.types.is_timestamp(field.type) else field.type)
@@ -46,13 +47,27 @@ def as_arrow(table: Table, rows: Sequence[tuple]) -> pa.Table:
     return pa.table(typed, names=schema.names).cast(schema)
 
 
+def small(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(as_arrow(ddl, rows))
+
+
+def frame(spark: SparkSession, table: Table, rows: Sequence[tuple]) -> DataFrame:
+    return small(spark, table.schema, rows)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, data_type: str) -> list:
+    """The result of a column function for each value, in order."""
+    rows = small(spark, f"number int, value {data_type}", list(enumerate(values)))
+    return [result for _, result in rows_of(rows.select("number", function(F.col("value")).alias("result")))]
+
+
 def add_files(data_dir: Path, table: Table, *files: Sequence[tuple]) -> None:
     """Add one Parquet file per list of rows, dated so that a stream reads them in the order added."""
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
     for number, rows in enumerate(files, start=len(list(folder.iterdir()))):
         path = folder / f"part-{number:03}.parquet"
-        pq.write_table(as_arrow(table, rows), path)
+        pq.write_table(as_arrow(table.schema, rows), path)
         os.utime(path, (T0 // 1000 + number,) * 2)
 
 
@@ -72,8 +87,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, query: str) -> list[tuple]:
+    """The rows of a query that may use the statements' shared definitions."""
     with connect(data_dir) as connection:
-        return connection.sql(query).fetchall()
+        return connection.sql(with_definitions(query)).fetchall()
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

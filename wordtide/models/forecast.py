@@ -27,17 +27,18 @@ def forecast_counts(counts: DataFrame, test_minutes: int = 20) -> DataFrame:
     earlier minutes. Every forecast uses only the minutes before its own.
     """
     counts = materialize(counts, "minute_counts")
-    traffic = materialize(forecast_traffic(counts.groupBy(MINUTE).agg(F.sum("n").alias("total"))), "traffic")
-    aged = counts.join(traffic.select(MINUTE, "age"), MINUTE)
+    minutes = materialize(_numbered(counts.groupBy(MINUTE).agg(F.sum("n").alias("total"))), "minutes")
+    aged = counts.join(minutes.select(MINUTE, "age"), MINUTE)
 
-    n_training = traffic.agg(F.count_if(F.col("age") > test_minutes)).scalar()
+    n_training = minutes.agg(F.count_if(F.col("age") > test_minutes)).scalar()
     recent = F.when(F.col("age") <= test_minutes + SHARE_MINUTES, F.struct("age", "n"))
     regular = (
         aged.groupBy("word")
         .agg(F.count_if(F.col("age") > test_minutes).alias("present"), F.collect_list(recent).alias("recent"))
         .where((F.col("present") >= 1) & (2 * F.col("present") >= n_training))
     )
-    targets = traffic.where(F.col("age") <= test_minutes).agg(F.collect_list(F.struct(*traffic.columns))).scalar()
+    traffic = _forecast_traffic(minutes, test_minutes)
+    targets = traffic.agg(F.collect_list(F.struct(*traffic.columns))).scalar()
     return regular.select("word", "recent", F.inline(targets)).select(
         "word",
         MINUTE,
@@ -46,35 +47,41 @@ def forecast_counts(counts: DataFrame, test_minutes: int = 20) -> DataFrame:
     )
 
 
-def forecast_traffic(totals: DataFrame) -> DataFrame:
-    """For `(minute_end_ms, total)`, each minute's `expected_total`, judged from earlier minutes alone.
-
-    A sine wave of every candidate length is fitted to the last hour, and the length with the least
-    error in that hour is believed; without enough history the last total is repeated. `age` counts
-    the minutes back from 1, and `past_total` sums the minutes over which shares are taken.
-    """
+def _numbered(totals: DataFrame) -> DataFrame:
+    """Add each minute's `age`, counted back from 1, and the `past_total` over which shares are taken."""
     # There is one row per minute here, whatever the traffic.
     in_time = Window.orderBy(MINUTE)
-    minutes = totals.withColumns(
+    return totals.withColumns(
         {
             "age": F.row_number().over(Window.orderBy(F.desc(MINUTE))),
             "last_total": F.lag("total").over(in_time),
             "past_total": F.sum("total").over(in_time.rowsBetween(-SHARE_MINUTES, -1)),
         }
     )
+
+
+def _forecast_traffic(minutes: DataFrame, test_minutes: int) -> DataFrame:
+    """The `expected_total` of each test minute, judged from earlier minutes alone.
+
+    A sine wave of every candidate length is fitted to the last hour, and the length with the least
+    error in that hour is believed; without enough history the last total is repeated.
+    """
     of_cycle = Window.partitionBy("cycle").orderBy(MINUTE)
     last_hour = of_cycle.rowsBetween(-CYCLE_FIT_MINUTES, -1)
     phase = 2 * math.pi * F.pmod(F.col(MINUTE) / MINUTE_MS, F.col("cycle")) / F.col("cycle")
     waves = (
-        minutes.withColumn("cycle", F.explode(F.lit(list(CYCLE_LENGTHS))))
+        minutes.where(F.col("age") <= test_minutes + 2 * CYCLE_FIT_MINUTES + 1)
+        .withColumn("cycle", F.explode(F.lit(list(CYCLE_LENGTHS))))
         .withColumns({"sin": F.sin(phase), "cos": F.cos(phase)})
         .withColumn("wave", _fitted_wave(last_hour))
     )
     corrected = F.col("wave") + PERSISTENCE * F.lag(F.col("total") - F.col("wave")).over(of_cycle)
     candidates = waves.withColumn("expected_total", F.greatest(F.coalesce(corrected, "last_total"), F.lit(0.0)))
     judged = candidates.withColumn("error", F.sum(F.abs(F.col("total") - F.col("expected_total"))).over(last_hour))
-    return judged.groupBy(MINUTE, "age", "past_total").agg(
-        F.min_by("expected_total", F.struct("error", "cycle")).alias("expected_total")
+    return (
+        judged.where(F.col("age") <= test_minutes)
+        .groupBy(MINUTE, "age", "past_total")
+        .agg(F.min_by("expected_total", F.struct("error", "cycle")).alias("expected_total"))
     )
 
 

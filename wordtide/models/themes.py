@@ -1,7 +1,122 @@
-"""Themes learnt without labels."""
+"""Themes learnt without labels, as a mixture of word distributions.
 
+A message of ten words is about one thing, so each is taken to come from a single theme (Nigam and
+others, 2000). That fits short texts better than latent Dirichlet allocation and settles in a few
+passes. Each pass reads all records in place and shuffles only one table of sums per task; the model,
+a number per term and theme, has a fixed size.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.functions.clock import arrival_minute
+from wordtide.functions.text import reading_terms
+from wordtide.operators.log import records
+from wordtide.operators.words import lines
+from wordtide.store.workspace import cached, materialize
+
+# The part of every theme that is ordinary language; it keeps common words from deciding a theme.
+BACKGROUND = 0.3
+# Themes start as ordinary language, each term's likelihood changed at random by about this part.
+INITIAL_SPREAD = 0.1
+# A longer record weighs as much as one of this many terms, so that it cannot claim a theme for itself.
+FULL_WEIGHT_TERMS = 20
+
+Belonging = Callable[[pa.ListArray], np.ndarray]
+
+
+def theme_shares(
+    messages: DataFrame,
+    stop_words: DataFrame,
+    n_themes: int = 12,
+    n_leading: int = 10,
+    iterations: int = 8,
+    vocabulary_size: int = 2**16,
+    min_records: int = 5,
+    seed: int = 0,
+) -> DataFrame:
+    """Each `theme` with its `leading_words` and its `share` of the records of every minute.
+
+    Themes are made of the `vocabulary_size` most widespread terms that are no stop words and occur in
+    `min_records` records. A minute's shares are those of its records with such a term, and add up to 1.
+    """
+    documents, vocabulary = _documents(messages, stop_words, vocabulary_size, min_records)
+    evidence = np.random.default_rng(seed).normal(0, INITIAL_SPREAD, (len(vocabulary), n_themes))
+    counts, sizes = np.zeros_like(evidence), np.ones(n_themes)
+    for _ in range(iterations):
+        counts = _expected_counts(documents, _belonging(evidence, sizes), evidence.shape)
+        sizes = counts.sum(axis=0) + 1
+        overall = counts.sum(axis=1, keepdims=True) / sizes.sum()
+        evidence = np.log((1 - BACKGROUND) * counts / sizes / overall + BACKGROUND)
+
+    # A leading word is both frequent in its theme and typical of it.
+    best = np.argsort(-counts * evidence, axis=0, kind="stable")[:n_leading]
+    leading = F.lit([[vocabulary[term] for term in terms] for terms in best.T]).cast("array<array<string>>")
+    shares = _minute_shares(documents, _belonging(evidence, sizes))
+    return shares.select("theme", leading[F.col("theme")].alias("leading_words"), "minute_end_ms", "share")
+
+
+def _documents(
+    messages: DataFrame, stop_words: DataFrame, vocabulary_size: int, min_records: int
+) -> tuple[DataFrame, list[str]]:
+    """The records as `(minute_end_ms, terms)`, each term once and as its place in the vocabulary."""
+    kept = F.array_except(reading_terms(F.col("line")), stop_words.agg(F.collect_set(F.lower("word"))).scalar())
+    texts = lines(records(messages, arrival_minute(), "msg_value").dropna(subset="msg_value"), "minute_end_ms")
+    with cached(texts.select("minute_end_ms", kept.alias("text"))) as split:
+        numbering = CountVectorizer(inputCol="text", outputCol="held", vocabSize=vocabulary_size, minDF=min_records)
+        model = numbering.fit(split)
+        numbered = model.transform(split).select("minute_end_ms", F.unwrap_udt("held")["indices"].alias("terms"))
+        return materialize(numbered, "documents").where(F.array_size("terms") > 0), model.vocabulary
+
+
+def _belonging(evidence: np.ndarray, sizes: np.ndarray) -> Belonging:
+    """A function from records to the probability of every theme for each.
+
+    `evidence` is, per term and theme, the logarithm of how much likelier the term is there than
+    overall. Like the other functions that run in tasks, it needs no copy of this package.
+    """
+
+    def belonging(terms: pa.ListArray) -> np.ndarray:
+        lengths = terms.value_lengths().to_numpy()
+        scores = np.add.reduceat(evidence[terms.flatten().to_numpy()], lengths.cumsum() - lengths) + np.log(sizes)
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    return belonging
+
+
+def _expected_counts(documents: DataFrame, belonging: Belonging, shape: tuple[int, int]) -> np.ndarray:
+    """Share every record's terms among the themes by its belonging, and sum per term and theme."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            lengths = batch["terms"].value_lengths().to_numpy()
+            weights = belonging(batch["terms"]) * np.minimum(1, FULL_WEIGHT_TERMS / lengths)[:, None]
+            np.add.at(sums, batch["terms"].flatten().to_numpy(), weights.repeat(lengths, axis=0))
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "n": sums.flat[cells]})
+
+    partial = documents.select("terms").mapInArrow(partial_sums, "cell long, n double")
+    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(shape)
+    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    return counts
+
 
+def _minute_shares(documents: DataFrame, belonging: Belonging) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def probabilities(terms: pa.Array) -> pa.Array:
+        return pa.array(list(belonging(terms)), pa.list_(pa.float64()))
 
-def theme_shares(messages: DataFrame, stop_words: DataFrame, n_themes: int = 12) -> DataFrame:
-    raise NotImplementedError
+    mixed = documents.withColumn("belonging", probabilities("terms"))
+    return (
+        mixed.select("minute_end_ms", F.posexplode_outer("belonging").alias("theme", "probability"))
+        .groupBy("theme", "minute_end_ms")
+        .agg(F.avg("probability").alias("share"))
+    )

@@ -95,11 +95,11 @@ def period_counts(counts: DataFrame, length_ms: int, name: str) -> DataFrame:
 def scan(writes: DataFrame, limit: int) -> DataFrame:
     """The current cells of the first `limit` rows in key order, numbered within the row and decoded.
 
-    The keys are found first, so only the writes to those rows are resolved. A row can be as wide as
-    a batch's vocabulary, so it is numbered in pieces, by the leading bytes of the qualifier.
+    The last key is found first and becomes a filter on the files. A row can be as wide as a batch's
+    vocabulary, so it is numbered in pieces, by the leading bytes of the qualifier.
     """
-    first_rows = writes.select("row_key").distinct().orderBy("row_key").limit(limit)
-    cells = current_cells(writes.join(first_rows, "row_key", "left_semi"))
+    last_key = writes.select("row_key").distinct().orderBy("row_key").limit(limit).agg(F.max("row_key")).scalar()
+    cells = current_cells(writes.where(F.col("row_key") <= last_key))
     numbered = running(
         cells,
         keys=["row_key"],

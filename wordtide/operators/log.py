@@ -8,6 +8,7 @@ from wordtide.functions.text import byte_length, is_malformed
 from wordtide.operators.ordered import running, with_previous
 from wordtide.operators.words import words
 from wordtide.sources.tables import PARTITION_KEY, RECORD_KEY
+from wordtide.store.workspace import materialize
 
 OFFSETS_PER_BLOCK = 2**18
 
@@ -69,19 +70,22 @@ def offsets_for_times(messages: DataFrame, step_ms: int = MINUTE_MS) -> DataFram
     ranked = running(
         records(messages, mark), PARTITION_KEY, ["msg_offset"], offset_block(), descending=True, to_read=(F.sum, F.lit(1))
     )
-    arrived = ranked.groupBy(*PARTITION_KEY, "mark_ms").agg(
-        F.min("msg_offset").alias("start_offset"), F.max("to_read").alias("records_to_read")
+    steps = ranked.groupBy(*PARTITION_KEY, "mark_ms").agg(
+        F.min("msg_offset").alias("start_offset"),
+        F.max("to_read").alias("records_to_read"),
+        F.max("msg_offset").alias("last_offset"),
     )
-    all_marks = messages.agg(F.collect_set(mark)).scalar()
+    arrived = materialize(steps, "steps")
     at_end = (
-        messages.groupBy(*PARTITION_KEY)
-        .agg((F.max("msg_offset") + 1).alias("start_offset"), F.lit(0).alias("records_to_read"))
-        .withColumn("mark_ms", F.explode(all_marks))
+        arrived.groupBy(*PARTITION_KEY)
+        .agg((F.max("last_offset") + 1).alias("start_offset"), F.lit(0).alias("records_to_read"))
+        .withColumn("mark_ms", F.explode(arrived.agg(F.collect_set("mark_ms")).scalar()))
     )
     # At most two rows per partition and step; the default frame includes both rows of a mark.
     from_mark_on = Window.partitionBy(*PARTITION_KEY).orderBy(F.desc("mark_ms"))
     return (
-        arrived.unionByName(at_end)
+        arrived.drop("last_offset")
+        .unionByName(at_end)
         .select(
             "mark_ms",
             *PARTITION_KEY,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import BATCH_MS, batch_time
 from wordtide.operators import cells, store_upkeep, words
-from wordtide.sources.replay import replay
+from wordtide.sources.replay import replay, replay_in_parts
 from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, DOCUMENTS, MESSAGES, OFFSET_COMMITS, RECORD_KEY
 from wordtide.store.cell_store import CellStore
 from wordtide.store.period_log import Span
@@ -34,7 +34,7 @@ def stream_word_count(
 def live_word_count(spark: SparkSession, data_dir: str, triggers: int = 3, output: str | None = None) -> DataFrame:
     """Run the job on its own two-second clock until the input ends, and total each word's stored counts."""
     root = output_folder(spark, output, "store")
-    messages = replay(spark, MESSAGES, data_dir, triggers)
+    messages = replay_in_parts(spark, MESSAGES, data_dir, root, triggers)
     job = CountJob(messages, CellStore.create(spark, root), root, clock=trigger_time(), skip_nulls=True)
     stored = cells.decode_cells(job.run(every_ms=BATCH_MS))
     return stored.groupBy("word").agg(F.sum("n").alias("total"), F.count("*").alias("stored_rows"))
@@ -43,7 +43,7 @@ def live_word_count(spark: SparkSession, data_dir: str, triggers: int = 3, outpu
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fail the job just after a write and restart it; the counts are those of a run that never stopped."""
     root = output_folder(spark, output, "store")
-    messages = replay(spark, MESSAGES, data_dir, DRILL_TRIGGERS)
+    messages = replay_in_parts(spark, MESSAGES, data_dir, root, DRILL_TRIGGERS)
     job = CountJob(messages, CellStore.create(spark, root), root, skip_nulls=True, show=None)
     return cells.decode_cells(run_with_restart(job))
 
@@ -86,8 +86,7 @@ def batch_preview(spark: SparkSession, data_dir: str, output: str | None = None)
 def backfill_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recount archived messages and merge them into the existing store, cell by cell."""
     store = CellStore.create(spark, output_folder(spark, output, "store"))
-    if store.is_empty():
-        store.put(CELL_WRITES.read(spark, data_dir))
+    store.put(CELL_WRITES.read(spark, data_dir))
     messages = MESSAGES.read(spark, data_dir)
     store_upkeep.merge_counts(store, words.batch_counts(messages), Span.of(messages, batch_time()))
     return store.cells().select(cells.cell_in_hex())

@@ -10,10 +10,9 @@ from wordtide.models.row_width import fit_row_width
 from wordtide.models.themes import theme_shares
 from wordtide.models.topic_classifier import TopicClassifier
 from wordtide.operators import sketches
-from wordtide.operators.log import records
 from wordtide.operators.words import count_words
 from wordtide.sources.replay import replay
-from wordtide.sources.tables import MESSAGES, SCAN_REQUESTS, STOP_WORDS
+from wordtide.sources.tables import MESSAGES, RECORD_KEY, SCAN_REQUESTS, STOP_WORDS
 from wordtide.store.workspace import output_folder, write_table
 from wordtide.streaming.totals import HeavyHittersJob
 
@@ -45,7 +44,7 @@ def topic_classifier(
     spark: SparkSession, data_dir: str, hold_out_every: int = 5, output: str | None = None
 ) -> DataFrame:
     """Learn topics from word counts, save the model, and predict the held-out records with the saved copy."""
-    unique = records(MESSAGES.read(spark, data_dir), "msg_value")
+    unique = MESSAGES.read(spark, data_dir).dropDuplicates(list(RECORD_KEY))
     held_out = F.col("msg_offset") % hold_out_every == 0
     path = output_folder(spark, output, "classifier")
     TopicClassifier.fit(unique.where(~held_out)).save(path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import byte_length
 from wordtide.operators import consumers, log
-from wordtide.sources.replay import replay
+from wordtide.sources.replay import replay_in_parts
 from wordtide.sources.tables import CONSUMER_GROUPS, MESSAGES, OFFSET_COMMITS, RECORD_KEY, TOPICS
 from wordtide.store.workspace import output_folder, write_and_sort_out, write_table
 from wordtide.streaming.archive import ArchiveJob, archive_inventory
@@ -19,7 +19,8 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str, output: str | None =
 
 def message_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every record of the stream once, across a restart, and list what the archive holds."""
-    job = ArchiveJob(replay(spark, MESSAGES, data_dir, DRILL_TRIGGERS), output_folder(spark, output, "archive"))
+    folder = output_folder(spark, output, "archive")
+    job = ArchiveJob(replay_in_parts(spark, MESSAGES, data_dir, folder, DRILL_TRIGGERS), folder)
     return archive_inventory(run_with_restart(job))
 
 

@@ -16,5 +16,13 @@ def names() -> list[str]:
 
 def statement(job: str) -> str:
     """One self-contained query over views named like the input tables."""
-    definitions, query = ((_FOLDER / f"{name}.sql").read_text(encoding="utf-8") for name in ("_definitions", job))
-    return f"{definitions}SELECT * FROM (\n{query})"
+    return with_definitions(_read(job))
+
+
+def with_definitions(query: str) -> str:
+    """A query preceded by the shared common table expressions."""
+    return f"{_read('_definitions')}SELECT * FROM (\n{query})"
+
+
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

@@ -5,7 +5,7 @@ To run one without end, give its class in `wordtide.streaming` a live stream and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.sources.replay import replay
+from wordtide.sources.replay import replay, replay_in_parts
 from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, MESSAGES, OFFSET_COMMITS, TOPICS, WATCH_RULES
 from wordtide.store.workspace import output_folder
 from wordtide.streaming.activity import NewWordsJob, SenderSessionsJob, WatchAlertsJob
@@ -20,7 +20,8 @@ def stream_record_time_counts(
     spark: SparkSession, data_dir: str, triggers: int = 2, output: str | None = None
 ) -> DataFrame:
     """Count words by the time on the record, setting aside those too late, too early or undated."""
-    return RecordTimeJob(replay(spark, MESSAGES, data_dir, triggers), output_folder(spark, output, "record_time")).run()
+    folder = output_folder(spark, output, "record_time")
+    return RecordTimeJob(replay_in_parts(spark, MESSAGES, data_dir, folder, triggers), folder).run()
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,8 +31,9 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_running_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain a table of all-time totals per word, across a restart."""
-    messages = replay(spark, MESSAGES, data_dir, DRILL_TRIGGERS)
-    return run_with_restart(RunningTotalsJob(messages, output_folder(spark, output, "totals")))
+    folder = output_folder(spark, output, "totals")
+    messages = replay_in_parts(spark, MESSAGES, data_dir, folder, DRILL_TRIGGERS)
+    return run_with_restart(RunningTotalsJob(messages, folder))
 
 
 def stream_decayed_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,9 +48,9 @@ def stream_new_words(spark: SparkSession, data_dir: str, output: str | None = No
 
 def stream_watch_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per run of minutes in which a watched word reaches its threshold, across a restart."""
-    messages = replay(spark, MESSAGES, data_dir, DRILL_TRIGGERS)
-    job = WatchAlertsJob(messages, WATCH_RULES.read(spark, data_dir), output_folder(spark, output, "alerts"))
-    return run_with_restart(job)
+    folder = output_folder(spark, output, "alerts")
+    messages = replay_in_parts(spark, MESSAGES, data_dir, folder, DRILL_TRIGGERS)
+    return run_with_restart(WatchAlertsJob(messages, WATCH_RULES.read(spark, data_dir), folder))
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,14 +62,16 @@ def stream_compacted_counts(
     spark: SparkSession, data_dir: str, triggers: int = 2, output: str | None = None
 ) -> DataFrame:
     """Count the words of each key's current value in compacted topics, taking back replaced ones."""
-    messages = replay(spark, MESSAGES, data_dir, triggers)
-    return CompactedCountsJob(messages, TOPICS.read(spark, data_dir), output_folder(spark, output, "compacted")).run()
+    folder = output_folder(spark, output, "compacted")
+    messages = replay_in_parts(spark, MESSAGES, data_dir, folder, triggers)
+    return CompactedCountsJob(messages, TOPICS.read(spark, data_dir), folder).run()
 
 
 def stream_store_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the store's write log and keep minute totals right under overwrites, across a restart."""
-    writes = replay(spark, CELL_WRITES, data_dir, DRILL_TRIGGERS)
-    return run_with_restart(StoreRollupJob(writes, output_folder(spark, output, "rollup")))
+    folder = output_folder(spark, output, "rollup")
+    writes = replay_in_parts(spark, CELL_WRITES, data_dir, folder, DRILL_TRIGGERS)
+    return run_with_restart(StoreRollupJob(writes, folder))
 
 
 def stream_commit_delay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.sources.tables import Table
 from wordtide.store.filesystem import Folder
-from wordtide.store.workspace import scratch_folder
 
 MAX_FILES_PER_TRIGGER = 1_000
+# Fewer rows than this are not worth a file and a task of their own.
+MIN_ROWS_PER_TASK = 10_000
 
 
 def stream_files(
@@ -18,20 +19,33 @@ def stream_files(
     if Folder(spark, path).is_file():
         # Spark's file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    # By default Spark would pass over a file that is dated a week before the newest.
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d").parquet(path)
 
 
-def replay(spark: SparkSession, table: Table, data_dir: str, triggers: int = 1) -> DataFrame:
-    """Stream all rows of a table, unchanged, spread over about `triggers` triggers or more.
+def replay(spark: SparkSession, table: Table, data_dir: str) -> DataFrame:
+    """Stream a table from where it lies."""
+    return stream_files(spark, table.path(data_dir), table.schema)
 
-    A trigger takes whole files. The table is streamed where it lies unless it has fewer files than
-    the triggers asked for; only then is it first copied into smaller ones.
+
+def replay_in_parts(spark: SparkSession, table: Table, data_dir: str, folder: str, triggers: int) -> DataFrame:
+    """Stream all rows of a table, unchanged, spread over at least `triggers` triggers.
+
+    A trigger takes whole files. Only a table with too few of them is first copied into smaller ones,
+    as `input` in the job's `folder`, where a later start of that job finds the same files again.
     """
-    path = table.path(data_dir)
+    job = Folder(spark, folder)
     rows = table.read(spark, data_dir)
-    n_files = len(rows.inputFiles())
-    if 0 < n_files < triggers:
-        path = scratch_folder(spark, table.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / triggers)).parquet(path)
-        n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return stream_files(spark, path, table.schema, min(max(n_files // triggers, 1), MAX_FILES_PER_TRIGGER))
+    if 0 < len(rows.inputFiles()) < triggers and not (job / "input").exists():
+        n_rows = rows.count()
+        tasks = min(n_rows // (triggers * MIN_ROWS_PER_TASK) + 1, spark.sparkContext.defaultParallelism)
+        job.publish("input", rows, maxRecordsPerFile=_share(n_rows, triggers * tasks))
+    path = (job / "input").path if (job / "input").exists() else table.path(data_dir)
+    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return stream_files(spark, path, table.schema, min(_share(n_files, triggers), MAX_FILES_PER_TRIGGER))
+
+
+def _share(total: int, parts: int) -> int:
+    """A part's size that is as even as can be while still giving at least `parts` parts, if there can be so many."""
+    even = math.ceil(total / parts)
+    return max(even if even * (parts - 1) < total else even - 1, 1)

@@ -45,7 +45,7 @@ class Folder:
         self.make()
         self._fs.deleteOnExit(self._path)
 
-    def publish(self, name: str, rows: DataFrame, divided_by: Sequence[str] = ()) -> None:
+    def publish(self, name: str, rows: DataFrame, divided_by: Sequence[str] = (), **options: int | str) -> None:
         """Write rows as the sub-folder `name`, wholly or not at all, unless it is already there.
 
         The rows are written under a name that Spark's readers skip and are then renamed, the same
@@ -55,6 +55,6 @@ class Folder:
         if target.exists():
             return
         attempt = self / f"_attempt-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*divided_by).parquet(attempt.path)
+        rows.write.options(**options).partitionBy(*divided_by).parquet(attempt.path)
         if not self._fs.rename(attempt._path, target._path):
             raise OSError(f"could not publish {attempt.path} as {target.path}")

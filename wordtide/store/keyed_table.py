@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wordtide.store.filesystem import Folder
-from wordtide.store.period_log import PeriodLog, Span
+from wordtide.store.period_log import NO_TIME, PeriodLog, Span
 from wordtide.store.workspace import cached
 
 COMPACT_EVERY = 50
@@ -48,7 +48,7 @@ class KeyedTable:
 
     def with_stored(self, rows: DataFrame, before: int) -> DataFrame:
         """Add `stored`: the values that each row's key had before a version, null for a new key."""
-        span = Span.of(rows, self.time_column) if self.time_column and not self.is_empty() else None
+        span = (Span.of(rows, self.time_column) or NO_TIME) if self.time_column and not self.is_empty() else None
         history = self._history(before, span).join(rows, self.keys, "left_semi")
         stored = self._latest(history).select(*self.keys, F.struct(*self.values).alias("stored"))
         return rows.join(stored, self.keys, "left")

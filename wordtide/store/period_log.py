@@ -28,6 +28,9 @@ class Span(NamedTuple):
         return None if first is None else cls(first, last)
 
 
+NO_TIME = Span(END_OF_TIME_MS, -END_OF_TIME_MS)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

@@ -1,7 +1,8 @@
 """Forecast each regular word's count one minute ahead.
 
 A count is the minute's traffic times the word's share of it. Traffic moves fast but is common to all
-words, so it is forecast once; a share is noisy but steady, so it is averaged over many minutes.
+words, so it is forecast once. A share is noisy but mostly steady, so it is taken over an hour and
+moved towards that of the last minutes only as far as they differ from it by more than chance.
 """
 
 import math
@@ -13,11 +14,13 @@ from wordtide.functions.clock import MINUTE_MS
 from wordtide.store.workspace import materialize
 
 MINUTE = "minute_end_ms"
-SHARE_MINUTES = 60
+SHARE_MINUTES = (60, 4, 1)
+# A share moves halfway to a more recent one if their squared difference is this many times its variance.
+SURPRISE_FOR_HALF = 10
 CYCLE_FIT_MINUTES = 60
 CYCLE_LENGTHS = range(4, 61)
 # The part of the last minute's departure from the cycle that is expected to persist.
-PERSISTENCE = 0.6
+PERSISTENCE = 0.8
 
 
 def forecast_counts(counts: DataFrame, test_minutes: int = 20) -> DataFrame:
@@ -31,7 +34,7 @@ def forecast_counts(counts: DataFrame, test_minutes: int = 20) -> DataFrame:
     aged = counts.join(minutes.select(MINUTE, "age"), MINUTE)
 
     n_training = minutes.agg(F.count_if(F.col("age") > test_minutes)).scalar()
-    recent = F.when(F.col("age") <= test_minutes + SHARE_MINUTES, F.struct("age", "n"))
+    recent = F.when(F.col("age") <= test_minutes + max(SHARE_MINUTES), F.struct("age", "n"))
     regular = (
         aged.groupBy("word")
         .agg(F.count_if(F.col("age") > test_minutes).alias("present"), F.collect_list(recent).alias("recent"))
@@ -39,24 +42,32 @@ def forecast_counts(counts: DataFrame, test_minutes: int = 20) -> DataFrame:
     )
     traffic = _forecast_traffic(minutes, test_minutes)
     targets = traffic.agg(F.collect_list(F.struct(*traffic.columns))).scalar()
-    return regular.select("word", "recent", F.inline(targets)).select(
-        "word",
-        MINUTE,
-        _sum_between_ages(0, 0).alias("actual"),
-        (F.col("expected_total") * _sum_between_ages(1, SHARE_MINUTES) / F.col("past_total")).alias("forecast"),
-    )
+    shares = _with_share(regular.select("word", "recent", F.inline(targets)))
+    forecast = F.col("expected_total") * F.col("share")
+    return shares.select("word", MINUTE, _sum_between_ages(0, 0).alias("actual"), forecast.alias("forecast"))
+
+
+def _with_share(targets: DataFrame) -> DataFrame:
+    """Add the word's expected `share`, refined from the longest stretch of past minutes to the shortest."""
+    share, seen = F.col("share"), F.col("seen")
+    targets = targets.withColumn("share", _sum_between_ages(1, SHARE_MINUTES[0]) / F.col("past_totals")[0])
+    for index, length in enumerate(SHARE_MINUTES[1:], start=1):
+        total = F.col("past_totals")[index]
+        surprise = F.pow(seen - share * total, 2) / (share * total + 1)
+        moved = share + (seen / total - share) * surprise / (surprise + SURPRISE_FOR_HALF)
+        targets = targets.withColumn("seen", _sum_between_ages(1, length)).withColumn("share", moved)
+    return targets
 
 
 def _numbered(totals: DataFrame) -> DataFrame:
-    """Add each minute's `age`, counted back from 1, and the `past_total` over which shares are taken."""
+    """Add each minute's `age`, counted back from 1, and the totals of the minutes before it."""
     # There is one row per minute here, whatever the traffic.
     in_time = Window.orderBy(MINUTE)
-    return totals.withColumns(
-        {
-            "age": F.row_number().over(Window.orderBy(F.desc(MINUTE))),
-            "last_total": F.lag("total").over(in_time),
-            "past_total": F.sum("total").over(in_time.rowsBetween(-SHARE_MINUTES, -1)),
-        }
+    return totals.select(
+        "*",
+        F.row_number().over(Window.orderBy(F.desc(MINUTE))).alias("age"),
+        F.lag("total").over(in_time).alias("last_total"),
+        F.array(*[F.sum("total").over(in_time.rowsBetween(-length, -1)) for length in SHARE_MINUTES]).alias("past_totals"),
     )
 
 
@@ -75,12 +86,13 @@ def _forecast_traffic(minutes: DataFrame, test_minutes: int) -> DataFrame:
         .withColumns({"sin": F.sin(phase), "cos": F.cos(phase)})
         .withColumn("wave", _fitted_wave(last_hour))
     )
-    corrected = F.col("wave") + PERSISTENCE * F.lag(F.col("total") - F.col("wave")).over(of_cycle)
-    candidates = waves.withColumn("expected_total", F.greatest(F.coalesce(corrected, "last_total"), F.lit(0.0)))
+    wave = F.when(F.col("wave") > 0, F.col("wave"))
+    corrected = wave * F.pow(F.lag(F.col("total") / wave).over(of_cycle), PERSISTENCE)
+    candidates = waves.withColumn("expected_total", F.coalesce(corrected, "last_total"))
     judged = candidates.withColumn("error", F.sum(F.abs(F.col("total") - F.col("expected_total"))).over(last_hour))
     return (
         judged.where(F.col("age") <= test_minutes)
-        .groupBy(MINUTE, "age", "past_total")
+        .groupBy(MINUTE, "age", "past_totals")
         .agg(F.min_by("expected_total", F.struct("error", "cycle")).alias("expected_total"))
     )
 

@@ -26,6 +26,8 @@ BACKGROUND = 0.3
 INITIAL_SPREAD = 0.1
 # A longer record weighs as much as one of this many terms, so that it cannot claim a theme for itself.
 FULL_WEIGHT_TERMS = 20
+# Fitting ends when a pass makes the themes more distinct by less than this part.
+MIN_GAIN = 0.04
 
 Belonging = Callable[[pa.ListArray], np.ndarray]
 
@@ -35,7 +37,7 @@ def theme_shares(
     stop_words: DataFrame,
     n_themes: int = 12,
     n_leading: int = 10,
-    iterations: int = 8,
+    max_iterations: int = 25,
     vocabulary_size: int = 2**16,
     min_records: int = 5,
     seed: int = 0,
@@ -48,11 +50,16 @@ def theme_shares(
     documents, vocabulary = _documents(messages, stop_words, vocabulary_size, min_records)
     evidence = np.random.default_rng(seed).normal(0, INITIAL_SPREAD, (len(vocabulary), n_themes))
     counts, sizes = np.zeros_like(evidence), np.ones(n_themes)
-    for _ in range(iterations):
+    distinctness = []
+    for _ in range(max_iterations if vocabulary else 0):
         counts = _expected_counts(documents, _belonging(evidence, sizes), evidence.shape)
         sizes = counts.sum(axis=0) + 1
         overall = counts.sum(axis=1, keepdims=True) / sizes.sum()
         evidence = np.log((1 - BACKGROUND) * counts / sizes / overall + BACKGROUND)
+        distinctness.append((counts * evidence).sum())
+        # The random start fades before real themes emerge, so only a level above the first counts as settled.
+        if distinctness[0] < distinctness[-1] < distinctness[-2] * (1 + MIN_GAIN):
+            break
 
     # A leading word is both frequent in its theme and typical of it.
     best = np.argsort(-counts * evidence, axis=0, kind="stable")[:n_leading]

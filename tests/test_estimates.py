@@ -12,7 +12,7 @@ from wordtide.models.forecast import forecast_counts
 from wordtide.plans import estimates
 from wordtide.sources.replay import replay_in_parts
 from wordtide.sources.tables import MESSAGES
-from wordtide.streaming.recovery import run_with_restart
+from wordtide.streaming.recovery import run_with_failure
 from wordtide.streaming.totals import HeavyHittersJob
 
 MINUTE = 60_000
@@ -34,7 +34,7 @@ def test_distinct_words_are_within_five_percent(spark, data_dir):
 
 def test_heavy_hitters_keep_their_bounds_across_triggers_and_a_restart(spark, data_dir, tmp_path):
     job = HeavyHittersJob(replay_in_parts(spark, MESSAGES, data_dir, str(tmp_path), 3), str(tmp_path))
-    found = {(topic, word): (estimate, total) for topic, word, estimate, total in rows_of(run_with_restart(job))}
+    found = {(topic, word): (estimate, total) for topic, word, estimate, total in rows_of(run_with_failure(job))}
     query = "SELECT topic, word, count(*), sum(count(*)) OVER (PARTITION BY topic) FROM nonempty_words GROUP BY 1, 2"
     for topic, word, n, total in sql_rows(data_dir, query):
         if (topic, word) in found:

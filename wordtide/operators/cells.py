@@ -17,6 +17,7 @@ from wordtide.functions.clock import round_up
 from wordtide.functions.text import is_malformed
 from wordtide.operators.ordered import running
 from wordtide.sources.tables import CELL_KEY
+from wordtide.store.workspace import materialize
 
 SALT_BUCKETS = 16
 
@@ -96,17 +97,12 @@ def scan(writes: DataFrame, limit: int) -> DataFrame:
     """The current cells of the first `limit` rows in key order, numbered within the row and decoded.
 
     The last key is found first and becomes a filter on the files. A row can be as wide as a batch's
-    vocabulary, so it is numbered in pieces, by the leading bytes of the qualifier.
+    vocabulary, so its cells are cut into ranges of even size, which are numbered side by side.
     """
     last_key = writes.select("row_key").distinct().orderBy("row_key").limit(limit).agg(F.max("row_key")).scalar()
     cells = current_cells(writes.where(F.col("row_key") <= last_key))
-    numbered = running(
-        cells,
-        keys=["row_key"],
-        order=["column_family", "qualifier"],
-        block=F.struct("column_family", F.substring("qualifier", 1, 2).alias("lead")),
-        pos=(F.sum, F.lit(1)),
-    )
+    ranged = materialize(cells.repartitionByRange(*CELL_KEY).withColumn("range", F.spark_partition_id()), "scanned")
+    numbered = running(ranged, ["row_key"], ["column_family", "qualifier"], F.col("range"), pos=(F.sum, F.lit(1)))
     row_key, *rest = cell_in_hex()
     return numbered.select(
         row_key,

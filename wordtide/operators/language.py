@@ -62,7 +62,11 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def with_both_sides(pairs: DataFrame, per_word: DataFrame) -> DataFrame:
-    """Join a table of one row per `word` to both words of each pair; its columns get `_a` and `_b`."""
+    """Join a table of one row per `word` to both words of each pair; its columns get `_a` and `_b`.
+
+    `per_word` should be stored. Spark then broadcasts it if it is small, and otherwise splits the
+    pairs of a frequent word over many tasks, which it cannot do beside an unfinished aggregation.
+    """
     for side in ("a", "b"):
         pairs = pairs.join(per_word.toDF(*[f"{name}_{side}" for name in per_word.columns]), f"word_{side}")
     return pairs
@@ -122,7 +126,8 @@ def similar_words(
     weight = F.log(_lift(pairs)) * F.col("n") / (F.col("n") + 1)
     weighted = with_both_sides(pairs, _meetings(pairs, min_meetings)).select("word_a", "word_b", weight.alias("weight"))
     contexts = materialize(both_ways(weighted.where(F.col("weight") > 0)), "contexts")
-    lengths = contexts.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    lengths = materialize(contexts.groupBy("word").agg(length.alias("length")), "lengths")
 
     watched = contexts.join(watched_words(rules), "word", "left_semi").select(
         F.col("word").alias("word_a"), "other", F.col("weight").alias("watched_weight")
@@ -151,7 +156,8 @@ def _windows(messages: DataFrame, width: int, *keep: str) -> DataFrame:
 
 def _meetings(pairs: DataFrame, at_least: int) -> DataFrame:
     """The number of `meetings` that each word takes part in, for words with at least so many."""
-    return both_ways(pairs).groupBy("word").agg(F.sum("n").alias("meetings")).where(F.col("meetings") >= at_least)
+    totals = both_ways(pairs).groupBy("word").agg(F.sum("n").alias("meetings"))
+    return materialize(totals.where(F.col("meetings") >= at_least), "meetings")
 
 
 def _lift(pairs: DataFrame) -> Column:

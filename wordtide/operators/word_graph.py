@@ -58,7 +58,8 @@ def phrase_clusters(messages: DataFrame, min_count: int = 3, one_in: int = 10) -
     pairs = with_both_sides(word_pairs(messages, reach=1).where(F.col("n") >= min_count), occurrences)
     members = connected_words(pairs.where(one_in * F.col("n") >= F.greatest("n_a", "n_b")).select("word_a", "word_b"))
     clusters = members.groupBy("component").agg(F.min("word").alias("cluster_word"), F.count("*").alias("cluster_size"))
-    return members.join(clusters, "component").join(occurrences, "word").select("word", "cluster_word", "cluster_size", "n")
+    labelled = members.join(materialize(clusters, "clusters"), "component")
+    return labelled.join(occurrences, "word").select("word", "cluster_word", "cluster_size", "n")
 
 
 def connected_words(pairs: DataFrame) -> DataFrame:

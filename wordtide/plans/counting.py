@@ -14,7 +14,7 @@ from wordtide.streaming.counting import CountJob, trigger_time
 from wordtide.streaming.groups import ResumedGroupJob, count_for_all_groups
 from wordtide.streaming.launch import count_job, parse_job_arguments
 from wordtide.streaming.preview import PreviewJob
-from wordtide.streaming.recovery import DRILL_TRIGGERS, run_with_restart
+from wordtide.streaming.recovery import TRIGGERS_FOR_FAILURE, run_with_failure
 
 MAIN_GROUP = "counter-main"
 MAIN_TOPICS = "chat,alerts,search,support,reviews,chat"
@@ -43,9 +43,9 @@ def live_word_count(spark: SparkSession, data_dir: str, triggers: int = 3, outpu
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fail the job just after a write and restart it; the counts are those of a run that never stopped."""
     root = output_folder(spark, output, "store")
-    messages = replay_in_parts(spark, MESSAGES, data_dir, root, DRILL_TRIGGERS)
+    messages = replay_in_parts(spark, MESSAGES, data_dir, root, TRIGGERS_FOR_FAILURE)
     job = CountJob(messages, CellStore.create(spark, root), root, skip_nulls=True, show=None)
-    return cells.decode_cells(run_with_restart(job))
+    return cells.decode_cells(run_with_failure(job))
 
 
 def group_resume_word_count(

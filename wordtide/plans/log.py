@@ -9,7 +9,7 @@ from wordtide.sources.replay import replay_in_parts
 from wordtide.sources.tables import CONSUMER_GROUPS, MESSAGES, OFFSET_COMMITS, RECORD_KEY, TOPICS
 from wordtide.store.workspace import output_folder, write_and_sort_out, write_table
 from wordtide.streaming.archive import ArchiveJob, archive_inventory
-from wordtide.streaming.recovery import DRILL_TRIGGERS, run_with_restart
+from wordtide.streaming.recovery import TRIGGERS_FOR_STOP, run_with_stop
 
 
 def batch_offset_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -20,8 +20,8 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str, output: str | None =
 def message_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive every record of the stream once, across a restart, and list what the archive holds."""
     folder = output_folder(spark, output, "archive")
-    job = ArchiveJob(replay_in_parts(spark, MESSAGES, data_dir, folder, DRILL_TRIGGERS), folder)
-    return archive_inventory(run_with_restart(job))
+    job = ArchiveJob(replay_in_parts(spark, MESSAGES, data_dir, folder, TRIGGERS_FOR_STOP), folder)
+    return archive_inventory(run_with_stop(job))
 
 
 def message_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

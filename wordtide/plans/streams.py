@@ -10,7 +10,7 @@ from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, MESSAGES, OFFS
 from wordtide.store.workspace import output_folder
 from wordtide.streaming.activity import NewWordsJob, SenderSessionsJob, WatchAlertsJob
 from wordtide.streaming.commit_delay import CommitDelayJob
-from wordtide.streaming.recovery import DRILL_TRIGGERS, run_with_restart
+from wordtide.streaming.recovery import TRIGGERS_FOR_STOP, run_with_stop
 from wordtide.streaming.retraction import CompactedCountsJob, StoreRollupJob
 from wordtide.streaming.totals import DecayedScoreJob, RunningTotalsJob
 from wordtide.streaming.windows import RecordTimeJob, SlidingJob
@@ -32,8 +32,8 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str, output: str | None
 def stream_running_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain a table of all-time totals per word, across a restart."""
     folder = output_folder(spark, output, "totals")
-    messages = replay_in_parts(spark, MESSAGES, data_dir, folder, DRILL_TRIGGERS)
-    return run_with_restart(RunningTotalsJob(messages, folder))
+    messages = replay_in_parts(spark, MESSAGES, data_dir, folder, TRIGGERS_FOR_STOP)
+    return run_with_stop(RunningTotalsJob(messages, folder))
 
 
 def stream_decayed_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,8 +49,8 @@ def stream_new_words(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_watch_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per run of minutes in which a watched word reaches its threshold, across a restart."""
     folder = output_folder(spark, output, "alerts")
-    messages = replay_in_parts(spark, MESSAGES, data_dir, folder, DRILL_TRIGGERS)
-    return run_with_restart(WatchAlertsJob(messages, WATCH_RULES.read(spark, data_dir), folder))
+    messages = replay_in_parts(spark, MESSAGES, data_dir, folder, TRIGGERS_FOR_STOP)
+    return run_with_stop(WatchAlertsJob(messages, WATCH_RULES.read(spark, data_dir), folder))
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,8 +70,8 @@ def stream_compacted_counts(
 def stream_store_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the store's write log and keep minute totals right under overwrites, across a restart."""
     folder = output_folder(spark, output, "rollup")
-    writes = replay_in_parts(spark, CELL_WRITES, data_dir, folder, DRILL_TRIGGERS)
-    return run_with_restart(StoreRollupJob(writes, folder))
+    writes = replay_in_parts(spark, CELL_WRITES, data_dir, folder, TRIGGERS_FOR_STOP)
+    return run_with_stop(StoreRollupJob(writes, folder))
 
 
 def stream_commit_delay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -60,9 +60,6 @@ class CellStore:
             raise MissingTableError(f"{root} has no table {table} with column family {family}; create it first")
         return cls(spark, f"{root}/{table}", owner)
 
-    def is_empty(self) -> bool:
-        return self.log.is_empty()
-
     def put(self, writes: DataFrame, writer: str = IMPORTED) -> None:
         """Apply rows of the `cell_writes` schema. Writing no rows leaves no trace."""
         batch_time = batch_time_of(F.col("row_key"))

@@ -1,13 +1,17 @@
-"""Send cells to a live wide-column store, such as HBase, through a client that the caller supplies."""
+"""Send cells to a live wide-column store: HBase, or another whose client the caller supplies."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing, contextmanager
 from itertools import chain, groupby, islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from wordtide.functions.cell_bytes import COUNTS_TABLE
 
 CELLS_PER_PUT = 5_000
+THRIFT_PORT = 9090
 
 
 class TableClient(Protocol):
@@ -20,6 +24,22 @@ class TableClient(Protocol):
 Connect = Callable[[], AbstractContextManager[TableClient]]
 
 
+def hbase_table(gateway: str, table: str = COUNTS_TABLE) -> Connect:
+    """An existing HBase table behind the Thrift gateway `host[:port]`. Executors need the `happybase` package."""
+    host, _, port = gateway.partition(":")
+
+    @contextmanager
+    def connect() -> Iterator[TableClient]:
+        try:
+            import happybase
+        except ImportError as error:
+            raise ImportError("writing to HBase needs the happybase package on every executor") from error
+        with closing(happybase.Connection(host, int(port or THRIFT_PORT))) as connection:
+            yield connection.table(table)
+
+    return connect
+
+
 def send_cells(cells: DataFrame, connect: Connect, cells_per_put: int = CELLS_PER_PUT) -> None:
     """Put cells from all partitions in parallel, in requests of bounded size.
 
@@ -33,9 +53,9 @@ def send_cells(cells: DataFrame, connect: Connect, cells_per_put: int = CELLS_PE
             return
         with connect() as table:
             for row_key, row_cells in groupby(chain([first], rows), key=lambda cell: cell.row_key):
-                columns = ((f"{c.column_family}:".encode() + bytes(c.qualifier), bytes(c.cell_value)) for c in row_cells)
+                columns = ((bytes(cell.column), bytes(cell.cell_value)) for cell in row_cells)
                 while request := dict(islice(columns, cells_per_put)):
                     table.put(row_key.encode(), request)
 
-    ordered = cells.select("row_key", "column_family", "qualifier", "cell_value").sortWithinPartitions("row_key")
-    ordered.foreachPartition(send_partition)
+    column = F.concat(F.concat("column_family", F.lit(":")).cast("binary"), "qualifier").alias("column")
+    cells.select("row_key", column, "cell_value").sortWithinPartitions("row_key").foreachPartition(send_partition)

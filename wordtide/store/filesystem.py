@@ -1,7 +1,7 @@
 """Folders on whatever file system Hadoop reaches: HDFS, an object store or a local disk."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +27,12 @@ class Folder:
     def make(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def names(self) -> Iterator[str]:
+        """The entries of the folder, fetched as they are asked for; none if it does not exist."""
+        if self.exists():
+            entries = self._fs.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def numbers(self, column: str) -> list[int]:
         """The values of the sub-folders named `<column>=<integer>`, ascending."""

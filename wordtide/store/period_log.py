@@ -13,6 +13,8 @@ from wordtide.store.filesystem import Folder
 
 PERIOD = "period_start_ms"
 END_OF_TIME_MS = 2**63 - 1
+# Up to so many periods are looked for by name, which unlike a listing does not slow down as a table ages.
+FEW_PERIODS = 4
 
 
 class Span(NamedTuple):
@@ -101,9 +103,12 @@ class PeriodLog:
         parents = [self.folder]
         if self.owner:
             parents = [self.folder / name for name in self.folder.names() if name.startswith(f"{self.owner}=")]
-        return [
-            f"{parent.path}/{PERIOD}={start}"
-            for parent in parents
-            for start in parent.numbers(PERIOD)
-            if span.first - self.period_ms < start <= span.last
-        ]
+        starts = range(span.first // self.period_ms * self.period_ms, span.last + 1, self.period_ms)
+        return [f"{parent.path}/{PERIOD}={start}" for parent in parents for start in _present(parent, starts)]
+
+
+def _present(parent: Folder, starts: range) -> list[int]:
+    """Those of the periods that have a folder."""
+    if len(starts) <= FEW_PERIODS:
+        return [start for start in starts if (parent / f"{PERIOD}={start}").exists()]
+    return [start for start in parent.numbers(PERIOD) if start in starts]

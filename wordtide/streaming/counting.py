@@ -12,7 +12,7 @@ from wordtide.operators.cells import encode_cells
 from wordtide.operators.words import count_words, refuse_null_values
 from wordtide.store.cell_store import CellStore
 from wordtide.store.client import Connect, send_cells
-from wordtide.store.period_log import Span
+from wordtide.store.period_log import END_OF_TIME_MS, Span
 from wordtide.store.workspace import cached
 from wordtide.streaming.job import StreamJob
 from wordtide.streaming.preview import print_preview
@@ -31,7 +31,8 @@ class CountJob(StreamJob):
 
     The records of a batch may be spread over any triggers. Each trigger adds its counts to those
     that earlier triggers of this job stored and writes the sums, so the job holds no state of its
-    own, drops no late record, and replaces whatever other runs left in the same cells.
+    own, drops no late record, and replaces whatever other runs left in the same cells. A trigger
+    whose batches are all new, as they mostly are in a live run, reads nothing from the store.
 
     `clock` gives the batch time, by default the end of the two seconds in which a record arrived.
     A null value stops the job unless `skip_nulls` is set. `show` is given each trigger's counts.
@@ -58,6 +59,7 @@ class CountJob(StreamJob):
         self.store = store
         self.show = show
         self.connect = connect
+        self._reached_before: dict[int, int] = {}
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         # The query's id lasts as long as its checkpoint, and so as long as its trigger ids keep rising.
@@ -65,7 +67,7 @@ class CountJob(StreamJob):
         now = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
         counts = count_words(rows, *self.store.owners, "batch_time_ms").withColumn("written_at", now)
         with ExitStack() as caches:
-            if not self.store.is_empty():
+            if trigger_id > 0:
                 counts = self._plus_earlier(caches.enter_context(cached(counts)), writer, trigger_id)
             if self.show or self.connect:
                 counts = caches.enter_context(cached(counts))
@@ -83,9 +85,15 @@ class CountJob(StreamJob):
         span = Span.of(counts, "batch_time_ms")
         if span is None:
             return counts
+        reached = self._reached(writer, trigger_id, span.first)
+        self._reached_before = {trigger_id + 1: max(reached, span.last)}
+        if reached < span.first:
+            return counts
+
         key = [*self.store.owners, "batch_time_ms", "word"]
         earlier = (
             self.store.counts_written_by(writer, trigger_id, span)
+            .join(counts.where(F.col("batch_time_ms") <= reached), key, "left_semi")
             .groupBy(*key)
             .agg(F.max_by("n", "write_id").alias("earlier_n"), F.max("written_at").alias("earlier_at"))
         )
@@ -95,3 +103,11 @@ class CountJob(StreamJob):
             # After a restart on a host whose clock is behind, the sum must still outrank its part.
             F.greatest("written_at", "earlier_at").alias("written_at"),
         )
+
+    def _reached(self, writer: str, trigger_id: int, since_ms: int) -> int:
+        """A time that no batch of an earlier trigger lies after. The store is asked once after a start."""
+        if trigger_id in self._reached_before:
+            return self._reached_before[trigger_id]
+        recent = self.store.counts_written_by(writer, trigger_id, Span(since_ms, END_OF_TIME_MS))
+        written = Span.of(recent, "batch_time_ms")
+        return written.last if written else since_ms - 1

@@ -15,6 +15,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Process = Callable[[DataFrame, int], None]
+
 
 class StreamJob(ABC):
     """A stream and what to do with each of its triggers.
@@ -39,19 +41,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as its tables hold it now."""
 
-    def start(self, every_ms: int | None = None, after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+    def start(self, every_ms: int | None = None, process: Process | None = None) -> StreamingQuery:
         """Trigger at an interval until stopped or, without one, until the present input is used up.
 
-        `after_write` is told each trigger's id once its rows are stored and before Spark records that.
+        `process` takes the place of the job's own, for a caller that wraps it.
         """
-
-        def handle(rows: DataFrame, trigger_id: int) -> None:
-            self.process(rows, trigger_id)
-            if after_write:
-                after_write(trigger_id)
-
         trigger = {"processingTime": f"{every_ms} milliseconds"} if every_ms else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(handle).outputMode(self.output_mode).trigger(**trigger)
+        writer = self.stream.writeStream.foreachBatch(process or self.process)
+        writer = writer.outputMode(self.output_mode).trigger(**trigger)
         with _defaults(self.spark, STATE_STORE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

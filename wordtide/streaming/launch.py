@@ -12,6 +12,7 @@ from wordtide.sources.kafka import SECURITY_PROTOCOLS, kafka_options, stream_kaf
 from wordtide.sources.replay import stream_files
 from wordtide.sources.tables import MESSAGES
 from wordtide.store.cell_store import CellStore
+from wordtide.store.client import hbase_table
 from wordtide.streaming.counting import CountJob
 from wordtide.streaming.preview import print_preview
 
@@ -22,6 +23,7 @@ def add_job_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("protocol", choices=SECURITY_PROTOCOLS, help="security protocol of the brokers")
     parser.add_argument("group", help="consumer group; starting a group again continues where it stopped")
     parser.add_argument("--store", required=True, help="folder of the store; its table must exist")
+    parser.add_argument("--hbase", metavar="HOST[:PORT]", help="Thrift gateway of an HBase that also gets the cells")
     parser.add_argument("--skip-nulls", action="store_true", help="pass over null values instead of stopping")
     parser.add_argument("--quiet", action="store_true", help="print no preview of the batches")
     parser.add_argument(
@@ -50,6 +52,7 @@ def count_job(spark: SparkSession, arguments: argparse.Namespace) -> CountJob:
         f"{arguments.store}/groups/group-{quote(arguments.group, safe='')}",
         skip_nulls=arguments.skip_nulls,
         show=None if arguments.quiet else print_preview,
+        connect=hbase_table(arguments.hbase) if arguments.hbase else None,
     )
 
 

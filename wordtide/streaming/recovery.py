@@ -1,40 +1,54 @@
-"""A recovery drill: fail a job at its worst moment and let it finish from its checkpoint."""
+"""Recovery drills: interrupt a job and let it finish from its checkpoint."""
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from wordtide.streaming.job import StreamJob
 
+# One trigger before the stop and one after it.
+TRIGGERS_FOR_STOP = 2
 # One trigger that is done, one that is interrupted and one that is still unread.
-DRILL_TRIGGERS = 3
+TRIGGERS_FOR_FAILURE = 3
 
 
-class PlannedFailure(RuntimeError):
-    """The failure that a drill causes on purpose."""
+class PlannedInterruption(RuntimeError):
+    """What a drill raises to end a query."""
+
+
+def run_with_stop(job: StreamJob) -> DataFrame:
+    """Stop a job after its first trigger, start it again, and return its final result. No work is repeated."""
+    _interrupt(job, trigger_id=1, after_write=False)
+    return job.run()
+
+
+def run_with_failure(job: StreamJob) -> DataFrame:
+    """Fail a job after its second write, start it again, and return its final result."""
+    fail_after_write(job, trigger_id=1)
+    return job.run()
 
 
 def fail_after_write(job: StreamJob, trigger_id: int) -> bool:
-    """Run a job until it has stored a trigger, and fail it before Spark records the progress.
+    """Fail a job at its worst moment: a trigger is stored, and Spark has not yet recorded that.
 
-    Returns whether it got that far. Any other failure is raised.
+    Returns whether the job got that far. Any other failure is raised.
     """
-    failed = False
+    return _interrupt(job, trigger_id, after_write=True)
 
-    def fail(written_id: int) -> None:
-        nonlocal failed
-        if written_id == trigger_id:
-            failed = True
-            raise PlannedFailure(f"recovery drill: stopping after trigger {written_id}")
+
+def _interrupt(job: StreamJob, trigger_id: int, after_write: bool) -> bool:
+    interrupted = False
+
+    def process(rows: DataFrame, current_id: int) -> None:
+        nonlocal interrupted
+        if current_id != trigger_id or after_write:
+            job.process(rows, current_id)
+        if current_id == trigger_id:
+            interrupted = True
+            raise PlannedInterruption(f"recovery drill: ending the query in trigger {trigger_id}")
 
     try:
-        job.start(after_write=fail).awaitTermination()
+        job.start(process=process).awaitTermination()
     except StreamingQueryException:
-        if not failed:
+        if not interrupted:
             raise
-    return failed
-
-
-def run_with_restart(job: StreamJob) -> DataFrame:
-    """Fail a job after its second write, start it again, and return its final result."""
-    fail_after_write(job, trigger_id=1)
-    return job.run()
+    return interrupted

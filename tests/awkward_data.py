@@ -90,7 +90,8 @@ def _value(rng: random.Random) -> bytes | None:
     if rng.random() < 0.12:
         return rng.choice([None, None, b"", b" ", b"   "])
     pieces = [word.encode() for word in rng.choices(WORDS, k=rng.randrange(1, 7))]
-    for odds, extra in ((0.2, rng.choice(PHRASES).encode()), (0.1, rng.choice(DAMAGE)), (0.3, rng.randbytes(3).hex().encode())):
+    extras = [rng.choice(PHRASES).encode(), rng.choice(DAMAGE), rng.randbytes(3).hex().encode()]
+    for odds, extra in zip((0.2, 0.1, 0.3), extras, strict=True):
         if rng.random() < odds:
             pieces.insert(rng.randrange(len(pieces) + 1), extra)
     return b" ".join(pieces)
@@ -160,4 +161,5 @@ def _requests(rng: random.Random) -> list[tuple]:
         return rng.choice([key, key, key, key[:8], key[:13], None, None, "", "probe", "ｚ", "😀"])
 
     wanted = [*WORDS, None, None, None, None, "tick", "unheard"]
-    return [(i, rng.choice(wanted), bound(), bound(), rng.choice([None, None, 0, -1, 1, 2, 50, 2**31 - 1])) for i in range(400)]
+    limits = [None, None, 0, -1, 1, 2, 50, 2**31 - 1]
+    return [(i, rng.choice(wanted), bound(), bound(), rng.choice(limits)) for i in range(400)]

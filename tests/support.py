@@ -34,7 +34,8 @@ def cell_write(write_id, word, n, *, batch=T0, at=None, row_key=None, family="wo
     """A row of `cell_writes`; a text word and a whole-number count are encoded."""
     qualifier = word.encode() if isinstance(word, str) else word
     value = n.to_bytes(4, "big", signed=True) if isinstance(n, int) else n
-    return write_id, f"{batch} ms" if row_key is None else row_key, family, qualifier, value, batch if at is None else at
+    key = f"{batch} ms" if row_key is None else row_key
+    return write_id, key, family, qualifier, value, batch if at is None else at
 
 
 def as_arrow(ddl: str, rows: Sequence[tuple]) -> pa.Table:

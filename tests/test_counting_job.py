@@ -1,9 +1,11 @@
 """The counting job from its arguments to its stored bytes, including failures."""
 
 import json
+import sys
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +21,7 @@ from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, MESSAGES, OFFS
 from wordtide.store.cell_store import CellStore, MissingTableError
 from wordtide.streaming.counting import CountJob, trigger_time
 from wordtide.streaming.groups import ResumedGroupJob
+from wordtide.streaming.launch import count_job, parse_job_arguments
 from wordtide.streaming.recovery import fail_after_write
 
 ROW = f"{T0 + 2000} ms"
@@ -53,6 +56,14 @@ def test_command_line_runs_any_job_into_a_folder(spark, awkward_dir, tmp_path):
     assert ("b", 3) in rows_of(spark.read.parquet(f"{tmp_path}/out/result"))
 
 
+def test_command_line_passes_on_the_parameters_of_a_job(spark, tmp_path):
+    data_dir = make_data(tmp_path / "data", messages=[[message("a"), message("b", topic="7", offset=5)]])
+    cli.main(["run", "topic_subscribe", data_dir, "--topics", "7", "--output", f"{tmp_path}/topics"])
+    cli.main(["run", "word_count", data_dir, "--interval-ms", "10000", "--output", f"{tmp_path}/counts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/topics/result")) == [("7", 0, 5)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts/result")) == [(T0 + 10_000, "a", 1), (T0 + 10_000, "b", 1)]
+
+
 def test_fewer_than_four_arguments_are_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["count", "broker:9092", "chat", "SSL", "--store", "anywhere"])
@@ -87,7 +98,7 @@ def test_a_batch_spread_over_triggers_survives_a_failure(spark, tmp_path, failin
 
 def test_a_restart_reads_only_what_is_new(spark, tmp_path):
     seen = []
-    job = job_for(spark, tmp_path, [[message("a b")]], show=lambda counts: seen.append(rows_of(counts.select("word", "n"))))
+    job = job_for(spark, tmp_path, [[message("a b")]], show=lambda shown: seen.append(rows_of(shown["word", "n"])))
     job.run()
     job.run()
     add_files(tmp_path / "data", MESSAGES, [message("a")])
@@ -95,6 +106,22 @@ def test_a_restart_reads_only_what_is_new(spark, tmp_path):
     assert seen == [[("a", 1), ("b", 1)], [("a", 2)]]
 
 
+def test_only_a_trigger_that_returns_to_a_batch_reads_the_store(spark, tmp_path):
+    files = [[message("a", T0 + 2000 * batch)] for batch in (0, 1, 2, 3, 1)]
+    job = job_for(spark, tmp_path, files)
+    job.store.counts_written_by = reads = Mock(wraps=job.store.counts_written_by)
+    assert [n for *_, n in rows_of(decode_cells(job.run()))] == [1, 2, 1, 1]
+    # The second trigger asks once how far the job has come.
+    assert [trigger_id for _, trigger_id, _ in (call.args for call in reads.call_args_list)] == [1, 4]
+
+
+def test_a_new_process_finds_the_batches_that_the_last_one_wrote(spark, tmp_path):
+    an_hour_on = T0 + 3_600_000
+    job_for(spark, tmp_path, [[message("a", an_hour_on)]]).run()
+    restarted = job_for(spark, tmp_path, [[message("b")], [message("a", an_hour_on)]])
+    assert rows_of(decode_cells(restarted.run())) == [(ROW, "b", 1), (f"{an_hour_on + 2000} ms", "a", 2)]
+
+
 def test_running_a_plan_again_on_its_output_changes_nothing(spark, tmp_path):
     data_dir = make_data(tmp_path / "data", messages=[[message("a", offset=offset) for offset in range(4)]])
     for _ in range(2):
@@ -148,6 +175,20 @@ def test_cells_reach_a_live_store_and_a_failed_put_stops_the_job(spark, tmp_path
     ]
 
 
+def test_the_hbase_option_opens_the_table_and_closes_the_connection(spark, tmp_path, monkeypatch):
+    CellStore.create(spark, f"{tmp_path}/store")
+    source = MESSAGES.path(make_data(tmp_path / "data"))
+    argv = [source, "chat", "SSL", "g", "--store", f"{tmp_path}/store", "--hbase", "gateway:9095"]
+    # Stands in for the client package.
+    monkeypatch.setitem(sys.modules, "happybase", package := Mock())
+    connection = package.Connection.return_value
+    with count_job(spark, parse_job_arguments(argv)).connect() as table:
+        assert table is connection.table.return_value
+    package.Connection.assert_called_once_with("gateway", 9095)
+    connection.table.assert_called_once_with("test_counts")
+    connection.close.assert_called_once()
+
+
 def test_a_resumed_group_records_its_furthest_positions(spark, tmp_path):
     restart = T0 + 10_000
     files = [
@@ -164,7 +205,8 @@ def test_a_resumed_group_records_its_furthest_positions(spark, tmp_path):
         stopped_ms=T0 + 1,
         restarted_ms=restart,
     )
-    assert rows_of(decode_cells(job.run())) == [(f"{restart + 2000} ms", word, 1) for word in ("backlog", "late", "new")]
+    first_row = f"{restart + 2000} ms"
+    assert rows_of(decode_cells(job.run())) == [(first_row, word, 1) for word in ("backlog", "late", "new")]
     assert rows_of(job.positions.read()) == [("g", "chat", 0, 10), ("g", "chat", 1, 5)]
 
 
@@ -173,7 +215,8 @@ def test_each_group_gets_a_store_folder_of_its_own(spark, tmp_path):
     data_dir = make_data(tmp_path, messages=[[message("a"), message("a", topic="alerts")]], consumer_groups=[groups])
     counting.group_word_counts(spark, data_dir, output=f"{tmp_path}/out")
     stores = sorted(Path(tmp_path, "out", "test_counts").glob("group_name=*"))
-    assert [rows_of(decode_cells(CellStore(spark, str(path)).cells())) for path in stores] == [[(ROW, "a", n)] for n in (1, 2)]
+    stored = [rows_of(decode_cells(CellStore(spark, str(path)).cells())) for path in stores]
+    assert stored == [[(ROW, "a", 1)], [(ROW, "a", 2)]]
 
 
 def test_kafka_options_collapse_repeats_and_never_trim():
@@ -188,6 +231,7 @@ def test_kafka_options_collapse_repeats_and_never_trim():
 
 
 def test_kafka_records_take_the_schema_of_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    columns = "key binary, value binary, topic string, partition int, offset long"
+    columns += ", timestamp timestamp, timestampType int"
     records = spark.range(1).select(F.lit(None).cast(f"struct<{columns}>").alias("record")).select("record.*")
     assert as_messages(records).dtypes == frame(spark, MESSAGES, []).dtypes

@@ -63,7 +63,8 @@ def test_delay_quantiles_are_delays_of_nearly_the_right_rank(spark, data_dir):
         FROM messages WHERE timestamp_type = 0 AND record_time IS NOT NULL GROUP BY topic"""
     delays = dict(sql_rows(data_dir, query))
     found = rows_of(estimates.approx_delay_quantiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(topic, level) for topic in sorted(delays) for level in (10, 500, 900, 990, 999)]
+    levels = (10, 500, 900, 990, 999)
+    assert [row[:2] for row in found] == [(topic, level) for topic in sorted(delays) for level in levels]
     for topic, per_mille, delay, n_rows in found:
         first, last = bisect.bisect_left(delays[topic], delay) + 1, bisect.bisect_right(delays[topic], delay)
         slack = n_rows / 2000 + 1
@@ -102,7 +103,8 @@ def test_forecast_beats_repeating_the_last_minute(spark, scale):
     regular = sorted(word for word, n in present.items() if 2 * n >= len(minutes) - 20)
 
     found = rows_of(estimates.word_count_forecast(spark, sample_data(scale)))
-    assert [row[:3] for row in found] == [(word, minute, counts[word, minute]) for word in regular for minute in minutes[-20:]]
+    actuals = [(word, minute, counts[word, minute]) for word in regular for minute in minutes[-20:]]
+    assert [row[:3] for row in found] == actuals
     before = dict(zip(minutes[1:], minutes, strict=False))
     naive_error = sum(abs(actual - counts[word, before[minute]]) for word, minute, actual, _ in found)
     assert sum(abs(actual - forecast) for *_, actual, forecast in found) <= 0.9 * naive_error
@@ -127,7 +129,8 @@ def test_themes_recover_two_planted_vocabularies(spark, tmp_path):
         message(" ".join(["The", *rng.sample(words, 3), f"id{offset}"]), T0 + minute * MINUTE, offset=offset)
         for offset, (minute, words) in enumerate(plan)
     ]
-    data_dir = make_data(tmp_path, messages=[[*rows, message(None, offset=-1), message(" ", offset=-2)]], stop_words=[[("the",)]])
+    rows += [message(None, offset=-1), message(" ", offset=-2)]
+    data_dir = make_data(tmp_path, messages=[rows], stop_words=[[("the",)]])
     found = rows_of(estimates.message_themes(spark, data_dir, n_themes=2))
     shares = {(frozenset(leading[:5]), minute): share for _, leading, minute, share in found}
     assert shares == pytest.approx(

@@ -7,27 +7,65 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement, make_data, message, rows_of, sample_data, small
+from tests.support import assert_matches_statement, cell_write, frame, make_data, message, rows_of, sample_data, small
+from wordtide.operators.cells import scan
 from wordtide.operators.ordered import running
 from wordtide.operators.word_graph import connected_words, rank_words
 from wordtide.plans import counting, language, log, series, store
-from wordtide.sources.tables import MESSAGES
+from wordtide.sources.tables import CELL_WRITES, MESSAGES
 
 
 def physical_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Settings under which small tables are planned as large ones are: in many tasks, and never broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.mark.parametrize(("descending", "include_current"), [(False, True), (True, True), (False, False)])
 def test_running_in_blocks_equals_one_window(spark, descending, include_current):
     rng = random.Random(3)
     values = [(rng.choice(["hot", "hot", "cold", None]), at, rng.choice([None, -2, 1, 5])) for at in range(-50, 300, 3)]
     rows = small(spark, "key string, at long, n long", values)
     whole_key = Window.partitionBy("key").orderBy(F.desc("at") if descending else "at")
-    frame = whole_key.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    so_far = whole_key.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     options = {"descending": descending, "include_current": include_current}
     blocked = running(rows, ["key"], ["at"], F.floor(F.col("at") / 20), **options, total=(F.sum, "n"), low=(F.min, "n"))
-    assert rows_of(blocked) == rows_of(rows.select("*", F.sum("n").over(frame).alias("total"), F.min("n").over(frame)))
+    assert rows_of(blocked) == rows_of(rows.select("*", F.sum("n").over(so_far), F.min("n").over(so_far)))
+
+
+def test_a_wide_row_of_like_words_is_numbered_across_tasks(spark, as_if_large):
+    words = [f"request-{number:04}" for number in range(500)]
+    writes = frame(spark, CELL_WRITES, [cell_write(i, word, 1) for i, word in enumerate(reversed(words))])
+    scanned = scan(writes, 1)
+    assert len(scanned.inputFiles()) > 1
+    assert rows_of(scanned.select("pos", "word")) == list(enumerate(words, 1))
+
+
+def test_the_pairs_of_a_word_that_meets_all_others_are_split(spark, as_if_large, tmp_path):
+    data_dir = make_data(tmp_path, messages=[[message(f"a w{i}") for i in range(5_000)] * 5])
+    pairs = language.collocations(spark, data_dir)
+    assert len(pairs.collect()) == 5_000
+    assert "skew=true" in physical_plan(pairs)
+
+
+@pytest.mark.parametrize("job", [store.bulk_row_scans, log.consumer_lag_history, language.phrase_clusters])
+def test_results_do_not_depend_on_broadcasts(spark, as_if_large, awkward_dir, job):
+    assert_matches_statement(job(spark, awkward_dir), job.__name__, awkward_dir)
 
 
 def test_slicing_the_links_of_hubs_leaves_the_ranks_unchanged(spark, awkward_dir):
@@ -37,7 +75,8 @@ def test_slicing_the_links_of_hubs_leaves_the_ranks_unchanged(spark, awkward_dir
 def test_long_chains_are_each_one_component(spark):
     pairs = [(f"{chain}{i}", f"{chain}{i + 1}") for chain in "ab" for i in range(200)]
     members = connected_words(small(spark, "word_a string, word_b string", pairs))
-    components = members.groupBy("component").agg(F.min(F.left("word", F.lit(1))), F.max(F.left("word", F.lit(1))), F.count("*"))
+    chain = F.left("word", F.lit(1))
+    components = members.groupBy("component").agg(F.min(chain), F.max(chain), F.count("*"))
     assert rows_of(components.drop("component")) == [("a", "a", 201), ("b", "b", 201)]
 
 
@@ -60,7 +99,8 @@ def test_a_subscription_reaches_the_file_scan(spark):
 
 
 def test_rankings_are_cut_before_their_shuffle(spark):
-    assert re.search("WindowGroupLimit .*Partial", physical_plan(series.top_words_per_minute(spark, sample_data("sf0.001"))))
+    plan = physical_plan(series.top_words_per_minute(spark, sample_data("sf0.001")))
+    assert re.search("WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize(

@@ -9,12 +9,12 @@ from tests.support import T0, add_files, assert_matches_statement, cell_write, f
 from wordtide.sources.replay import replay, replay_in_parts
 from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, MESSAGES, OFFSET_COMMITS, TOPICS, WATCH_RULES
 from wordtide.streaming.activity import NewWordsJob, SenderSessionsJob, WatchAlertsJob
-from wordtide.streaming.archive import ArchiveJob
+from wordtide.streaming.archive import ArchiveJob, archive_inventory
 from wordtide.streaming.commit_delay import CommitDelayJob
 from wordtide.streaming.preview import PreviewJob
 from wordtide.streaming.recovery import fail_after_write
 from wordtide.streaming.retraction import CompactedCountsJob, StoreRollupJob
-from wordtide.streaming.totals import DecayedScoreJob
+from wordtide.streaming.totals import DecayedScoreJob, RunningTotalsJob
 from wordtide.streaming.windows import RecordTimeJob, SlidingJob
 
 MINUTE = 60_000
@@ -41,7 +41,12 @@ JOBS_BY_STATEMENT = {
     "stream_decayed_counts": lambda stream, table, folder: DecayedScoreJob(stream(MESSAGES), folder),
     "stream_new_words": lambda stream, table, folder: NewWordsJob(stream(MESSAGES), folder),
     "stream_sender_sessions": lambda stream, table, folder: SenderSessionsJob(stream(MESSAGES), folder),
-    "stream_compacted_counts": lambda stream, table, folder: CompactedCountsJob(stream(MESSAGES), table(TOPICS), folder),
+    "stream_running_totals": lambda stream, table, folder: RunningTotalsJob(stream(MESSAGES), folder),
+    "stream_store_rollup": lambda stream, table, folder: StoreRollupJob(stream(CELL_WRITES), folder),
+    "stream_watch_alerts": lambda stream, table, folder: WatchAlertsJob(stream(MESSAGES), table(WATCH_RULES), folder),
+    "stream_compacted_counts": lambda stream, table, folder: CompactedCountsJob(
+        stream(MESSAGES), table(TOPICS), folder
+    ),
     "stream_commit_delay": lambda stream, table, folder: CommitDelayJob(
         stream(MESSAGES), stream(OFFSET_COMMITS), table(CONSUMER_GROUPS), folder
     ),
@@ -59,6 +64,12 @@ def test_shuffled_triggers_and_a_failure_do_not_change_the_result(spark, awkward
     assert_matches_statement(job.run(), name, awkward_dir)
 
 
+def test_a_failure_does_not_change_the_archive(spark, awkward_dir, tmp_path):
+    job = ArchiveJob(replay_in_parts(spark, MESSAGES, awkward_dir, str(tmp_path), 3), str(tmp_path))
+    assert fail_after_write(job, 1)
+    assert_matches_statement(archive_inventory(job.run()), "message_archive", awkward_dir)
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     job = SenderSessionsJob(feed.stream, feed.folder)
@@ -76,7 +87,8 @@ def test_late_rows_complete_a_minute_and_join_two_alerts(spark, tmp_path):
 def test_replaced_and_deleted_values_are_taken_back_and_stay_gone(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     job = CompactedCountsJob(feed.stream, frame(spark, TOPICS, [("chat", "compact", None)]), feed.folder)
-    assert feed.run(job, message("a a b", offset=1), message("a", offset=2, key=b"")) == [("chat", "a", 3, 2), ("chat", "b", 1, 1)]
+    two_keys = message("a a b", offset=1), message("a", offset=2, key=b"")
+    assert feed.run(job, *two_keys) == [("chat", "a", 3, 2), ("chat", "b", 1, 1)]
     assert feed.run(job, message(None, offset=5)) == [("chat", "a", 1, 1)]
     assert feed.run(job, message("b", offset=4)) == [("chat", "a", 1, 1)]
 
@@ -104,7 +116,8 @@ def test_archive_is_divided_by_topic_and_hour_and_ignores_a_late_repeat(spark, t
     first, next_day = message(None, key=None), message("b", T0 + 24 * 60 * MINUTE, topic="alerts")
     feed.run(job, first, next_day)
     assert feed.run(job, first) == rows_of(frame(spark, MESSAGES, [first, next_day]))
-    folders = {path.parent.relative_to(f"{feed.folder}/archive").as_posix() for path in tmp_path.glob("job/archive/*/*/*.parquet")}
+    archive = Path(feed.folder, "archive")
+    folders = {path.parent.relative_to(archive).as_posix() for path in archive.glob("*/*/*.parquet")}
     assert folders == {f"topic=chat/period_start_ms={T0}", f"topic=alerts/period_start_ms={next_day[-1]}"}
 
 

@@ -15,8 +15,13 @@ from wordtide.store.cell_store import CellStore
 from wordtide.store.workspace import write_table
 from wordtide.streaming.launch import add_job_arguments, count_job
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+# Tracing every column back to its line of Python would take a good part of a two-second trigger.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+
+def jobs() -> dict[str, Job]:
     """The public functions of `wordtide.plans` that take a session and a data folder, by name."""
     names = [module.name for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {
@@ -46,16 +51,36 @@ def parser() -> argparse.ArgumentParser:
     show.set_defaults(action=_scan)
 
     run = commands.add_parser("run", help="run a job over a data folder")
-    run.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
-    run.add_argument("data_dir", help="folder that holds the input tables")
-    run.add_argument("--output", help="new folder for the job's `result` and for the `tables` that it keeps")
-    run.set_defaults(action=_run)
+    by_name = run.add_subparsers(required=True, metavar="job")
+    for name, job in jobs().items():
+        purpose = inspect.getdoc(job)
+        _add_run_arguments(by_name.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
     return top
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser().parse_args(argv)
-    arguments.action(SparkSession.builder.appName("wordtide").getOrCreate(), arguments)
+    spark = SparkSession.builder.appName("wordtide").config(map=SESSION_SETTINGS).getOrCreate()
+    arguments.action(spark, arguments)
+
+
+def _add_run_arguments(run: argparse.ArgumentParser, job: Job) -> None:
+    run.add_argument("data_dir", help="folder that holds the input tables")
+    run.add_argument("--output", help="new folder for the job's `result` and for the `tables` that it keeps")
+    for parameter in _settings(job):
+        run.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=str if parameter.annotation is str else int,
+            default=parameter.default,
+            help="default: %(default)s",
+        )
+    run.set_defaults(action=_run, job=job)
+
+
+def _settings(job: Job) -> list[inspect.Parameter]:
+    """A job's own parameters, each of which is text or a whole number."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "output")]
 
 
 def _create(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -75,9 +100,11 @@ def _scan(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = jobs()[arguments.job]
-    keeps_tables = arguments.output and "output" in inspect.signature(job).parameters
-    result = job(spark, arguments.data_dir, **({"output": f"{arguments.output}/tables"} if keeps_tables else {}))
+    job = arguments.job
+    options = {parameter.name: getattr(arguments, parameter.name) for parameter in _settings(job)}
+    if arguments.output and "output" in inspect.signature(job).parameters:
+        options["output"] = f"{arguments.output}/tables"
+    result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         result = write_table(result, f"{arguments.output}/result")
     result.show()

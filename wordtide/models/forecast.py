@@ -63,11 +63,12 @@ def _numbered(totals: DataFrame) -> DataFrame:
     """Add each minute's `age`, counted back from 1, and the totals of the minutes before it."""
     # There is one row per minute here, whatever the traffic.
     in_time = Window.orderBy(MINUTE)
+    past_totals = [F.sum("total").over(in_time.rowsBetween(-length, -1)) for length in SHARE_MINUTES]
     return totals.select(
         "*",
         F.row_number().over(Window.orderBy(F.desc(MINUTE))).alias("age"),
         F.lag("total").over(in_time).alias("last_total"),
-        F.array(*[F.sum("total").over(in_time.rowsBetween(-length, -1)) for length in SHARE_MINUTES]).alias("past_totals"),
+        F.array(*past_totals).alias("past_totals"),
     )
 
 

@@ -37,7 +37,8 @@ class TopicClassifier:
         priors = sizes.select("topic", _in_units(F.log(prior)).alias("log_prior"))
 
         by_topic = F.map_from_entries(F.collect_list(F.struct("topic", "n"))).alias("by_topic")
-        counts = materialize(count_words(records, "topic", split=nonempty_words).groupBy("word").agg(by_topic), "counts")
+        per_word = count_words(records, "topic", split=nonempty_words).groupBy("word").agg(by_topic)
+        counts = materialize(per_word, "counts")
         in_topic = [F.coalesce(F.try_element_at("by_topic", F.lit(row.topic)), F.lit(0)) for row in _in_order(sizes)]
         vocabulary_size, *totals = counts.agg(F.count("*"), *map(F.sum, in_topic)).first()
         likelihoods = [(n + 1) / ((total or 0) + vocabulary_size) for n, total in zip(in_topic, totals, strict=True)]

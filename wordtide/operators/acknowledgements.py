@@ -41,11 +41,11 @@ def commit_delays(
         .groupBy(*POSITION_KEY, "minute_end_ms")
         .agg(F.sort_array(F.collect_list(F.struct("time_ms", "next_offset"))).alias("commits"))
     )
-    search = _tile_search(patience_ms)("records.msg_offset", "records.time_ms", "commits.next_offset", "commits.time_ms")
+    arrays = "records.msg_offset", "records.time_ms", "commits.next_offset", "commits.time_ms"
     return (
         tiles.join(subscribed, "topic")
         .join(reachable, [*POSITION_KEY, "minute_end_ms"], "left")
-        .withColumn("found", search)
+        .withColumn("found", _tile_search(patience_ms)(*arrays))
         .groupBy("group_name", "topic", "minute_end_ms")
         .agg(
             F.sum(F.array_size("records")).alias("n_records"),

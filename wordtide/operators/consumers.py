@@ -29,9 +29,8 @@ def latest_positions(commits: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, groups: DataFrame, commits: DataFrame) -> DataFrame:
     """Where each group would resume in each subscribed partition, and what it has yet to read."""
     ends = messages.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("end_offset"))
-    standing = materialize(
-        ends.join(subscriptions(groups), "topic").join(latest_positions(commits), list(POSITION_KEY), "left"), "positions"
-    )
+    subscribed = ends.join(subscriptions(groups), "topic")
+    standing = materialize(subscribed.join(latest_positions(commits), list(POSITION_KEY), "left"), "positions")
     # Records already read are dropped before the shuffle that removes copies.
     unread = (
         messages.join(standing, list(PARTITION_KEY))
@@ -110,7 +109,9 @@ def recounted_words(messages: DataFrame, commits: DataFrame) -> DataFrame:
     range_ends = moved_back.withColumns({"sign": F.explode(F.array(F.lit(1), F.lit(-1)))}).withColumn(
         "msg_offset", F.when(F.col("sign") == 1, F.col("from_offset")).otherwise(F.col("until_offset"))
     )
-    reach = moved_back.groupBy(*PARTITION_KEY).agg(F.min("from_offset").alias("low"), F.max("until_offset").alias("high"))
+    reach = moved_back.groupBy(*PARTITION_KEY).agg(
+        F.min("from_offset").alias("low"), F.max("until_offset").alias("high")
+    )
     reread = messages.join(materialize(reach, "reach"), list(PARTITION_KEY)).where(
         F.col("msg_offset").between(F.col("low"), F.col("high"))
     )

@@ -43,7 +43,8 @@ def batch_offset_ranges(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """The runs of offsets missing between two records, and whether compaction explains them."""
-    neighbours = with_previous(records(messages, arrival_ms()), PARTITION_KEY, ["msg_offset"], offset_block(), "arrival_ms")
+    timed = records(messages, arrival_ms())
+    neighbours = with_previous(timed, PARTITION_KEY, ["msg_offset"], offset_block(), "arrival_ms")
     n_missing = F.col("msg_offset") - F.col("previous.msg_offset") - 1
     return (
         neighbours.where(n_missing > 0)
@@ -67,9 +68,8 @@ def offsets_for_times(messages: DataFrame, step_ms: int = MINUTE_MS) -> DataFram
     partition with none starts at its end.
     """
     mark = round_down(F.unix_millis("arrival_time"), step_ms).alias("mark_ms")
-    ranked = running(
-        records(messages, mark), PARTITION_KEY, ["msg_offset"], offset_block(), descending=True, to_read=(F.sum, F.lit(1))
-    )
+    marked = records(messages, mark)
+    ranked = running(marked, PARTITION_KEY, ["msg_offset"], offset_block(), descending=True, to_read=(F.sum, F.lit(1)))
     steps = ranked.groupBy(*PARTITION_KEY, "mark_ms").agg(
         F.min("msg_offset").alias("start_offset"),
         F.max("to_read").alias("records_to_read"),

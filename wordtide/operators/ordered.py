@@ -88,7 +88,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     For `k` up to 1000 Spark keeps only each task's own first `k` before the shuffle.
     """
-    return rows.withColumn("pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("pos") <= k)
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("pos", position).where(F.col("pos") <= k)
 
 
 def label_stretches(pieces: DataFrame, keys: Sequence[str], first: str, last: str, max_gap: int) -> DataFrame:
@@ -100,7 +101,8 @@ def label_stretches(pieces: DataFrame, keys: Sequence[str], first: str, last: st
     in_order = Window.partitionBy(*keys).orderBy(first, last)
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reached.isNull() | (F.col(first) - reached > max_gap), F.col(first))
-    return pieces.withColumn("stretch_start", opening).withColumn("stretch_start", F.max("stretch_start").over(in_order))
+    opened = pieces.withColumn("stretch_start", opening)
+    return opened.withColumn("stretch_start", F.max("stretch_start").over(in_order))
 
 
 def _column(source: Column | str) -> Column:

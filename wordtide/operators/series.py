@@ -23,7 +23,10 @@ def rollup(counts: DataFrame) -> DataFrame:
     minutes = counts.groupBy(round_up(F.col("batch_time_ms"), MINUTE_MS).alias(MINUTE), "word").agg(
         F.sum("n").alias("n"), F.count("*").alias("n_batches"), F.max("n").alias("peak")
     )
-    periods = [F.struct(F.lit(grain).alias("grain"), round_up(F.col(MINUTE), ms).alias(PERIOD)) for grain, ms in GRAINS.items()]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), round_up(F.col(MINUTE), length_ms).alias(PERIOD))
+        for grain, length_ms in GRAINS.items()
+    ]
     return (
         minutes.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", PERIOD, "word")
@@ -202,7 +205,8 @@ def correlated_words(counts: DataFrame, rules: DataFrame, min_minutes: int = 5,
     varying = profiled.where(F.col("spread") > 0)
 
     renamed = [F.col(name).alias(f"watched_{name}") for name in ("word", "n", "total", "spread")]
-    watched = materialize(varying.join(watched_words(rules), "word", "left_semi").select(MINUTE, *renamed), "watched_series")
+    of_watched = varying.join(watched_words(rules), "word", "left_semi")
+    watched = materialize(of_watched.select(MINUTE, *renamed), "watched_series")
     products = (
         varying.where((F.col("word") != "") & (F.col("present") >= min_minutes))
         .join(watched, MINUTE)

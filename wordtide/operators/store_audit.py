@@ -87,7 +87,8 @@ def write_latency(writes: DataFrame) -> DataFrame:
     """Per minute, exact percentiles of the time from a batch to the first write of its cells."""
     latency = F.col("latency_ms")
     minute = round_up(F.col("batch_time_ms"), MINUTE_MS).alias("minute_end_ms")
-    cells = batch_writes(writes).groupBy("batch_time_ms", "qualifier").agg(F.min(F.unix_millis("written_at")).alias("at"))
+    first_written = F.min(F.unix_millis("written_at")).alias("at")
+    cells = batch_writes(writes).groupBy("batch_time_ms", "qualifier").agg(first_written)
     histogram = cells.groupBy("batch_time_ms", (F.col("at") - F.col("batch_time_ms")).alias("latency_ms")).count()
 
     # The window sees one row per batch and distinct millisecond, however many cells there are.

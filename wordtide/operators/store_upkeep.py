@@ -20,10 +20,12 @@ def merge_counts(store: CellStore, counts: DataFrame, span: Span | None = None)
     the right value already are not written, so a second run adds nothing. With the `span` of the
     counts, only that part of the store is read.
     """
-    stored = store.cells(span).select(*CELL_KEY, F.col("cell_value").alias("old_value"), F.col("written_at").alias("old_at"))
-    changed = encode_cells(counts).join(stored, list(CELL_KEY), "left").where(~F.col("cell_value").eqNullSafe(F.col("old_value")))
+    stored = store.cells(span).withColumnsRenamed({"cell_value": "old_value", "written_at": "old_at"})
+    compared = encode_cells(counts).join(stored, list(CELL_KEY), "left")
+    changed = compared.where(~F.col("cell_value").eqNullSafe(F.col("old_value")))
     written_ms = F.greatest(F.unix_millis(F.current_timestamp()), F.unix_millis("old_at") + 1)
-    store.put(changed.withColumns({"write_id": F.lit(0), "written_at": F.timestamp_millis(written_ms)}), writer="backfill")
+    dated = changed.withColumns({"write_id": F.lit(0), "written_at": F.timestamp_millis(written_ms)})
+    store.put(dated, writer="backfill")
 
 
 def in_increments(writes: DataFrame, n_increments: int) -> list[DataFrame]:
@@ -42,7 +44,8 @@ def in_increments(writes: DataFrame, n_increments: int) -> list[DataFrame]:
 
 def as_tiered(counts: DataFrame) -> DataFrame:
     """Batch counts as rows of a table that also holds coarser periods."""
-    return counts.select(F.lit(BATCH_MS).alias("resolution_ms"), F.col("batch_time_ms").alias("period_end_ms"), "word", "n")
+    period_end = F.col("batch_time_ms").alias("period_end_ms")
+    return counts.select(F.lit(BATCH_MS).alias("resolution_ms"), period_end, "word", "n")
 
 
 def downsample(table: PeriodTable, keep_ms: int = HOUR_MS) -> None:

@@ -27,7 +27,8 @@ def rank_words(
     pairs = materialize(word_pairs(messages, reach=1), "pairs")
     strengths = both_ways(pairs).groupBy("word").agg(F.sum("n").alias("strength"), F.count("*").alias("degree"))
     last_slice = quotient(F.col("degree"), links_per_slice).cast("int")
-    nodes = materialize(strengths.withColumns({"id": F.monotonically_increasing_id(), "last_slice": last_slice}), "nodes")
+    identified = strengths.withColumns({"id": F.monotonically_increasing_id(), "last_slice": last_slice})
+    nodes = materialize(identified, "nodes")
     n_nodes = max(nodes.count(), 1)
 
     numbered = with_both_sides(pairs, nodes.drop("degree"))

@@ -49,7 +49,8 @@ def words(messages: DataFrame, *keep: Column | str, split: Splitter = split_word
 
 def positioned_words(messages: DataFrame) -> DataFrame:
     """One row per occurrence of a word, with its record and its position there from 0."""
-    return lines(messages, *RECORD_KEY).select(*RECORD_KEY, F.posexplode(split_words(F.col("line"))).alias("pos", "word"))
+    positioned = F.posexplode(split_words(F.col("line"))).alias("pos", "word")
+    return lines(messages, *RECORD_KEY).select(*RECORD_KEY, positioned)
 
 
 def occurrences_and_holders(messages: DataFrame, *keep: str) -> DataFrame:

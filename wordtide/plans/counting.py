@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import BATCH_MS, batch_time
+from wordtide.functions.clock import BATCH_MS, TEN_MINUTES_MS, batch_time
 from wordtide.operators import cells, store_upkeep, words
 from wordtide.sources.replay import replay, replay_in_parts
 from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, DOCUMENTS, MESSAGES, OFFSET_COMMITS, RECORD_KEY
@@ -16,9 +16,11 @@ from wordtide.streaming.launch import count_job, parse_job_arguments
 from wordtide.streaming.preview import PreviewJob
 from wordtide.streaming.recovery import TRIGGERS_FOR_FAILURE, run_with_failure
 
+# The default job: its group, its arguments as typed, and its stop on 2024-03-01 at 01:50 UTC.
 MAIN_GROUP = "counter-main"
 MAIN_TOPICS = "chat,alerts,search,support,reviews,chat"
 MAIN_PROTOCOL = "SASL_PLAINTEXT"
+MAIN_STOPPED_MS = 1_709_257_800_000
 
 
 def stream_word_count(
@@ -52,8 +54,8 @@ def group_resume_word_count(
     spark: SparkSession,
     data_dir: str,
     group_name: str = MAIN_GROUP,
-    stopped_ms: int = 1_709_257_800_000,
-    downtime_ms: int = 600_000,
+    stopped_ms: int = MAIN_STOPPED_MS,
+    downtime_ms: int = TEN_MINUTES_MS,
     output: str | None = None,
 ) -> DataFrame:
     """Start a group from its committed offsets after a stop; its backlog forms the first batch."""

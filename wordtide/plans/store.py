@@ -11,6 +11,9 @@ from wordtide.store.cell_store import CellStore
 from wordtide.store.period_table import PeriodTable
 from wordtide.store.workspace import output_folder, write_and_sort_out, write_table
 
+# The default start of an export of changes: 2024-02-29 at 23:00 UTC.
+LAST_EXPORT_MS = 1_709_247_600_000
+
 
 def cell_scan(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:
     """Read the first `limit` rows of the store in key order, with all their cells decoded."""
@@ -76,7 +79,7 @@ def write_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_changes(
-    spark: SparkSession, data_dir: str, since_ms: int = 1_709_247_600_000, output: str | None = None
+    spark: SparkSession, data_dir: str, since_ms: int = LAST_EXPORT_MS, output: str | None = None
 ) -> DataFrame:
     """Export what changed in the store since a time, for an incremental backup or a second cluster."""
     changes = store_audit.changes_since(CELL_WRITES.read(spark, data_dir), since_ms)

@@ -20,7 +20,8 @@ def stream_files(
         # Spark's file source takes folders and patterns only, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     # By default Spark would pass over a file that is dated a week before the newest.
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path)
 
 
 def replay(spark: SparkSession, table: Table, data_dir: str) -> DataFrame:

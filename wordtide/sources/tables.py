@@ -45,7 +45,9 @@ OFFSET_COMMITS = Table(
     "commit_id bigint, group_name string, topic string, partition_id bigint, next_offset bigint, "
     "committed_at timestamp",
 )
-SCAN_REQUESTS = Table("scan_requests", "request_id bigint, word string, start_row string, stop_row string, row_limit int")
+SCAN_REQUESTS = Table(
+    "scan_requests", "request_id bigint, word string, start_row string, stop_row string, row_limit int"
+)
 TOPICS = Table("topics", "topic string, cleanup_policy string, retention_ms bigint")
 CONSUMER_GROUPS = Table("consumer_groups", "group_name string, topic_list string, security_protocol string")
 WATCH_RULES = Table("watch_rules", "rule_id bigint, word string, topic string, min_count bigint")

@@ -65,7 +65,8 @@ class NewWordsJob(StreamJob):
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         time = F.col("batch_time_ms")
         counts = count_words(rows, "topic", time, split=nonempty_words)
-        self.spells.extend(counts.select("topic", "word", time.alias("first_ms"), time.alias("last_ms"), "n"), trigger_id)
+        pieces = counts.select("topic", "word", time.alias("first_ms"), time.alias("last_ms"), "n")
+        self.spells.extend(pieces, trigger_id)
 
     def result(self) -> DataFrame:
         last_seen = F.lag("last_ms").over(Window.partitionBy("topic", "word").orderBy("first_ms"))

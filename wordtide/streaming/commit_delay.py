@@ -27,7 +27,9 @@ class CommitDelayJob(StreamJob):
         self.subscribed = subscriptions(groups)
         place = "topic string, partition_id bigint, time_ms bigint"
         self.arrivals = PeriodLog(self.spark, f"{folder}/arrivals", f"{place}, msg_offset bigint", "time_ms")
-        self.commits = PeriodLog(self.spark, f"{folder}/commits", f"{place}, group_name string, next_offset bigint", "time_ms")
+        self.commits = PeriodLog(
+            self.spark, f"{folder}/commits", f"{place}, group_name string, next_offset bigint", "time_ms"
+        )
         self.delays = KeyedTable(
             self.spark,
             f"{folder}/delays",

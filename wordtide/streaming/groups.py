@@ -56,7 +56,10 @@ class ResumedGroupJob(CountJob):
         super().__init__(unread, store, folder, clock=clock, skip_nulls=True, show=None)
         self.group_name = group_name
         self.positions = KeyedTable(
-            self.spark, f"{folder}/positions", "group_name string, topic string, partition_id bigint", "next_offset bigint"
+            self.spark,
+            f"{folder}/positions",
+            "group_name string, topic string, partition_id bigint",
+            "next_offset bigint",
         )
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
@@ -68,4 +71,5 @@ class ResumedGroupJob(CountJob):
                 .agg((F.max("msg_offset") + 1).alias("next_offset"))
             )
             known = self.positions.with_stored(reached, trigger_id)
-            self.positions.upsert(known.withColumn("next_offset", F.greatest("next_offset", "stored.next_offset")), trigger_id)
+            furthest = known.withColumn("next_offset", F.greatest("next_offset", "stored.next_offset"))
+            self.positions.upsert(furthest, trigger_id)

@@ -7,12 +7,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
-STATE_STORE_DEFAULTS = {
+QUERY_DEFAULTS = {
+    # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # What a trigger caches gets as many partitions as its size needs, so a small one runs few tasks.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 Process = Callable[[DataFrame, int], None]
@@ -49,7 +51,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": f"{every_ms} milliseconds"} if every_ms else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(process or self.process)
         writer = writer.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _defaults(self.spark, QUERY_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def run(self, every_ms: int | None = None) -> DataFrame:

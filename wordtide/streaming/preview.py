@@ -24,8 +24,8 @@ def preview(counts: DataFrame) -> DataFrame:
 def print_preview(counts: DataFrame) -> None:
     """Print one line per batch: its time and at most ten of its pairs."""
     pairs = F.sort_array(F.collect_list(F.struct("word", "n")))
-    batches = preview(counts).groupBy("batch_time_ms", "has_more").agg(pairs).orderBy("batch_time_ms")
-    for batch_time_ms, has_more, shown in batches.toLocalIterator():
+    batches = preview(counts).groupBy("batch_time_ms", "has_more").agg(pairs)
+    for batch_time_ms, has_more, shown in batches.repartition(1).orderBy("batch_time_ms").toLocalIterator():
         print(f"Time: {batch_time_ms} ms", json.dumps(dict(shown)) + (" ..." if has_more else ""), flush=True)
 
 

@@ -64,7 +64,11 @@ class StoreRollupJob(StreamJob):
             "batch_time_ms",
         )
         self.rollup = KeyedTable(
-            self.spark, f"{folder}/rollup", "minute_end_ms bigint, word string", "n bigint, n_batches bigint", "minute_end_ms"
+            self.spark,
+            f"{folder}/rollup",
+            "minute_end_ms bigint, word string",
+            "n bigint, n_batches bigint",
+            "minute_end_ms",
         )
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:

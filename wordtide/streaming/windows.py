@@ -21,7 +21,9 @@ class RecordTimeJob(StreamJob):
 
     def __init__(self, messages: DataFrame, folder: str, tolerance_ms: int = MINUTE_MS):
         delay = F.unix_millis("arrival_time") - F.unix_millis("record_time")
-        reason = F.when(delay.isNull(), "undated").when(delay > tolerance_ms, "late").when(delay < -tolerance_ms, "early")
+        reason = (
+            F.when(delay.isNull(), "undated").when(delay > tolerance_ms, "late").when(delay < -tolerance_ms, "early")
+        )
         super().__init__(messages.withColumn("reason", reason), folder)
         self.set_aside = Folder(self.spark, f"{folder}/set_aside")
         self.counts = KeyedTable(
@@ -47,7 +49,8 @@ class SlidingJob(StreamJob):
     def __init__(self, messages: DataFrame, folder: str, length_ms: int = 30_000, slide_ms: int = 10_000):
         if length_ms % slide_ms:
             raise ValueError("the window length must be a multiple of the slide")
-        super().__init__(messages.select(period_end("arrival_time", slide_ms).alias("slide_end_ms"), "msg_value"), folder)
+        slide_end = period_end("arrival_time", slide_ms).alias("slide_end_ms")
+        super().__init__(messages.select(slide_end, "msg_value"), folder)
         self.window_ends = F.array(*[F.col("slide_end_ms") + shift for shift in range(0, length_ms, slide_ms)])
         self.counts = KeyedTable(
             self.spark, f"{folder}/counts", "window_end_ms bigint, word string", "n bigint", "window_end_ms"

@@ -13,6 +13,8 @@ from wordtide.operators.ordered import running
 from wordtide.operators.word_graph import connected_words, rank_words
 from wordtide.plans import counting, language, log, series, store
 from wordtide.sources.tables import CELL_WRITES, MESSAGES
+from wordtide.store.cell_store import CellStore
+from wordtide.store.period_log import PeriodLog, Span
 
 
 def physical_plan(result) -> str:
@@ -94,6 +96,19 @@ def test_counting_reads_two_columns_and_shuffles_only_partial_counts(spark):
     assert "Python" not in plan
 
 
+def test_a_recount_meets_the_stored_cells_without_a_further_shuffle(spark, as_if_large, awkward_dir, tmp_path):
+    cells = CellStore.create(spark, str(tmp_path))
+    cells.put(CELL_WRITES.read(spark, awkward_dir))
+    joined = counting.word_count(spark, awkward_dir).join(cells.cells_by_word(), ["batch_time_ms", "word"], "left")
+    assert len(re.findall("Exchange", physical_plan(joined))) == 2
+
+
+@pytest.mark.parametrize(("last_ms", "shuffled"), [(10, False), (11, True)])
+def test_only_rows_of_many_periods_are_shuffled_to_be_written(spark, tmp_path, last_ms, shuffled):
+    table = PeriodLog(spark, str(tmp_path), "t bigint", "t", period_ms=10)
+    assert ("Exchange" in physical_plan(table.filed(spark.range(last_ms + 1).toDF("t"), Span(0, last_ms)))) == shuffled
+
+
 def test_a_subscription_reaches_the_file_scan(spark):
     assert "PushedFilters: [In(topic" in physical_plan(counting.topic_subscribe(spark, sample_data("sf0.001")))
 

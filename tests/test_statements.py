@@ -1,25 +1,38 @@
-"""Every job whose result can be stated in SQL returns exactly that result."""
+"""Every job whose result can be stated in SQL returns exactly that result, and no job makes rows from none."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.support import assert_matches_statement, sample_data
 from wordtide.cli import jobs
 from wordtide.plans import statements
 
 JOBS = jobs()
+CASES = [(data, job) for data in ("awkward", "sample") for job in statements.names()] + [("empty", job) for job in JOBS]
 
 
-@pytest.mark.parametrize("job", statements.names())
-def test_on_awkward_rows(spark, awkward_dir, job):
-    assert_matches_statement(JOBS[job](spark, awkward_dir), job, awkward_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, empty_dir):
+    """The selected cases, started ahead in several threads: on tables this small a job mostly waits."""
+    folders = {"awkward": awkward_dir, "sample": sample_data("sf0.001"), "empty": empty_dir}
 
+    def check(data, job):
+        result = JOBS[job](spark.newSession(), folders[data])
+        if data == "empty":
+            assert result.isEmpty()
+        else:
+            assert_matches_statement(result, job, folders[data])
 
-@pytest.mark.parametrize("job", statements.names())
-def test_on_sample_tables(spark, job):
-    data_dir = sample_data("sf0.001")
-    assert_matches_statement(JOBS[job](spark, data_dir), job, data_dir)
+    # The first streaming query of a session sets this up, which two threads must not do at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["data"], case["job"]): pool.submit(check, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", sorted(JOBS))
-def test_no_input_gives_no_rows(spark, empty_dir, job):
-    assert JOBS[job](spark, empty_dir).isEmpty()
+@pytest.mark.parametrize(("data", "job"), CASES)
+def test_job_returns_its_stated_result(checks, data, job):
+    checks[data, job].result()

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import BATCH_MS, HOUR_MS, MINUTE_MS, round_up
 from wordtide.operators.cells import encode_cells
-from wordtide.sources.tables import CELL_KEY
 from wordtide.store.cell_store import CellStore
 from wordtide.store.period_log import Span
 from wordtide.store.period_table import PeriodTable
@@ -20,12 +19,12 @@ def merge_counts(store: CellStore, counts: DataFrame, span: Span | None = None)
     the right value already are not written, so a second run adds nothing. With the `span` of the
     counts, only that part of the store is read.
     """
-    stored = store.cells(span).withColumnsRenamed({"cell_value": "old_value", "written_at": "old_at"})
-    compared = encode_cells(counts).join(stored, list(CELL_KEY), "left")
+    stored = store.cells_by_word(span).withColumnsRenamed({"cell_value": "old_value", "written_at": "old_at"})
+    compared = encode_cells(counts.join(stored, ["batch_time_ms", "word"], "left"))
     changed = compared.where(~F.col("cell_value").eqNullSafe(F.col("old_value")))
     written_ms = F.greatest(F.unix_millis(F.current_timestamp()), F.unix_millis("old_at") + 1)
     dated = changed.withColumns({"write_id": F.lit(0), "written_at": F.timestamp_millis(written_ms)})
-    store.put(dated, writer="backfill")
+    store.put(dated, "backfill", span)
 
 
 def in_increments(writes: DataFrame, n_increments: int) -> list[DataFrame]:

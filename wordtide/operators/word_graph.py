@@ -20,9 +20,9 @@ def rank_words(
 ) -> DataFrame:
     """Weighted PageRank over links between consecutive words, with each word's `degree`.
 
-    The links are partitioned once and stay in place; each step moves only scores. The commonest
-    words neighbour most of the vocabulary, so their links are cut into slices that spread over the
-    partitions, and every slice gets a copy of the score.
+    The links are partitioned and sorted once and stay in place; each step moves only scores. The
+    commonest words neighbour most of the vocabulary, so their links are cut into slices that spread
+    over the partitions, and every slice gets a copy of the score.
     """
     pairs = materialize(word_pairs(messages, reach=1), "pairs")
     strengths = both_ways(pairs).groupBy("word").agg(F.sum("n").alias("strength"), F.count("*").alias("degree"))
@@ -35,11 +35,11 @@ def rank_words(
     links = materialize(numbered.select(F.inline(F.array(_link("a", "b"), _link("b", "a")))), "links")
     scores = nodes.select("id", "last_slice", F.lit(1 / n_nodes).alias("score"))
     each_slice = F.explode(F.sequence(F.lit(0), "last_slice")).alias("slice")
-    with cached(links.repartition("source", "slice")) as placed_links:
+    with cached(links.repartition("source", "slice").sortWithinPartitions("source", "slice")) as placed_links:
         for step in range(1, iterations + 1):
             sent = scores.select(F.col("id").alias("source"), each_slice, "score")
             scores = (
-                placed_links.join(sent.hint("shuffle_hash"), ["source", "slice"])
+                placed_links.join(sent.hint("merge"), ["source", "slice"])
                 .groupBy("id", "last_slice")
                 .agg(((1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
             )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.cell_bytes import COUNTS_FAMILY, COUNTS_TABLE, batch_time_of
+from wordtide.functions.cell_bytes import COUNTS_FAMILY, COUNTS_TABLE, batch_time_of, row_key_of
 from wordtide.operators.cells import current_cells, decode_cells
 from wordtide.sources.tables import CELL_KEY, CELL_WRITES
 from wordtide.store.filesystem import Folder
@@ -60,19 +60,26 @@ class CellStore:
             raise MissingTableError(f"{root} has no table {table} with column family {family}; create it first")
         return cls(spark, f"{root}/{table}", owner)
 
-    def put(self, writes: DataFrame, writer: str = IMPORTED) -> None:
-        """Apply rows of the `cell_writes` schema. Writing no rows leaves no trace."""
+    def put(self, writes: DataFrame, writer: str = IMPORTED, span: Span | None = None) -> None:
+        """Apply rows of the `cell_writes` schema; a short `span` of batches saves a shuffle. No rows leave no trace."""
         batch_time = batch_time_of(F.col("row_key"))
         filed = F.when(batch_time.between(-LAST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS), batch_time)
-        self.log.append(writes.withColumns({"writer": F.lit(writer), "filed_ms": filed}))
+        self.log.append(writes.withColumns({"writer": F.lit(writer), "filed_ms": filed}), span)
 
     def writes(self) -> DataFrame:
         """The write log, which every analysis of `cell_writes` can take as its input."""
         return self.log.read().drop("writer", "filed_ms")
 
-    def cells(self, span: Span | None = None) -> DataFrame:
-        """The current write of every cell, or of the cells of the batches in a span."""
-        return current_cells(self.log.read(span), [*self.owners, *CELL_KEY])
+    def cells(self) -> DataFrame:
+        """The current write of every cell."""
+        return current_cells(self.log.read(), [*self.owners, *CELL_KEY])
+
+    def cells_by_word(self, span: Span | None = None) -> DataFrame:
+        """The current write of each `batch_time_ms` and `word`, placed as counts are, so they join with no shuffle."""
+        batch_time = F.col("filed_ms")
+        in_layout = (F.col("column_family") == COUNTS_FAMILY) & (F.col("row_key") == row_key_of(batch_time))
+        key = {"batch_time_ms": batch_time, "word": F.col("qualifier").cast("string")}
+        return current_cells(self.log.read(span).where(in_layout).withColumns(key), [*self.owners, *key])
 
     def counts_written_by(self, writer: str, before_id: int, span: Span) -> DataFrame:
         """Every count that one counting job wrote to the batches in a span under a lower write id."""

@@ -64,17 +64,22 @@ class PeriodLog:
     def is_empty(self) -> bool:
         return not any(name.startswith(f"{self.divided_by[0]}=") for name in self.folder.names())
 
-    def filed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their period, arranged so that writing them makes few files of even size."""
+    def filed(self, rows: DataFrame, span: Span | None = None) -> DataFrame:
+        """The rows with their period, arranged so that writing them makes few files of even size.
+
+        Rows known to lie in a `span` no longer than a period fill two folders at most, and stay where they are.
+        """
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
         if not self.time_column:
             return typed.withColumn(PERIOD, F.lit(0))
-        period = F.coalesce(round_down(F.col(self.time_column), self.period_ms), F.lit(0))
-        return typed.withColumn(PERIOD, period).hint("rebalance", *self.divided_by)
+        dated = typed.withColumn(PERIOD, F.coalesce(round_down(F.col(self.time_column), self.period_ms), F.lit(0)))
+        if span and span.last - span.first <= self.period_ms:
+            return dated
+        return dated.hint("rebalance", *self.divided_by)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, span: Span | None = None) -> None:
         (
-            self.filed(rows)
+            self.filed(rows, span)
             .write.mode("append")
             # An attempt number of its own keeps this write from adopting the files of one that died.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

@@ -66,25 +66,26 @@ class CountJob(StreamJob):
         writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         now = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
         counts = count_words(rows, *self.store.owners, "batch_time_ms").withColumn("written_at", now)
+        span = None
         with ExitStack() as caches:
             if trigger_id > 0:
-                counts = self._plus_earlier(caches.enter_context(cached(counts)), writer, trigger_id)
-            if self.show or self.connect:
-                counts = caches.enter_context(cached(counts))
+                span = Span.of(caches.enter_context(cached(counts)), "batch_time_ms")
+                if span is None:
+                    return
+                counts = self._plus_earlier(counts, span, writer, trigger_id)
+            if (self.show or self.connect) and not counts.is_cached:
+                caches.enter_context(cached(counts))
             if self.show:
                 self.show(counts)
             cells = encode_cells(counts).withColumn("write_id", F.lit(trigger_id))
             if self.connect:
                 send_cells(cells, self.connect)
-            self.store.put(cells, writer)
+            self.store.put(cells, writer, span)
 
     def result(self) -> DataFrame:
         return self.store.cells()
 
-    def _plus_earlier(self, counts: DataFrame, writer: str, trigger_id: int) -> DataFrame:
-        span = Span.of(counts, "batch_time_ms")
-        if span is None:
-            return counts
+    def _plus_earlier(self, counts: DataFrame, span: Span, writer: str, trigger_id: int) -> DataFrame:
         reached = self._reached(writer, trigger_id, span.first)
         self._reached_before = {trigger_id + 1: max(reached, span.last)}
         if reached < span.first:

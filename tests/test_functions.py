@@ -31,6 +31,17 @@ def test_words_keep_leading_and_inner_empty_pieces_only(spark):
     assert evaluate(spark, text.word_total, expected, "string") == [len(words or []) for words in expected.values()]
 
 
+def test_splitting_agrees_with_plain_python_on_all_short_lines(spark):
+    def split(line):
+        pieces = line.split(" ")
+        while line and pieces and not pieces[-1]:
+            pieces.pop()
+        return pieces or None
+
+    lines = ["".join(letters) for length in range(7) for letters in itertools.product("a \n\u00a0", repeat=length)]
+    assert evaluate(spark, text.split_words, lines, "string") == [split(line) for line in lines]
+
+
 def test_decoding_replaces_each_maximal_ill_formed_part(spark):
     # Made-up byte strings, mostly corrupt on purpose: all short sequences of the bytes at UTF-8's boundaries.
     edges = bytes.fromhex("20 61 80 8f 90 9f a0 bd bf c0 c2 e0 e2 ed ef f0 f4 f5 ff")

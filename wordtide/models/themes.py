@@ -99,6 +99,7 @@ def _belonging(evidence: np.ndarray, sizes: np.ndarray) -> Belonging:
 
 def _expected_counts(documents: DataFrame, belonging: Belonging, shape: tuple[int, int]) -> np.ndarray:
     """Share every record's terms among the themes by its belonging, and sum per term and theme."""
+    themes = [f"theme_{number}" for number in range(shape[1])]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
@@ -106,13 +107,14 @@ def _expected_counts(documents: DataFrame, belonging: Belonging, shape: tuple[in
             lengths = batch["terms"].value_lengths().to_numpy()
             weights = belonging(batch["terms"]) * np.minimum(1, FULL_WEIGHT_TERMS / lengths)[:, None]
             np.add.at(sums, batch["terms"].flatten().to_numpy(), weights.repeat(lengths, axis=0))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "n": sums.flat[cells]})
+        seen = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch([seen, *sums[seen].T], names=["term", *themes])
 
-    partial = documents.select("terms").mapInArrow(partial_sums, "cell long, n double")
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    schema = ", ".join(["term long", *(f"{theme} double" for theme in themes)])
+    totals = documents.select("terms").mapInArrow(partial_sums, schema).groupBy("term").sum(*themes).toArrow()
+    terms, *per_theme = (column.to_numpy() for column in totals.columns)
     counts = np.zeros(shape)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    counts[terms] = np.column_stack(per_theme)
     return counts
 
 

@@ -29,7 +29,7 @@ def hbase_table(gateway: str, table: str = COUNTS_TABLE) -> Connect:
     host, _, port = gateway.partition(":")
 
     @contextmanager
-    def connect() -> Iterator[TableClient]:
+    def connect() -> Iterator:
         try:
             import happybase
         except ImportError as error:

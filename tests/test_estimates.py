@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import T0, make_data, message, rows_of, sample_data, small, sql_rows
 from wordtide.models.forecast import forecast_counts
+from wordtide.models.topic_classifier import TopicClassifier
 from wordtide.plans import estimates
 from wordtide.sources.replay import replay_in_parts
 from wordtide.sources.tables import MESSAGES
@@ -94,6 +95,14 @@ def test_classifier_agrees_with_naive_bayes_by_hand(spark, data_dir):
         assert score(predicted[key], words) >= max(score(topic, words) for topic in sizes) - 1e-5
 
 
+def test_predictions_do_not_depend_on_which_words_count_as_common(spark, awkward_dir):
+    records = MESSAGES.read(spark, awkward_dir).distinct()
+    model = TopicClassifier.fit(records)
+    none, some, every = (rows_of(model.predict(records, one_in)) for one_in in (1, 100, 10**9))
+    assert none == some == every
+    assert len({predicted for *_, predicted in none}) > 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_repeating_the_last_minute(spark, scale):
     query = "SELECT word, minute_end_ms, count(*) FROM nonempty_words GROUP BY ALL"

@@ -1,5 +1,6 @@
 """Multinomial naive Bayes from a message's words to its topic."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,6 +15,9 @@ from wordtide.store.workspace import materialize
 # adding, so equal messages get equal predictions however Spark divides the work.
 UNITS_PER_NAT = 1e9
 
+# A word is common if it is one in so many words of some topic. No topic can have more common words than this.
+COMMON_ONE_IN = 20_000
+
 PRIORS_SCHEMA = "topic string, log_prior bigint"
 WORDS_SCHEMA = "word string, log_likelihoods array<bigint>"
 
@@ -56,7 +60,7 @@ class TopicClassifier:
         self.priors.write.parquet(f"{path}/priors")
         self.words.write.parquet(f"{path}/words")
 
-    def predict(self, records: DataFrame) -> DataFrame:
+    def predict(self, records: DataFrame, common_one_in: int = COMMON_ONE_IN) -> DataFrame:
         """The `predicted_topic` of each record; unknown words are ignored, and ties go to the least topic."""
         priors = _in_order(self.priors)
         if not priors:
@@ -68,11 +72,22 @@ class TopicClassifier:
         ]
         occurrences = lines(records, *RECORD_KEY).withColumn("word", F.explode_outer(nonempty_words(F.col("line"))))
         return (
-            occurrences.join(self.words, "word", "left")
+            self._with_likelihoods(occurrences, common_one_in)
             .groupBy(*RECORD_KEY)
             .agg(F.array_min(F.array(*surprises))["topic"].alias("predicted_topic"))
         )
 
+    def _with_likelihoods(self, occurrences: DataFrame, common_one_in: int) -> DataFrame:
+        """Every occurrence, with the `log_likelihoods` of each known one in exactly one row.
+
+        The common words are few enough for Spark to broadcast and make up most of any text, so only
+        the rare ones are shuffled to be looked up, and none of those is a hot key.
+        """
+        is_common = F.array_max("log_likelihoods") >= -math.log(common_one_in) * UNITS_PER_NAT
+        looked_up = occurrences.join(materialize(self.words.where(is_common), "common_words"), "word", "left")
+        rare = looked_up.where(F.col("log_likelihoods").isNull()).drop("log_likelihoods")
+        return looked_up.unionByName(rare.join(self.words, "word"))
+
 
 def _in_units(logarithm: Column) -> Column:
     return F.rint(logarithm * UNITS_PER_NAT).cast("long")

@@ -189,7 +189,12 @@ def test_the_hbase_option_opens_the_table_and_closes_the_connection(spark, tmp_p
     connection.close.assert_called_once()
 
 
-def test_a_resumed_group_records_its_furthest_positions(spark, tmp_path):
+@pytest.mark.parametrize("merge_join", [False, True])
+def test_a_resumed_group_records_its_furthest_positions(spark, tmp_path, merge_join):
+    if merge_join:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.adaptive.enabled", False)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     restart = T0 + 10_000
     files = [
         [message("late", restart, offset=9), message("new", restart, partition=1, offset=4)],

@@ -63,13 +63,10 @@ class ResumedGroupJob(CountJob):
         )
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
-        with cached(rows):
-            super().process(rows, trigger_id)
-            reached = (
-                rows.withColumn("group_name", F.lit(self.group_name))
-                .groupBy(*POSITION_KEY)
-                .agg((F.max("msg_offset") + 1).alias("next_offset"))
-            )
-            known = self.positions.with_stored(reached, trigger_id)
-            furthest = known.withColumn("next_offset", F.greatest("next_offset", "stored.next_offset"))
+        position = {"group_name": F.lit(self.group_name), "next_offset": F.col("msg_offset") + 1}
+        # Spark cannot cache a trigger's own rows if they come straight from a merge join, but it can a projection.
+        with cached(rows.withColumns(position)) as read:
+            super().process(read, trigger_id)
+            known = read.select(*POSITION_KEY, "next_offset").union(self.positions.read(before=trigger_id))
+            furthest = known.groupBy(*POSITION_KEY).agg(F.max("next_offset").alias("next_offset"))
             self.positions.upsert(furthest, trigger_id)

@@ -1,8 +1,11 @@
 """Read archived Parquet as a stream."""
 
+import hashlib
 import math
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.sources.tables import Table
 from wordtide.store.filesystem import Folder
@@ -11,6 +14,10 @@ MAX_FILES_PER_TRIGGER = 1_000
 # Fewer rows than this are not worth a file and a task of their own.
 MIN_ROWS_PER_TASK = 10_000
 
+# Listings and scans spell the start of a file's address differently.
+_SCHEME = r"^[^/]*/+"
+_PARTS_OF = "parts-of-"
+
 
 def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int = MAX_FILES_PER_TRIGGER
@@ -30,20 +37,44 @@ def replay(spark: SparkSession, table: Table, data_dir: str) -> DataFrame:
 
 
 def replay_in_parts(spark: SparkSession, table: Table, data_dir: str, folder: str, triggers: int) -> DataFrame:
-    """Stream all rows of a table, unchanged, spread over at least `triggers` triggers.
+    """Stream every row that a table has or will get, once, over at least `triggers` triggers.
 
-    A trigger takes whole files. Only a table with too few of them is first copied into smaller ones,
-    as `input` in the job's `folder`, where a later start of that job finds the same files again.
+    A trigger takes whole files. If there are too few when the job in `folder` first starts, those are
+    cut into smaller ones there and stand in for their originals. Any other file, whenever it is added,
+    is read where it lies, so the rows do not depend on the number of files.
     """
-    job = Folder(spark, folder)
-    rows = table.read(spark, data_dir)
-    if 0 < len(rows.inputFiles()) < triggers and not (job / "input").exists():
-        n_rows = rows.count()
-        tasks = min(n_rows // (triggers * MIN_ROWS_PER_TASK) + 1, spark.sparkContext.defaultParallelism)
-        job.publish("input", rows, maxRecordsPerFile=_share(n_rows, triggers * tasks))
-    path = (job / "input").path if (job / "input").exists() else table.path(data_dir)
-    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return stream_files(spark, path, table.schema, min(_share(n_files, triggers), MAX_FILES_PER_TRIGGER))
+    staged = Folder(spark, f"{folder}/input/{table.name}")
+    files = table.read(spark, data_dir).inputFiles()
+    if len(files) < triggers and not Folder(spark, f"{folder}/checkpoint").exists():
+        for file in files:
+            _cut(table.read(spark, data_dir), file, staged, triggers)
+
+    in_place = stream_files(spark, table.path(data_dir), table.schema, _files_per_trigger(len(files), triggers))
+    replaced = [name.removeprefix(_PARTS_OF) for name in staged.names() if name.startswith(_PARTS_OF)]
+    if not replaced:
+        return in_place
+    pattern = f"{staged.path}/{_PARTS_OF}*"
+    n_parts = len(spark.read.schema(table.schema).parquet(pattern).inputFiles())
+    parts = stream_files(spark, pattern, table.schema, _files_per_trigger(n_parts, triggers))
+    return parts.union(in_place.where(~_file_digest().isin(replaced)))
+
+
+def _cut(rows: DataFrame, file: str, staged: Folder, triggers: int) -> None:
+    digest = hashlib.sha256(re.sub(_SCHEME, "", file).encode()).hexdigest()
+    own = rows.where(_file_digest() == digest)
+    n_rows = own.count()
+    tasks = min(n_rows // (triggers * MIN_ROWS_PER_TASK) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    if n_rows:
+        staged.publish(_PARTS_OF + digest, own, maxRecordsPerFile=_share(n_rows, triggers * tasks))
+
+
+def _file_digest() -> Column:
+    """Names the file that a row is in. A filter on it skips whole files without opening them."""
+    return F.sha2(F.regexp_replace("_metadata.file_path", _SCHEME, ""), 256)
+
+
+def _files_per_trigger(n_files: int, triggers: int) -> int:
+    return min(_share(n_files, triggers), MAX_FILES_PER_TRIGGER)
 
 
 def _share(total: int, parts: int) -> int:

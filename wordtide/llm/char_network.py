@@ -57,7 +57,7 @@ def initial_weights(seed: int) -> Weights:
 def logits(weights: Weights, examples: Sequence[Example]) -> np.ndarray:
     """The raw score of each example. Candidates of any length are read whole, slab by slab."""
     batch = _encode(examples)
-    peaks = np.zeros((_N_ZONES * len(examples), FILTERS), np.float32)
+    peaks = np.zeros((_N_ZONES * len(examples), FILTERS), weights["kernel"].dtype)
     sums = np.zeros_like(peaks)
     for first in range(0, len(batch.chars), SLAB_POSITIONS):
         positions = np.arange(first, min(first + SLAB_POSITIONS, len(batch.chars)))

@@ -261,12 +261,15 @@ def _places(found: list[tuple[int, ...]], index: _Index, slack: int) -> list[tup
             best.append(match)
 
     items = run_starts(index.item_ids)
-    by_item = [(row, items[np.searchsorted(items, piece, "right") - 1], *rest) for row, piece, *rest in best]
+    by_item = [(row, np.searchsorted(items, piece, "right"), *rest, piece) for row, piece, *rest in best]
     places: list[tuple] = []
-    for row, first_piece, start, end, edits in sorted(by_item):
-        item_id = index.item_ids[first_piece]
-        if places and places[-1][:2] == (row, item_id) and start <= places[-1][3] + slack:
+    joined: set[int] = set()
+    for row, _, start, end, edits, piece in sorted(by_item):
+        item_id = index.item_ids[piece]
+        if places and places[-1][:2] == (row, item_id) and start <= places[-1][3] + slack and piece not in joined:
             places[-1] = row, item_id, places[-1][2], max(end, places[-1][3]), places[-1][4] + edits
+            joined.add(piece)
         else:
             places.append((row, item_id, start, end, edits))
+            joined = {piece}
     return places

@@ -89,9 +89,8 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
     trust = _declaration_likelihoods(evidence, languages)
 
     rows = evidence.join(host_priors, "host")
-    others = _smoothed(_less("host_votes", "vote"), F.col("domain_prior"))
-    prior = F.when(F.col("host") != "", others).otherwise(F.col("domain_prior"))
-    declared = F.coalesce(F.lit(trust.tolist())[_declared_index(languages)], F.array_repeat(F.lit(1.0), len(languages)))
+    prior = _smoothed(_less("host_votes", "vote"), F.col("domain_prior"))
+    declared = F.coalesce(F.get(F.lit(trust.tolist()), _declared_index(languages)), F.lit([1.0] * len(languages)))
     weights = F.zip_with(F.zip_with(prior, declared, lambda a, b: a * b), "likelihoods", lambda a, b: a * b)
     rows = rows.withColumn("posterior", F.explode(F.array(weights)))
 
@@ -157,8 +156,10 @@ def _host_priors(evidence: DataFrame, languages: Sequence[str]) -> DataFrame:
     hosts = evidence.groupBy("host").agg(_summed("vote", languages).alias("host_votes"))
     domain, suffix = F.regexp_extract("host", _DOMAIN, 1), F.substring_index("host", ".", -1)
     hosts = settle(hosts.withColumns({"domain": domain, "suffix": suffix}), "hosts")
-    domains = hosts.groupBy("domain").agg(_summed("host_votes", languages).alias("domain_votes"))
-    suffixes = hosts.groupBy("suffix").agg(_summed("host_votes", languages).alias("suffix_votes"))
+    domains, suffixes = (
+        settle(hosts.groupBy(level).agg(_summed("host_votes", languages).alias(f"{level}_votes")), level)
+        for level in ("domain", "suffix")
+    )
     all_votes = [votes or 0.0 for votes in hosts.agg(_summed("host_votes", languages)).first()[0]]
 
     crawl = _smoothed(_less(F.lit(all_votes), "suffix_votes"), F.lit([1 / len(languages)] * len(languages)))

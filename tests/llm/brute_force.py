@@ -73,7 +73,8 @@ def mix_targets(sizes: Mapping, weights: Mapping, share: float = 1, max_copies:
         growing = [source for source in sizes if source not in full and weights.get(source)]
         left = Fraction(share) * sum(sizes.values()) - sum(full.values())
         targets = {source: left * weights[source] / sum(weights[other] for other in growing) for source in growing}
-        over = {source: max_copies * sizes[source] for source in growing if targets[source] > max_copies * sizes[source]}
+        ceilings = {source: max_copies * sizes[source] for source in growing}
+        over = {source: ceiling for source, ceiling in ceilings.items() if targets[source] > ceiling}
         if not over:
             return {source: float((full | targets).get(source, 0)) for source in sizes}
         full |= over

@@ -11,11 +11,12 @@ def components(links: DataFrame) -> DataFrame:
 
     Each step hooks a node to its least neighbour, shortens those pointers and moves all other links
     to the nodes pointed at (Liu and Tarjan, 2019). Links never multiply, a long chain halves with
-    every step, and a node with many neighbours is only ever aggregated or looked up.
+    every step, and a node with many neighbours is only ever aggregated, or looked up in a stored
+    table, where Spark can split the join.
     """
     edges = settle(_ordered(links, F.col("a"), F.col("b"), F.lit(True)), "links")
     while not edges.where("moved").isEmpty():
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = settle(edges.groupBy("high").agg(F.min("low").alias("parent")), "parents")
         low_parents = parents.toDF("low", "low_parent")
         joined = edges.join(parents, "high").join(low_parents, "low", "left")
         is_pointer = F.col("low") == F.col("parent")

@@ -262,7 +262,9 @@ def _probes(index: ShingleIndex) -> DataFrame:
 
 def _pairs_with_centres(probes: DataFrame) -> DataFrame:
     best = F.max(F.struct("centrality", "doc_id", "size", "reach"))
-    return _within_reach(probes.join(probes.groupBy("token").agg(best.alias("other")), "token"))
+    # Spark splits a hot key of a join only if neither side comes straight from an aggregation.
+    centres = settle(probes.groupBy("token").agg(best.alias("other")), "centres")
+    return _within_reach(probes.join(centres, "token"))
 
 
 def _pairs_across(probes: DataFrame) -> DataFrame:
@@ -277,8 +279,8 @@ def _pairs_across(probes: DataFrame) -> DataFrame:
         F.min("size").alias("least_size"),
         F.ceil(F.count("*") / TILE_DOCUMENTS).alias("n_tiles"),
     )
-    contested = probes.join(tokens.where("mixed"), "token").where(F.col("reach") >= F.col("least_size"))
-    contested = settle(contested, "contested")
+    contested = probes.join(settle(tokens.where("mixed"), "tokens"), "token")
+    contested = settle(contested.where(F.col("reach") >= F.col("least_size")), "contested")
     outsiders = contested.where(F.col("label") != F.col("main_label"))
     outsiders = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
     partners = contested.select(

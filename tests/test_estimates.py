@@ -6,10 +6,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import T0, make_data, message, rows_of, sample_data, small, sql_rows
 from wordtide.models.forecast import forecast_counts
+from wordtide.models.themes import theme_shares
 from wordtide.models.topic_classifier import TopicClassifier
+from wordtide.operators.sketches import task_counters
 from wordtide.plans import estimates
 from wordtide.sources.replay import replay_in_parts
 from wordtide.sources.tables import MESSAGES
@@ -138,16 +141,20 @@ def test_themes_recover_two_planted_vocabularies(spark, tmp_path):
         message(" ".join(["The", *rng.sample(words, 3), f"id{offset}"]), T0 + minute * MINUTE, offset=offset)
         for offset, (minute, words) in enumerate(plan)
     ]
-    rows += [message(None, offset=-1), message(" ", offset=-2)]
+    rows += [message(None, offset=-1), message(" ", offset=-2), message("unheard", T0 + 2 * MINUTE, offset=-3)]
     data_dir = make_data(tmp_path, messages=[rows], stop_words=[[("the",)]])
     found = rows_of(estimates.message_themes(spark, data_dir, n_themes=2))
-    shares = {(frozenset(leading[:5]), minute): share for _, leading, minute, share in found}
+    shares = {(frozenset(leading[:5]), minute): share for _, leading, minute, share, _ in found}
+    assert {minute: n for _, _, minute, _, n in found} == {T0 + MINUTE: 121, T0 + 2 * MINUTE: 80, T0 + 3 * MINUTE: 1}
     assert shares == pytest.approx(
         {
             (frozenset(fruit), T0 + MINUTE): 0.75,
             (frozenset(tools), T0 + MINUTE): 0.25,
             (frozenset(fruit), T0 + 2 * MINUTE): 0,
             (frozenset(tools), T0 + 2 * MINUTE): 1,
+            # A record without evidence is shared out as all records are.
+            (frozenset(fruit), T0 + 3 * MINUTE): 0.45,
+            (frozenset(tools), T0 + 3 * MINUTE): 0.55,
         },
         abs=0.02,
     )
@@ -155,7 +162,7 @@ def test_themes_recover_two_planted_vocabularies(spark, tmp_path):
 
 def test_theme_shares_of_a_minute_add_up(spark, data_dir):
     totals = Counter()
-    for _, leading, minute, share in rows_of(estimates.message_themes(spark, data_dir)):
+    for _, leading, minute, share, _ in rows_of(estimates.message_themes(spark, data_dir)):
         assert len(set(leading)) == 10
         totals[minute] += share
     assert totals
@@ -169,3 +176,31 @@ def test_row_width_with_a_constant_side(spark, tmp_path):
         ("same volume", 3, None, None, None),
         ("same width", 3, pytest.approx(3), 0, None),
     ]
+
+
+def test_no_task_sends_more_than_its_counters_however_large_the_vocabulary(spark):
+    word = F.concat_ws(" ", F.concat(F.lit("id"), "id"), F.when(F.col("id") % 10 == 0, "common"))
+    columns = F.lit("chat").alias("topic"), word.cast("binary").alias("msg_value")
+    messages = spark.range(0, 300_000, numPartitions=3).select(*columns)
+    sent = rows_of(task_counters(messages, n_counters=50))
+    assert len(sent) <= 3 * 51
+    assert sum(n for _, word, n in sent if word is None) == 330_000
+    assert 0 <= 30_000 - sum(n for _, word, n in sent if word == "common") <= 330_000 / 51
+
+
+def test_themes_are_found_in_a_vocabulary_of_any_size(spark):
+    # Each theme has 40,000 terms of its own, and every term is in about eight records.
+    theme = F.col("id") % 2
+    terms = [F.concat(theme, F.lit("x"), F.pmod(F.xxhash64("id", F.lit(n)), F.lit(40_000))) for n in range(16)]
+    common = F.concat(F.lit("common"), theme)
+    messages = spark.range(40_000).select(
+        F.lit("chat").alias("topic"),
+        F.lit(0).alias("partition_id"),
+        F.col("id").alias("msg_offset"),
+        F.concat_ws(" ", *terms, F.when(F.col("id") < 20_000, common)).cast("binary").alias("msg_value"),
+        F.timestamp_millis(T0 + MINUTE * (theme + 2 * F.floor(F.col("id") / 20_000))).alias("arrival_time"),
+    )
+    found = rows_of(theme_shares(messages, small(spark, "word string", []), n_themes=2, terms_per_block=200_000))
+    shares = {(leading[0], (minute - T0) // MINUTE): share for _, leading, minute, share, _ in found}
+    assert {n_records for *_, n_records in found} == {10_000}
+    assert all(shares[f"common{minute % 2}", minute + 1] > 0.95 for minute in range(4))

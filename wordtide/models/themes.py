@@ -2,34 +2,41 @@
 
 A message of ten words is about one thing, so each is taken to come from a single theme (Nigam and
 others, 2000). That fits short texts better than latent Dirichlet allocation and settles in a few
-passes. Each pass reads all records in place and shuffles only one table of sums per task; the model,
-a number per term and theme, has a fixed size.
+passes.
+
+The model is a table with a row per term, of any size. The records are dealt once into blocks that stay
+where they are. In each pass a block is sent the rows of just its own terms and returns its sums for
+them, so even a term that every record has costs one row per block.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import arrival_minute
 from wordtide.functions.text import reading_terms
 from wordtide.operators.log import records
+from wordtide.operators.ordered import top_per_group
 from wordtide.operators.words import lines
+from wordtide.sources.tables import RECORD_KEY
 from wordtide.store.workspace import cached, materialize
 
 # The part of every theme that is ordinary language; it keeps common words from deciding a theme.
 BACKGROUND = 0.3
-# Themes start as ordinary language, each term's likelihood changed at random by about this part.
-INITIAL_SPREAD = 0.1
-# A longer record weighs as much as one of this many terms, so that it cannot claim a theme for itself.
-FULL_WEIGHT_TERMS = 20
+# A term is half trusted when so many other records have it. One that no other record has says nothing.
+HALF_TRUST_RECORDS = 4
+# Themes start as ordinary language, each term's likelihood changed at random by up to this part.
+INITIAL_SPREAD = 0.2
 # Fitting ends when a pass makes the themes more distinct by less than this part.
 MIN_GAIN = 0.04
+TERMS_PER_BLOCK = 2**20
 
-Belonging = Callable[[pa.ListArray], np.ndarray]
+# From the records of a block and its rows of the model to rows of sums.
+BlockSums = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def theme_shares(
@@ -38,94 +45,124 @@ def theme_shares(
     n_themes: int = 12,
     n_leading: int = 10,
     max_iterations: int = 25,
-    vocabulary_size: int = 2**16,
-    min_records: int = 5,
+    terms_per_block: int = TERMS_PER_BLOCK,
     seed: int = 0,
 ) -> DataFrame:
-    """Each `theme` with its `leading_words` and its `share` of the records of every minute.
+    """Each `theme` with its `leading_words` and its `share` of the `n_records` of every minute.
 
-    Themes are made of the `vocabulary_size` most widespread terms that are no stop words and occur in
-    `min_records` records. A minute's shares are those of its records with such a term, and add up to 1.
+    Every term that is no stop word counts, and every record with a value weighs the same, whatever its
+    length. A record whose terms tell nothing is shared out by the themes' sizes. A minute's shares add up to 1.
     """
-    documents, vocabulary = _documents(messages, stop_words, vocabulary_size, min_records)
-    evidence = np.random.default_rng(seed).normal(0, INITIAL_SPREAD, (len(vocabulary), n_themes))
-    counts, sizes = np.zeros_like(evidence), np.ones(n_themes)
-    distinctness = []
-    for _ in range(max_iterations if vocabulary else 0):
-        counts = _expected_counts(documents, _belonging(evidence, sizes), evidence.shape)
-        sizes = counts.sum(axis=0) + 1
-        overall = counts.sum(axis=1, keepdims=True) / sizes.sum()
-        evidence = np.log((1 - BACKGROUND) * counts / sizes / overall + BACKGROUND)
-        distinctness.append((counts * evidence).sum())
-        # The random start fades before real themes emerge, so only a level above the first counts as settled.
-        if distinctness[0] < distinctness[-1] < distinctness[-2] * (1 + MIN_GAIN):
-            break
-
-    # A leading word is both frequent in its theme and typical of it.
-    best = np.argsort(-counts * evidence, axis=0, kind="stable")[:n_leading]
-    leading = F.lit([[vocabulary[term] for term in terms] for terms in best.T]).cast("array<array<string>>")
-    shares = _minute_shares(documents, _belonging(evidence, sizes))
-    return shares.select("theme", leading[F.col("theme")].alias("leading_words"), "minute_end_ms", "share")
-
-
-def _documents(
-    messages: DataFrame, stop_words: DataFrame, vocabulary_size: int, min_records: int
-) -> tuple[DataFrame, list[str]]:
-    """The records as `(minute_end_ms, terms)`, each term once and as its place in the vocabulary."""
+    themes = [f"theme_{number}" for number in range(n_themes)]
+    texts = _texts(messages, stop_words)
+    vocabulary = _vocabulary(texts)
+    n_blocks = math.ceil((texts.agg(F.sum(F.array_size("words") + 1)).first()[0] or 1) / terms_per_block)
+    blocks = texts.select(
+        F.pmod("draw", F.lit(n_blocks)).alias("block"),
+        "minute_end_ms",
+        F.transform("words", lambda word: F.xxhash64(word)).alias("terms"),
+    )
+    with cached(blocks.repartition("block")) as blocks:
+        held = blocks.select("block", F.explode("terms").alias("term")).distinct()
+        needs = materialize(held.join(vocabulary.select("term", "trust"), "term"), "needs")
+
+        def summed(model: DataFrame, sums: BlockSums, key: str) -> DataFrame:
+            schema = ", ".join([f"{key} long", *(f"{theme} double" for theme in themes)])
+            paired = blocks.groupBy("block").cogroup(model.select("block", "term", *themes).groupBy("block"))
+            return paired.applyInArrow(sums, schema).groupBy(key).agg(*[F.sum(name).alias(name) for name in themes])
+
+        noise = [F.xxhash64(F.lit(seed), F.lit(theme), "term") / 2.0**63 for theme in themes]
+        model = needs.withColumns({theme: INITIAL_SPREAD * F.col("trust") * n for theme, n in zip(themes, noise)})
+        sizes, distinctness = np.ones(n_themes), []
+        for _ in range(max_iterations):
+            counts = summed(model, _block_sums(themes, sizes, by_term=True), "term")
+            counts = materialize(counts.join(vocabulary.select("term", "trust"), "term"), "themes")
+            sizes, reached = _sizes_and_distinctness(counts, themes)
+            model = needs.drop("trust").join(counts, "term").withColumns(_evidence(themes, sizes))
+            distinctness.append(reached)
+            # The random start fades before real themes emerge, so only a level above the first counts as settled.
+            if not reached or distinctness[0] < reached < distinctness[-2] * (1 + MIN_GAIN):
+                break
+        minutes = materialize(summed(model, _block_sums(themes, sizes, by_term=False), "minute_end_ms"), "minutes")
+
+    n_records = sum(map(F.col, themes))
+    shares = minutes.select(
+        "minute_end_ms",
+        F.round(n_records).cast("long").alias("n_records"),
+        F.posexplode(F.array(*[F.col(theme) / n_records for theme in themes])).alias("theme", "share"),
+    )
+    leading = _leading_words(counts.join(vocabulary.select("term", "word"), "term"), themes, sizes, n_leading)
+    leading_words = F.coalesce("leading_words", F.array()).alias("leading_words")
+    return shares.join(leading, "theme", "left").select("theme", leading_words, "minute_end_ms", "share", "n_records")
+
+
+def _texts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The records as `minute_end_ms`, their distinct `words`, and a `draw` that spreads them evenly."""
     kept = F.array_except(reading_terms(F.col("line")), stop_words.agg(F.collect_set(F.lower("word"))).scalar())
-    texts = lines(records(messages, arrival_minute(), "msg_value").dropna(subset="msg_value"), "minute_end_ms")
-    with cached(texts.select("minute_end_ms", kept.alias("text"))) as split:
-        numbering = CountVectorizer(inputCol="text", outputCol="held", vocabSize=vocabulary_size, minDF=min_records)
-        model = numbering.fit(split)
-        numbered = model.transform(split).select("minute_end_ms", F.unwrap_udt("held")["indices"].alias("terms"))
-        return materialize(numbered, "documents").where(F.array_size("terms") > 0), model.vocabulary
+    unique = records(messages, arrival_minute(), "msg_value").dropna(subset="msg_value")
+    texts = lines(unique, "minute_end_ms", F.xxhash64(*RECORD_KEY).alias("draw"))
+    return materialize(texts.select("minute_end_ms", "draw", kept.alias("words")), "texts")
+
 
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """`term`, its `word` and the `trust` in it. Terms without any have no effect, and so need no row."""
+    holders = texts.select(F.explode("words").alias("word")).groupBy("word").agg((F.count("*") - 1).alias("others"))
+    trust = (1 - BACKGROUND) * F.col("others") / (F.col("others") + HALF_TRUST_RECORDS)
+    trusted = holders.select(F.xxhash64("word").alias("term"), "word", trust.alias("trust")).where(F.col("trust") > 0)
+    return materialize(trusted, "vocabulary")
 
-def _belonging(evidence: np.ndarray, sizes: np.ndarray) -> Belonging:
-    """A function from records to the probability of every theme for each.
 
-    `evidence` is, per term and theme, the logarithm of how much likelier the term is there than
-    overall. Like the other functions that run in tasks, it needs no copy of this package.
+def _evidence(themes: list[str], sizes: np.ndarray) -> dict[str, Column]:
+    """From a term's weight in each theme, the logarithm of how much likelier it is there than overall."""
+    overall, trust = sum(map(F.col, themes)), F.col("trust")
+    shares = (sizes / sizes.sum()).tolist()
+    return {theme: F.log(trust * F.col(theme) / overall / share + 1 - trust) for theme, share in zip(themes, shares)}
+
+
+def _sizes_and_distinctness(counts: DataFrame, themes: list[str]) -> tuple[np.ndarray, float]:
+    """The weight of each theme, and the mutual information of terms and themes, both by trust."""
+    overall, trust = sum(map(F.col, themes)), F.col("trust")
+    certainty = sum(F.col(theme) * F.log(F.col(theme) / overall + 1e-300) for theme in themes)
+    totals = counts.agg(F.sum(trust * certainty), *[F.sum(trust * F.col(theme)) for theme in themes]).first()
+    if totals[0] is None:
+        return np.ones(len(themes)), 0.0
+    sizes = np.array(totals[1:]) + 1e-9
+    return sizes, totals[0] - float(sizes @ np.log(sizes / sizes.sum()))
+
+
+def _block_sums(themes: list[str], sizes: np.ndarray, by_term: bool) -> BlockSums:
+    """Share every record among the themes, and sum the shares by minute or, split evenly, by term.
+
+    Like the other functions that run in tasks, the result needs no copy of this package.
     """
 
-    def belonging(terms: pa.ListArray) -> np.ndarray:
-        lengths = terms.value_lengths().to_numpy()
-        scores = np.add.reduceat(evidence[terms.flatten().to_numpy()], lengths.cumsum() - lengths) + np.log(sizes)
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-    return belonging
-
-
-def _expected_counts(documents: DataFrame, belonging: Belonging, shape: tuple[int, int]) -> np.ndarray:
-    """Share every record's terms among the themes by its belonging, and sum per term and theme."""
-    themes = [f"theme_{number}" for number in range(shape[1])]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            lengths = batch["terms"].value_lengths().to_numpy()
-            weights = belonging(batch["terms"]) * np.minimum(1, FULL_WEIGHT_TERMS / lengths)[:, None]
-            np.add.at(sums, batch["terms"].flatten().to_numpy(), weights.repeat(lengths, axis=0))
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([seen, *sums[seen].T], names=["term", *themes])
-
-    schema = ", ".join(["term long", *(f"{theme} double" for theme in themes)])
-    totals = documents.select("terms").mapInArrow(partial_sums, schema).groupBy("term").sum(*themes).toArrow()
-    terms, *per_theme = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros(shape)
-    counts[terms] = np.column_stack(per_theme)
-    return counts
-
-
-def _minute_shares(documents: DataFrame, belonging: Belonging) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def probabilities(terms: pa.Array) -> pa.Array:
-        return pa.array(list(belonging(terms)), pa.list_(pa.float64()))
-
-    mixed = documents.withColumn("belonging", probabilities("terms"))
-    return (
-        mixed.select("minute_end_ms", F.posexplode_outer("belonging").alias("theme", "probability"))
-        .groupBy("theme", "minute_end_ms")
-        .agg(F.avg("probability").alias("share"))
-    )
+    def block_sums(block: pa.Table, model: pa.Table) -> pa.Table:
+        model = model.sort_by("term")
+        known, terms = model["term"].to_numpy(), block["terms"].combine_chunks()
+        lengths, held = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
+        place = np.searchsorted(known, held)
+        is_known = np.append(known, 0)[place] == held
+        record, place = np.repeat(np.arange(len(block)), lengths)[is_known], place[is_known]
+
+        scores = np.array([np.bincount(record, model[theme].to_numpy()[place], len(block)) for theme in themes], float)
+        scores += np.log(sizes)[:, None]
+        odds = np.exp(scores - scores.max(axis=0))
+        belonging = odds / odds.sum(axis=0)
+        if by_term:
+            name, keys, weights = "term", known, (own[record] / lengths[record] for own in belonging)
+        else:
+            keys, place = np.unique(block["minute_end_ms"].to_numpy(), return_inverse=True)
+            name, weights = "minute_end_ms", belonging
+        sums = [np.bincount(place, own, len(keys)).astype(float) for own in weights]
+        return pa.table([keys, *sums], names=[name, *themes])
+
+    return block_sums
+
+
+def _leading_words(counts: DataFrame, themes: list[str], sizes: np.ndarray, n_leading: int) -> DataFrame:
+    """Per `theme`, the words that are both frequent in it and typical of it."""
+    merits = [F.col(theme) * evidence for theme, evidence in _evidence(themes, sizes).items()]
+    rated = counts.select("word", F.posexplode(F.array(*merits)).alias("theme", "merit"))
+    best = top_per_group(rated, ["theme"], [F.desc("merit"), "word"], n_leading)
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))
+    return best.groupBy("theme").agg(in_order["word"].alias("leading_words"))

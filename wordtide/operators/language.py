@@ -111,20 +111,17 @@ def dominant_senders(messages: DataFrame, min_count: int = 10) -> DataFrame:
     )
 
 
-def similar_words(
-    messages: DataFrame, rules: DataFrame, reach: int = 2, min_meetings: int = 20, k: int = 10
-) -> DataFrame:
+def similar_words(messages: DataFrame, rules: DataFrame, reach: int = 2, k: int = 10) -> DataFrame:
     """For each watched word, the `k` words that are used most like it.
 
     A word is described by its positive pointwise mutual information with each word within `reach`,
-    and two words are compared by the cosine of their descriptions. Words with fewer than
-    `min_meetings` neighbours in all are too rare to describe or to describe others. Only the watched
-    words are compared with the rest, and only through the contexts that they share.
+    and two words are compared by the cosine of their descriptions. Every word takes part, however rare.
+    Only the watched words are compared with the rest, and only through the contexts that they share.
     """
     pairs = materialize(word_pairs(messages, reach), "pairs")
     # A single meeting of two rare words has a high lift by luck, so scores are shrunk by their evidence.
     weight = F.log(_lift(pairs)) * F.col("n") / (F.col("n") + 1)
-    weighted = with_both_sides(pairs, _meetings(pairs, min_meetings)).select("word_a", "word_b", weight.alias("weight"))
+    weighted = with_both_sides(pairs, _meetings(pairs, 1)).select("word_a", "word_b", weight.alias("weight"))
     contexts = materialize(both_ways(weighted.where(F.col("weight") > 0)), "contexts")
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
     lengths = materialize(contexts.groupBy("word").agg(length.alias("length")), "lengths")

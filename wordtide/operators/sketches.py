@@ -1,13 +1,16 @@
 """Summaries of bounded size that stand in for the vocabulary or for a distribution."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR_MS, arrival_minute, round_up
+from wordtide.functions.text import nonempty_words
 from wordtide.operators.ordered import top_per_group
-from wordtide.operators.words import words
+from wordtide.operators.words import lines, words
 
 # 2^13 registers: at most 8 KiB, with a standard error near 1.2 percent.
 DISTINCT_SKETCH_BITS = 13
@@ -60,6 +63,37 @@ def look_up(sketch: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def task_counters(messages: DataFrame, n_counters: int = FREQUENT_WORD_COUNTERS) -> DataFrame:
+    """`(topic, word, n)`: each task's own Misra-Gries summary, and under a null word its exact total.
+
+    A task works one batch of rows at a time into at most `n_counters` counters per topic, so neither
+    its memory nor what it sends depends on the vocabulary.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summaries: dict[str, pa.Table] = {}
+        totals: dict[str, int] = {}
+        for batch in batches:
+            topics = batch["topic"].dictionary_encode(null_encoding="encode")
+            for number, topic in enumerate(topics.dictionary.to_pylist()):
+                said = batch["words"].filter(topics.indices.to_numpy() == number).flatten()
+                totals[topic] = totals.get(topic, 0) + len(said)
+                added = pa.table({"word": said, "n": np.ones(len(said), np.int64)})
+                both = pa.concat_tables([summaries.get(topic, added.slice(0, 0)), added])
+                merged = both.group_by("word", use_threads=False).aggregate([("n", "sum")])
+                n = merged["n_sum"].to_numpy()
+                if len(n) > n_counters:
+                    n = n - np.partition(n, -n_counters - 1)[-n_counters - 1]
+                summaries[topic] = pa.table({"word": merged["word"], "n": n}).filter(n > 0)
+        for topic, summary in summaries.items():
+            rows = [*summary.to_pylist(), {"word": None, "n": totals[topic]}]
+            schema = pa.schema({"topic": pa.string(), "word": pa.string(), "n": pa.int64()})
+            yield pa.RecordBatch.from_pylist([{"topic": topic, **row} for row in rows], schema)
+
+    split = lines(messages, "topic").select("topic", nonempty_words(F.col("line")).alias("words"))
+    return split.mapInArrow(summarize, "topic string, word string, n long")
+
+
 def shrink_to_counters(counts: DataFrame, n_counters: int = FREQUENT_WORD_COUNTERS) -> DataFrame:
     """Reduce `(topic, word, n)` to a Misra-Gries summary: at most `n_counters` `counters` per topic.
 

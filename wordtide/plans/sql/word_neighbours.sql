@@ -13,7 +13,7 @@ scored AS (
 ),
 contexts AS (
     SELECT word, other, weight / sqrt(sum(weight * weight) OVER (PARTITION BY word)) AS unit
-    FROM scored WHERE of_word >= 20 AND of_other >= 20 AND weight > 0
+    FROM scored WHERE weight > 0
 ),
 similarities AS (
     SELECT a.word AS watched_word, b.word, sum(a.unit * b.unit) AS similarity, count(*) AS shared_contexts

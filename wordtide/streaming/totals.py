@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE_MS, batch_time, round_down
 from wordtide.functions.text import nonempty_words
-from wordtide.operators.sketches import FREQUENT_WORD_COUNTERS, shrink_to_counters
-from wordtide.operators.words import count_words, words
+from wordtide.operators.sketches import FREQUENT_WORD_COUNTERS, shrink_to_counters, task_counters
+from wordtide.operators.words import words
 from wordtide.store.keyed_table import KeyedTable
 from wordtide.store.workspace import cached
 from wordtide.streaming.job import StreamJob
@@ -91,10 +91,11 @@ class HeavyHittersJob(StreamJob):
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         stored = self.summaries.read(before=trigger_id)
-        with cached(count_words(rows, "topic", split=nonempty_words)) as counts:
-            added = counts.unionByName(stored.select("topic", F.inline("counters")))
+        with cached(task_counters(rows, self.n_counters)) as counts:
+            is_total = F.col("word").isNull()
+            added = counts.where(~is_total).unionByName(stored.select("topic", F.inline("counters")))
             counters = shrink_to_counters(added.groupBy("topic", "word").agg(F.sum("n").alias("n")), self.n_counters)
-            volumes = counts.select("topic", "n").union(stored.select("topic", "topic_total"))
+            volumes = counts.where(is_total).select("topic", "n").union(stored.select("topic", "topic_total"))
             totals = volumes.groupBy("topic").agg(F.sum("n").alias("topic_total"))
             self.summaries.upsert(totals.join(counters, "topic"), trigger_id)
 

@@ -2,19 +2,39 @@
 
 import random
 import re
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_statement, cell_write, frame, make_data, message, rows_of, sample_data, small
-from wordtide.operators.cells import scan
+from tests.support import (
+    T0,
+    add_files,
+    assert_matches_statement,
+    cell_write,
+    frame,
+    make_data,
+    message,
+    rows_of,
+    sample_data,
+    small,
+)
+from wordtide.operators.cells import scan, stored_counts
 from wordtide.operators.ordered import running
 from wordtide.operators.word_graph import connected_words, rank_words
 from wordtide.plans import counting, language, log, series, store
-from wordtide.sources.tables import CELL_WRITES, MESSAGES
+from wordtide.sources.replay import replay
+from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, MESSAGES, OFFSET_COMMITS, TOPICS
+from wordtide.store import workspace
 from wordtide.store.cell_store import CellStore
 from wordtide.store.period_log import PeriodLog, Span
+from wordtide.streaming.archive import ArchiveJob
+from wordtide.streaming.commit_delay import CommitDelayJob
+from wordtide.streaming.counting import CountJob
+from wordtide.streaming.preview import PreviewJob
+from wordtide.streaming.retraction import CompactedCountsJob
 
 
 def physical_plan(result) -> str:
@@ -65,8 +85,20 @@ def test_the_pairs_of_a_word_that_meets_all_others_are_split(spark, as_if_large,
     assert "skew=true" in physical_plan(pairs)
 
 
-@pytest.mark.parametrize("job", [store.bulk_row_scans, log.consumer_lag_history, language.phrase_clusters])
-def test_results_do_not_depend_on_broadcasts(spark, as_if_large, awkward_dir, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        store.bulk_row_scans,
+        store.word_range_totals,
+        log.consumer_lag,
+        log.consumer_lag_history,
+        log.recounted_words,
+        language.frequent_word_sets,
+        language.phrase_clusters,
+        language.word_neighbours,
+    ],
+)
+def test_results_do_not_depend_on_broadcasts_or_on_splitting_hot_keys(spark, as_if_large, awkward_dir, job):
     assert_matches_statement(job(spark, awkward_dir), job.__name__, awkward_dir)
 
 
@@ -131,3 +163,88 @@ def test_rankings_are_cut_before_their_shuffle(spark):
 )
 def test_range_questions_need_no_nested_loop(spark, job):
     assert not re.search("NestedLoop|Cartesian", physical_plan(job(spark, sample_data("sf0.001"))))
+
+
+@contextmanager
+def recorded(monkeypatch, owner, name):
+    """The results of a method, for as long as the context lasts."""
+    results, method = [], getattr(owner, name)
+
+    def recording(*arguments, **options):
+        results.append(method(*arguments, **options))
+        return results[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, name, recording)
+        yield results
+
+
+def folders_read(tables, table_name: str) -> set[str]:
+    return {Path(file).parent.name for table in tables for file in table.inputFiles() if f"/{table_name}/" in file}
+
+
+def minute_by_minute(tmp_path, **tables) -> str:
+    """Fifty minutes with one message each, every one from a sender of its own."""
+    rows = [message(f"w{at}", T0 + at * 60_000, offset=at, key=bytes([at])) for at in range(50)]
+    return make_data(tmp_path / "data", messages=[rows], **tables)
+
+
+@pytest.mark.parametrize("table_name", ["test_counts", "leading", "archive"])
+def test_a_late_row_opens_only_its_own_period(spark, tmp_path, monkeypatch, table_name):
+    hours = [message("a", T0 + at * 3_600_000, offset=at) for at in range(4)]
+    data_dir = make_data(tmp_path / "data", messages=[hours])
+    stream, folder = replay(spark, MESSAGES, data_dir), f"{tmp_path}/job"
+    job = {
+        "test_counts": lambda: CountJob(stream, CellStore.create(spark, folder), folder, show=None),
+        "leading": lambda: PreviewJob(stream, folder),
+        "archive": lambda: ArchiveJob(stream, folder),
+    }[table_name]()
+    job.run()
+    add_files(tmp_path / "data", MESSAGES, [message("a", hours[-1][-1], offset=8)])
+    job.run()
+    add_files(tmp_path / "data", MESSAGES, [hours[0], message("a", hours[-1][-1], offset=9)])
+    with recorded(monkeypatch, PeriodLog, "read") as read:
+        job.start().awaitTermination()
+    assert folders_read(read, table_name) == {f"period_start_ms={row[-1]}" for row in (hours[0], hours[-1])}
+
+
+def test_a_late_row_has_only_its_own_minute_of_delays_worked_out_again(spark, tmp_path, monkeypatch):
+    data_dir = minute_by_minute(tmp_path, consumer_groups=[[("g", "chat", None)]])
+    streams = (replay(spark, table, data_dir) for table in (MESSAGES, OFFSET_COMMITS))
+    job = CommitDelayJob(*streams, CONSUMER_GROUPS.read(spark, data_dir), f"{tmp_path}/job")
+    job.run()
+    add_files(tmp_path / "data", MESSAGES, [message("late", offset=60), message("now", T0 + 49 * 60_000, offset=61)])
+    with recorded(monkeypatch, PeriodLog, "read") as read:
+        job.start().awaitTermination()
+    assert folders_read(read, "arrivals") == {f"period_start_ms={T0}", f"period_start_ms={T0 + 40 * 60_000}"}
+    rewritten = job.delays._log().read().where("version = 1")
+    assert rows_of(rewritten["minute_end_ms", "n_records"]) == [(T0 + 60_000, 2), (T0 + 50 * 60_000, 2)]
+
+
+def test_one_replaced_value_opens_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    data_dir = minute_by_minute(tmp_path, topics=[[("chat", "compact", None)]])
+    job = CompactedCountsJob(replay(spark, MESSAGES, data_dir), TOPICS.read(spark, data_dir), f"{tmp_path}/job")
+    assert len(folders_read([job.run()], "counts")) > 10
+    add_files(tmp_path / "data", MESSAGES, [message("w8", offset=60, key=bytes([7]))])
+    with recorded(monkeypatch, PeriodLog, "read") as read:
+        job.start().awaitTermination()
+    assert len(folders_read(read, "values")) == 1
+    assert len(folders_read(read, "counts")) <= 2
+    assert rows_of(job.result().where("word IN ('w7', 'w8')")) == [("chat", "w8", 2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "n_scans"), [(log.consumer_lag_history, 2), (log.offset_gaps, 1), (log.deduplicated_word_count, 1)]
+)
+def test_messages_are_scanned_no_more_than_needed(spark, monkeypatch, job, n_scans):
+    plans = []
+    write_table = workspace.write_table
+    monkeypatch.setattr(workspace, "write_table", lambda rows, path: plans.append(rows) or write_table(rows, path))
+    plans.append(job(spark, sample_data("sf0.001")))
+    assert sum(physical_plan(plan).count("/messages.parquet") for plan in plans) == n_scans
+
+
+def test_stored_counts_are_resolved_without_sorting(spark):
+    plan = physical_plan(stored_counts(CELL_WRITES.read(spark, sample_data("sf0.001"))))
+    assert "HashAggregate" in plan
+    assert "Sort" not in plan

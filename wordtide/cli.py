@@ -1,4 +1,4 @@
-"""Create the table, run the counting job, scan the store, or run any other job."""
+"""Create the table, run the counting job, scan or compact the store, or run any other job."""
 
 import argparse
 import importlib
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide import plans
 from wordtide.functions.clock import BATCH_MS
 from wordtide.operators.cells import scan
+from wordtide.operators.store_upkeep import compact
 from wordtide.store.cell_store import CellStore
+from wordtide.store.period_log import END_OF_TIME_MS, Span
 from wordtide.store.workspace import write_table
+from wordtide.streaming.heartbeat import await_with_heartbeat
 from wordtide.streaming.launch import add_job_arguments, count_job
 
 Job = Callable[..., DataFrame]
@@ -50,6 +53,11 @@ def parser() -> argparse.ArgumentParser:
     show.add_argument("--limit", type=int, default=1, help="number of rows, each with all its cells")
     show.set_defaults(action=_scan)
 
+    rewrite = commands.add_parser("compact", help="rewrite the store into few files and print those now redundant")
+    rewrite.add_argument("--store", required=True, help="folder of the store")
+    rewrite.add_argument("--since-ms", type=int, help="leave the periods before this batch time alone")
+    rewrite.set_defaults(action=_compact)
+
     run = commands.add_parser("run", help="run a job over a data folder")
     by_name = run.add_subparsers(required=True, metavar="job")
     for name, job in jobs().items():
@@ -88,7 +96,16 @@ def _create(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _count(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    count_job(spark, arguments).start(None if arguments.once else BATCH_MS).awaitTermination()
+    query = count_job(spark, arguments).start(None if arguments.once else BATCH_MS)
+    if arguments.once or arguments.quiet:
+        query.awaitTermination()
+    else:
+        await_with_heartbeat(query)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    span = None if arguments.since_ms is None else Span(arguments.since_ms, END_OF_TIME_MS)
+    compact(CellStore.open(spark, arguments.store), lambda files: print(*files, sep="\n"), span)
 
 
 def _scan(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """Between counts and cells: encode, resolve overwrites, decode, scan and gather."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,11 +74,21 @@ def batch_writes(writes: DataFrame) -> DataFrame:
 
 
 def latest_count_writes(writes: DataFrame) -> DataFrame:
-    """The latest write of each batch and word; `n` is null if its value is not a positive count."""
+    """The latest write of each batch and word; `n` is null if its value is not a positive count.
+
+    The order of writes is put as one number. Spark can then aggregate by hashing, where for a struct it sorts.
+    """
     word_writes = batch_writes(writes).where(~is_malformed(F.col("qualifier")))
-    latest = current_cells(word_writes.withColumn("word", F.col("qualifier").cast("string")), ["batch_time_ms", "word"])
-    n = decode_count(F.col("cell_value"))
-    return latest.select("batch_time_ms", "word", "written_at", "write_id", F.when(n > 0, n).alias("n"))
+    order = F.unix_micros("written_at").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("write_id")
+    decoded = word_writes.withColumns(
+        {"word": F.col("qualifier").cast("string"), "n": decode_count(F.col("cell_value")), "order": order}
+    )
+    latest = decoded.groupBy("batch_time_ms", "word").agg(
+        F.max("written_at").alias("written_at"),
+        F.max_by("write_id", "order").alias("write_id"),
+        F.max_by("n", "order").alias("n"),
+    )
+    return latest.withColumn("n", F.when(F.col("n") > 0, F.col("n")))
 
 
 def stored_counts(writes: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Consumer groups: what they subscribe to, where they stand, and how far behind they have been."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE_MS, round_down
@@ -26,6 +26,26 @@ def latest_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*POSITION_KEY).agg(position.alias("position"))
 
 
+def offset_ranges(messages: DataFrame, positions: DataFrame, started_ms: int, stopped_ms: int | None) -> DataFrame:
+    """Per partition, what a run reads: `from_offset`, `until_offset` excluded, and the `n_wanted` rows there.
+
+    It starts at its position, or without one at the partition's end as of `started_ms`, and goes to the
+    end as of `stopped_ms`, or to the last. A position beyond that end stays where it is.
+    """
+
+    def end_as_of(time_ms: int | None) -> Column:
+        arrived = F.lit(True) if time_ms is None else F.unix_millis("arrival_time") < time_ms
+        return F.coalesce(F.max(F.when(arrived, F.col("msg_offset") + 1)), F.lit(0))
+
+    ends = end_as_of(started_ms).alias("start"), end_as_of(stopped_ms).alias("stop")
+    start = F.coalesce("position", "start")
+    ranges = messages.groupBy(*PARTITION_KEY).agg(*ends).join(positions, list(PARTITION_KEY), "left")
+    ranges = ranges.select(*PARTITION_KEY, start.alias("from_offset"), F.greatest(start, "stop").alias("until_offset"))
+    is_wanted = (F.col("msg_offset") >= F.col("from_offset")) & (F.col("msg_offset") < F.col("until_offset"))
+    located = messages.join(materialize(ranges, "ranges"), list(PARTITION_KEY))
+    return located.groupBy(*ranges.columns).agg(F.count_if(is_wanted).alias("n_wanted"))
+
+
 def consumer_lag(messages: DataFrame, groups: DataFrame, commits: DataFrame) -> DataFrame:
     """Where each group would resume in each subscribed partition, and what it has yet to read."""
     ends = messages.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("end_offset"))

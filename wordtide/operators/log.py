@@ -42,12 +42,22 @@ def batch_offset_ranges(messages: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame, topics: DataFrame) -> DataFrame:
-    """The runs of offsets missing between two records, and whether compaction explains them."""
-    timed = records(messages, arrival_ms())
-    neighbours = with_previous(timed, PARTITION_KEY, ["msg_offset"], offset_block(), "arrival_ms")
-    n_missing = F.col("msg_offset") - F.col("previous.msg_offset") - 1
+    """The runs of offsets missing between two records, and whether compaction explains them.
+
+    One pass over blocks of offsets keeps only the records that open or close an unbroken run.
+    """
+    offset, in_block = F.col("msg_offset"), Window.partitionBy(*PARTITION_KEY, offset_block()).orderBy("msg_offset")
+    marked = records(messages, arrival_ms()).withColumns(
+        {
+            "opens": ~F.lag(offset).over(in_block).eqNullSafe(offset - 1),
+            "closes": ~F.lead(offset).over(in_block).eqNullSafe(offset + 1),
+        }
+    )
+    ends = materialize(marked.where(F.col("opens") | F.col("closes")), "run_ends")
+    neighbours = with_previous(ends, PARTITION_KEY, ["msg_offset"], offset_block(), "arrival_ms")
+    n_missing = offset - F.col("previous.msg_offset") - 1
     return (
-        neighbours.where(n_missing > 0)
+        neighbours.where(F.col("opens") & (n_missing > 0))
         .join(topics, "topic", "left")
         .select(
             *PARTITION_KEY,
@@ -161,19 +171,21 @@ def deduplicated_counts(messages: DataFrame) -> DataFrame:
     """Batch counts `n` of each sent message once, beside the counts `n_raw` of all deliveries.
 
     Records of a partition that agree in key, value and time are tries of one message, and the first
-    try counts. A record without a time cannot be matched, so it stands for itself.
+    try counts. A record without a time cannot be matched, so it stands for itself. A message is split
+    into words once per batch that it came in, with both counts as its weights.
     """
-    timed = messages.withColumn("batch_time_ms", batch_time())
-    own_offset = F.when(F.col("record_time").isNull(), F.col("msg_offset")).alias("own_offset")
-    first_tries = timed.groupBy(*PARTITION_KEY, "msg_key", "msg_value", "record_time", own_offset).agg(
-        F.min_by("batch_time_ms", "msg_offset").alias("batch_time_ms")
+    own_offset = F.when(F.col("record_time").isNull(), F.col("msg_offset"))
+    sent = [*PARTITION_KEY, "msg_key", "msg_value", "record_time", "own_offset"]
+    tries = (
+        messages.withColumn("own_offset", own_offset)
+        .groupBy(*sent, batch_time())
+        .agg(F.min("msg_offset").alias("first_offset"), F.count("*").alias("deliveries"))
     )
-    kept = first_tries.select("batch_time_ms", "msg_value", F.lit(True).alias("kept"))
-    delivered = timed.select("batch_time_ms", "msg_value", F.lit(False).alias("kept"))
+    is_first = F.col("first_offset") == F.min("first_offset").over(Window.partitionBy(*sent))
     return (
-        words(kept.unionByName(delivered), "batch_time_ms", "kept")
+        words(tries.withColumn("is_first", is_first), "batch_time_ms", "is_first", "deliveries")
         .groupBy("batch_time_ms", "word")
-        .agg(F.count_if("kept").alias("n"), F.count_if(~F.col("kept")).alias("n_raw"))
+        .agg(F.count_if("is_first").alias("n"), F.sum("deliveries").alias("n_raw"))
     )
 
 

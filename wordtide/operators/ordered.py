@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.store.workspace import materialize
+
 # An aggregate that can be applied to its own results (sum, min or max), and what it runs over.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -26,7 +28,8 @@ def running(
 
     `block` cuts the order into stretches of bounded size and must never fall as the order rises.
     Each block is first reduced to one row; those rows tell every block what came before it, and the
-    blocks then run side by side. `order` must be unique within a key.
+    blocks then run side by side. `order` must be unique within a key. `rows` are read twice, so store
+    them first if they are costly.
     """
     direction = F.desc if descending else F.asc
     inputs = rows.withColumns({_BLOCK: block, **{name: _column(source) for name, (_, source) in measures.items()}})
@@ -80,7 +83,7 @@ def running_at(
         .agg(*[F.max(name).alias(name) for name in (*measures, "probed")])
     )
     merges = {name: (merge, name) for name, (merge, _) in measures.items()}
-    return running(positions, keys, [position], block, descending=descending, **merges)
+    return running(materialize(positions, "positions"), keys, [position], block, descending=descending, **merges)
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

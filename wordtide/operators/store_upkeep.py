@@ -1,11 +1,13 @@
-"""Changes to stored tables in bounded runs: merging recounts and folding old batches."""
+"""Changes to stored tables in bounded runs: merging recounts, compacting files and folding old batches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import BATCH_MS, HOUR_MS, MINUTE_MS, round_up
+from wordtide.functions.clock import BATCH_MS, HOUR_MS, MINUTE_MS, round_down, round_up
 from wordtide.operators.cells import encode_cells
+from wordtide.sources.tables import CELL_KEY
 from wordtide.store.cell_store import CellStore
+from wordtide.store.filesystem import Remove
 from wordtide.store.period_log import Span
 from wordtide.store.period_table import PeriodTable
 
@@ -23,8 +25,39 @@ def merge_counts(store: CellStore, counts: DataFrame, span: Span | None = None)
     compared = encode_cells(counts.join(stored, ["batch_time_ms", "word"], "left"))
     changed = compared.where(~F.col("cell_value").eqNullSafe(F.col("old_value")))
     written_ms = F.greatest(F.unix_millis(F.current_timestamp()), F.unix_millis("old_at") + 1)
-    dated = changed.withColumns({"write_id": F.lit(0), "written_at": F.timestamp_millis(written_ms)})
-    store.put(dated, "backfill", span)
+    store.write(changed.withColumn("written_at", F.timestamp_millis(written_ms)), "backfill", span=span)
+
+
+def compact(store: CellStore, remove: Remove, span: Span | None = None, deleted: DataFrame | None = None) -> None:
+    """Rewrite the store, or the periods that reach into a span, into few files without replaced writes.
+
+    The new files hold copies of current writes and are added beside the old ones, which then go to
+    `remove`. So a stop at any point changes no cell, a rerun finishes the work, and files that are
+    written meanwhile are left alone. A counting job's own last write of a cell stays even if another
+    writer has replaced it, since that job may yet add to it. Cells named in `deleted` are left out.
+    """
+    files = store.log.files(span)
+    key = [*store.owners, *CELL_KEY]
+    writes = store.log.read_paths(files)
+    if deleted is not None:
+        writes = writes.join(deleted, key, "left_anti")
+    job = F.when(F.col("trigger_id").isNotNull(), F.col("writer")).alias("job")
+    version = F.struct("written_at", "write_id", "cell_value", "writer", "trigger_id", "filed_ms")
+    latest = writes.groupBy(*key, job).agg(F.max(version).alias("latest"))
+    is_current = F.col("latest") == F.max("latest").over(Window.partitionBy(*key))
+    needed = latest.withColumn("needed", is_current | F.col("job").isNotNull()).where("needed")
+    store.log.append(needed.select(*key, "latest.*"))
+    remove(files)
+
+
+def by_minute_written(writes: DataFrame) -> DataFrame:
+    """The writes with a partition for each minute of `written_at`, as a running job would file them."""
+    minutes = Span.touched(writes, F.unix_millis("written_at"), MINUTE_MS)
+    if minutes is None:
+        return writes
+    minute = round_down(F.unix_millis("written_at"), MINUTE_MS)
+    number = F.array_position(F.lit(sorted(minutes.marks)).cast("array<long>"), minute) - 1
+    return writes.repartitionById(len(minutes.marks), number.cast("int"))
 
 
 def in_increments(writes: DataFrame, n_increments: int) -> list[DataFrame]:

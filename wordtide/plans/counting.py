@@ -9,9 +9,11 @@ from wordtide.sources.replay import replay, replay_in_parts
 from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, DOCUMENTS, MESSAGES, OFFSET_COMMITS, RECORD_KEY
 from wordtide.store.cell_store import CellStore
 from wordtide.store.period_log import Span
-from wordtide.store.workspace import output_folder, write_table
+from wordtide.store.positions import PositionTable
+from wordtide.store.workspace import materialize, output_folder, write_table
 from wordtide.streaming.counting import CountJob, trigger_time
 from wordtide.streaming.groups import ResumedGroupJob, count_for_all_groups
+from wordtide.streaming.heartbeat import HeartbeatJob
 from wordtide.streaming.launch import count_job, parse_job_arguments
 from wordtide.streaming.preview import PreviewJob
 from wordtide.streaming.recovery import TRIGGERS_FOR_FAILURE, run_with_failure
@@ -73,6 +75,43 @@ def group_resume_word_count(
     return cells.decode_cells(job.run())
 
 
+def live_group_positions(
+    spark: SparkSession,
+    data_dir: str,
+    group_name: str = MAIN_GROUP,
+    started_ms: int = MAIN_STOPPED_MS,
+    first_run_ms: int = 3 * TEN_MINUTES_MS,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the live job twice, from a group's commits and then from its own, and report what each run read."""
+    root = output_folder(spark, output, "store")
+    CellStore.create(spark, root)
+    of_group = F.col("group_name") == group_name
+    commits = OFFSET_COMMITS.read(spark, data_dir).where(of_group & (F.unix_millis("committed_at") < started_ms))
+    PositionTable(spark, f"{root}/positions").load(commits)
+
+    group = CONSUMER_GROUPS.read(spark, data_dir).where(of_group).first()
+    argv = ["--store", root, "--positions", f"{root}/positions", "--skip-nulls", f"--started-ms={started_ms}"]
+    listed = ["--", MESSAGES.path(data_dir), (group and group.topic_list) or "", MAIN_PROTOCOL, group_name]
+    reports = []
+    for run_no, stop in enumerate([[f"--stopped-ms={started_ms + first_run_ms}"], []], start=1):
+        job = count_job(spark, parse_job_arguments([*argv, *stop, *listed]))
+        stored = job.run()
+        reports.append(materialize(job.report().select(F.lit(run_no).alias("run_no"), "*"), "report"))
+
+    report = reports[0].union(reports[1])
+    n_read, n_stored = report.agg(F.sum("n_words")).first()[0], cells.decode_cells(stored).agg(F.sum("n")).first()[0]
+    if (n_stored or 0) < (n_read or 0):
+        raise RuntimeError(f"the runs read {n_read} words, but the store holds {n_stored}")
+    return report
+
+
+def batch_heartbeat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Report every batch of the stream, those without words too, so that idle and hung can be told apart."""
+    root = output_folder(spark, output, "store")
+    return HeartbeatJob(replay(spark, MESSAGES, data_dir), CellStore.create(spark, root), root).run()
+
+
 def group_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Serve the subscriptions of all consumer groups in one job, with separate counts for each."""
     groups = CONSUMER_GROUPS.read(spark, data_dir)
@@ -88,9 +127,9 @@ def batch_preview(spark: SparkSession, data_dir: str, output: str | None = None)
 def backfill_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recount archived messages and merge them into the existing store, cell by cell."""
     store = CellStore.create(spark, output_folder(spark, output, "store"))
-    store.put(CELL_WRITES.read(spark, data_dir))
+    store.put_once(CELL_WRITES.name, CELL_WRITES.read(spark, data_dir))
     messages = MESSAGES.read(spark, data_dir)
-    store_upkeep.merge_counts(store, words.batch_counts(messages), Span.of(messages, batch_time()))
+    store_upkeep.merge_counts(store, words.batch_counts(messages), Span.touched(messages, batch_time()))
     return store.cells().select(cells.cell_in_hex())
 
 

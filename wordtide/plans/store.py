@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR_MS
-from wordtide.operators import cells, store_audit, store_ranges, store_upkeep
+from wordtide.operators import cells, erasure, store_audit, store_ranges, store_upkeep
+from wordtide.operators.log import arrival_ms
 from wordtide.operators.words import batch_counts
 from wordtide.sources.tables import CELL_WRITES, MESSAGES, SCAN_REQUESTS
 from wordtide.store.cell_store import CellStore
+from wordtide.store.filesystem import Folder
 from wordtide.store.period_table import PeriodTable
-from wordtide.store.workspace import output_folder, write_and_sort_out, write_table
+from wordtide.store.workspace import materialize, output_folder, write_and_sort_out, write_table
+from wordtide.streaming.archive import archive_table
 
 # The default start of an export of changes: 2024-02-29 at 23:00 UTC.
 LAST_EXPORT_MS = 1_709_247_600_000
+# The senders that are erased by default: one that floods the log, and one user.
+ERASED_SENDERS = "relay-main,user-5"
 
 
 def cell_scan(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:
@@ -33,6 +38,40 @@ def cell_upsert(spark: SparkSession, data_dir: str, increments: int = 3, output:
     return store.cells().select(*cells.cell_in_hex(), "write_id", F.unix_millis("written_at").alias("written_at_ms"))
 
 
+def store_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load a new store in files of a minute each, as a live job leaves it, and rewrite them into few."""
+    root = output_folder(spark, output, "store")
+    remove = Folder(spark, root).make_own()
+    store = CellStore.create(spark, root)
+    store.put(store_upkeep.by_minute_written(CELL_WRITES.read(spark, data_dir)), as_divided=True)
+    files_before = len(store.log.files())
+    store_upkeep.compact(store, remove)
+    return store.writes().select(
+        *cells.cell_in_hex(),
+        "write_id",
+        F.unix_millis("written_at").alias("written_at_ms"),
+        F.lit(files_before).cast("long").alias("files_before"),
+        F.lit(len(store.log.files())).cast("long").alias("files_after"),
+    )
+
+
+def sender_erasure(
+    spark: SparkSession, data_dir: str, senders: str = ERASED_SENDERS, output: str | None = None
+) -> DataFrame:
+    """Build a new archive and store, erase the comma-separated senders from both, and list every count's fate."""
+    root = output_folder(spark, output, "erasure")
+    remove = Folder(spark, root).make_own()
+    messages = MESSAGES.read(spark, data_dir)
+    archive, store = archive_table(spark, root, f"{MESSAGES.schema}, delivery int"), CellStore.create(spark, root)
+    archive.append(erasure.numbered_deliveries(messages).select("*", arrival_ms()))
+    store_upkeep.merge_counts(store, batch_counts(messages))
+    before = materialize(cells.decode_cells(store.cells()).withColumnRenamed("n", "old_n"), "counts")
+
+    erasure.erase_senders(archive, store, [sender.encode() for sender in senders.split(",")], remove)
+    after = cells.decode_cells(store.cells()).withColumnRenamed("n", "new_n")
+    return before.join(after, ["row_key", "word"], "left")
+
+
 def stored_counts_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the store into a typed table of batch time, word and count for analysts."""
     return write_table(cells.stored_counts(CELL_WRITES.read(spark, data_dir)), output_folder(spark, output, "counts"))

@@ -1,12 +1,15 @@
 """Topic subscriptions, and Kafka as a source of `messages` rows."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SECURITY_PROTOCOLS = ("PLAINTEXT", "SSL", "SASL_PLAINTEXT", "SASL_SSL")
 KERBEROS_SERVICE_NAME = "kafka"
+# How the Kafka source is told to start a partition at its end.
+NEWEST_OFFSET = -1
 
 
 def topic_names(topic_list: str | None) -> list[str]:
@@ -30,11 +33,38 @@ def kafka_options(brokers: str, topic_list: str, protocol: str, group: str) -> d
     }
 
 
+def starting_offsets(partitions: Iterable[tuple[str, int]], positions: Iterable[tuple[str, int, int]]) -> str:
+    """The option `startingOffsets`, which must name exactly the partitions that there are.
+
+    A partition without a position starts at the newest record.
+    """
+    committed = {(topic, partition): position for topic, partition, position in positions}
+    offsets: dict[str, dict[str, int]] = {}
+    for topic, partition in sorted(partitions):
+        offsets.setdefault(topic, {})[str(partition)] = committed.get((topic, partition), NEWEST_OFFSET)
+    return json.dumps(offsets) if offsets else "latest"
+
+
+def broker_partitions(spark: SparkSession, options: Mapping[str, str]) -> list[tuple[str, int]]:
+    """Topic and number of every subscribed partition, from the client that comes with the Kafka source."""
+    settings = spark._jvm.java.util.Properties()
+    for name, value in options.items():
+        if name.startswith("kafka."):
+            settings.put(name.removeprefix("kafka."), value)
+    admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+    try:
+        existing = [name for name in options["subscribe"].split(",") if name in admin.listTopics().names().get()]
+        topics = admin.describeTopics(existing).allTopicNames().get()
+        return [(name, partition.partition()) for name in existing for partition in topics[name].partitions()]
+    finally:
+        admin.close()
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Give the Kafka source's columns the names and types of `messages`.
 
-    A record arrives at the time of the trigger that reads it. Spark keeps that time in the
-    checkpoint, so a trigger that is run again puts its records into the same batch.
+    A record arrives at the time of the trigger that reads it, which Spark keeps in the checkpoint.
+    That is already the end of its batch, so count such a stream on the trigger's clock.
     """
     return records.select(
         "topic",

@@ -12,8 +12,11 @@ from wordtide.store.filesystem import Folder
 from wordtide.store.period_log import PeriodLog, Span
 
 FAMILIES = "_families"
+IMPORTS = "_imports"
 IMPORTED = "import"
 LAST_PLAUSIBLE_MS = 10**13
+# Who wrote a cell and, for a streaming job, in which trigger; and the time that it is filed under.
+_BOOKKEEPING = "writer string, trigger_id bigint, filed_ms bigint"
 
 
 class MissingTableError(LookupError):
@@ -29,7 +32,7 @@ class CellStore:
 
     def __init__(self, spark: SparkSession, path: str, owner: str | None = None):
         self.owners = [owner] if owner else []
-        columns = [*(f"{name} string" for name in self.owners), CELL_WRITES.schema, "writer string", "filed_ms bigint"]
+        columns = [*(f"{name} string" for name in self.owners), CELL_WRITES.schema, _BOOKKEEPING]
         self.log = PeriodLog(spark, path, ", ".join(columns), "filed_ms", owner=owner)
 
     @classmethod
@@ -60,15 +63,29 @@ class CellStore:
             raise MissingTableError(f"{root} has no table {table} with column family {family}; create it first")
         return cls(spark, f"{root}/{table}", owner)
 
-    def put(self, writes: DataFrame, writer: str = IMPORTED, span: Span | None = None) -> None:
-        """Apply rows of the `cell_writes` schema; a short `span` of batches saves a shuffle. No rows leave no trace."""
-        batch_time = batch_time_of(F.col("row_key"))
-        filed = F.when(batch_time.between(-LAST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS), batch_time)
-        self.log.append(writes.withColumns({"writer": F.lit(writer), "filed_ms": filed}), span)
+    def put(self, writes: DataFrame, as_divided: bool = False) -> None:
+        """Apply rows of the `cell_writes` schema as they are. No rows leave no trace."""
+        self.log.append(_booked(writes, IMPORTED, None), as_divided=as_divided)
+
+    def put_once(self, name: str, writes: DataFrame) -> None:
+        """Apply writes unless an import of this name was finished before. An unfinished one leaves only copies."""
+        marker = self.log.folder / f"{IMPORTS}/{name}"
+        if not marker.exists():
+            self.put(writes)
+            marker.make()
+
+    def write(self, cells: DataFrame, writer: str, trigger_id: int | None = None, span: Span | None = None) -> None:
+        """Apply new cells with their `written_at`; a short `span` of batches saves a shuffle.
+
+        A write's id is a hash of all that it holds, so a task that runs again gives it the same one.
+        """
+        content = F.xxhash64(F.lit(writer), *self.owners, *CELL_KEY, "cell_value", "written_at")
+        writes = cells.withColumn("write_id", F.shiftrightunsigned(content, 1))
+        self.log.append(_booked(writes, writer, trigger_id), span)
 
     def writes(self) -> DataFrame:
         """The write log, which every analysis of `cell_writes` can take as its input."""
-        return self.log.read().drop("writer", "filed_ms")
+        return self.log.read().drop("writer", "trigger_id", "filed_ms")
 
     def cells(self) -> DataFrame:
         """The current write of every cell."""
@@ -81,8 +98,14 @@ class CellStore:
         key = {"batch_time_ms": batch_time, "word": F.col("qualifier").cast("string")}
         return current_cells(self.log.read(span).where(in_layout).withColumns(key), [*self.owners, *key])
 
-    def counts_written_by(self, writer: str, before_id: int, span: Span) -> DataFrame:
-        """Every count that one counting job wrote to the batches in a span under a lower write id."""
-        writes = self.log.read(span).where((F.col("writer") == writer) & (F.col("write_id") < before_id))
-        counts = decode_cells(writes, *self.owners, "filed_ms", "write_id", "written_at")
+    def counts_written_by(self, writer: str, last_trigger_id: int, span: Span) -> DataFrame:
+        """Every count that one counting job wrote to the batches in a span, up to and including a trigger."""
+        writes = self.log.read(span).where((F.col("writer") == writer) & (F.col("trigger_id") <= last_trigger_id))
+        counts = decode_cells(writes, *self.owners, "filed_ms", "trigger_id", "written_at")
         return counts.withColumnRenamed("filed_ms", "batch_time_ms")
+
+
+def _booked(writes: DataFrame, writer: str, trigger_id: int | None) -> DataFrame:
+    batch_time = batch_time_of(F.col("row_key"))
+    filed = F.when(batch_time.between(-LAST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS), batch_time)
+    return writes.withColumns({"writer": F.lit(writer), "trigger_id": F.lit(trigger_id), "filed_ms": filed})

@@ -1,10 +1,13 @@
 """Folders on whatever file system Hadoop reaches: HDFS, an object store or a local disk."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Deletes files that a rewrite has replaced. Jobs take it from their caller and delete nothing by themselves.
+Remove = Callable[[Sequence[str]], None]
+
 
 class Folder:
     """The few file operations that the tables need beyond Spark's readers and writers."""
@@ -41,11 +44,24 @@ class Folder:
 
     def make_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make()
+        self._make_new()
         self._fs.deleteOnExit(self._path)
 
+    def make_own(self) -> Remove:
+        """Make this folder, which must be new, and return the means to delete files in it and nowhere else."""
+        self._make_new()
+        inside = f"{self._fs.makeQualified(self._path).toString()}/"
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+
+        def remove(files: Sequence[str]) -> None:
+            for file in files:
+                path = self._fs.makeQualified(hadoop_path(file))
+                if not path.toString().startswith(inside):
+                    raise ValueError(f"{file} is not in {self.path}")
+                self._fs.delete(path, False)
+
+        return remove
+
     def publish(self, name: str, rows: DataFrame, divided_by: Sequence[str] = (), **options: int | str) -> None:
         """Write rows as the sub-folder `name`, wholly or not at all, unless it is already there.
 
@@ -59,3 +75,8 @@ class Folder:
         rows.write.options(**options).partitionBy(*divided_by).parquet(attempt.path)
         if not self._fs.rename(attempt._path, target._path):
             raise OSError(f"could not publish {attempt.path} as {target.path}")
+
+    def _make_new(self) -> None:
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make()

@@ -18,9 +18,9 @@ class KeyedTable:
     it is run again after a failure it appends the same rows, and repeating them does no harm.
 
     If a key column holds a time, the table is divided by it and a trigger opens only the periods
-    that it touches. A table without one is instead rewritten into a new `generation=<n>` folder
-    every `compact_every` versions; older generations are no longer read and may be removed.
-    Keys must not be null.
+    that it touches. A table without one is divided into `n_buckets` by the hash of its keys, to the
+    same end, and is rewritten into a new `generation=<n>` folder every `compact_every` versions;
+    older generations are no longer read and may be removed. Keys must not be null.
     """
 
     def __init__(
@@ -31,6 +31,7 @@ class KeyedTable:
         values: str,
         time_column: str | None = None,
         compact_every: int = COMPACT_EVERY,
+        n_buckets: int = 1,
     ):
         self.folder = Folder(spark, path)
         self.keys = StructType.fromDDL(keys).names
@@ -38,6 +39,10 @@ class KeyedTable:
         self.time_column = time_column
         self.compact_every = compact_every
         self._schema = f"{keys}, {values}, version bigint, deleted boolean"
+        self._bucket = None
+        if n_buckets > 1 and not time_column:
+            typed_keys = [F.col(key.name).cast(key.dataType) for key in StructType.fromDDL(keys)]
+            self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_buckets))
 
     def read(self, before: int | None = None, span: Span | None = None) -> DataFrame:
         """The rows as they stand, or as they stood before a version, optionally within a span."""
@@ -48,8 +53,7 @@ class KeyedTable:
 
     def with_stored(self, rows: DataFrame, before: int) -> DataFrame:
         """Add `stored`: the values that each row's key had before a version, null for a new key."""
-        span = (Span.of(rows, self.time_column) or NO_TIME) if self.time_column and not self.is_empty() else None
-        history = self._history(before, span).join(rows, self.keys, "left_semi")
+        history = self._history(before, self._touched(rows)).join(rows, self.keys, "left_semi")
         stored = self._latest(history).select(*self.keys, F.struct(*self.values).alias("stored"))
         return rows.join(stored, self.keys, "left")
 
@@ -58,7 +62,7 @@ class KeyedTable:
         if not self.time_column and version - self._generation() >= self.compact_every:
             self._compact(before=version)
         deleted = F.lit(False) if delete_if is None else delete_if
-        self._log().append(rows.withColumns({"version": F.lit(version), "deleted": deleted}))
+        self._log().append(self._versioned(rows, version, deleted))
 
     def add(self, changes: DataFrame, version: int) -> None:
         """Add one row of changes per key to the stored values, removing rows that fall to zero."""
@@ -75,8 +79,21 @@ class KeyedTable:
 
     def _log(self) -> PeriodLog:
         path = f"{self.folder.path}/generation={self._generation()}"
+        if self._bucket is not None:
+            return PeriodLog(self.folder.spark, path, f"{self._schema}, bucket bigint", "bucket", period_ms=1)
         return PeriodLog(self.folder.spark, path, self._schema, self.time_column)
 
+    def _versioned(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
+        bucket = {} if self._bucket is None else {"bucket": self._bucket}
+        return rows.withColumns({"version": F.lit(version), "deleted": deleted, **bucket})
+
+    def _touched(self, rows: DataFrame) -> Span | None:
+        """The periods or buckets that hold the rows' keys; None if the table is not divided."""
+        if self.is_empty() or (not self.time_column and self._bucket is None):
+            return None
+        span = Span.touched(rows, self.time_column) if self.time_column else Span.touched(rows, self._bucket, step=1)
+        return span or NO_TIME
+
     def _history(self, before: int | None, span: Span | None) -> DataFrame:
         history = self._log().read(span)
         return history if before is None else history.where(F.col("version") < before)
@@ -87,5 +104,5 @@ class KeyedTable:
 
     def _compact(self, before: int) -> None:
         log = self._log()
-        current = self.read(before).withColumns({"version": F.lit(before - 1), "deleted": F.lit(False)})
+        current = self._versioned(self.read(before), before - 1, deleted=F.lit(False))
         self.folder.publish(f"generation={before}", log.filed(current), log.divided_by)

@@ -1,8 +1,9 @@
 """An append-only Parquet table divided by time, so that recent rows can be read on their own."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ FEW_PERIODS = 4
 
 
 class Span(NamedTuple):
-    """A stretch of epoch milliseconds, both ends included."""
+    """A stretch of epoch milliseconds, both ends included, of which perhaps only some periods matter."""
 
     first: int
     last: int
+    # A time in each of those periods; None stands for all of them.
+    marks: Collection[int] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, start: Column | str, end: Column | str | None = None) -> "Span | None":
@@ -29,6 +32,16 @@ class Span(NamedTuple):
         first, last = rows.agg(F.min(start), F.max(start if end is None else end)).first()
         return None if first is None else cls(first, last)
 
+    @classmethod
+    def touched(cls, rows: DataFrame, time: Column | str, step: int = TEN_MINUTES_MS) -> "Span | None":
+        """Like `of`, but without the periods that no row lies in, so one late row adds one period.
+
+        `step` must divide the periods of the table that is read.
+        """
+        time = F.col(time) if isinstance(time, str) else time
+        first, last, marks = rows.agg(F.min(time), F.max(time), F.collect_set(round_down(time, step))).first()
+        return None if first is None else cls(first, last, frozenset(marks))
+
 
 NO_TIME = Span(END_OF_TIME_MS, -END_OF_TIME_MS)
 
@@ -77,9 +90,10 @@ class PeriodLog:
             return dated
         return dated.hint("rebalance", *self.divided_by)
 
-    def append(self, rows: DataFrame, span: Span | None = None) -> None:
+    def append(self, rows: DataFrame, span: Span | None = None, as_divided: bool = False) -> None:
+        """Add rows as new files. With `as_divided`, each partition of the rows gets files of its own."""
         (
-            self.filed(rows, span)
+            self.filed(rows, NO_TIME if as_divided else span)
             .write.mode("append")
             # An attempt number of its own keeps this write from adopting the files of one that died.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
@@ -89,18 +103,23 @@ class PeriodLog:
 
     def read(self, span: Span | None = None) -> DataFrame:
         """All rows, or those within a span. Only the folders of that span are listed and opened."""
+        rows = self.read_paths(self._paths(span))
+        return rows.where(F.col(self.time_column).between(span.first, span.last)) if span else rows
+
+    def files(self, span: Span | None = None) -> list[str]:
+        """The data files as they are now: all, or those of the periods that reach into a span."""
+        return sorted(map(unquote, self.read_paths(self._paths(span)).inputFiles()))
+
+    def read_paths(self, paths: Sequence[str], *extra: Column) -> DataFrame:
+        """The rows of some of the table's files or folders, with `extra` columns such as their metadata."""
         spark = self.folder.spark
-        paths = self._paths(span)
         if not paths:
             return no_rows(spark, self.schema)
         stored_schema = StructType(list(self.schema)).add(PERIOD, "long")
         rows = spark.read.schema(stored_schema).option("basePath", self.folder.path).parquet(*paths)
-        if self.owner:
-            # Spark reads the folder of an empty string back as null.
-            rows = rows.fillna("", self.owner)
-        if span:
-            rows = rows.where(F.col(self.time_column).between(*span))
-        return rows.select(*self.schema.names)
+        rows = rows.select(*self.schema.names, *extra)
+        # Spark reads the folder of an empty string back as null.
+        return rows.fillna("", self.owner) if self.owner else rows
 
     def _paths(self, span: Span | None) -> Sequence[str]:
         if span is None:
@@ -109,10 +128,12 @@ class PeriodLog:
         if self.owner:
             parents = [self.folder / name for name in self.folder.names() if name.startswith(f"{self.owner}=")]
         starts = range(span.first // self.period_ms * self.period_ms, span.last + 1, self.period_ms)
+        if span.marks is not None:
+            starts = {mark // self.period_ms * self.period_ms for mark in span.marks}
         return [f"{parent.path}/{PERIOD}={start}" for parent in parents for start in _present(parent, starts)]
 
 
-def _present(parent: Folder, starts: range) -> list[int]:
+def _present(parent: Folder, starts: Collection[int]) -> list[int]:
     """Those of the periods that have a folder."""
     if len(starts) <= FEW_PERIODS:
         return [start for start in starts if (parent / f"{PERIOD}={start}").exists()]

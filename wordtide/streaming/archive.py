@@ -1,6 +1,6 @@
 """A lasting copy of the message stream, with every record in it once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR_MS, round_down
@@ -12,6 +12,11 @@ from wordtide.store.workspace import cached
 from wordtide.streaming.job import StreamJob
 
 
+def archive_table(spark: SparkSession, folder: str, columns: str = MESSAGES.schema) -> PeriodLog:
+    """The archive that a job keeps in its folder: the given columns and `arrival_ms`, by topic and hour."""
+    return PeriodLog(spark, f"{folder}/archive", f"{columns}, arrival_ms bigint", "arrival_ms", HOUR_MS, owner="topic")
+
+
 class ArchiveJob(StreamJob):
     """Files records, bytes unchanged, by topic and hour of arrival.
 
@@ -21,8 +26,7 @@ class ArchiveJob(StreamJob):
 
     def __init__(self, messages: DataFrame, folder: str):
         super().__init__(messages.select("*", arrival_ms()), folder)
-        schema = f"{MESSAGES.schema}, arrival_ms bigint"
-        self.archive = PeriodLog(self.spark, f"{folder}/archive", schema, "arrival_ms", HOUR_MS, owner="topic")
+        self.archive = archive_table(self.spark, folder)
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         unique = rows.distinct()
@@ -30,7 +34,7 @@ class ArchiveJob(StreamJob):
             self.archive.append(unique)
             return
         with cached(unique):
-            span = Span.of(unique, "arrival_ms")
+            span = Span.touched(unique, "arrival_ms")
             if span:
                 self.archive.append(unique.join(self.archive.read(span), list(RECORD_KEY), "left_anti"))
 

@@ -1,9 +1,9 @@
 """Match the message stream with the commit stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MINUTE_MS
+from wordtide.functions.clock import MINUTE_MS, round_down
 from wordtide.operators.acknowledgements import PATIENCE_MS, commit_delays
 from wordtide.operators.consumers import POSITION_KEY, subscriptions
 from wordtide.sources.tables import RECORD_KEY
@@ -17,7 +17,8 @@ class CommitDelayJob(StreamJob):
     """Keeps, per group, topic and minute, how soon the group's commits covered the records.
 
     Either stream may run ahead of the other by any amount. Each trigger files its arrivals and
-    commits by time, where repeats are harmless, and works out afresh the minutes that they affect.
+    commits by time, where repeats are harmless, and works out afresh just the minutes of the topics
+    that they affect, so one late row costs one minute of one topic.
     """
 
     def __init__(self, messages: DataFrame, commits: DataFrame, groups: DataFrame, folder: str):
@@ -40,15 +41,33 @@ class CommitDelayJob(StreamJob):
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         is_commit, time = F.col("group_name").isNotNull(), F.col("time_ms")
-        with cached(rows):
-            affected = Span.of(rows, F.when(is_commit, time - PATIENCE_MS).otherwise(time), time)
-            if affected is None:
+        minute = round_down(time, MINUTE_MS).alias("minute_ms")
+        spans = rows.select("topic", minute, F.when(is_commit, PATIENCE_MS).otherwise(0).alias("back_ms")).distinct()
+        affected = spans.select("topic", _minutes(-F.col("back_ms"), F.lit(0))).distinct()
+        with cached(rows), cached(affected):
+            starts = Span.touched(affected, "minute_ms", MINUTE_MS)
+            if starts is None:
                 return
             self.arrivals.append(rows.where(~is_commit))
             self.commits.append(rows.where(is_commit))
-        minutes = Span(affected.first // MINUTE_MS * MINUTE_MS, (affected.last // MINUTE_MS + 1) * MINUTE_MS - 1)
-        in_reach = self.commits.read(Span(minutes.first, minutes.last + PATIENCE_MS))
-        self.delays.upsert(commit_delays(self.arrivals.read(minutes), in_reach, self.subscribed), trigger_id)
+
+            minutes = Span(starts.first, starts.last + MINUTE_MS - 1, starts.marks)
+            later = {mark + ahead for mark in starts.marks for ahead in range(0, PATIENCE_MS + 1, MINUTE_MS)}
+            arrivals = _within(self.arrivals.read(minutes), affected)
+            commits = self.commits.read(Span(minutes.first, minutes.last + PATIENCE_MS, later))
+            commits = _within(commits, affected.select("topic", _minutes(F.lit(0), F.lit(PATIENCE_MS))))
+            self.delays.upsert(commit_delays(arrivals, commits, self.subscribed), trigger_id)
 
     def result(self) -> DataFrame:
         return self.delays.read()
+
+
+def _minutes(first_ms: Column, last_ms: Column) -> Column:
+    """A row for each `minute_ms` from so far before the row's own to so far after it."""
+    minute = F.col("minute_ms")
+    return F.explode(F.sequence(minute + first_ms, minute + last_ms, F.lit(MINUTE_MS))).alias("minute_ms")
+
+
+def _within(rows: DataFrame, minutes: DataFrame) -> DataFrame:
+    timed = rows.withColumn("minute_ms", round_down(F.col("time_ms"), MINUTE_MS))
+    return timed.join(minutes, ["topic", "minute_ms"], "left_semi").drop("minute_ms")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import batch_time
+from wordtide.functions.text import split_words
 from wordtide.operators.cells import encode_cells
 from wordtide.operators.words import count_words, refuse_null_values
 from wordtide.store.cell_store import CellStore
@@ -35,8 +36,8 @@ class CountJob(StreamJob):
     whose batches are all new, as they mostly are in a live run, reads nothing from the store.
 
     `clock` gives the batch time, by default the end of the two seconds in which a record arrived.
-    A null value stops the job unless `skip_nulls` is set. `show` is given each trigger's counts.
-    With `connect`, the cells also go to a live store.
+    A null value stops the job unless `skip_nulls` is set. `show` is given each trigger's counts, with
+    those of messages without words under a null word. With `connect`, the cells also go to a live store.
     """
 
     # The source reads only these columns and those that the clock needs.
@@ -65,11 +66,12 @@ class CountJob(StreamJob):
         # The query's id lasts as long as its checkpoint, and so as long as its trigger ids keep rising.
         writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         now = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
-        counts = count_words(rows, *self.store.owners, "batch_time_ms").withColumn("written_at", now)
+        counts = count_words(rows, *self.store.owners, "batch_time_ms", split=_words_or_null)
+        counts = counts.withColumn("written_at", now)
         span = None
         with ExitStack() as caches:
             if trigger_id > 0:
-                span = Span.of(caches.enter_context(cached(counts)), "batch_time_ms")
+                span = Span.touched(caches.enter_context(cached(counts)), "batch_time_ms")
                 if span is None:
                     return
                 counts = self._plus_earlier(counts, span, writer, trigger_id)
@@ -77,10 +79,10 @@ class CountJob(StreamJob):
                 caches.enter_context(cached(counts))
             if self.show:
                 self.show(counts)
-            cells = encode_cells(counts).withColumn("write_id", F.lit(trigger_id))
+            cells = encode_cells(counts.where(F.col("word").isNotNull()))
             if self.connect:
                 send_cells(cells, self.connect)
-            self.store.put(cells, writer, span)
+            self.store.write(cells, writer, trigger_id, span)
 
     def result(self) -> DataFrame:
         return self.store.cells()
@@ -96,19 +98,29 @@ class CountJob(StreamJob):
             self.store.counts_written_by(writer, trigger_id, span)
             .join(counts.where(F.col("batch_time_ms") <= reached), key, "left_semi")
             .groupBy(*key)
-            .agg(F.max_by("n", "write_id").alias("earlier_n"), F.max("written_at").alias("earlier_at"))
+            .agg(
+                F.max_by("n", "trigger_id").alias("earlier_n"),
+                # A trigger that is run again finds its own sum, perhaps compacted into the only write left.
+                (F.max("trigger_id") == trigger_id).alias("includes_this"),
+                F.max("written_at").alias("earlier_at"),
+            )
         )
+        added = F.when(F.col("includes_this"), 0).otherwise(F.col("n"))
         return counts.join(earlier, key, "left").select(
             *key,
-            (F.col("n") + F.coalesce("earlier_n", F.lit(0))).alias("n"),
+            (added + F.coalesce("earlier_n", F.lit(0))).alias("n"),
             # After a restart on a host whose clock is behind, the sum must still outrank its part.
-            F.greatest("written_at", "earlier_at").alias("written_at"),
+            F.greatest("written_at", F.timestamp_millis(F.unix_millis("earlier_at") + 1)).alias("written_at"),
         )
 
     def _reached(self, writer: str, trigger_id: int, since_ms: int) -> int:
-        """A time that no batch of an earlier trigger lies after. The store is asked once after a start."""
+        """A time that no batch written so far lies after. The store is asked once after a start."""
         if trigger_id in self._reached_before:
             return self._reached_before[trigger_id]
         recent = self.store.counts_written_by(writer, trigger_id, Span(since_ms, END_OF_TIME_MS))
         written = Span.of(recent, "batch_time_ms")
         return written.last if written else since_ms - 1
+
+
+def _words_or_null(line: Column) -> Column:
+    return F.coalesce(split_words(line), F.array(F.lit(None).cast("string")))

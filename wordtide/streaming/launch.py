@@ -2,30 +2,45 @@
 
 import argparse
 import re
+import time
+import uuid
 from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.operators.consumers import offset_ranges
 from wordtide.operators.words import subscribe
-from wordtide.sources.kafka import SECURITY_PROTOCOLS, kafka_options, stream_kafka
+from wordtide.sources import kafka
 from wordtide.sources.replay import stream_files
 from wordtide.sources.tables import MESSAGES
 from wordtide.store.cell_store import CellStore
 from wordtide.store.client import hbase_table
-from wordtide.streaming.counting import CountJob
+from wordtide.store.positions import PositionTable
+from wordtide.store.workspace import write_table
+from wordtide.streaming.counting import CountJob, trigger_time
+from wordtide.streaming.positions import CommittingJob, RangesJob
 from wordtide.streaming.preview import print_preview
 
 
 def add_job_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="Kafka brokers as host:port,... or the path of archived messages")
     parser.add_argument("topics", help="comma-separated topic names")
-    parser.add_argument("protocol", choices=SECURITY_PROTOCOLS, help="security protocol of the brokers")
+    parser.add_argument("protocol", choices=kafka.SECURITY_PROTOCOLS, help="security protocol of the brokers")
     parser.add_argument("group", help="consumer group; starting a group again continues where it stopped")
     parser.add_argument("--store", required=True, help="folder of the store; its table must exist")
     parser.add_argument("--hbase", metavar="HOST[:PORT]", help="Thrift gateway of an HBase that also gets the cells")
     parser.add_argument("--skip-nulls", action="store_true", help="pass over null values instead of stopping")
     parser.add_argument("--quiet", action="store_true", help="print no preview of the batches")
+    parser.add_argument("--positions", help="table of committed positions to start from and to commit to")
+    parser.add_argument(
+        "--started-ms",
+        type=int,
+        help="with --positions and an archive: a partition without a position starts at its end as of this time",
+    )
+    parser.add_argument(
+        "--stopped-ms", type=int, help="with --positions and an archive: stop at each partition's end as of this time"
+    )
     parser.add_argument(
         "--kafka-option",
         nargs=2,
@@ -44,20 +59,41 @@ def parse_job_arguments(argv: Sequence[str]) -> argparse.Namespace:
 
 
 def count_job(spark: SparkSession, arguments: argparse.Namespace) -> CountJob:
-    """The job for parsed arguments. The group's read position is kept beside the store's table."""
+    """The job for parsed arguments. The group's checkpoint is kept beside the store's table.
+
+    What is read from brokers is filed under the time of its trigger. An archive is counted by the time of
+    arrival, unless it stands in for the brokers of a group that has positions.
+    """
     store = CellStore.open(spark, arguments.store)
-    return CountJob(
-        _subscribed_stream(spark, arguments),
-        store,
-        f"{arguments.store}/groups/group-{quote(arguments.group, safe='')}",
-        skip_nulls=arguments.skip_nulls,
-        show=None if arguments.quiet else print_preview,
-        connect=hbase_table(arguments.hbase) if arguments.hbase else None,
-    )
+    folder = f"{arguments.store}/groups/group-{quote(arguments.group, safe='')}"
+    positions = PositionTable(spark, arguments.positions) if arguments.positions else None
+    options = {
+        "skip_nulls": arguments.skip_nulls,
+        "show": None if arguments.quiet else print_preview,
+        "connect": hbase_table(arguments.hbase) if arguments.hbase else None,
+    }
+    if all(re.fullmatch(r"[^/]+:\d+", broker) for broker in arguments.source.split(",")):
+        messages = _broker_stream(spark, arguments, positions)
+        if positions is None:
+            return CountJob(messages, store, folder, clock=trigger_time(), **options)
+        return CommittingJob(messages, store, folder, positions, arguments.group, **options)
 
+    messages = subscribe(stream_files(spark, arguments.source, MESSAGES.schema), arguments.topics)
+    if positions is None:
+        return CountJob(messages, store, folder, **options)
+    # The positions alone say where such a run begins, so each has a checkpoint of its own.
+    folder = f"{folder}/run-{uuid.uuid4().hex}"
+    archive = subscribe(spark.read.schema(MESSAGES.schema).parquet(arguments.source), arguments.topics)
+    started_ms = time.time_ns() // 1_000_000 if arguments.started_ms is None else arguments.started_ms
+    ranges = offset_ranges(archive, positions.read(arguments.group), started_ms, arguments.stopped_ms)
+    ranges = write_table(ranges, f"{folder}/ranges")
+    return RangesJob(messages, ranges, store, folder, positions, arguments.group, **options)
 
-def _subscribed_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if all(re.fullmatch(r"[^/]+:\d+", broker) for broker in arguments.source.split(",")):
-        options = kafka_options(arguments.source, arguments.topics, arguments.protocol, arguments.group)
-        return stream_kafka(spark, options | dict(arguments.kafka_option))
-    return subscribe(stream_files(spark, arguments.source, MESSAGES.schema), arguments.topics)
+
+def _broker_stream(spark: SparkSession, arguments: argparse.Namespace, positions: PositionTable | None) -> DataFrame:
+    options = kafka.kafka_options(arguments.source, arguments.topics, arguments.protocol, arguments.group)
+    options |= dict(arguments.kafka_option)
+    if positions is not None:
+        committed = subscribe(positions.read(arguments.group), arguments.topics).collect()
+        options["startingOffsets"] = kafka.starting_offsets(kafka.broker_partitions(spark, options), committed)
+    return kafka.stream_kafka(spark, options)

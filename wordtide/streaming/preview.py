@@ -16,17 +16,21 @@ PREVIEW_WORDS = 10
 
 def preview(counts: DataFrame) -> DataFrame:
     """The first ten words of each batch in byte order, and whether the batch `has_more`."""
-    has_more = F.count("*").over(Window.partitionBy("batch_time_ms")) > PREVIEW_WORDS
+    has_more = F.count("word").over(Window.partitionBy("batch_time_ms")) > PREVIEW_WORDS
     shown = _candidates(counts).select("batch_time_ms", "pos", "word", "n", has_more.alias("has_more"))
     return shown.where(F.col("pos") <= PREVIEW_WORDS)
 
 
 def print_preview(counts: DataFrame) -> None:
-    """Print one line per batch: its time and at most ten of its pairs."""
-    pairs = F.sort_array(F.collect_list(F.struct("word", "n")))
+    """Print one line per batch: its time and at most ten of its pairs. A null word stands for none."""
+    pairs = F.sort_array(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "n"))))
     batches = preview(counts).groupBy("batch_time_ms", "has_more").agg(pairs)
     for batch_time_ms, has_more, shown in batches.repartition(1).orderBy("batch_time_ms").toLocalIterator():
-        print(f"Time: {batch_time_ms} ms", json.dumps(dict(shown)) + (" ..." if has_more else ""), flush=True)
+        print_batch(batch_time_ms, dict(shown), has_more)
+
+
+def print_batch(batch_time_ms: int, pairs: dict[str, int], has_more: bool = False) -> None:
+    print(f"Time: {batch_time_ms} ms", json.dumps(pairs) + (" ..." if has_more else ""), flush=True)
 
 
 class PreviewJob(StreamJob):
@@ -51,4 +55,4 @@ class PreviewJob(StreamJob):
 
 def _candidates(counts: DataFrame) -> DataFrame:
     """The words to show and one more, whose presence tells that the batch goes on."""
-    return top_per_group(counts, ["batch_time_ms"], ["word"], PREVIEW_WORDS + 1)
+    return top_per_group(counts, ["batch_time_ms"], [F.asc_nulls_last("word")], PREVIEW_WORDS + 1)

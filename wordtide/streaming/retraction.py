@@ -15,11 +15,17 @@ from wordtide.store.keyed_table import KeyedTable
 from wordtide.store.workspace import cached
 from wordtide.streaming.job import StreamJob
 
+N_BUCKETS = 16
+
 
 class CompactedCountsJob(StreamJob):
-    """Counts the words in the current value of every key of the compacted topics."""
+    """Counts the words in the current value of every key of the compacted topics.
+
+    Values and counts are divided into `n_buckets` by key, and a trigger opens only those that it touches.
+    The number belongs to the job's folder; choose it so that a trigger has fewer keys than there are buckets.
+    """
 
-    def __init__(self, messages: DataFrame, topics: DataFrame, folder: str):
+    def __init__(self, messages: DataFrame, topics: DataFrame, folder: str, n_buckets: int = N_BUCKETS):
         compacted = topics.where(F.col("cleanup_policy") == "compact")
         keyed = messages.where(F.col("msg_key").isNotNull()).join(compacted, "topic", "left_semi")
         super().__init__(keyed.select(*PARTITION_KEY, "msg_key", "msg_offset", "msg_value"), folder)
@@ -29,8 +35,11 @@ class CompactedCountsJob(StreamJob):
             f"{folder}/values",
             "topic string, partition_id bigint, msg_key binary",
             "msg_offset bigint, msg_value binary",
+            n_buckets=n_buckets,
+        )
+        self.counts = KeyedTable(
+            self.spark, f"{folder}/counts", "topic string, word string", "n bigint, n_keys bigint", n_buckets=n_buckets
         )
-        self.counts = KeyedTable(self.spark, f"{folder}/counts", "topic string, word string", "n bigint, n_keys bigint")
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         latest = rows.groupBy(*self.values.keys).agg(

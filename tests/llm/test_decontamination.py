@@ -35,7 +35,8 @@ def test_exactly_the_items_within_budget_are_found(spark, monkeypatch, block_cha
         doc_id: letters(draw.randrange(30)) + damaged(item, draw, len(item) // 10 + draw.randint(-2, 3))
         for doc_id, item in enumerate([*items.values()] * 12)
     }
-    leaks = decontamination.find_leaks(documents(spark, texts), benchmark(spark, items.items()), Tolerance(), block_chars)
+    sides = documents(spark, texts), benchmark(spark, items.items())
+    leaks = decontamination.find_leaks(*sides, block_chars=block_chars)
     distances = [(d, i, brute_force.least_edits(item, text)) for d, text in texts.items() for i, item in items.items()]
     expected = [(d, i, edits) for d, i, edits in distances if edits <= len(items[i]) // 10]
     assert 20 < len(expected) < len(texts)

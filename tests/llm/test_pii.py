@@ -47,7 +47,8 @@ def test_surrogates_keep_format_checksum_script_and_gender(spark):
     assert [mention.kind for mention in entities.mentions(rows[0]["text"])] == ["email", "card", "ip", "iban"]
     assert "".join(str(int(digit)) for digit in card) == stand_ins[1].replace("-", "") != card
     assert entities._luhn_remainder(card) == 0
-    for names, script, gender in ((latin, "LATIN", "female"), (cyrillic, "CYRILLIC", "female"), (greek, "GREEK", "male")):
+    people = (latin, "LATIN", "female"), (cyrillic, "CYRILLIC", "female"), (greek, "GREEK", "male")
+    for names, script, gender in people:
         assert names[0].lower() in entities.SCRIPTS[script].given_names[gender].split()
         assert names[1].istitle()
         assert names[1].endswith(entities.SCRIPTS[script].family_endings.get(gender, ""))
@@ -56,7 +57,8 @@ def test_surrogates_keep_format_checksum_script_and_gender(spark):
 def test_all_spellings_of_an_entity_get_one_surrogate_that_depends_on_the_key(spark):
     docs = documents(spark, {1: "jo@a.example +1 202 555 0143 Anna Weber", 2: "JO@A.EXAMPLE (202) 555-0143 Ms. Weber"})
     first, second = (replacements(row) for row in sorted(records(pii.pseudonymize(docs, KEY)), key=str))
-    assert [first[0].upper(), re.sub(r"\D", "", first[1]), first[3]] == [second[0], re.sub(r"\D", "", second[1]), second[2]]
+    assert (first[0].upper(), first[3]) == (second[0], second[2])
+    assert re.sub(r"\D", "", first[1]) == re.sub(r"\D", "", second[1])
     assert not set(first) & {new for row in records(pii.pseudonymize(docs, "another")) for new in replacements(row)}
 
 
@@ -72,7 +74,7 @@ def test_crowded_forms_still_get_distinct_surrogates_that_are_nobodys_own(spark)
 
 def test_odd_rows(spark):
     long_text = prose(1, 50_000)
-    rows = [(None, "no one"), (1, None), (2, ""), (3, "a@b.example"), (3, "a@b.example"), (4, f"{long_text} a@b.example")]
+    rows = [(None, "no one"), (1, None), (2, ""), *[(3, "a@b.example")] * 2, (4, f"{long_text} a@b.example")]
     found = rows_of(pii.pseudonymize(with_clashes(documents(spark, rows)), KEY)["doc_id", "text"])
     stand_in = found[3][1]
     assert stand_in != "a@b.example"

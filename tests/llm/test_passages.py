@@ -1,6 +1,7 @@
 """The automata remove exactly the words that a set of all earlier windows would."""
 
 import random
+import re
 
 import pytest
 
@@ -63,3 +64,11 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark)
 def test_digests_of_the_sample(spark):
     digests = [(*row[:3], brute_force.sha256(row[3])) for row in expected(sample_texts(), 50)]
     assert rows_of(jobs.repeated_passage_removal(spark, sample_data("sf0.01"))) == digests
+
+
+def test_the_texts_are_shuffled_once_for_both_of_their_joins(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    digests = jobs.repeated_passage_removal(session, sample_data("sf0.001"))
+    digests.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", digests._jdf.queryExecution().executedPlan().toString())

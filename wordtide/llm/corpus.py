@@ -50,7 +50,9 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
     Rows that share an id are one document, with the greatest of their texts. Rows without an id all
     stay. Only the ids are shuffled unless some do repeat.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    # A needless cast would keep Spark from seeing that two joins can share one shuffle of the texts.
+    doc_id = F.col("doc_id") if docs.select("doc_id").dtypes[0][1] == "bigint" else F.col("doc_id").cast("long")
+    texts = docs.select(doc_id, text_bytes().alias("text"))
     named = texts.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return texts

@@ -133,9 +133,16 @@ def _trails_off(line: Column) -> Column:
     return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
 
 
-def _windows(words: Column) -> Column:
-    openers = F.slice(words, 1, F.greatest(F.array_size(words) - REPEAT_WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(openers, lambda _, at: F.concat_ws(" ", *[words[at + n] for n in range(REPEAT_WINDOW_WORDS)]))
+def _windows(words: Column, width: int = REPEAT_WINDOW_WORDS) -> Column:
+    """A 64-bit fingerprint of every `width` words in a row, a power of two, from those of its halves."""
+    half = width // 2
+
+    def paired(halves: Column) -> Column:
+        n_windows = F.greatest(F.array_size(halves) - half, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, n_windows), F.slice(halves, half + 1, n_windows)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return _let(_windows(words, half), paired) if half else words
 
 
 def _covered_by_repeats(windows: Column) -> Column:

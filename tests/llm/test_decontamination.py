@@ -10,6 +10,9 @@ from tests.support import rows_of, sample_data, small
 from wordtide.llm import decontamination, jobs
 from wordtide.llm.decontamination import Tolerance
 
+# Where the excerpts of the items of 77, 130 and 191 letters begin.
+EXCERPTS = {3: [0, 8], 4: [0, 34, 61], 5: [0, 34, 68, 102, 122]}
+
 
 def benchmark(spark, items):
     return small(spark, "item_id long, text string", items)
@@ -23,7 +26,7 @@ def damaged(text: str, draw: random.Random, n_edits: int) -> str:
 
 
 @pytest.mark.parametrize("block_chars", [200, 10_000])
-def test_exactly_the_items_within_budget_are_found(spark, monkeypatch, block_chars):
+def test_exactly_the_items_and_excerpts_within_budget_are_found(spark, monkeypatch, block_chars):
     monkeypatch.setattr(decontamination, "SLAB_HITS", 50)
     draw = random.Random(block_chars)
 
@@ -40,7 +43,24 @@ def test_exactly_the_items_within_budget_are_found(spark, monkeypatch, block_cha
     distances = [(d, i, brute_force.least_edits(item, text)) for d, text in texts.items() for i, item in items.items()]
     expected = [(d, i, edits) for d, i, edits in distances if edits <= len(items[i]) // 10]
     assert 20 < len(expected) < len(texts)
-    assert rows_of(leaks["doc_id", "item_id", "edits"]) == expected
+    found, whole = rows_of(leaks["doc_id", "item_id", "edits"]), {(d, i) for d, i, _ in expected}
+    assert [place for place in found if place[:2] in whole] == expected
+
+    excerpts = {i: [item[at : at + 69] for at in starts] for i, item in items.items() if (starts := EXCERPTS.get(i))}
+    rest = [(d, i) for d in texts for i in excerpts if (d, i) not in whole]
+    closest = {(d, i): min(brute_force.least_edits(excerpt, texts[d]) for excerpt in excerpts[i]) for d, i in rest}
+    partly = {(d, i): edits for d, i, edits in sorted(found, reverse=True) if (d, i) not in whole}
+    assert partly == {pair: edits for pair, edits in closest.items() if edits <= 6} != {}
+
+
+def test_a_quotation_is_found_wherever_in_the_item_it_begins(spark):
+    item, filler = prose(1, 60), "0123456789" * 10
+    texts = {at: filler + item[at : at + 102] + filler for at in range(len(item) - 101)}
+    too_short = {-1 - at: filler + item[at : at + 62] + filler for at in range(len(item))}
+    places = records(decontamination.find_leaks(documents(spark, texts | too_short), benchmark(spark, [(1, item)])))
+    assert sorted(place["doc_id"] for place in places) == list(texts)
+    # The filler has no letter of the item, so a place reaches into it by no more than an excerpt's six edits.
+    assert all(100 - 6 <= place["start"] <= place["end"] - 69 <= 202 + 6 - 69 for place in places)
 
 
 def test_places_are_given_in_the_original_text_whatever_its_case_and_spacing(spark):
@@ -76,6 +96,8 @@ def test_dropping_leaves_all_other_rows_as_they_are(spark):
 def test_settings_under_which_the_lemma_says_nothing_are_refused():
     with pytest.raises(ValueError, match="q-gram"):
         Tolerance(q=9)
+    with pytest.raises(ValueError, match="excerpt_chars"):
+        Tolerance(excerpt_chars=20)
 
 
 def test_the_sample_is_flagged_where_it_quotes_the_benchmark(spark):

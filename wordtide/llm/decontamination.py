@@ -9,6 +9,7 @@ al., 2006). The filter loses nothing, and the alignment decides.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,9 @@ from wordtide.llm.arrays import chunks, ranges, rolling_hashes, run_starts
 from wordtide.llm.corpus import packed, row_key, settle, text_of
 from wordtide.llm.prefix_sums import with_prefix_sums
 
-# The benchmark is broadcast in blocks of this many characters, and each block takes one pass over the corpus.
-BLOCK_CHARS = 1 << 21
+# The benchmark is broadcast in blocks of this many characters, with twice as many in their excerpts.
+# Each block takes one pass over the corpus.
+BLOCK_CHARS = 1 << 20
 # Bounds on what a task holds at once: shared q-grams, and regions being aligned.
 SLAB_HITS = 1 << 20
 SLAB_REGIONS = 1 << 12
@@ -32,6 +34,7 @@ _SPACE = ord(" ")
 # No character, so it matches none. It stands between texts.
 _GAP = 0x110000
 _MATCHES = "row_key string, doc_id long, item_id long, start long, end long, edits long"
+_PIECES = pa.schema({"item_id": pa.int64(), "piece": pa.binary(), "excerpts": pa.list_(pa.binary())})
 
 
 @dataclass(frozen=True)
@@ -39,18 +42,24 @@ class Tolerance:
     """What counts as an occurrence of an item.
 
     An item is cut into equal pieces of `piece_chars` to twice that, and each piece may occur with one
-    edit per `chars_per_edit` characters. An item within that budget is always found, and so is a
-    quotation that spans a piece. Items under `min_chars` would occur by chance and are not searched.
+    edit per `chars_per_edit` characters, so an item within that budget is always found. Excerpts of
+    `excerpt_chars` that overlap by half are searched in the same way. They find any quotation of one
+    and a half times their length, some sixteen words, wherever in the item it begins. Items under
+    `min_chars` would occur by chance and are not searched.
     """
 
     chars_per_edit: int = 10
     q: int = 8
     piece_chars: int = 96
     min_chars: int = 40
+    # One character short of another edit, which is where the lemma demands the most shared q-grams.
+    excerpt_chars: int = 69
 
     def __post_init__(self) -> None:
         if not 0 < self.q < self.chars_per_edit or not self.q <= self.min_chars <= self.piece_chars:
             raise ValueError("the lemma needs 0 < q < chars_per_edit and q <= min_chars <= piece_chars")
+        if not max(self.min_chars, 2) <= self.excerpt_chars <= self.piece_chars:
+            raise ValueError("excerpt_chars must lie from min_chars to piece_chars")
         if any(self.least_shared(length) < 1 for length in range(self.min_chars, 2 * self.piece_chars)):
             raise ValueError("pieces of min_chars could occur without sharing a q-gram; lower q")
 
@@ -59,9 +68,10 @@ class Tolerance:
 
 
 class _Index(NamedTuple):
-    """The pieces of a block, and where each q-gram stands in them, by hash slot."""
+    """The pieces of a block, among which its excerpts count, and where each q-gram stands in them, by hash slot."""
 
     item_ids: np.ndarray
+    is_excerpt: np.ndarray
     letters: np.ndarray
     lengths: np.ndarray
     slot_starts: np.ndarray
@@ -75,7 +85,8 @@ def find_leaks(
     """One row per place where an item occurs: `doc_id`, `item_id`, `start`, `end` and `edits`.
 
     Case is ignored and any run of white space is one space. Offsets count code points of the original
-    text, end exclusive; neighbouring pieces of an item are reported as one place.
+    text, end exclusive. Neighbouring parts of an item are reported as one place, with the edits of its
+    pieces or, if it holds no whole piece, of its best excerpt.
 
     Null and empty texts, on either side, match nothing. Texts and items of any length are read whole.
     Rows are searched one by one, so repeated rows repeat their places, and null ids are reported as null.
@@ -113,24 +124,33 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 
 def _pieces(benchmark: DataFrame, tolerance: Tolerance, block_chars: int) -> DataFrame:
-    """`item_id`, `piece` and the `block` that it is searched in."""
+    """`item_id`, `piece`, the `excerpts` that begin in it, and the `block` that they are searched in."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            item_ids, pieces = [], []
+            rows = []
             for item_id, text in zip(chunk["item_id"].to_pylist(), chunk["text"].to_pylist(), strict=True):
                 letters = _normalized([text.strip()], 0)[0]
-                if len(letters) >= tolerance.min_chars:
-                    parts = np.array_split(letters, max(len(letters) // tolerance.piece_chars, 1))
-                    item_ids += [item_id] * len(parts)
-                    pieces += [part.tobytes() for part in parts]
-            yield pa.record_batch({"item_id": pa.array(item_ids, pa.int64()), "piece": pa.array(pieces, pa.binary())})
+                rows += [dict(zip(_PIECES.names, (item_id, *part), strict=True)) for part in _cut(letters, tolerance)]
+            yield pa.RecordBatch.from_pylist(rows, _PIECES)
 
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_of().alias("text"))
-    pieces = settle(items.mapInArrow(cut, "item_id long, piece binary").distinct(), "pieces")
+    pieces = settle(items.mapInArrow(cut, "item_id long, piece binary, excerpts array<binary>").distinct(), "pieces")
     summed = with_prefix_sums(pieces, [], ["item_id", "piece"], n_bytes=F.octet_length("piece"))
     block = quotient(F.col("n_bytes") - 1, 4 * max(block_chars, 2 * tolerance.piece_chars))
-    return settle(summed.select("item_id", "piece", block.alias("block")), "blocks")
+    return settle(summed.select(*_PIECES.names, block.alias("block")), "blocks")
+
+
+def _cut(letters: np.ndarray, tolerance: Tolerance) -> Iterator[tuple[bytes, list[bytes]]]:
+    """Each piece of an item with the excerpts that begin in it. The last excerpt ends with the item."""
+    if len(letters) < tolerance.min_chars:
+        return
+    n_pieces, width = max(len(letters) // tolerance.piece_chars, 1), tolerance.excerpt_chars
+    last = len(letters) - width
+    starts = np.array([*range(0, last, width // 2), last] if last > 0 else [], int)
+    bounds = np.arange(n_pieces + 1) * len(letters) // n_pieces
+    for (start, stop), own in zip(pairwise(bounds), np.split(starts, starts.searchsorted(bounds[1:-1])), strict=True):
+        yield letters[start:stop].tobytes(), [letters[at : at + width].tobytes() for at in own]
 
 
 def _normalized(texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +178,11 @@ def _slots(letters: np.ndarray, q: int, n_slots: int) -> np.ndarray:
 
 
 def _build_index(block: pa.Table, tolerance: Tolerance) -> _Index:
-    pieces = [np.frombuffer(piece, np.uint32) for piece in block["piece"].to_pylist()]
+    rows = block.to_pylist()
+    pieces = [np.frombuffer(part, np.uint32) for row in rows for part in (row["piece"], *row["excerpts"])]
+    n_parts = np.array([1 + len(row["excerpts"]) for row in rows])
+    item_ids = np.repeat(np.array([row["item_id"] for row in rows], object), n_parts)
+    is_excerpt = ranges(np.zeros_like(n_parts), n_parts) > 0
     lengths = np.array([len(piece) for piece in pieces])
     letters = np.zeros((len(pieces), lengths.max()), np.uint32)
     letters[np.arange(letters.shape[1]) < lengths[:, None]] = np.concatenate(pieces)
@@ -169,7 +193,7 @@ def _build_index(block: pa.Table, tolerance: Tolerance) -> _Index:
     slots = _slots(letters.ravel(), tolerance.q, n_slots)[piece_numbers * letters.shape[1] + positions]
     slot_starts = np.append(0, np.cumsum(np.bincount(slots, minlength=n_slots))).astype(np.int32)
     places = ((piece_numbers << 32) - positions)[np.argsort(slots)]
-    return _Index(np.array(block["item_id"].to_pylist(), object), letters, lengths, slot_starts, places)
+    return _Index(item_ids, is_excerpt, letters, lengths, slot_starts, places)
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: _Index, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
@@ -263,13 +287,19 @@ def _places(found: list[tuple[int, ...]], index: _Index, slack: int) -> list[tup
     items = run_starts(index.item_ids)
     by_item = [(row, np.searchsorted(items, piece, "right"), *rest, piece) for row, piece, *rest in best]
     places: list[tuple] = []
-    joined: set[int] = set()
+    joined: dict[int, int] = {}
     for row, _, start, end, edits, piece in sorted(by_item):
         item_id = index.item_ids[piece]
         if places and places[-1][:2] == (row, item_id) and start <= places[-1][3] + slack and piece not in joined:
-            places[-1] = row, item_id, places[-1][2], max(end, places[-1][3]), places[-1][4] + edits
-            joined.add(piece)
+            places[-1] = row, item_id, places[-1][2], max(end, places[-1][3]), joined
         else:
-            places.append((row, item_id, start, end, edits))
-            joined = {piece}
-    return places
+            joined = {}
+            places.append((row, item_id, start, end, joined))
+        joined[piece] = edits
+    return [(*place, _edits_of_place(parts, index)) for *place, parts in places]
+
+
+def _edits_of_place(parts: dict[int, int], index: _Index) -> int:
+    """Excerpts overlap the pieces and each other, so adding their edits would count some twice."""
+    of_pieces = [edits for piece, edits in parts.items() if not index.is_excerpt[piece]]
+    return sum(of_pieces) if of_pieces else min(parts.values())

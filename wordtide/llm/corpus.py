@@ -11,6 +11,7 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 PAGES = Table("pages", "page_id bigint, url string, html string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +19,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds a dot."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def text_of(column: str = "text") -> Column:
     """A text as valid UTF-8, empty if it is null."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
@@ -77,6 +83,6 @@ def rows_for(decisions: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _hashable(field: StructField) -> tuple[Column, Column]:
-    value = F.col("`" + field.name.replace("`", "``") + "`")
+    value = named(field.name)
     plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     return value.isNull(), value if plain else F.to_json(F.struct(value))

@@ -17,9 +17,10 @@ _ROW_BYTES = 64
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows with about `limit` bytes in their column `text`, which holds no nulls."""
+    """Slices of whole rows with about `limit` bytes, or list items, in their column `text`, which holds no nulls."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
+        length = pc.list_value_length if pa.types.is_list(batch["text"].type) else pc.binary_length
+        ends = np.cumsum(length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
         for start, stop in pairwise([*run_starts(ends // limit), len(batch)]):
             yield batch.slice(start, stop - start)
 

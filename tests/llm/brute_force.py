@@ -1,6 +1,7 @@
 """What the corpus operators compute, stated as plainly as possible and without regard to cost."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
@@ -101,3 +102,59 @@ def rule_findings(text: str | None) -> list[tuple[str, int, int]]:
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(row: Mapping) -> str:
+    values = [row[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves: list[str], fanout: int) -> tuple[str, list[str]]:
+    """The top of a tree, and each leaf's siblings as one text."""
+    nodes, places, siblings = leaves, range(len(leaves)), [""] * len(leaves)
+    while len(nodes) > 1:
+        for leaf, place in enumerate(places):
+            start = place // fanout * fanout
+            siblings[leaf] += "".join(nodes[start:place] + nodes[place + 1 : start + fanout])
+        nodes = [sha256("".join(nodes[start : start + fanout])) for start in range(0, len(nodes), fanout)]
+        places = [place // fanout for place in places]
+    return nodes[0], siblings
+
+
+def merkle_manifest(rows: list[Mapping], fanout: int = 2) -> list[tuple]:
+    """Id, leaf, subroot, root and all siblings of every row."""
+    languages = sorted({row["lang"] for row in rows}, key=lambda lang: (lang is not None, (lang or "").encode()))
+    groups = [
+        sorted((row["doc_id"] is not None, row["doc_id"], merkle_leaf(row)) for row in rows if row["lang"] == lang)
+        for lang in languages
+    ]
+    trees = [merkle_tree([leaf for *_, leaf in group], fanout) for group in groups]
+    root, outer = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (doc_id, leaf, subroot, root, own + above)
+        for group, (subroot, inner), above in zip(groups, trees, outer, strict=True)
+        for (_, doc_id, leaf), own in zip(group, inner, strict=True)
+    ]
+
+
+def lloyd(rows: list[tuple], k: int, dimensions: int, rounds: int, scale: int = 1024) -> tuple[list, list]:
+    """Id, cluster and squared distance of every usable vector, and the centroids, with all distances measured."""
+    kept = [
+        (vec_id, [math.floor(scale * x) for x in vector])
+        for vec_id, vector in rows
+        if vector is not None and len(vector) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    drawn = sorted(("z" if vec_id is None else sha256(f"3:{vec_id}"), vector) for vec_id, vector in kept)
+    centroids = [vector for _, vector in drawn[:k]]
+
+    def nearest(vector: list[int]) -> tuple[int, int]:
+        distances = [sum((x - y) ** 2 for x, y in zip(vector, centroid, strict=True)) for centroid in centroids]
+        return distances.index(min(distances)), min(distances)
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for _, vector in kept:
+            members[nearest(vector)[0]].append(vector)
+        for number, vectors in members.items():
+            centroids[number] = [sum(column) // len(vectors) for column in zip(*vectors, strict=True)]
+    return [(vec_id, *nearest(vector)) for vec_id, vector in kept], centroids

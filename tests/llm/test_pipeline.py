@@ -11,11 +11,11 @@ from tests.llm import brute_force
 from tests.llm.support import documents, prose, records
 from tests.support import as_arrow
 from wordtide.llm import jobs, secret_scan
-from wordtide.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from wordtide.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 
 
 def corpus_folder(folder: Path, **rows_by_table) -> str:
-    for table in (BENCHMARK, DOCUMENTS, LABELS, PAGES):
+    for table in (BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES):
         pq.write_table(as_arrow(table.schema, rows_by_table.get(table.name, [])), table.path(str(folder)))
     return str(folder)
 
@@ -60,6 +60,8 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents(spark, tmp_p
         jobs.quality_verdicts,
         jobs.shard_assignment,
         jobs.benchmark_leaks,
+        jobs.token_round_trip,
+        jobs.embedding_clusters,
         corpus_pipeline.run,
     ],
 )

@@ -1,12 +1,17 @@
 """Each corpus operator applied to the tables of a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.llm import (
+    bpe,
+    clustering,
     decontamination,
     jaccard,
     language,
+    merkle,
     mixing,
     passages,
     pii,
@@ -14,13 +19,16 @@ from wordtide.llm import (
     quality_rules,
     sharding,
 )
-from wordtide.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from wordtide.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from wordtide.llm.vocabulary import load_vocabulary
 
 # Weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 # One document in so many never teaches the quality model, so that the model can be measured.
 HOLD_OUT_EVERY = 5
 GOOD_FROM_SCORE = 0.3
+# The default vocabulary, in the folder that the environment variable TOKENIZER_DIR names.
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +90,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, and where."""
     docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
     return decontamination.flag_leaks(docs, BENCHMARK.read(spark, data_dir))
+
+
+def copy_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of `docs`, a digest of its proof, and whether its row in `copy` passes."""
+    audited = merkle.audit(merkle.build_manifest(docs), copy)
+    proof = F.sha2(merkle.siblings("proof"), 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str = "") -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = load_vocabulary(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    encoded = bpe.encode(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"), vocabulary, packed=True)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance, the inertia of that cluster and of all, and its centroid's digest."""
+    found = clustering.cluster(EMBEDDINGS.read(spark, data_dir))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = found.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

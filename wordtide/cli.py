@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordtide import plans
 from wordtide.functions.clock import BATCH_MS
-from wordtide.operators.cells import scan
+from wordtide.operators.cells import KeyRange
 from wordtide.operators.store_upkeep import compact
 from wordtide.store.cell_store import CellStore
+from wordtide.store.filesystem import print_files
 from wordtide.store.period_log import END_OF_TIME_MS, Span
 from wordtide.store.workspace import write_table
 from wordtide.streaming.heartbeat import await_with_heartbeat
@@ -48,9 +49,12 @@ def parser() -> argparse.ArgumentParser:
     count.add_argument("--once", action="store_true", help="stop when the present input is used up")
     count.set_defaults(action=_count)
 
-    show = commands.add_parser("scan", help="print the first rows of the store")
+    show = commands.add_parser("scan", help="print rows of the store in key order")
     show.add_argument("--store", required=True, help="folder of the store")
     show.add_argument("--limit", type=int, default=1, help="number of rows, each with all its cells")
+    show.add_argument("--start-row", help="least row key, or a prefix of it")
+    show.add_argument("--stop-row", help="row key before which to stop")
+    show.add_argument("--reverse", action="store_true", help="begin with the last row")
     show.set_defaults(action=_scan)
 
     rewrite = commands.add_parser("compact", help="rewrite the store into few files and print those now redundant")
@@ -105,12 +109,13 @@ def _count(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     span = None if arguments.since_ms is None else Span(arguments.since_ms, END_OF_TIME_MS)
-    compact(CellStore.open(spark, arguments.store), lambda files: print(*files, sep="\n"), span)
+    compact(CellStore.open(spark, arguments.store), print_files, span)
 
 
 def _scan(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    cells = scan(CellStore.open(spark, arguments.store).writes(), arguments.limit)
-    for cell in cells.orderBy("row_key", "pos").toLocalIterator():
+    keys = KeyRange(arguments.start_row, arguments.stop_row)
+    cells = CellStore.open(spark, arguments.store).scan(arguments.limit, keys, arguments.reverse)
+    for cell in cells.orderBy("row_key", "pos", ascending=[not arguments.reverse, True]).toLocalIterator():
         column = cell.qualifier_hex if cell.word is None else cell.word
         value = cell.value_hex if cell.n is None else cell.n
         print(f"{cell.row_key}  column={cell.column_family}:{column}, timestamp={cell.written_at_ms}, value={value}")

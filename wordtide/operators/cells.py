@@ -1,9 +1,10 @@
 """Between counts and cells: encode, resolve overwrites, decode, scan and gather."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.cell_bytes import (
@@ -18,9 +19,33 @@ from wordtide.functions.clock import round_up
 from wordtide.functions.text import is_malformed
 from wordtide.operators.ordered import running
 from wordtide.sources.tables import CELL_KEY
-from wordtide.store.workspace import materialize
+from wordtide.store.workspace import leading, materialize, task_bytes
 
 SALT_BUCKETS = 16
+# About what a cell takes in a shuffle.
+CELL_BYTES = 100
+
+
+class KeyRange(NamedTuple):
+    """The row keys from `start`, included, to `stop`, excluded, in byte order. None leaves an end open."""
+
+    start: str | None = None
+    stop: str | None = None
+
+    def select(self, writes: DataFrame) -> DataFrame:
+        """The writes to these rows, by a filter that Parquet's statistics can answer."""
+        from_start = writes if self.start is None else writes.where(F.col("row_key") >= self.start)
+        return from_start if self.stop is None else from_start.where(F.col("row_key") < self.stop)
+
+    def meets(self, first: str, last: str) -> bool:
+        return (self.start is None or self.start <= last) and (self.stop is None or first < self.stop)
+
+    def ending_with(self, key: str, reverse: bool) -> "KeyRange":
+        """What a scan covers whose last row has this key."""
+        return KeyRange(key, self.stop) if reverse else KeyRange(self.start, key + "\0")
+
+
+ALL_KEYS = KeyRange()
 
 
 def write_order() -> Column:
@@ -28,6 +53,11 @@ def write_order() -> Column:
     return F.struct("written_at", "write_id")
 
 
+def later_than(written_at: Column) -> Column:
+    """The present time, unless a write that is to be replaced is dated even later. Null is no such write."""
+    return F.timestamp_millis(F.greatest(F.unix_millis(F.current_timestamp()), F.unix_millis(written_at) + 1))
+
+
 def keyed_by_row(counts: DataFrame) -> DataFrame:
     """Replace `batch_time_ms` by the `row_key` under which the batch is stored."""
     keyed = counts.withColumn("batch_time_ms", row_key_of(F.col("batch_time_ms")))
@@ -104,16 +134,31 @@ def period_counts(counts: DataFrame, length_ms: int, name: str) -> DataFrame:
     return counts.groupBy(round_up(F.col("batch_time_ms"), length_ms).alias(name), "word").agg(F.sum("n").alias("n"))
 
 
-def scan(writes: DataFrame, limit: int) -> DataFrame:
-    """The current cells of the first `limit` rows in key order, numbered within the row and decoded.
+def narrowed(keys: KeyRange, probes: Iterable[DataFrame], limit: int, reverse: bool = False) -> KeyRange:
+    """A part of the range that still holds its first `limit` rows, found from as few of the probes as it takes.
 
-    The last key is found first and becomes a filter on the files. A row can be as wide as a batch's
-    vocabulary, so its cells are cut into ranges of even size, which are numbered side by side.
+    Probes are any subsets of the writes, best the likeliest first: where one has `limit` rows, the whole has too.
     """
-    last_key = writes.select("row_key").distinct().orderBy("row_key").limit(limit).agg(F.max("row_key")).scalar()
-    cells = current_cells(writes.where(F.col("row_key") <= last_key))
-    ranged = materialize(cells.repartitionByRange(*CELL_KEY).withColumn("range", F.spark_partition_id()), "scanned")
-    numbered = running(ranged, ["row_key"], ["column_family", "qualifier"], F.col("range"), pos=(F.sum, F.lit(1)))
+    for probe in probes:
+        found = _leading_rows(keys.select(probe), limit, reverse)
+        if found.n_rows == limit:
+            return keys.ending_with(found.last_key, reverse) if limit else keys
+    return keys
+
+
+def scan(writes: DataFrame, limit: int, keys: KeyRange = ALL_KEYS, reverse: bool = False) -> DataFrame:
+    """The current cells of the first or, in `reverse`, the last `limit` rows of a range, numbered and decoded.
+
+    The last key is found first and becomes a filter on the files. A row can be as wide as a batch's vocabulary;
+    if one is too wide for a task, cells are cut into ranges of even size, which are numbered side by side.
+    """
+    found, order = _leading_rows(keys.select(writes), limit, reverse), ["column_family", "qualifier"]
+    cells = current_cells(keys.ending_with(found.last_key, reverse).select(writes) if found.n_rows else writes.limit(0))
+    if found.n_rows and found.most_writes * CELL_BYTES > task_bytes(writes.sparkSession):
+        ranged = materialize(cells.repartitionByRange(*CELL_KEY).withColumn("range", F.spark_partition_id()), "scanned")
+        numbered = running(ranged, ["row_key"], order, F.col("range"), pos=(F.sum, F.lit(1)))
+    else:
+        numbered = cells.withColumn("pos", F.row_number().over(Window.partitionBy("row_key").orderBy(*order)))
     row_key, *rest = cell_in_hex()
     return numbered.select(
         row_key,
@@ -125,6 +170,17 @@ def scan(writes: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def scan_files(writes: DataFrame, limit: int, keys: KeyRange = ALL_KEYS) -> DataFrame:
+    """`scan` a write log as read from its files, which need be in no order.
+
+    The files whose names come first say how far the scan can go at most. If the log is roughly in the order of
+    time, as logs are, the statistics of the others then rule them out.
+    """
+    names = sorted({file.rpartition("/")[2] for file in writes.inputFiles()})
+    probes = (writes.where(F.col("_metadata.file_name") <= first[-1]) for first in leading(names))
+    return scan(writes, limit, narrowed(keys, probes, limit))
+
+
 def wide_rows(counts: DataFrame) -> DataFrame:
     """One row per batch with all its `(word, n)` entries in word order.
 
@@ -147,3 +203,10 @@ def salted(cells: DataFrame) -> DataFrame:
     bucket = F.conv(F.substring(F.md5("qualifier"), 1, 1), SALT_BUCKETS, 10).cast("int")
     salted_key = F.concat(F.lpad(F.col("bucket").cast("string"), 2, "0"), F.lit("-"), "row_key")
     return cells.withColumn("bucket", bucket).withColumn("salted_key", salted_key)
+
+
+def _leading_rows(writes: DataFrame, limit: int, reverse: bool) -> Row:
+    """Of the first `limit` rows: `n_rows`, their `last_key`, and the `most_writes` that one of them has."""
+    rows = writes.groupBy("row_key").count().orderBy("row_key", ascending=not reverse).limit(limit)
+    last_key = (F.min if reverse else F.max)("row_key").alias("last_key")
+    return rows.agg(F.count("*").alias("n_rows"), last_key, F.max("count").alias("most_writes")).first()

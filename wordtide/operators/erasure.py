@@ -1,55 +1,52 @@
 """Erase senders from the archive, and take their words back out of the store."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import batch_time
+from wordtide.functions.clock import BATCH_MS, batch_time
 from wordtide.operators.cells import encode_cells
-from wordtide.operators.store_upkeep import compact, merge_counts
+from wordtide.operators.store_upkeep import compact
 from wordtide.operators.words import words
-from wordtide.sources.tables import CELL_KEY, RECORD_KEY
+from wordtide.sources.tables import CELL_KEY
+from wordtide.store.archive import MessageArchive
 from wordtide.store.cell_store import CellStore
 from wordtide.store.filesystem import Remove
-from wordtide.store.period_log import PeriodLog, Span
+from wordtide.store.period_log import NO_TIME, Span
 from wordtide.store.workspace import materialize
 
 
-def numbered_deliveries(messages: DataFrame) -> DataFrame:
-    """Add `delivery`, which tells apart the rows of a record that was delivered more than once."""
-    return messages.withColumn("delivery", F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy(*RECORD_KEY)))
-
-
-def erase_senders(archive: PeriodLog, store: CellStore, senders: Sequence[bytes], remove: Remove) -> None:
+def erase_senders(archive: MessageArchive, store: CellStore, senders: Sequence[bytes], remove: Remove) -> None:
     """Remove the rows whose key is one of `senders`, and lower or delete the cells that they fed.
 
-    The archive is filed by `arrival_ms` and no two of its rows are equal. Cells are set to a recount
-    instead of being lowered by a difference, and the archive changes last, so a rerun after a stop at
-    any point takes nothing back twice. Replaced files of both tables go to `remove`; only periods with
-    such a sender are rewritten. Stop the jobs that write to those periods first.
+    The store must hold the counts of the archived stream by arrival. Cells are set to a recount instead of
+    being lowered by a difference, and the archive changes last, so a rerun after a stop at any point takes
+    nothing back twice. A counting job that is started again adds to the lowered counts. Only periods with such
+    a sender are rewritten, and replaced files of both tables go to `remove`. Stop the jobs that write to
+    those periods first.
     """
     is_erased = F.col("msg_key").isin(list(senders)).eqNullSafe(True)
-    arrivals = Span.touched(archive.read().where(is_erased), "arrival_ms")
-    if arrivals is None:
-        return
-    files = archive.files(arrivals)
-    _take_back(archive.read_paths(files).distinct().withColumn("is_erased", is_erased), store, remove)
-
-    filed = archive.read_paths(files, F.col("_metadata.file_path").alias("file"))
-    tainted = sorted(row.file for row in filed.where(is_erased).select("file").distinct().collect())
-    # An earlier attempt may have copied some of the other rows of those files already.
-    needs_copy = F.bool_and(F.col("file").isin(tainted)).alias("needs_copy")
-    archive.append(filed.where(~is_erased).groupBy(*archive.schema.names).agg(needs_copy).where("needs_copy"))
-    remove([unquote(file) for file in tainted])
-
-
-def _take_back(rows: DataFrame, store: CellStore, remove: Remove) -> None:
-    recounts = words(rows, batch_time(), "is_erased").groupBy("batch_time_ms", "word")
-    recounts = recounts.agg(F.count_if(~F.col("is_erased")).alias("n"), F.bool_or("is_erased").alias("is_affected"))
-    affected = materialize(recounts.where("is_affected").drop("is_affected"), "recounts")
-    batches = Span.touched(affected, "batch_time_ms")
-    if batches is not None:
-        merge_counts(store, affected.where(F.col("n") > 0), batches)
-        compact(store, remove, batches, deleted=encode_cells(affected.where(F.col("n") == 0)).select(*CELL_KEY))
+    arrivals = Span.touched(archive.records.read().where(is_erased), "arrival_ms")
+    if arrivals:
+        # An erasure that stopped may have left a row and its copy.
+        rows = archive.deliveries(_whole_batches(arrivals)).distinct()
+        compact(store, remove, NO_TIME, materialize(_recounted(rows.withColumn("is_erased", is_erased)), "recounts"))
+        for table in archive.tables:
+            table.erase(is_erased, arrivals)
+    for table in archive.tables:
+        table.hand_over(remove)
+
+
+def _whole_batches(arrivals: Span) -> Span:
+    return arrivals._replace(first=arrivals.first - BATCH_MS, last=arrivals.last + BATCH_MS)
+
+
+def _recounted(rows: DataFrame) -> DataFrame:
+    """The cells that erased rows fed, with the count of the other rows as their value, or null if that is 0."""
+    is_erased = F.col("is_erased")
+    counts = words(rows, batch_time(), "is_erased", "n_deliveries").groupBy("batch_time_ms", "word").agg(
+        F.sum(F.when(~is_erased, F.col("n_deliveries")).otherwise(0)).alias("n"), F.bool_or(is_erased).alias("was_fed")
+    )
+    cells = encode_cells(counts.where("was_fed").withColumn("remains", F.col("n") > 0))
+    return cells.select(*CELL_KEY, F.when(F.col("remains"), F.col("cell_value")).alias("cell_value"))

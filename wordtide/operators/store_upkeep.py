@@ -1,53 +1,53 @@
 """Changes to stored tables in bounded runs: merging recounts, compacting files and folding old batches."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import BATCH_MS, HOUR_MS, MINUTE_MS, round_down, round_up
-from wordtide.operators.cells import encode_cells
-from wordtide.sources.tables import CELL_KEY
+from wordtide.operators.cells import current_cells, encode_cells, later_than
 from wordtide.store.cell_store import CellStore
 from wordtide.store.filesystem import Remove
 from wordtide.store.period_log import Span
 from wordtide.store.period_table import PeriodTable
 
+BACKFILL = "backfill"
 TIERED_COUNTS_SCHEMA = "resolution_ms bigint, period_end_ms bigint, word string, n bigint"
 
 
-def merge_counts(store: CellStore, counts: DataFrame, span: Span | None = None) -> None:
+def merge_counts(store: CellStore, counts: DataFrame, span: Span | None = None, *, in_bulk: bool = False) -> None:
     """Make the given batch counts the current values of their cells and leave all other cells alone.
 
     Each write is dated after the one it replaces, even if that lies in the future. Cells that hold
     the right value already are not written, so a second run adds nothing. With the `span` of the
-    counts, only that part of the store is read.
+    counts, only that part of the store is read. `in_bulk`, cells go to the base instead of the log.
     """
     stored = store.cells_by_word(span).withColumnsRenamed({"cell_value": "old_value", "written_at": "old_at"})
     compared = encode_cells(counts.join(stored, ["batch_time_ms", "word"], "left"))
     changed = compared.where(~F.col("cell_value").eqNullSafe(F.col("old_value")))
-    written_ms = F.greatest(F.unix_millis(F.current_timestamp()), F.unix_millis("old_at") + 1)
-    store.write(changed.withColumn("written_at", F.timestamp_millis(written_ms)), "backfill", span=span)
+    dated = changed.select(*store.key, "cell_value", later_than(F.col("old_at")).alias("written_at"))
+    if in_bulk:
+        store.load(store.with_ids(dated, BACKFILL), BACKFILL)
+    else:
+        store.write(dated, BACKFILL, span=span)
 
 
-def compact(store: CellStore, remove: Remove, span: Span | None = None, deleted: DataFrame | None = None) -> None:
-    """Rewrite the store, or the periods that reach into a span, into few files without replaced writes.
+def compact(store: CellStore, remove: Remove, span: Span | None = None, corrected: DataFrame | None = None) -> None:
+    """Move the log, or its periods that reach into a span, into few large files without replaced writes.
 
-    The new files hold copies of current writes and are added beside the old ones, which then go to
-    `remove`. So a stop at any point changes no cell, a rerun finishes the work, and files that are
-    written meanwhile are left alone. A counting job's own last write of a cell stays even if another
-    writer has replaced it, since that job may yet add to it. Cells named in `deleted` are left out.
+    See `CellStore.rewrite`. The files that no longer count then go to `remove`, those that earlier runs left
+    behind too, so a rerun finishes the work of one that stopped. Reads skip them even if they are never removed.
     """
-    files = store.log.files(span)
-    key = [*store.owners, *CELL_KEY]
-    writes = store.log.read_paths(files)
-    if deleted is not None:
-        writes = writes.join(deleted, key, "left_anti")
-    job = F.when(F.col("trigger_id").isNotNull(), F.col("writer")).alias("job")
-    version = F.struct("written_at", "write_id", "cell_value", "writer", "trigger_id", "filed_ms")
-    latest = writes.groupBy(*key, job).agg(F.max(version).alias("latest"))
-    is_current = F.col("latest") == F.max("latest").over(Window.partitionBy(*key))
-    needed = latest.withColumn("needed", is_current | F.col("job").isNotNull()).where("needed")
-    store.log.append(needed.select(*key, "latest.*"))
-    remove(files)
+    store.rewrite(span, corrected=corrected)
+    for files in store.replaced_files():
+        remove(files)
+
+
+def upsert_in_increments(store: CellStore, writes: DataFrame, n_increments: int) -> None:
+    """Apply a write log as it would come to a new store: the first increment in bulk, the others to the log."""
+    for number, increment in enumerate(in_increments(writes, n_increments)):
+        apply = store.put if number else store.load
+        apply(current_cells(increment))
 
 
 def by_minute_written(writes: DataFrame) -> DataFrame:
@@ -55,9 +55,10 @@ def by_minute_written(writes: DataFrame) -> DataFrame:
     minutes = Span.touched(writes, F.unix_millis("written_at"), MINUTE_MS)
     if minutes is None:
         return writes
-    minute = round_down(F.unix_millis("written_at"), MINUTE_MS)
-    number = F.array_position(F.lit(sorted(minutes.marks)).cast("array<long>"), minute) - 1
-    return writes.repartitionById(len(minutes.marks), number.cast("int"))
+    numbers = pa.table({"minute": sorted(minutes.marks), "number": pa.array(range(len(minutes.marks)), pa.int32())})
+    dated = writes.withColumn("minute", round_down(F.unix_millis("written_at"), MINUTE_MS))
+    numbered = dated.join(writes.sparkSession.createDataFrame(numbers), "minute")
+    return numbered.repartitionById(len(numbers), "number").select(*writes.columns)
 
 
 def in_increments(writes: DataFrame, n_increments: int) -> list[DataFrame]:

@@ -5,24 +5,45 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR_MS
 from wordtide.operators import cells, erasure, store_audit, store_ranges, store_upkeep
-from wordtide.operators.log import arrival_ms
 from wordtide.operators.words import batch_counts
+from wordtide.sources.replay import replay
 from wordtide.sources.tables import CELL_WRITES, MESSAGES, SCAN_REQUESTS
 from wordtide.store.cell_store import CellStore
 from wordtide.store.filesystem import Folder
 from wordtide.store.period_table import PeriodTable
-from wordtide.store.workspace import materialize, output_folder, write_and_sort_out, write_table
-from wordtide.streaming.archive import archive_table
+from wordtide.store.workspace import output_folder, write_and_sort_out, write_once, write_table
+from wordtide.streaming.archive import ArchiveJob
 
 # The default start of an export of changes: 2024-02-29 at 23:00 UTC.
 LAST_EXPORT_MS = 1_709_247_600_000
 # The senders that are erased by default: one that floods the log, and one user.
 ERASED_SENDERS = "relay-main,user-5"
+# The default start of a range scan: a prefix of the keys of 2024-02-29 at 22:33 UTC.
+FIRST_SCANNED_KEY = "1709246"
+N_INCREMENTS = 3
 
 
-def cell_scan(spark: SparkSession, data_dir: str, limit: int = 1) -> DataFrame:
-    """Read the first `limit` rows of the store in key order, with all their cells decoded."""
-    return cells.scan(CELL_WRITES.read(spark, data_dir), limit)
+def cell_scan(spark: SparkSession, data_dir: str, limit: int = 1, start_row: str = "", stop_row: str = "") -> DataFrame:
+    """Read the first `limit` rows of the write log in key order, with all their cells decoded."""
+    keys = cells.KeyRange(start_row or None, stop_row or None)
+    return cells.scan_files(CELL_WRITES.read(spark, data_dir), limit, keys)
+
+
+def store_range_scan(
+    spark: SparkSession,
+    data_dir: str,
+    start_row: str = FIRST_SCANNED_KEY,
+    stop_row: str = "",
+    limit: int = 1_000,
+    output: str | None = None,
+) -> DataFrame:
+    """Apply the write log to a store and read a page of its rows from a key on, opening only their folders."""
+    return _upserted(spark, data_dir, output).scan(limit, cells.KeyRange(start_row or None, stop_row or None))
+
+
+def store_tail_scan(spark: SparkSession, data_dir: str, limit: int = 30, output: str | None = None) -> DataFrame:
+    """Apply the write log to a store and read its last rows in key order, to see what was stored most recently."""
+    return _upserted(spark, data_dir, output).scan(limit, reverse=True)
 
 
 def wide_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,44 +51,52 @@ def wide_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.wide_rows(cells.stored_counts(CELL_WRITES.read(spark, data_dir)))
 
 
-def cell_upsert(spark: SparkSession, data_dir: str, increments: int = 3, output: str | None = None) -> DataFrame:
+def cell_upsert(
+    spark: SparkSession, data_dir: str, increments: int = N_INCREMENTS, output: str | None = None
+) -> DataFrame:
     """Apply the write log to a store in several increments; the latest write of each cell wins."""
-    store = CellStore.create(spark, output_folder(spark, output, "store"))
-    for increment in store_upkeep.in_increments(CELL_WRITES.read(spark, data_dir), increments):
-        store.put(cells.current_cells(increment))
-    return store.cells().select(*cells.cell_in_hex(), "write_id", F.unix_millis("written_at").alias("written_at_ms"))
+    current = _upserted(spark, data_dir, output, increments).cells()
+    return current.select(*cells.cell_in_hex(), "write_id", F.unix_millis("written_at").alias("written_at_ms"))
 
 
 def store_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load a new store in files of a minute each, as a live job leaves it, and rewrite them into few."""
-    root = output_folder(spark, output, "store")
-    remove = Folder(spark, root).make_own()
-    store = CellStore.create(spark, root)
-    store.put(store_upkeep.by_minute_written(CELL_WRITES.read(spark, data_dir)), as_divided=True)
-    files_before = len(store.log.files())
+    """Load a store in files of a minute each, as a live job leaves it, and rewrite them into few.
+
+    A rerun on the same output finishes the work. It prints the replaced files that it finds instead of deleting them.
+    """
+    root = Folder(spark, output_folder(spark, output, "store"))
+    remove, noted = root.own_if_new(), root / "files_before.txt"
+    store = CellStore.create(spark, root.path)
+    if not noted.exists():
+        store.put(store_upkeep.by_minute_written(CELL_WRITES.read(spark, data_dir)), as_divided=True)
+        noted.publish_text(str(len(store.files())))
     store_upkeep.compact(store, remove)
     return store.writes().select(
         *cells.cell_in_hex(),
         "write_id",
         F.unix_millis("written_at").alias("written_at_ms"),
-        F.lit(files_before).cast("long").alias("files_before"),
-        F.lit(len(store.log.files())).cast("long").alias("files_after"),
+        F.lit(noted.read_text()).cast("long").alias("files_before"),
+        F.lit(len(store.files())).cast("long").alias("files_after"),
     )
 
 
 def sender_erasure(
     spark: SparkSession, data_dir: str, senders: str = ERASED_SENDERS, output: str | None = None
 ) -> DataFrame:
-    """Build a new archive and store, erase the comma-separated senders from both, and list every count's fate."""
-    root = output_folder(spark, output, "erasure")
-    remove = Folder(spark, root).make_own()
-    messages = MESSAGES.read(spark, data_dir)
-    archive, store = archive_table(spark, root, f"{MESSAGES.schema}, delivery int"), CellStore.create(spark, root)
-    archive.append(erasure.numbered_deliveries(messages).select("*", arrival_ms()))
-    store_upkeep.merge_counts(store, batch_counts(messages))
-    before = materialize(cells.decode_cells(store.cells()).withColumnRenamed("n", "old_n"), "counts")
-
-    erasure.erase_senders(archive, store, [sender.encode() for sender in senders.split(",")], remove)
+    """Build an archive and a store, erase the comma-separated senders from both, and list every count's fate.
+
+    A rerun on the same output finishes the work. It prints the replaced files that it finds instead of deleting them.
+    The old counts of the list are kept in `counts_before`, which so still holds the senders' words.
+    """
+    root = Folder(spark, output_folder(spark, output, "erasure"))
+    remove = root.own_if_new()
+    archiving, store = ArchiveJob(replay(spark, MESSAGES, data_dir), root.path), CellStore.create(spark, root.path)
+    if not (root / "counts_before").exists():
+        archiving.run()
+        store_upkeep.merge_counts(store, batch_counts(MESSAGES.read(spark, data_dir)), in_bulk=True)
+    before = write_once(cells.decode_cells(store.cells()).withColumnRenamed("n", "old_n"), root, "counts_before")
+
+    erasure.erase_senders(archiving.archive, store, [sender.encode() for sender in senders.split(",")], remove)
     after = cells.decode_cells(store.cells()).withColumnRenamed("n", "new_n")
     return before.join(after, ["row_key", "word"], "left")
 
@@ -158,3 +187,9 @@ def word_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_split_points(spark: SparkSession, data_dir: str, n_ranges: int = 16) -> DataFrame:
     """Choose row keys that cut the store into ranges of about equal size, to pre-split a table."""
     return store_ranges.split_points(CELL_WRITES.read(spark, data_dir), n_ranges)
+
+
+def _upserted(spark: SparkSession, data_dir: str, output: str | None, increments: int = N_INCREMENTS) -> CellStore:
+    store = CellStore.create(spark, output_folder(spark, output, "store"))
+    store_upkeep.upsert_in_increments(store, CELL_WRITES.read(spark, data_dir), increments)
+    return store

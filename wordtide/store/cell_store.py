@@ -1,22 +1,33 @@
 """The wide-column store of counts, kept as Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.cell_bytes import COUNTS_FAMILY, COUNTS_TABLE, batch_time_of, row_key_of
-from wordtide.operators.cells import current_cells, decode_cells
+from wordtide.functions.cell_bytes import COUNTS_FAMILY, COUNTS_TABLE, ROW_KEY_SUFFIX, batch_time_of, row_key_of
+from wordtide.operators.cells import ALL_KEYS, KeyRange, current_cells, decode_cells, later_than, narrowed, scan
 from wordtide.sources.tables import CELL_KEY, CELL_WRITES
+from wordtide.store.cell_files import (
+    KEYED_TIMES,
+    STRAY_MS,
+    CellFiles,
+    Part,
+    filed_time,
+    period_sizes,
+    with_their_stretches,
+)
 from wordtide.store.filesystem import Folder
-from wordtide.store.period_log import PeriodLog, Span
+from wordtide.store.period_log import END_OF_TIME_MS, NO_TIME, PeriodLog, Span
+from wordtide.store.workspace import cached, leading
 
 FAMILIES = "_families"
 IMPORTS = "_imports"
 IMPORTED = "import"
-LAST_PLAUSIBLE_MS = 10**13
 # Who wrote a cell and, for a streaming job, in which trigger; and the time that it is filed under.
 _BOOKKEEPING = "writer string, trigger_id bigint, filed_ms bigint"
+_VERSION = ("written_at", "write_id", "cell_value")
 
 
 class MissingTableError(LookupError):
@@ -26,14 +37,16 @@ class MissingTableError(LookupError):
 class CellStore:
     """A table of cells in which the latest write of each cell, by time and then id, is current.
 
-    Writes are appended and never merged in place, so their order and any repeats are of no
-    consequence. With an `owner` column, each of its values has separate cells in its own folder.
+    Writes are appended to a log, so their order and any repeats are of no consequence. `rewrite` moves
+    them into a base whose cells are resolved once and for all; a read weighs only those that were written
+    again since. With an `owner` column, each of its values has separate cells, and its own folder in the log.
     """
 
     def __init__(self, spark: SparkSession, path: str, owner: str | None = None):
         self.owners = [owner] if owner else []
+        self.key = [*self.owners, *CELL_KEY]
         columns = [*(f"{name} string" for name in self.owners), CELL_WRITES.schema, _BOOKKEEPING]
-        self.log = PeriodLog(spark, path, ", ".join(columns), "filed_ms", owner=owner)
+        self._files = CellFiles(spark, path, ", ".join(columns), owner)
 
     @classmethod
     def create(
@@ -63,49 +76,187 @@ class CellStore:
             raise MissingTableError(f"{root} has no table {table} with column family {family}; create it first")
         return cls(spark, f"{root}/{table}", owner)
 
+    @property
+    def log(self) -> PeriodLog:
+        """The generation of the log that takes writes now."""
+        return self._files.log(self._files.generation())
+
     def put(self, writes: DataFrame, as_divided: bool = False) -> None:
         """Apply rows of the `cell_writes` schema as they are. No rows leave no trace."""
-        self.log.append(_booked(writes, IMPORTED, None), as_divided=as_divided)
+        self._files.append(_booked(writes, IMPORTED), as_divided=as_divided)
 
     def put_once(self, name: str, writes: DataFrame) -> None:
         """Apply writes unless an import of this name was finished before. An unfinished one leaves only copies."""
-        marker = self.log.folder / f"{IMPORTS}/{name}"
+        marker = self._files.folder / f"{IMPORTS}/{name}"
         if not marker.exists():
             self.put(writes)
             marker.make()
 
     def write(self, cells: DataFrame, writer: str, trigger_id: int | None = None, span: Span | None = None) -> None:
-        """Apply new cells with their `written_at`; a short `span` of batches saves a shuffle.
+        """Apply new cells with their `written_at`; a short `span` of batches saves a shuffle."""
+        self._files.append(_booked(self.with_ids(cells, writer), writer, trigger_id), span)
+
+    def with_ids(self, cells: DataFrame, writer: str) -> DataFrame:
+        """Add `write_id`, a hash of all that a write holds, so a task that runs again gives it the same one."""
+        return cells.withColumn("write_id", _write_id(F.lit(writer), *self.key, "cell_value", "written_at"))
 
-        A write's id is a hash of all that it holds, so a task that runs again gives it the same one.
+    def load(self, cells: DataFrame, writer: str = IMPORTED) -> None:
+        """Apply writes, at most one for a cell, straight to the base, so that no read has to resolve them.
+
+        It suits large loads, as it rewrites the stretches that they fall in. It counts as a `rewrite`.
         """
-        content = F.xxhash64(F.lit(writer), *self.owners, *CELL_KEY, "cell_value", "written_at")
-        writes = cells.withColumn("write_id", F.shiftrightunsigned(content, 1))
-        self.log.append(_booked(writes, writer, trigger_id), span)
+        self.rewrite(NO_TIME, added=_booked(cells, writer))
+
+    def rewrite(
+        self, span: Span | None = None, *, added: DataFrame | None = None, corrected: DataFrame | None = None
+    ) -> None:
+        """Move the log, or its periods that reach into a span, into the base. Other stretches are not touched.
+
+        What is read changes in one step, so a stop at any point changes no cell. Jobs may go on writing, but only
+        one rewrite may run at a time. A counting job's own last write of a cell stays even if another writer has
+        replaced it, since that job may yet add to it. `corrected` names cells, once each, with a `cell_value` that
+        all their writes are to have had; null deletes the cell.
+        """
+        if added is None and corrected is None and all(part.in_base for part in self._files.parts(span)):
+            return
+        with ExitStack() as caches:
+            rewrite = self._files.begin_rewrite()
+            sizes = {} if added is None else period_sizes(caches.enter_context(cached(added)))
+            periods = {*sizes, *(part.first_ms for part in self._files.parts(span) if not part.in_base)}
+            if corrected is not None:
+                periods.update(period_sizes(_booked(corrected, IMPORTED)))
+            replaced = with_their_stretches(rewrite.parts, periods)
+            if replaced or added is None:
+                rows = self._resolved(replaced, added)
+                rows = caches.enter_context(cached(rows if corrected is None else self._corrected(rows, corrected)))
+                sizes = period_sizes(rows)
+            else:
+                rows = added.withColumn("is_current", F.lit(True))
+            self._files.finish_rewrite(rewrite, replaced, rows, sizes)
+
+    def files(self) -> list[str]:
+        """The data files that count."""
+        return self._files.files(self._files.parts())
+
+    def replaced_files(self) -> Iterator[list[str]]:
+        """The files that rewrites have replaced and that are still there, in lists of bounded length."""
+        return self._files.replaced_files()
 
     def writes(self) -> DataFrame:
-        """The write log, which every analysis of `cell_writes` can take as its input."""
-        return self.log.read().drop("writer", "trigger_id", "filed_ms")
+        """The writes that no rewrite has dropped, which every analysis of `cell_writes` can take as its input."""
+        return self._files.read(self._files.parts()).drop("writer", "trigger_id", "filed_ms", "is_current")
 
     def cells(self) -> DataFrame:
-        """The current write of every cell."""
-        return current_cells(self.log.read(), [*self.owners, *CELL_KEY])
+        """The current write of every cell. Only the cells that have a write in the log are aggregated."""
+        settled, open_writes = self._settled_and_open(self._files.parts())
+        return settled.where("is_current").select(*self.key, *_VERSION).union(current_cells(open_writes, self.key))
+
+    def scan(self, limit: int, keys: KeyRange = ALL_KEYS, reverse: bool = False) -> DataFrame:
+        """The first or, in `reverse`, the last `limit` rows in a range of keys, as `cells.scan` gives them.
+
+        Parts are opened in key order until they hold enough rows, and none beyond the last of those rows is opened
+        at all. Keys of other forms may sort anywhere, so their one folder always takes part.
+        """
+        parts = _within(self._files.parts(), keys)
+        ordered = [part for part in parts if not part.is_stray]
+        if reverse:
+            ordered.sort(key=lambda part: part.last_ms, reverse=True)
+        keys = narrowed(keys, map(self._files.read, leading(ordered)), limit, reverse)
+        return scan(self._files.read(_within(parts, keys)), limit, keys, reverse)
 
     def cells_by_word(self, span: Span | None = None) -> DataFrame:
         """The current write of each `batch_time_ms` and `word`, placed as counts are, so they join with no shuffle."""
-        batch_time = F.col("filed_ms")
-        in_layout = (F.col("column_family") == COUNTS_FAMILY) & (F.col("row_key") == row_key_of(batch_time))
-        key = {"batch_time_ms": batch_time, "word": F.col("qualifier").cast("string")}
-        return current_cells(self.log.read(span).where(in_layout).withColumns(key), [*self.owners, *key])
+        writes = self._batches(span).withColumn("word", F.col("qualifier").cast("string"))
+        in_layout = (F.col("column_family") == COUNTS_FAMILY) & (F.col("row_key") == row_key_of(writes.batch_time_ms))
+        return current_cells(writes.where(in_layout), [*self.owners, "batch_time_ms", "word"])
 
     def counts_written_by(self, writer: str, last_trigger_id: int, span: Span) -> DataFrame:
-        """Every count that one counting job wrote to the batches in a span, up to and including a trigger."""
-        writes = self.log.read(span).where((F.col("writer") == writer) & (F.col("trigger_id") <= last_trigger_id))
-        counts = decode_cells(writes, *self.owners, "filed_ms", "trigger_id", "written_at")
-        return counts.withColumnRenamed("filed_ms", "batch_time_ms")
+        """Every count that one counting job wrote to the batches in a span, up to and including a trigger.
+
+        The span reaches the scan, which skips the files and pages of other batches.
+        """
+        writes = self._batches(span).where((F.col("writer") == writer) & (F.col("trigger_id") <= last_trigger_id))
+        return decode_cells(writes, *self.owners, "batch_time_ms", "trigger_id", "written_at")
+
+    def reached_by(self, writer: str, since_ms: int) -> int:
+        """A time that no batch of a writer lies after; its last, if that is `since_ms` or later.
+
+        The newest parts are opened first, so the cost does not grow with the age of the store.
+        """
+        since_ms = max(since_ms, KEYED_TIMES.first)
+        parts = self._files.parts(Span(since_ms, END_OF_TIME_MS))
+        parts.sort(key=lambda part: (part.is_stray, part.last_ms), reverse=True)
+        time, reached = batch_time_of(F.col("row_key")), since_ms - 1
+        for opened in [*leading(parts), parts] if parts else []:
+            last = self._files.read(opened).where(F.col("writer") == writer).agg(F.max(time)).first()[0]
+            reached = reached if last is None else max(reached, last)
+            if not any(part.is_stray or part.last_ms > reached for part in parts[len(opened) :]):
+                break
+        return reached
+
+    def _batches(self, span: Span | None) -> DataFrame:
+        """The writes with their `batch_time_ms`: all, or at least those in a span."""
+        writes, filed = self._files.read(self._files.parts(span)), F.col("filed_ms")
+        if span and KEYED_TIMES.contains(span):
+            return writes.where(span.holds("filed_ms")).withColumn("batch_time_ms", filed)
+        dated = writes.withColumn("batch_time_ms", batch_time_of(F.col("row_key")))
+        return dated.where(span.holds("filed_ms") | (filed == STRAY_MS)) if span else dated
+
+    def _settled_and_open(self, parts: Sequence[Part], added: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the base whose cells were not written since, and all writes of the other cells.
+
+        A stretch without a later write in any of its periods is not even joined.
+        """
+        logged = [part for part in parts if not part.in_base]
+        later, periods = self._files.read(logged), [part.first_ms for part in logged]
+        if added is not None:
+            later = later.unionByName(added.withColumn("is_current", F.lit(None)).select(*later.columns))
+        stretches = {part for part in parts if part.in_base}
+        busy = {part for part in stretches if added is not None or part.holds_any(periods)}
+        quiet = self._files.read(stretches - busy)
+        if not busy:
+            return quiet, later
+        rows, rewritten = self._files.read(busy), later.select(*self.key).distinct()
+        settled = quiet.unionByName(rows.join(rewritten, self.key, "left_anti"))
+        return settled, later.unionByName(rows.join(rewritten, self.key, "left_semi"))
+
+    def _resolved(self, parts: Sequence[Part], added: DataFrame | None) -> DataFrame:
+        """What the base keeps of some parts: each cell's current write, and each counting job's last."""
+        settled, open_writes = self._settled_and_open(parts, added)
+        job = F.when(F.col("trigger_id").isNotNull(), F.col("writer")).alias("job")
+        version = F.struct(*_VERSION, "writer", "trigger_id")
+        latest = open_writes.groupBy(*self.key, job).agg(F.max(version).alias("latest"))
+        judged = latest.withColumn("is_current", latest.latest == F.max("latest").over(Window.partitionBy(*self.key)))
+        needed = judged.where(F.col("is_current") | F.col("job").isNotNull())
+        return settled.unionByName(needed.select(*self.key, "latest.*", "is_current", filed_time()))
+
+    def _corrected(self, rows: DataFrame, corrected: DataFrame) -> DataFrame:
+        """A corrected write gets an id of its own and, if it is current, a later time, so exports see the change."""
+        values = corrected.select(*self.key, F.struct("cell_value").alias("corrected"))
+        value = F.col("corrected.cell_value")
+        kept = rows.join(values, self.key, "left").where(F.col("corrected").isNull() | value.isNotNull())
+        differs, written_at = value != F.col("cell_value"), F.col("written_at")
+        return kept.withColumns(
+            {
+                "cell_value": F.coalesce(value, "cell_value"),
+                "write_id": F.when(differs, _write_id("write_id", value)).otherwise(F.col("write_id")),
+                "written_at": F.when(differs & F.col("is_current"), later_than(written_at)).otherwise(written_at),
+            }
+        )
+
+
+def _within(parts: Sequence[Part], keys: KeyRange) -> list[Part]:
+    return [
+        part
+        for part in parts
+        if part.is_stray or keys.meets(f"{part.first_ms:013}", f"{min(part.last_ms, KEYED_TIMES.last)}{ROW_KEY_SUFFIX}")
+    ]
+
+
+def _write_id(*content: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*content), 1)
 
 
-def _booked(writes: DataFrame, writer: str, trigger_id: int | None) -> DataFrame:
-    batch_time = batch_time_of(F.col("row_key"))
-    filed = F.when(batch_time.between(-LAST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS), batch_time)
-    return writes.withColumns({"writer": F.lit(writer), "trigger_id": F.lit(trigger_id), "filed_ms": filed})
+def _booked(writes: DataFrame, writer: str, trigger_id: int | None = None) -> DataFrame:
+    trigger = F.lit(trigger_id).cast("long")
+    return writes.withColumns({"writer": F.lit(writer), "trigger_id": trigger, "filed_ms": filed_time()})

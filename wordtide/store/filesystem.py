@@ -1,5 +1,6 @@
 """Folders on whatever file system Hadoop reaches: HDFS, an object store or a local disk."""
 
+import copy
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -9,17 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 Remove = Callable[[Sequence[str]], None]
 
 
+def print_files(files: Sequence[str]) -> None:
+    """Name replaced files for someone else to delete."""
+    for file in files:
+        print(file)
+
+
 class Folder:
     """The few file operations that the tables need beyond Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        entry = copy.copy(self)
+        entry.path = f"{self.path}/{name}"
+        entry._path = self._hadoop_path(entry.path)
+        return entry
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -51,17 +62,39 @@ class Folder:
         """Make this folder, which must be new, and return the means to delete files in it and nowhere else."""
         self._make_new()
         inside = f"{self._fs.makeQualified(self._path).toString()}/"
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
 
         def remove(files: Sequence[str]) -> None:
             for file in files:
-                path = self._fs.makeQualified(hadoop_path(file))
+                path = self._fs.makeQualified(self._hadoop_path(file))
                 if not path.toString().startswith(inside):
                     raise ValueError(f"{file} is not in {self.path}")
                 self._fs.delete(path, False)
 
         return remove
 
+    def own_if_new(self) -> Remove:
+        """As `make_own` for a new folder. The files of an earlier run are not ours to delete, so they are printed."""
+        return print_files if self.exists() else self.make_own()
+
+    def read_text(self) -> str:
+        """The content of this entry, which is a small file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Make this entry a small file, wholly or not at all. It must be new."""
+        attempt = self._hadoop_path(f"{self.path}.attempt-{uuid.uuid4().hex}")
+        stream = self._fs.create(attempt)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(attempt, self._path):
+            raise OSError(f"could not publish {self.path}")
+
     def publish(self, name: str, rows: DataFrame, divided_by: Sequence[str] = (), **options: int | str) -> None:
         """Write rows as the sub-folder `name`, wholly or not at all, unless it is already there.
 

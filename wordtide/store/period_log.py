@@ -1,7 +1,9 @@
 """An append-only Parquet table divided by time, so that recent rows can be read on their own."""
 
+import heapq
 import secrets
 from collections.abc import Collection, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -9,13 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordtide.functions.clock import TEN_MINUTES_MS, round_down
+from wordtide.functions.clock import BATCH_MS, MINUTE_MS, TEN_MINUTES_MS, quotient, round_down
 from wordtide.store.filesystem import Folder
 
 PERIOD = "period_start_ms"
 END_OF_TIME_MS = 2**63 - 1
 # Up to so many periods are looked for by name, which unlike a listing does not slow down as a table ages.
 FEW_PERIODS = 4
+# A filter names so many runs of time at most. Beyond that it takes in the shortest gaps between them.
+MAX_RUNS = 64
+# Parquet keeps the least and greatest value of every page, so a scan of a sorted file skips all but a few.
+PAGE_ROWS = 1024
+SMALL_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS}
 
 
 class Span(NamedTuple):
@@ -25,6 +32,8 @@ class Span(NamedTuple):
     last: int
     # A time in each of those periods; None stands for all of them.
     marks: Collection[int] | None = None
+    # The first and last time of each run of batches that matter, ascending; None stands for all of them.
+    runs: Sequence[tuple[int, int]] | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, start: Column | str, end: Column | str | None = None) -> "Span | None":
@@ -42,6 +51,42 @@ class Span(NamedTuple):
         first, last, marks = rows.agg(F.min(time), F.max(time), F.collect_set(round_down(time, step))).first()
         return None if first is None else cls(first, last, frozenset(marks))
 
+    @classmethod
+    def of_batches(cls, rows: DataFrame, time: Column) -> "Span | None":
+        """Like `touched`, but also without the two-second batches that no row lies in.
+
+        The driver gets one row for each minute, with a bit for each of its batches.
+        """
+        bit = F.call_function("shiftleft", F.lit(1), quotient(F.pmod(time, F.lit(MINUTE_MS)), BATCH_MS).cast("int"))
+        by_minute = rows.groupBy(round_down(time, MINUTE_MS)).agg(F.bit_or(bit), F.min(time), F.max(time))
+        minutes = sorted(by_minute.collect())
+        runs: list[tuple[int, int]] = []
+        for minute, bits, *_ in minutes:
+            for start in (minute + at * BATCH_MS for at in range(bits.bit_length()) if bits >> at & 1):
+                runs.append((runs.pop()[0] if runs and runs[-1][1] == start - 1 else start, start + BATCH_MS - 1))
+        return cls(minutes[0][2], minutes[-1][3], [minute for minute, *_ in minutes], runs) if minutes else None
+
+    def until(self, last_ms: int) -> "Span":
+        """Without the times after the given one."""
+        marks = None if self.marks is None else [mark for mark in self.marks if mark <= last_ms]
+        runs = None if self.runs is None else [run for run in self.runs if run[0] <= last_ms]
+        return Span(self.first, min(self.last, last_ms, runs[-1][1] if runs else last_ms), marks, runs)
+
+    def contains(self, other: "Span") -> bool:
+        return self.first <= other.first and other.last <= self.last
+
+    def meets(self, first_ms: int, last_ms: int) -> bool:
+        return self.first <= last_ms and first_ms <= self.last
+
+    def holds(self, column: str) -> Column:
+        """A filter that Parquet's statistics can answer. It passes all times that matter and few others."""
+        within, runs = F.col(column).between(self.first, self.last), self.runs or []
+        if len(runs) < 2:
+            return within
+        widest_gaps = heapq.nlargest(MAX_RUNS - 1, range(1, len(runs)), key=lambda at: runs[at][0] - runs[at - 1][1])
+        joined = [(runs[start][0], runs[stop - 1][1]) for start, stop in pairwise([0, *sorted(widest_gaps), len(runs)])]
+        return within & F.expr(" OR ".join(f"{column} >= {first} AND {column} <= {last}" for first, last in joined))
+
 
 NO_TIME = Span(END_OF_TIME_MS, -END_OF_TIME_MS)
 
@@ -55,7 +100,8 @@ class PeriodLog:
     """Rows filed under `[<owner>=<value>/]period_start_ms=<n>/` by a column of epoch milliseconds.
 
     `owner` names a non-null string column, such as a topic or group, whose values each get a folder
-    of their own. Without a time column all rows share one period.
+    of their own. Without a time column all rows share one period. If the log `is_sorted`, each file
+    is in the order of time, so that reading a few seconds costs a few pages of it.
     """
 
     def __init__(
@@ -66,12 +112,14 @@ class PeriodLog:
         time_column: str | None,
         period_ms: int = TEN_MINUTES_MS,
         owner: str | None = None,
+        is_sorted: bool = False,
     ):
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.time_column = time_column
         self.period_ms = period_ms
         self.owner = owner
+        self.is_sorted = is_sorted
         self.divided_by = (owner, PERIOD) if owner else (PERIOD,)
 
     def is_empty(self) -> bool:
@@ -86,9 +134,9 @@ class PeriodLog:
         if not self.time_column:
             return typed.withColumn(PERIOD, F.lit(0))
         dated = typed.withColumn(PERIOD, F.coalesce(round_down(F.col(self.time_column), self.period_ms), F.lit(0)))
-        if span and span.last - span.first <= self.period_ms:
-            return dated
-        return dated.hint("rebalance", *self.divided_by)
+        if not span or span.last - span.first > self.period_ms:
+            dated = dated.hint("rebalance", *self.divided_by)
+        return dated.sortWithinPartitions(*self.divided_by, self.time_column) if self.is_sorted else dated
 
     def append(self, rows: DataFrame, span: Span | None = None, as_divided: bool = False) -> None:
         """Add rows as new files. With `as_divided`, each partition of the rows gets files of its own."""
@@ -97,40 +145,53 @@ class PeriodLog:
             .write.mode("append")
             # An attempt number of its own keeps this write from adopting the files of one that died.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+            .options(**SMALL_PAGES if self.is_sorted else {})
             .partitionBy(*self.divided_by)
             .parquet(self.folder.path)
         )
 
-    def read(self, span: Span | None = None) -> DataFrame:
-        """All rows, or those within a span. Only the folders of that span are listed and opened."""
-        rows = self.read_paths(self._paths(span))
-        return rows.where(F.col(self.time_column).between(span.first, span.last)) if span else rows
+    def read(self, span: Span | None = None, with_file: bool = False) -> DataFrame:
+        """All rows, or those within a span. Only the folders of that span are listed and opened.
+
+        `with_file` adds `file`, the path of each row's file within the table, escaped as in an address.
+        """
+        rows = self._read_paths(self._paths(span), with_file)
+        return rows.where(span.holds(self.time_column)) if span else rows
+
+    def periods(self, span: Span | None = None) -> set[int]:
+        """The starts of the periods that have a folder: all, or those that reach into a span."""
+        return {start for _, start in self._folders(span)}
 
     def files(self, span: Span | None = None) -> list[str]:
         """The data files as they are now: all, or those of the periods that reach into a span."""
-        return sorted(map(unquote, self.read_paths(self._paths(span)).inputFiles()))
+        return sorted(map(unquote, self._read_paths(self._paths(span)).inputFiles()))
 
-    def read_paths(self, paths: Sequence[str], *extra: Column) -> DataFrame:
-        """The rows of some of the table's files or folders, with `extra` columns such as their metadata."""
+    def _read_paths(self, paths: Sequence[str], with_file: bool = False) -> DataFrame:
         spark = self.folder.spark
         if not paths:
-            return no_rows(spark, self.schema)
+            return no_rows(spark, StructType(list(self.schema)).add("file", "string") if with_file else self.schema)
         stored_schema = StructType(list(self.schema)).add(PERIOD, "long")
         rows = spark.read.schema(stored_schema).option("basePath", self.folder.path).parquet(*paths)
-        rows = rows.select(*self.schema.names, *extra)
+        file = F.substring_index("_metadata.file_path", "/", -1 - len(self.divided_by)).alias("file")
+        rows = rows.select(*self.schema.names, *[file] if with_file else [])
         # Spark reads the folder of an empty string back as null.
         return rows.fillna("", self.owner) if self.owner else rows
 
     def _paths(self, span: Span | None) -> Sequence[str]:
         if span is None:
             return [] if self.is_empty() else [self.folder.path]
+        return [f"{parent.path}/{PERIOD}={start}" for parent, start in self._folders(span)]
+
+    def _folders(self, span: Span | None) -> list[tuple[Folder, int]]:
         parents = [self.folder]
         if self.owner:
             parents = [self.folder / name for name in self.folder.names() if name.startswith(f"{self.owner}=")]
+        if span is None:
+            return [(parent, start) for parent in parents for start in parent.numbers(PERIOD)]
         starts = range(span.first // self.period_ms * self.period_ms, span.last + 1, self.period_ms)
         if span.marks is not None:
             starts = {mark // self.period_ms * self.period_ms for mark in span.marks}
-        return [f"{parent.path}/{PERIOD}={start}" for parent in parents for start in _present(parent, starts)]
+        return [(parent, start) for parent in parents for start in _present(parent, starts)]
 
 
 def _present(parent: Folder, starts: Collection[int]) -> list[int]:

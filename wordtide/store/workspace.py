@@ -43,6 +43,12 @@ def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_once(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
+    """The table `name` in a job's folder: as an earlier run left it, or else written now from the rows."""
+    folder.publish(name, rows)
+    return rows.sparkSession.read.schema(rows.schema).parquet((folder / name).path)
+
+
 def write_and_sort_out(rows: DataFrame, is_clean: Column, path: str) -> DataFrame:
     """Write the tables `table=clean` and `table=quarantine` in one pass, and return both as read back."""
     sorted_out = rows.withColumn("table", F.when(is_clean, "clean").otherwise("quarantine"))
@@ -66,3 +72,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def leading(parts: Sequence) -> Iterator[Sequence]:
+    """The first part, then four times as many, and so on, short of all: what a search opens step by step."""
+    n_parts = 1
+    while n_parts < len(parts):
+        yield parts[:n_parts]
+        n_parts *= 4
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How much shuffled data the session means one task to get."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)

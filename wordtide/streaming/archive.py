@@ -1,46 +1,46 @@
 """A lasting copy of the message stream, with every record in it once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR_MS, round_down
 from wordtide.functions.text import byte_length
 from wordtide.operators.log import arrival_ms
-from wordtide.sources.tables import MESSAGES, RECORD_KEY
-from wordtide.store.period_log import PeriodLog, Span
+from wordtide.sources.tables import RECORD_KEY
+from wordtide.store.archive import MessageArchive
+from wordtide.store.period_log import Span
 from wordtide.store.workspace import cached
 from wordtide.streaming.job import StreamJob
 
 
-def archive_table(spark: SparkSession, folder: str, columns: str = MESSAGES.schema) -> PeriodLog:
-    """The archive that a job keeps in its folder: the given columns and `arrival_ms`, by topic and hour."""
-    return PeriodLog(spark, f"{folder}/archive", f"{columns}, arrival_ms bigint", "arrival_ms", HOUR_MS, owner="topic")
-
-
 class ArchiveJob(StreamJob):
-    """Files records, bytes unchanged, by topic and hour of arrival.
+    """Files records, bytes unchanged, by topic and hour of arrival, and notes how often each was delivered.
 
     A repeat has the arrival time of its original, so it is looked for among the archived keys of that
-    time only, however late it comes. The same check makes a trigger that is run again add nothing.
+    time only, however late it comes. The same check makes a trigger that is run again add no record.
     """
 
     def __init__(self, messages: DataFrame, folder: str):
         super().__init__(messages.select("*", arrival_ms()), folder)
-        self.archive = archive_table(self.spark, folder)
+        self.archive = MessageArchive(self.spark, folder)
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
-        unique = rows.distinct()
-        if self.archive.is_empty():
-            self.archive.append(unique)
+        records = self.archive.records
+        unique = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_deliveries"))
+        unique = unique.withColumn("trigger_id", F.lit(trigger_id))
+        if records.log.is_empty():
+            records.log.append(unique)
             return
         with cached(unique):
-            span = Span.touched(unique, "arrival_ms")
-            if span:
-                self.archive.append(unique.join(self.archive.read(span), list(RECORD_KEY), "left_anti"))
+            if span := Span.touched(unique, "arrival_ms"):
+                known = records.read(span)
+                earlier = known.where(~F.col("trigger_id").eqNullSafe(trigger_id))
+                self.archive.redeliveries.log.append(unique.join(earlier, list(RECORD_KEY), "left_semi"))
+                records.log.append(unique.join(known, list(RECORD_KEY), "left_anti"))
 
     def result(self) -> DataFrame:
         """The archived records."""
-        return self.archive.read().drop("arrival_ms")
+        return self.archive.records.read().drop("arrival_ms", "trigger_id", "n_deliveries")
 
 
 def archive_inventory(archive: DataFrame) -> DataFrame:

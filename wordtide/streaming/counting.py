@@ -13,7 +13,7 @@ from wordtide.operators.cells import encode_cells
 from wordtide.operators.words import count_words, refuse_null_values
 from wordtide.store.cell_store import CellStore
 from wordtide.store.client import Connect, send_cells
-from wordtide.store.period_log import END_OF_TIME_MS, Span
+from wordtide.store.period_log import Span
 from wordtide.store.workspace import cached
 from wordtide.streaming.job import StreamJob
 from wordtide.streaming.preview import print_preview
@@ -33,7 +33,8 @@ class CountJob(StreamJob):
     The records of a batch may be spread over any triggers. Each trigger adds its counts to those
     that earlier triggers of this job stored and writes the sums, so the job holds no state of its
     own, drops no late record, and replaces whatever other runs left in the same cells. A trigger
-    whose batches are all new, as they mostly are in a live run, reads nothing from the store.
+    whose batches are all new, as they mostly are in a live run, reads nothing from the store, and any
+    other reads only the batches that it returns to.
 
     `clock` gives the batch time, by default the end of the two seconds in which a record arrived.
     A null value stops the job unless `skip_nulls` is set. `show` is given each trigger's counts, with
@@ -71,7 +72,7 @@ class CountJob(StreamJob):
         span = None
         with ExitStack() as caches:
             if trigger_id > 0:
-                span = Span.touched(caches.enter_context(cached(counts)), "batch_time_ms")
+                span = Span.of_batches(caches.enter_context(cached(counts)), F.col("batch_time_ms"))
                 if span is None:
                     return
                 counts = self._plus_earlier(counts, span, writer, trigger_id)
@@ -95,8 +96,7 @@ class CountJob(StreamJob):
 
         key = [*self.store.owners, "batch_time_ms", "word"]
         earlier = (
-            self.store.counts_written_by(writer, trigger_id, span)
-            .join(counts.where(F.col("batch_time_ms") <= reached), key, "left_semi")
+            self.store.counts_written_by(writer, trigger_id, span.until(reached))
             .groupBy(*key)
             .agg(
                 F.max_by("n", "trigger_id").alias("earlier_n"),
@@ -117,9 +117,7 @@ class CountJob(StreamJob):
         """A time that no batch written so far lies after. The store is asked once after a start."""
         if trigger_id in self._reached_before:
             return self._reached_before[trigger_id]
-        recent = self.store.counts_written_by(writer, trigger_id, Span(since_ms, END_OF_TIME_MS))
-        written = Span.of(recent, "batch_time_ms")
-        return written.last if written else since_ms - 1
+        return self.store.reached_by(writer, since_ms)
 
 
 def _words_or_null(line: Column) -> Column:

@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import BATCH_MS, TEN_MINUTES_MS, batch_time
-from wordtide.operators import cells, store_upkeep, words
+from wordtide.operators import backlog, cells, store_upkeep, words
 from wordtide.sources.replay import replay, replay_in_parts
-from wordtide.sources.tables import CELL_WRITES, CONSUMER_GROUPS, DOCUMENTS, MESSAGES, OFFSET_COMMITS, RECORD_KEY
+from wordtide.sources.tables import (
+    CELL_WRITES,
+    CONSUMER_GROUPS,
+    DOCUMENTS,
+    MESSAGES,
+    OFFSET_COMMITS,
+    PARTITION_KEY,
+    RECORD_KEY,
+)
 from wordtide.store.cell_store import CellStore
+from wordtide.store.filesystem import Folder
 from wordtide.store.period_log import Span
 from wordtide.store.positions import PositionTable
 from wordtide.store.workspace import materialize, output_folder, write_table
@@ -16,13 +25,16 @@ from wordtide.streaming.groups import ResumedGroupJob, count_for_all_groups
 from wordtide.streaming.heartbeat import HeartbeatJob
 from wordtide.streaming.launch import count_job, parse_job_arguments
 from wordtide.streaming.preview import PreviewJob
-from wordtide.streaming.recovery import TRIGGERS_FOR_FAILURE, run_with_failure
+from wordtide.streaming.recovery import TRIGGERS_FOR_FAILURE, fail_after_write, run_with_failure
 
 # The default job: its group, its arguments as typed, and its stop on 2024-03-01 at 01:50 UTC.
 MAIN_GROUP = "counter-main"
 MAIN_TOPICS = "chat,alerts,search,support,reviews,chat"
 MAIN_PROTOCOL = "SASL_PLAINTEXT"
 MAIN_STOPPED_MS = 1_709_257_800_000
+# The default catching up: from 02:00 UTC on, with so many records from a partition in each batch.
+CATCH_UP_STARTED_MS = 1_709_258_400_000
+CATCH_UP_RECORDS = 100
 
 
 def stream_word_count(
@@ -46,10 +58,44 @@ def live_word_count(spark: SparkSession, data_dir: str, triggers: int = 3, outpu
 
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fail the job just after a write and restart it; the counts are those of a run that never stopped."""
+    return cells.decode_cells(run_with_failure(_resumable_job(spark, data_dir, output_folder(spark, output, "store"))))
+
+
+def stream_resume_compacted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fail the job just after a write, compact its store while it is down, and let a new job finish the counts."""
     root = output_folder(spark, output, "store")
-    messages = replay_in_parts(spark, MESSAGES, data_dir, root, TRIGGERS_FOR_FAILURE)
-    job = CountJob(messages, CellStore.create(spark, root), root, skip_nulls=True, show=None)
-    return cells.decode_cells(run_with_failure(job))
+    remove = Folder(spark, root).own_if_new()
+    fail_after_write(_resumable_job(spark, data_dir, root), trigger_id=1)
+    store_upkeep.compact(CellStore.open(spark, root), remove)
+    return cells.decode_cells(_resumable_job(spark, data_dir, root).run())
+
+
+def backlog_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    started_ms: int = CATCH_UP_STARTED_MS,
+    per_partition: int = CATCH_UP_RECORDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Count and store a backlog in batches of bounded size, and show how far behind the job is after each."""
+    messages, store = MESSAGES.read(spark, data_dir), CellStore.create(spark, output_folder(spark, output, "store"))
+    scheduled = backlog.schedule(messages, started_ms, per_partition)
+    store_upkeep.merge_counts(store, backlog.scheduled_counts(messages, scheduled), in_bulk=True)
+    batches = backlog.with_stored_sizes(backlog.progress(scheduled), store.cells())
+    return batches.select("batch_time_ms", "n_records", "n_words", "n_cells", "max_wait_ms", "backlog")
+
+
+def backlog_offset_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    topics: str = MAIN_TOPICS,
+    started_ms: int = CATCH_UP_STARTED_MS,
+    per_partition: int = CATCH_UP_RECORDS,
+) -> DataFrame:
+    """The offsets that each bounded batch takes from each subscribed partition, and the backlog that it leaves."""
+    scheduled = backlog.schedule(words.subscribe(MESSAGES.read(spark, data_dir), topics), started_ms, per_partition)
+    taken = backlog.progress(scheduled, *PARTITION_KEY)
+    return taken.select("batch_time_ms", *PARTITION_KEY, "from_offset", "last_offset", "n_records", "backlog")
 
 
 def group_resume_word_count(
@@ -184,7 +230,7 @@ def cell_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the batch counts to the store in one bounded run, and read the cells back."""
+    """Load the batch counts into the store's base in one bounded run, and read the cells back."""
     return _counted_store(spark, data_dir, output).cells().select(cells.cell_in_hex())
 
 
@@ -201,7 +247,12 @@ def batch_sink(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return cells.stored_counts(job.store.writes())
 
 
+def _resumable_job(spark: SparkSession, data_dir: str, root: str) -> CountJob:
+    messages = replay_in_parts(spark, MESSAGES, data_dir, root, TRIGGERS_FOR_FAILURE)
+    return CountJob(messages, CellStore.create(spark, root), root, skip_nulls=True, show=None)
+
+
 def _counted_store(spark: SparkSession, data_dir: str, output: str | None) -> CellStore:
     store = CellStore.create(spark, output_folder(spark, output, "store"))
-    store_upkeep.merge_counts(store, word_count(spark, data_dir))
+    store_upkeep.merge_counts(store, word_count(spark, data_dir), in_bulk=True)
     return store

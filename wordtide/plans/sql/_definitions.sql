@@ -46,6 +46,17 @@ subscriptions AS (
     SELECT DISTINCT * FROM (SELECT group_name, unnest(string_split(topic_list, ',')) AS topic FROM consumer_groups)
     WHERE topic <> ''
 ),
+-- Records with the batch that takes them when the job starts late and reads 100 a partition and batch. Each batch has
+-- 100 places, and a record gets the one after its predecessor's or the first that it is due for, whichever is later.
+caught_up AS (
+    SELECT *, 1709258400000 + (rank + max(100 * due - rank) OVER in_order) // 100 * 2000 AS taken_ms
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) AS rank,
+            greatest((arrival_ms - 1709258400000) // 2000 + 1, 1) AS due
+        FROM records
+    )
+    WINDOW in_order AS (PARTITION BY topic, partition_id ORDER BY msg_offset)
+),
 -- The store: its distinct writes, its current cells, and those among them that are counts.
 writes AS (
     SELECT DISTINCT *, hex(qualifier) AS qualifier_hex, hex(cell_value) AS value_hex,
@@ -60,6 +71,11 @@ cells AS (
     SELECT * FROM writes
     QUALIFY row_number() OVER (PARTITION BY row_key, column_family, qualifier ORDER BY written_at DESC, write_id DESC) = 1
 ),
+scanned_cells AS (
+    SELECT row_key, (row_number() OVER (PARTITION BY row_key ORDER BY column_family, qualifier))::INT AS pos,
+        column_family, qualifier_hex, value_hex, word, n::INT AS n, written_at_ms
+    FROM cells
+),
 counts AS (
     SELECT row_key, batch_time_ms, word, n,
         (batch_time_ms + 59999) // 60000 * 60000 AS minute_end_ms,

@@ -1,4 +1 @@
-SELECT row_key, (row_number() OVER (ORDER BY column_family, qualifier))::INT AS pos, column_family, qualifier_hex,
-    value_hex, word, n::INT AS n, written_at_ms
-FROM cells
-WHERE row_key = (SELECT min(row_key) FROM cells)
+FROM scanned_cells WHERE row_key = (SELECT min(row_key) FROM cells)

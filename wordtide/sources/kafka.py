@@ -10,6 +10,8 @@ SECURITY_PROTOCOLS = ("PLAINTEXT", "SSL", "SASL_PLAINTEXT", "SASL_SSL")
 KERBEROS_SERVICE_NAME = "kafka"
 # How the Kafka source is told to start a partition at its end.
 NEWEST_OFFSET = -1
+# Without a bound, the first trigger after a stop would take the whole backlog and store it as one row.
+MAX_RECORDS_PER_TRIGGER = 1_000_000
 
 
 def topic_names(topic_list: str | None) -> list[str]:
@@ -17,8 +19,16 @@ def topic_names(topic_list: str | None) -> list[str]:
     return sorted(set((topic_list or "").split(",")) - {""})
 
 
-def kafka_options(brokers: str, topic_list: str, protocol: str, group: str) -> dict[str, str]:
-    """Options of Spark's Kafka source for a job that starts at the newest record on its first run."""
+def kafka_options(
+    brokers: str, topic_list: str, protocol: str, group: str, max_records: int = MAX_RECORDS_PER_TRIGGER
+) -> dict[str, str]:
+    """Options of Spark's Kafka source for a job that starts at the newest record on its first run.
+
+    A trigger takes about `max_records` at most, shared among the partitions by their backlogs, and leaves the rest
+    to the next ones. Nothing is dropped: if records expire before their turn, the job fails.
+    """
+    if max_records < 1:
+        raise ValueError("a trigger must be allowed to take a record")
     # The connector trims names, which would turn a mistyped name into a subscription.
     names = [name for name in topic_names(topic_list) if name == name.strip()]
     if not names:
@@ -30,6 +40,8 @@ def kafka_options(brokers: str, topic_list: str, protocol: str, group: str) -> d
         "kafka.group.id": group,
         "subscribe": ",".join(names),
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": str(max_records),
+        "failOnDataLoss": "true",
     }
 
 

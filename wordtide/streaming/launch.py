@@ -32,6 +32,12 @@ def add_job_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--hbase", metavar="HOST[:PORT]", help="Thrift gateway of an HBase that also gets the cells")
     parser.add_argument("--skip-nulls", action="store_true", help="pass over null values instead of stopping")
     parser.add_argument("--quiet", action="store_true", help="print no preview of the batches")
+    parser.add_argument(
+        "--max-records",
+        type=int,
+        default=kafka.MAX_RECORDS_PER_TRIGGER,
+        help="the most records that a trigger takes from the brokers; default: %(default)s",
+    )
     parser.add_argument("--positions", help="table of committed positions to start from and to commit to")
     parser.add_argument(
         "--started-ms",
@@ -47,7 +53,7 @@ def add_job_arguments(parser: argparse.ArgumentParser) -> None:
         action="append",
         default=[],
         metavar=("NAME", "VALUE"),
-        help="a further option of the Kafka source, such as maxOffsetsPerTrigger",
+        help="a further option of the Kafka source, such as minPartitions",
     )
 
 
@@ -91,8 +97,8 @@ def count_job(spark: SparkSession, arguments: argparse.Namespace) -> CountJob:
 
 
 def _broker_stream(spark: SparkSession, arguments: argparse.Namespace, positions: PositionTable | None) -> DataFrame:
-    options = kafka.kafka_options(arguments.source, arguments.topics, arguments.protocol, arguments.group)
-    options |= dict(arguments.kafka_option)
+    subscription = arguments.source, arguments.topics, arguments.protocol, arguments.group
+    options = kafka.kafka_options(*subscription, arguments.max_records) | dict(arguments.kafka_option)
     if positions is not None:
         committed = subscribe(positions.read(arguments.group), arguments.topics).collect()
         options["startingOffsets"] = kafka.starting_offsets(kafka.broker_partitions(spark, options), committed)

@@ -18,9 +18,8 @@ class KeyedTable:
     it is run again after a failure it appends the same rows, and repeating them does no harm.
 
     If a key column holds a time, the table is divided by it and a trigger opens only the periods
-    that it touches. A table without one is divided into `n_buckets` by the hash of its keys, to the
-    same end, and is rewritten into a new `generation=<n>` folder every `compact_every` versions;
-    older generations are no longer read and may be removed. Keys must not be null.
+    that it touches. A table without one is rewritten into a new `generation=<n>` folder every
+    `compact_every` versions; older generations are no longer read and may be removed. Keys must not be null.
     """
 
     def __init__(
@@ -31,7 +30,6 @@ class KeyedTable:
         values: str,
         time_column: str | None = None,
         compact_every: int = COMPACT_EVERY,
-        n_buckets: int = 1,
     ):
         self.folder = Folder(spark, path)
         self.keys = StructType.fromDDL(keys).names
@@ -39,10 +37,6 @@ class KeyedTable:
         self.time_column = time_column
         self.compact_every = compact_every
         self._schema = f"{keys}, {values}, version bigint, deleted boolean"
-        self._bucket = None
-        if n_buckets > 1 and not time_column:
-            typed_keys = [F.col(key.name).cast(key.dataType) for key in StructType.fromDDL(keys)]
-            self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(n_buckets))
 
     def read(self, before: int | None = None, span: Span | None = None) -> DataFrame:
         """The rows as they stand, or as they stood before a version, optionally within a span."""
@@ -79,20 +73,16 @@ class KeyedTable:
 
     def _log(self) -> PeriodLog:
         path = f"{self.folder.path}/generation={self._generation()}"
-        if self._bucket is not None:
-            return PeriodLog(self.folder.spark, path, f"{self._schema}, bucket bigint", "bucket", period_ms=1)
         return PeriodLog(self.folder.spark, path, self._schema, self.time_column)
 
     def _versioned(self, rows: DataFrame, version: int, deleted: Column) -> DataFrame:
-        bucket = {} if self._bucket is None else {"bucket": self._bucket}
-        return rows.withColumns({"version": F.lit(version), "deleted": deleted, **bucket})
+        return rows.withColumns({"version": F.lit(version), "deleted": deleted})
 
     def _touched(self, rows: DataFrame) -> Span | None:
-        """The periods or buckets that hold the rows' keys; None if the table is not divided."""
-        if self.is_empty() or (not self.time_column and self._bucket is None):
+        """The periods that hold the rows' keys; None if the table is not divided."""
+        if self.is_empty() or not self.time_column:
             return None
-        span = Span.touched(rows, self.time_column) if self.time_column else Span.touched(rows, self._bucket, step=1)
-        return span or NO_TIME
+        return Span.touched(rows, self.time_column) or NO_TIME
 
     def _history(self, before: int | None, span: Span | None) -> DataFrame:
         history = self._log().read(span)

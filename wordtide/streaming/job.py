@@ -29,6 +29,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    query_defaults = QUERY_DEFAULTS
 
     def __init__(self, stream: DataFrame, folder: str):
         self.stream = stream
@@ -51,7 +52,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": f"{every_ms} milliseconds"} if every_ms else {"availableNow": True}
         writer = self.stream.writeStream.foreachBatch(process or self.process)
         writer = writer.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self.spark, QUERY_DEFAULTS):
+        with _defaults(self.spark, self.query_defaults):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def run(self, every_ms: int | None = None) -> DataFrame:

@@ -1,11 +1,15 @@
 """Counts over values that can be replaced, so that what the old value added must be taken back.
 
-Both jobs keep the current value of every key in one table and the counts in another. A trigger
-finds the keys whose value it really changes, and adds the difference to the counts.
+Both jobs keep the current value of every key. A trigger finds the keys whose value it really changes, and
+adds the difference to the counts.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wordtide.functions.clock import MINUTE_MS, round_up
 from wordtide.operators.cells import latest_count_writes, write_order
@@ -13,48 +17,33 @@ from wordtide.operators.words import occurrences_and_holders
 from wordtide.sources.tables import PARTITION_KEY
 from wordtide.store.keyed_table import KeyedTable
 from wordtide.store.workspace import cached
-from wordtide.streaming.job import StreamJob
-
-N_BUCKETS = 16
+from wordtide.streaming.job import QUERY_DEFAULTS, StreamJob
 
 
 class CompactedCountsJob(StreamJob):
     """Counts the words in the current value of every key of the compacted topics.
 
-    Values and counts are divided into `n_buckets` by key, and a trigger opens only those that it touches.
-    The number belongs to the job's folder; choose it so that a trigger has fewer keys than there are buckets.
+    Values and totals are in Spark's state store, where a trigger looks up only its own keys and words. It writes
+    the totals that changed to the table of counts, and reads that only to compact it now and then.
     """
 
-    def __init__(self, messages: DataFrame, topics: DataFrame, folder: str, n_buckets: int = N_BUCKETS):
+    output_mode = "update"
+    # Spark fears that the second stateful step might drop rows of the first as late, which takes a watermark.
+    query_defaults = QUERY_DEFAULTS | {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
+    def __init__(self, messages: DataFrame, topics: DataFrame, folder: str):
         compacted = topics.where(F.col("cleanup_policy") == "compact")
-        keyed = messages.where(F.col("msg_key").isNotNull()).join(compacted, "topic", "left_semi")
-        super().__init__(keyed.select(*PARTITION_KEY, "msg_key", "msg_offset", "msg_value"), folder)
-        # A deleted key keeps its row, with a null value, so that an older record cannot revive it.
-        self.values = KeyedTable(
-            self.spark,
-            f"{folder}/values",
-            "topic string, partition_id bigint, msg_key binary",
-            "msg_offset bigint, msg_value binary",
-            n_buckets=n_buckets,
-        )
-        self.counts = KeyedTable(
-            self.spark, f"{folder}/counts", "topic string, word string", "n bigint, n_keys bigint", n_buckets=n_buckets
+        signed = signed_values(messages.where(F.col("msg_key").isNotNull()).join(compacted, "topic", "left_semi"))
+        sign, is_occurrence = F.col("sign"), F.col("is_occurrence")
+        totals = occurrences_and_holders(signed, "topic", "sign").groupBy("topic", "word").agg(
+            F.sum(F.when(is_occurrence, sign).otherwise(0)).alias("n"),
+            F.sum(F.when(~is_occurrence, sign).otherwise(0)).alias("n_keys"),
         )
+        super().__init__(totals, folder)
+        self.counts = KeyedTable(self.spark, f"{folder}/counts", "topic string, word string", "n bigint, n_keys bigint")
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
-        latest = rows.groupBy(*self.values.keys).agg(
-            F.max("msg_offset").alias("msg_offset"), F.max_by("msg_value", "msg_offset").alias("msg_value")
-        )
-        is_newer = F.col("stored").isNull() | (F.col("msg_offset") > F.col("stored.msg_offset"))
-        with cached(latest), cached(self.values.with_stored(latest, trigger_id).where(is_newer)) as changed:
-            signed = changed.select("topic", F.inline(_replacement("msg_value")))
-            sign, is_occurrence = F.col("sign"), F.col("is_occurrence")
-            differences = occurrences_and_holders(signed, "topic", "sign").groupBy("topic", "word").agg(
-                F.sum(F.when(is_occurrence, sign).otherwise(0)).alias("n"),
-                F.sum(F.when(~is_occurrence, sign).otherwise(0)).alias("n_keys"),
-            )
-            self.counts.add(differences, trigger_id)
-            self.values.upsert(changed, trigger_id)
+        self.counts.upsert(rows, trigger_id, delete_if=F.col("n") == 0)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -98,6 +87,36 @@ class StoreRollupJob(StreamJob):
         return self.rollup.read()
 
 
+def signed_values(messages: DataFrame) -> DataFrame:
+    """A stream's changes by key: each new `msg_value` with the `sign` 1, and the one that it replaces with -1.
+
+    Tasks pass on only the latest record of a key in each of their batches, so a flooding sender does not all go to
+    one task. A deleted key keeps its offset, so that an older record cannot revive it.
+    """
+    key = [*PARTITION_KEY, "msg_key"]
+
+    def latest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values("msg_offset").drop_duplicates(key, keep="last")
+
+    def replace(own_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        records = (record for batch in batches for record in zip(batch["msg_offset"], batch["msg_value"], strict=True))
+        offset, value = max(records, key=lambda record: record[0])
+        if not state.exists or offset > state.get[0]:
+            replaced = state.get[1] if state.exists else None
+            state.update((offset, value))
+            yield pd.DataFrame({"topic": own_key[0], "sign": [1, -1], "msg_value": [value, replaced]})
+
+    records = messages.select(*key, "msg_offset", "msg_value")
+    return records.mapInPandas(latest_only, records.schema).groupBy(*key).applyInPandasWithState(
+        replace,
+        outputStructType="topic string, sign int, msg_value binary",
+        stateStructType="msg_offset bigint, msg_value binary",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
 def _replacement(value: str) -> Column:
     """The new value with the `sign` 1 and the stored one that it replaces with -1."""
     return F.array(

@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -100,6 +101,32 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _sorted(tuple(row.values()) for row in result.toArrow().to_pylist())
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plan without shuffles takes from its files, after skipping what their statistics rule out."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+@contextmanager
+def recorded(monkeypatch, owner, name):
+    """The results of a method, for as long as the context lasts."""
+    results, method = [], getattr(owner, name)
+
+    def recording(*arguments, **options):
+        results.append(method(*arguments, **options))
+        return results[-1]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, name, recording)
+        yield results
+
+
 def assert_matches_statement(result: DataFrame, job: str, data_dir: str) -> None:
     """The result has the statement's columns, in its order, and the same rows."""
     with connect(data_dir) as connection:

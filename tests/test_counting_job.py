@@ -110,9 +110,11 @@ def test_only_a_trigger_that_returns_to_a_batch_reads_the_store(spark, tmp_path)
     files = [[message("a", T0 + 2000 * batch)] for batch in (0, 1, 2, 3, 1)]
     job = job_for(spark, tmp_path, files)
     job.store.counts_written_by = reads = Mock(wraps=job.store.counts_written_by)
+    job.store.reached_by = Mock(wraps=job.store.reached_by)
     assert [n for *_, n in rows_of(decode_cells(job.run()))] == [1, 2, 1, 1]
     # The second trigger asks once how far the job has come.
-    assert [trigger_id for _, trigger_id, _ in (call.args for call in reads.call_args_list)] == [1, 4]
+    job.store.reached_by.assert_called_once()
+    assert [trigger_id for _, trigger_id, _ in (call.args for call in reads.call_args_list)] == [4]
 
 
 def test_a_new_process_finds_the_batches_that_the_last_one_wrote(spark, tmp_path):
@@ -232,6 +234,8 @@ def test_kafka_options_collapse_repeats_and_never_trim():
         "kafka.group.id": "g",
         "subscribe": "a,b",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "1000000",
+        "failOnDataLoss": "true",
     }
 
 

@@ -69,6 +69,14 @@ def test_no_cell_from_a_broker_is_older_than_its_row_key_and_a_replay_keeps_the_
     assert [n for *_, n in rows_of(decode_cells(job.result()))] == [3]
 
 
+def test_a_trigger_is_bounded_by_default_and_by_choice(spark, tmp_path, opened):
+    job_from(spark, tmp_path, "broker:9092")
+    job_from(spark, tmp_path, "broker:9092", "--max-records", "500")
+    assert [options["maxOffsetsPerTrigger"] for options in opened] == [str(kafka.MAX_RECORDS_PER_TRIGGER), "500"]
+    with pytest.raises(ValueError, match="take a record"):
+        job_from(spark, tmp_path, "broker:9092", "--max-records", "0")
+
+
 def test_brokers_are_opened_at_the_positions_which_move_only_after_a_write(spark, tmp_path, opened):
     commits = [(1, "g", "chat", 0, 7, T0 * 2), (2, "g", "chat", 1, None, T0), (3, "g", "chat", 9, 1, T0)]
     positions = positions_of(spark, tmp_path, *commits, (4, "other", "alerts", 0, 5, T0))

@@ -2,7 +2,6 @@
 
 import random
 import re
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -17,6 +16,8 @@ from tests.support import (
     frame,
     make_data,
     message,
+    physical_plan,
+    recorded,
     rows_of,
     sample_data,
     small,
@@ -37,10 +38,6 @@ from wordtide.streaming.preview import PreviewJob
 from wordtide.streaming.retraction import CompactedCountsJob
 
 
-def physical_plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def as_if_large(spark):
     """Settings under which small tables are planned as large ones are: in many tasks, and never broadcast."""
@@ -165,20 +162,6 @@ def test_range_questions_need_no_nested_loop(spark, job):
     assert not re.search("NestedLoop|Cartesian", physical_plan(job(spark, sample_data("sf0.001"))))
 
 
-@contextmanager
-def recorded(monkeypatch, owner, name):
-    """The results of a method, for as long as the context lasts."""
-    results, method = [], getattr(owner, name)
-
-    def recording(*arguments, **options):
-        results.append(method(*arguments, **options))
-        return results[-1]
-
-    with monkeypatch.context() as patch:
-        patch.setattr(owner, name, recording)
-        yield results
-
-
 def folders_read(tables, table_name: str) -> set[str]:
     return {Path(file).parent.name for table in tables for file in table.inputFiles() if f"/{table_name}/" in file}
 
@@ -221,15 +204,16 @@ def test_a_late_row_has_only_its_own_minute_of_delays_worked_out_again(spark, tm
     assert rows_of(rewritten["minute_end_ms", "n_records"]) == [(T0 + 60_000, 2), (T0 + 50 * 60_000, 2)]
 
 
-def test_one_replaced_value_opens_only_its_own_buckets(spark, tmp_path, monkeypatch):
+def test_replaced_values_open_none_of_the_stored_files(spark, tmp_path, monkeypatch):
     data_dir = minute_by_minute(tmp_path, topics=[[("chat", "compact", None)]])
     job = CompactedCountsJob(replay(spark, MESSAGES, data_dir), TOPICS.read(spark, data_dir), f"{tmp_path}/job")
-    assert len(folders_read([job.run()], "counts")) > 10
+    assert job.run().count() == 50
     add_files(tmp_path / "data", MESSAGES, [message("w8", offset=60, key=bytes([7]))])
     with recorded(monkeypatch, PeriodLog, "read") as read:
-        job.start().awaitTermination()
-    assert len(folders_read(read, "values")) == 1
-    assert len(folders_read(read, "counts")) <= 2
+        query = job.start()
+        query.awaitTermination()
+    assert read == []
+    assert sorted(state["numRowsUpdated"] for state in query.lastProgress["stateOperators"]) == [1, 2]
     assert rows_of(job.result().where("word IN ('w7', 'w8')")) == [("chat", "w8", 2, 2)]
 
 

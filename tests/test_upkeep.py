@@ -1,8 +1,11 @@
 """Compaction and erasure: what they leave in the files, and that a stop halfway does no harm."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -21,6 +24,7 @@ from wordtide.operators import cells, erasure, store_audit, store_upkeep, words
 from wordtide.plans import store as store_jobs
 from wordtide.sources.replay import stream_files
 from wordtide.sources.tables import CELL_WRITES, MESSAGES
+from wordtide.store.archive import MessageArchive
 from wordtide.store.cell_store import CellStore
 from wordtide.store.filesystem import Folder
 from wordtide.streaming.archive import ArchiveJob
@@ -72,7 +76,7 @@ def test_compaction_leaves_each_current_write_once_in_few_files(spark, awkward_d
 
 
 def test_a_stopped_compaction_changes_no_cell_and_writes_meanwhile_count(spark, own):
-    _, store, remove = own
+    root, store, remove = own
     for write in (cell_write(1, "a", 1), cell_write(2, "a", 2, at=T0 + 5), cell_write(3, "b", 3)):
         store.put(frame(spark, CELL_WRITES, [write]))
     with pytest.raises(Stopped):
@@ -86,7 +90,7 @@ def test_a_stopped_compaction_changes_no_cell_and_writes_meanwhile_count(spark,
     store_upkeep.compact(store, write_and_remove)
     store_upkeep.compact(store, remove)
     assert [row[1:] for row in rows_of(cells.decode_cells(store.writes()))] == [("a", 2), ("b", 7)]
-    assert len(store.log.files()) == 1
+    assert len(store.files()) == len(list(Path(root).rglob("*.parquet"))) == 1
 
 
 def test_a_job_still_adds_to_compacted_counts_even_after_a_failure_or_another_writer(spark, tmp_path, own):
@@ -105,10 +109,11 @@ def test_the_command_line_names_redundant_files_and_removes_none(spark, own, cap
     root, store, _ = own
     for number in range(2):
         store.put(frame(spark, CELL_WRITES, [cell_write(number, "a", 1)]))
-    before = store.log.files()
+    before, on_disk = store.files(), set(Path(root).rglob("*.parquet"))
     cli.main(["compact", "--store", root, "--since-ms", str(T0)])
     assert capsys.readouterr().out.splitlines() == before
-    assert set(before) < set(store.log.files())
+    assert on_disk < set(Path(root).rglob("*.parquet"))
+    assert set(before).isdisjoint(store.files())
 
 
 def test_only_files_in_a_folder_just_made_can_be_removed(spark, tmp_path, own):
@@ -150,3 +155,48 @@ def test_a_stopped_erasure_takes_nothing_back_twice(spark, tmp_path, own, stop_i
         assert [row[1:] for row in rows_of(cells.decode_cells(store.writes()))] == [("both", 2), ("kept", 1), ("x", 1)]
     assert len(untouched) == 2
     assert all(path.exists() for path in untouched)
+
+
+@pytest.mark.parametrize("job", [store_jobs.store_compaction, store_jobs.sender_erasure])
+def test_a_job_that_stopped_halfway_finishes_on_the_same_output(spark, tmp_path, monkeypatch, capsys, job):
+    writes = [cell_write(1, "a", 1), cell_write(2, "a", 2, at=T0 + 60_000)]
+    messages = [message("a b", key=b"user-5"), message("a", offset=1)]
+    data_dir = make_data(tmp_path / "data", messages=[messages], cell_writes=[writes])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "make_own", lambda _: Mock(side_effect=Stopped))
+        job(spark, data_dir, output=f"{tmp_path}/out")
+    left_behind = set(tmp_path.rglob("*.parquet"))
+    compacted = [(f"{T0} ms", "word_counts", "61", "00000002", 2, T0 + 60_000, 2, 1)]
+    expected = compacted if job is store_jobs.store_compaction else [(ROW, "a", 2, 1), (ROW, "b", 1, None)]
+    for _ in range(2):
+        assert rows_of(job(spark, data_dir, output=f"{tmp_path}/out")) == expected
+        assert ".parquet" in capsys.readouterr().out
+    assert all(path.exists() for path in left_behind)
+    assert MessageArchive(spark, f"{tmp_path}/out").deliveries().where(F.col("msg_key") == b"user-5").isEmpty()
+
+
+def test_erasure_keeps_the_redeliveries_of_others_and_a_job_goes_on_from_what_is_left(spark, tmp_path, own):
+    root, store, remove = own
+    kept, erased = message("a", T0 + 1, topic="a topic/ü"), message("a a b", T0 + 900, offset=1, key=b"bob")
+    counting = counting_job(spark, tmp_path, store, [[kept, kept, erased], [kept, erased]])
+    archiving = ArchiveJob(stream_files(spark, MESSAGES.path(f"{tmp_path}/data"), MESSAGES.schema, 1), root)
+    assert fail_after_write(archiving, 1)
+    assert archiving.run().count() == 2
+    assert rows_of(cells.decode_cells(counting.run())) == [(ROW, "a", 7), (ROW, "b", 2)]
+
+    erasure.erase_senders(archiving.archive, store, [b"bob"], remove)
+    assert rows_of(cells.decode_cells(store.writes())) == [(ROW, "a", 3)]
+    in_files = [row for path in Path(root).rglob("*.parquet") for row in pq.ParquetFile(path).read().to_pylist()]
+    assert {row.get("msg_key") or row.get("qualifier") for row in in_files} == {b"k", b"a"}
+    add_files(tmp_path / "data", MESSAGES, [message("a b", offset=2)])
+    assert rows_of(cells.decode_cells(counting.run())) == [(ROW, "a", 4), (ROW, "b", 1)]
+
+
+def test_erasure_refuses_an_archive_that_does_not_count_deliveries(spark, own):
+    root, store, remove = own
+    uncounted = frame(spark, MESSAGES, [message("a"), message("a", offset=1, key=b"bob")])
+    uncounted.drop("topic").withColumn("arrival_ms", F.lit(T0)).write.parquet(
+        f"{root}/archive/topic=chat/period_start_ms={T0}"
+    )
+    with pytest.raises(PySparkException, match="how often"):
+        erasure.erase_senders(MessageArchive(spark, root), store, [b"bob"], remove)

@@ -39,6 +39,18 @@ def test_ceilings_are_shared_out_again_and_every_source_comes_near_its_target(sp
     assert sorted(again, key=lambda row: row["doc_id"]) == sorted(plan, key=lambda row: row["doc_id"])
 
 
+def test_the_draw_is_that_of_one_offset_along_the_documents_by_size(spark):
+    docs = documents(spark, [(n, "w " * n, "ab"[n % 2]) for n in range(1, 101)])
+    plan = records(mixing.plan_mix(docs, {"a": 7, "b": 3}).orderBy("size"))
+    for source in "ab":
+        own = [row for row in plan if row["source"] == source]
+        expected = np.cumsum([row["target"] / row["source_size"] for row in own])
+        emitted = np.cumsum([row["copies"] for row in own])
+        offset = max((emitted - expected).max(), 0) + 1e-9
+        assert offset < 1
+        assert np.floor(expected + offset).tolist() == emitted.tolist()
+
+
 def test_a_mix_repeats_whole_rows_even_those_that_repeat_already(spark):
     rows = [(1, "a", "x"), (1, "a", "x"), (None, "b", "x"), (2, None, "x"), (3, prose(1, 9_997), "y")]
     docs = with_clashes(documents(spark, rows))
@@ -92,11 +104,33 @@ def test_lanes_balance_all_three_measures_and_only_an_oversized_group_is_split(s
     assert spread(plan) < 1.05
     assert len({row["shard"] for row in plan if 1_500 <= row["doc_id"] < 2_300}) == 5
     assert len({row["shard"] for row in plan if row["doc_id"] >= 2_300}) == 1
+    assert {row["doc_id"] for row in plan if row["is_split"]} == set(range(1_500, 2_300))
 
     again = records(sharding.plan_shards(docs.repartition(7), 5, lane_groups=300))
     assert sorted(again, key=lambda row: row["doc_id"]) == sorted(plan, key=lambda row: row["doc_id"])
 
 
+def test_a_third_of_all_rows_with_one_tiny_text_stay_together_and_bytes_stay_even(spark):
+    texts = [prose(n, 100 + n * n % 211) for n in range(2_000)] + ["Page not found"] * 1_000
+    plan = records(sharding.plan_shards(documents(spark, list(enumerate(texts)))))
+    assert len({row["shard"] for row in plan if row["doc_id"] >= 2_000}) == 1
+    assert not any(row["is_split"] for row in plan)
+    assert spread(plan, lambda row: row["size"]) < 1.05
+
+
+def test_whole_groups_are_packed_as_one_greedy_pass_would(spark):
+    groups = {prose(n, 30 + 3 * n): 1 + n % 3 for n in range(9)} | {prose(9, 50): 20}
+    texts = [text for text, n_rows in groups.items() for _ in range(n_rows)]
+    measures = {text: n_rows * np.array([len(text) + 16, len(text.split()), 1]) for text, n_rows in groups.items()}
+    demands = {text: 3 * measure / sum(measures.values()) for text, measure in measures.items()}
+    room, importance, expected = np.ones((3, 3)), list(sharding.IMPORTANCE.values()), {}
+    for text in sorted(groups, key=lambda text: -demands[text] @ importance):
+        expected[text] = max(range(3), key=lambda shard, text=text: (room[shard] * demands[text]) @ importance)
+        room[expected[text]] -= demands[text]
+    plan = sharding.plan_shards(documents(spark, list(enumerate(texts))), 3, split_oversized=False)
+    assert rows_of(plan["doc_id", "shard"]) == [(doc_id, expected[text]) for doc_id, text in enumerate(texts)]
+
+
 def test_odd_rows_each_get_a_slot_and_come_back_from_their_files(spark, tmp_path):
     rows = [(1, "a"), (1, "a"), (None, "b"), (None, "c"), (2, None), (3, ""), (4, prose(1, 50_000))]
     docs = with_clashes(documents(spark, rows))

@@ -83,7 +83,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are even in bytes, so adding one means packing anew."""
     plan = sharding.plan_shards(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "n_tokens")
+    return plan.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "n_tokens", "is_split")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,18 @@ LANE_GROUPS = 1 << 15
 
 
 def plan_shards(
-    docs: DataFrame, n_shards: int = N_SHARDS, tokens: Column | None = None, lane_groups: int = LANE_GROUPS
+    docs: DataFrame,
+    n_shards: int = N_SHARDS,
+    tokens: Column | None = None,
+    lane_groups: int = LANE_GROUPS,
+    split_oversized: bool = True,
 ) -> DataFrame:
-    """Per row: `doc_id`, `size` in bytes, `n_tokens`, `text_crc32`, `shard`, and its `slot` there from 0.
+    """Per row: `doc_id`, `size` in bytes, `n_tokens`, `text_crc32`, `shard`, its `slot` there from 0, and `is_split`.
 
     `tokens` gives a row's tokens, by default its words. Slots have no gaps and shuffle the rows, the
-    same way in every run. A group that alone would overfill a shard is spread over the shards row by row.
+    same way in every run. A group stays whole however many rows or tokens it has. Only one with more bytes
+    than a shard cannot, if shards are to be even: its rows are placed one by one and marked `is_split`,
+    unless `split_oversized` is off.
 
     A null text counts as an empty one. A text longer than a shard is placed whole. Repeated rows and
     rows without an id each get a slot, and ties go to the lower shard. Other columns are ignored, and
@@ -54,8 +60,9 @@ def plan_shards(
     capacity = np.maximum(totals, 1) / n_shards
     load = F.greatest(*[F.col(name) / room for name, room in zip(IMPORTANCE, capacity.tolist(), strict=True)])
 
-    # Fewer than 3 * n_shards groups can each exceed a shard.
-    oversized = rows.groupBy("group").agg(*_sums()).where(load > 1).select("group", F.xxhash64("group").alias("salt"))
+    # Fewer than n_shards groups can each exceed a shard.
+    must_split = F.lit(split_oversized) & (F.col("size") > float(capacity[0])) & (F.col("n_rows") > 1)
+    oversized = rows.groupBy("group").agg(*_sums()).where(must_split).select("group", F.xxhash64("group").alias("salt"))
     own_group = F.when(F.col("salt").isNull(), F.col("group")).otherwise(F.xxhash64("salt", "row_key"))
     rows = rows.join(F.broadcast(settle(oversized, "oversized")), "group", "left").withColumn("group", own_group)
     groups = settle(rows.groupBy("group").agg(*_sums()), "groups")
@@ -65,12 +72,15 @@ def plan_shards(
     for shard, *taken in large.groupBy("shard").agg(*_sums()).collect():
         room[shard] -= np.array(taken) / capacity
     n_lanes = max(math.ceil(totals[-1] / lane_groups), 1)
-    small = _pack_lanes(groups.where(load < LARGE_SHARE), n_lanes, capacity, room, room.sum(axis=0))
+    small_demand = room.sum(axis=0)
+    # A shard that one group has overfilled with rows or tokens must still get its bytes.
+    room[:, 1:] = np.maximum(room[:, 1:], 0)
+    small = _pack_lanes(groups.where(load < LARGE_SHARE), n_lanes, capacity, room, small_demand)
 
     placed = rows.join(large.union(small).select("group", "shard"), "group").withColumn("draw", F.xxhash64("row_key"))
     slotted = with_prefix_sums(settle(placed, "placed"), ["shard"], ["draw", "row_key"], rank=F.lit(1))
-    slot = (F.col("rank") - 1).alias("slot")
-    return slotted.select("doc_id", "size", "n_tokens", "text_crc32", "shard", slot, "row_key")
+    slot, is_split = (F.col("rank") - 1).alias("slot"), F.col("salt").isNotNull().alias("is_split")
+    return slotted.select("doc_id", "size", "n_tokens", "text_crc32", "shard", slot, is_split, "row_key")
 
 
 def shard(docs: DataFrame, n_shards: int = N_SHARDS, tokens: Column | None = None) -> DataFrame:

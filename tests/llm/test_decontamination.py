@@ -68,7 +68,11 @@ def test_places_are_given_in_the_original_text_whatever_its_case_and_spacing(spa
     shouted = item.upper().replace(" ", " \n\t")
     texts = {1: f"İ😀  {shouted} and {item}", 2: f"{prose(3, 60_000)} {long_item}", 3: long_item[300:600], 4: item[:40]}
     items = benchmark(spark, [(7, f" {item}\n"), (None, long_item), (8, "the"), (9, None)])
-    places = rows_of(decontamination.find_leaks(documents(spark, texts), items).drop("row_key"))
+    leaks = decontamination.find_leaks(documents(spark, texts), items).drop("row_key", "n_chars")
+    places, of_a_word = rows_of(leaks.where("item_id IS DISTINCT FROM 8")), rows_of(leaks.where("item_id = 8"))
+    assert {(doc_id, texts[doc_id][start:end].lower()) for doc_id, _, start, end, _ in of_a_word} == {
+        (doc_id, "the") for doc_id, text in texts.items() if "the" in text
+    }
     assert [(doc_id, item_id, texts[doc_id][start:end]) for doc_id, item_id, start, end, _ in places[:3]] == [
         (1, 7, shouted),
         (1, 7, item),
@@ -77,6 +81,33 @@ def test_places_are_given_in_the_original_text_whatever_its_case_and_spacing(spa
     assert [place[:2] for place in places[3:]] == [(3, None)]
 
 
+def test_short_items_are_found_within_the_edits_that_their_length_allows(spark):
+    draw = random.Random(3)
+    items = {length: "".join(draw.choices("abcdé", k=length)) for length in range(1, 40)}
+    quoted = [damaged(item, draw, n_edits) for item in items.values() for n_edits in range(len(item) // 8 + 2)]
+    texts = {doc_id: f"{doc_id}{text}{doc_id}" for doc_id, text in enumerate(quoted)}
+    distances = [(d, n, brute_force.least_edits(item, text)) for d, text in texts.items() for n, item in items.items()]
+    expected = [(d, n, edits) for d, n, edits in distances if edits <= (n >= 16) + (n >= 24) + (n >= 32)]
+    leaks = decontamination.find_leaks(documents(spark, texts), benchmark(spark, items.items()))
+    assert rows_of(leaks.where("n_chars = item_id").groupBy("doc_id", "item_id").min("edits")) == expected
+
+
+def test_a_short_question_condemns_a_document_and_a_lone_word_is_only_listed(spark):
+    items = benchmark(spark, [(1, "What is the capital city of Australia?"), (2, "Canberra")])
+    docs = documents(spark, {1: "Quiz: what is the capital city of Australia? Guess.", 2: "In Canberra.", 3: "Other"})
+    flagged = records(decontamination.flag_leaks(docs, items).orderBy("doc_id"))
+    lengths = [(row["contaminated"], [leak["n_chars"] for leak in row["leaks"]]) for row in flagged]
+    assert lengths == [(True, [38]), (False, [8]), (False, [])]
+    assert rows_of(decontamination.drop_contaminated(docs, items).select("doc_id")) == [(2,), (3,)]
+    assert rows_of(decontamination.drop_contaminated(docs, items, telling_chars=5).select("doc_id")) == [(3,)]
+
+
+def test_of_equally_good_alignments_the_one_that_ends_first_is_reported(spark):
+    item = prose(1, 8)
+    leaks = decontamination.find_leaks(documents(spark, {1: f"123{item[:-1]}456"}), benchmark(spark, [(1, item)]))
+    assert rows_of(leaks["start", "end", "edits"]) == [(3, len(item) + 2, 1)]
+
+
 def test_an_item_is_not_pieced_together_from_neighbouring_documents(spark):
     item = prose(1, 14)
     docs = documents(spark, [(1, item[:45]), (2, item[45:])]).orderBy("doc_id").coalesce(1)

@@ -6,8 +6,9 @@ overlapping bands of diagonals, and only the regions that reach the bound are al
 al., 2006). The filter loses nothing, and the alignment decides.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,17 +24,21 @@ from wordtide.llm.corpus import packed, row_key, settle, text_of
 from wordtide.llm.prefix_sums import with_prefix_sums
 
 # The benchmark is broadcast in blocks of this many characters, with twice as many in their excerpts.
-# Each block takes one pass over the corpus.
+# Each block takes one pass over the corpus, and only one is held at a time.
 BLOCK_CHARS = 1 << 20
 # Bounds on what a task holds at once: shared q-grams, and regions being aligned.
 SLAB_HITS = 1 << 20
 SLAB_REGIONS = 1 << 12
 BAND_STRIDE = 16
+# From this length on, an item must have its full budget of edits.
+SHORT_CHARS = 40
+# A shorter item occurs in any long text by chance, so by default its places are listed but condemn no document.
+TELLING_CHARS = 20
 
 _SPACE = ord(" ")
 # No character, so it matches none. It stands between texts.
 _GAP = 0x110000
-_MATCHES = "row_key string, doc_id long, item_id long, start long, end long, edits long"
+_MATCHES = "row_key string, doc_id long, item_id long, start long, end long, edits long, n_chars long"
 _PIECES = pa.schema({"item_id": pa.int64(), "piece": pa.binary(), "excerpts": pa.list_(pa.binary())})
 
 
@@ -44,32 +49,37 @@ class Tolerance:
     An item is cut into equal pieces of `piece_chars` to twice that, and each piece may occur with one
     edit per `chars_per_edit` characters, so an item within that budget is always found. Excerpts of
     `excerpt_chars` that overlap by half are searched in the same way. They find any quotation of one
-    and a half times their length, some sixteen words, wherever in the item it begins. Items under
-    `min_chars` would occur by chance and are not searched.
+    and a half times their length, some sixteen words, wherever in the item it begins.
+
+    A short item has only as many edits as still leave one of its q-grams whole. One under `q` characters
+    is its own q-gram, and must occur exactly. `min_chars` saves the search for items of no interest.
     """
 
     chars_per_edit: int = 10
     q: int = 8
     piece_chars: int = 96
-    min_chars: int = 40
+    min_chars: int = 1
     # One character short of another edit, which is where the lemma demands the most shared q-grams.
     excerpt_chars: int = 69
 
     def __post_init__(self) -> None:
-        if not 0 < self.q < self.chars_per_edit or not self.q <= self.min_chars <= self.piece_chars:
-            raise ValueError("the lemma needs 0 < q < chars_per_edit and q <= min_chars <= piece_chars")
-        if not max(self.min_chars, 2) <= self.excerpt_chars <= self.piece_chars:
-            raise ValueError("excerpt_chars must lie from min_chars to piece_chars")
-        if any(self.least_shared(length) < 1 for length in range(self.min_chars, 2 * self.piece_chars)):
-            raise ValueError("pieces of min_chars could occur without sharing a q-gram; lower q")
+        if not 0 < self.q < self.chars_per_edit or self.min_chars < 1:
+            raise ValueError("the lemma needs 0 < q < chars_per_edit, and min_chars must be positive")
+        if not SHORT_CHARS <= self.excerpt_chars <= self.piece_chars:
+            raise ValueError(f"excerpt_chars must lie from {SHORT_CHARS} to piece_chars")
+        lengths = np.arange(SHORT_CHARS, 2 * self.piece_chars)
+        if (self.budget(lengths) < lengths // self.chars_per_edit).any():
+            raise ValueError(f"pieces of {SHORT_CHARS} characters could occur without sharing a q-gram; lower q")
 
-    def least_shared(self, length: int | np.ndarray) -> int | np.ndarray:
-        return length + 1 - self.q * (length // self.chars_per_edit + 1)
+    def budget(self, lengths: np.ndarray) -> np.ndarray:
+        """How many edits pieces of these lengths may have."""
+        return np.minimum(lengths // self.chars_per_edit, np.maximum(lengths // self.q - 1, 0))
 
 
 class _Index(NamedTuple):
-    """The pieces of a block, among which its excerpts count, and where each q-gram stands in them, by hash slot."""
+    """A block's pieces with one `q`, excerpts among them, and where each q-gram stands in them, by hash slot."""
 
+    q: int
     item_ids: np.ndarray
     is_excerpt: np.ndarray
     letters: np.ndarray
@@ -82,11 +92,14 @@ class _Index(NamedTuple):
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """One row per place where an item occurs: `doc_id`, `item_id`, `start`, `end` and `edits`.
+    """One row per place where an item occurs: `doc_id`, `item_id`, `start`, `end`, `edits` and `n_chars`.
 
     Case is ignored and any run of white space is one space. Offsets count code points of the original
     text, end exclusive. Neighbouring parts of an item are reported as one place, with the edits of its
-    pieces or, if it holds no whole piece, of its best excerpt.
+    pieces or, if it holds no whole piece, of its best excerpt. `n_chars` is the length of the longest such
+    part, by which a caller can tell a quotation from chance. A band of diagonals gives one alignment: that
+    with the fewest edits, then the earliest end, then the earliest start. So occurrences of a very short
+    item that begin within one band are one place.
 
     Null and empty texts, on either side, match nothing. Texts and items of any length are read whole.
     Rows are searched one by one, so repeated rows repeat their places, and null ids are reported as null.
@@ -99,27 +112,35 @@ def find_leaks(
 
     def search_block(block: int) -> DataFrame:
         held = pieces.where(F.col("block") == block).orderBy("item_id", "piece").toArrow()
-        index = spark.sparkContext.broadcast(tuple(_build_index(held, tolerance)))
-        return texts.mapInArrow(lambda batches: _search(batches, _Index(*index.value), tolerance), _MATCHES)
+        indexes = spark.sparkContext.broadcast([tuple(index) for index in _build_indexes(held, tolerance)])
+        try:
+            return settle(texts.mapInArrow(lambda rows: _search(rows, indexes.value, tolerance), _MATCHES), "leaks")
+        finally:
+            indexes.destroy()
 
     if last_block is None:
         return spark.createDataFrame([], _MATCHES)
     return reduce(DataFrame.union, map(search_block, range(last_block + 1)))
 
 
-def flag_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Per row: `doc_id`, whether it is `contaminated`, and its distinct `leaks` from `find_leaks`."""
-    place = F.struct("start", "end", "item_id", "edits")
+def flag_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), telling_chars: int = TELLING_CHARS
+) -> DataFrame:
+    """Per row: `doc_id`, its distinct `leaks` from `find_leaks`, and whether it is `contaminated` by a telling one."""
+    place = F.struct("start", "end", "item_id", "edits", "n_chars")
     leaks = find_leaks(docs, benchmark, tolerance).groupBy("row_key")
-    leaks = leaks.agg(F.sort_array(F.collect_set(place)).alias("leaks"))
+    leaks = leaks.agg(F.sort_array(F.collect_set(place)).alias("leaks"), F.max("n_chars").alias("longest"))
     rows = docs.select(row_key(docs), "doc_id").join(leaks, "row_key", "left")
-    contaminated = F.col("leaks").isNotNull().alias("contaminated")
+    contaminated = F.coalesce(F.col("longest") >= telling_chars, F.lit(False)).alias("contaminated")
     return rows.select("doc_id", contaminated, F.coalesce("leaks", F.array()).alias("leaks"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows of `docs`, all columns unchanged, in which `find_leaks` finds nothing."""
-    leaking = settle(find_leaks(docs, benchmark, tolerance).select("row_key").distinct(), "leaking")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), telling_chars: int = TELLING_CHARS
+) -> DataFrame:
+    """The rows of `docs`, all columns unchanged, that `flag_leaks` would not call contaminated."""
+    leaks = find_leaks(docs, benchmark, replace(tolerance, min_chars=max(tolerance.min_chars, telling_chars)))
+    leaking = settle(leaks.where(F.col("n_chars") >= telling_chars).select("row_key").distinct(), "leaking")
     return packed(docs).join(leaking, "row_key", "anti").select("row.*")
 
 
@@ -177,8 +198,15 @@ def _slots(letters: np.ndarray, q: int, n_slots: int) -> np.ndarray:
     return ((hashes ^ (hashes >> 15)) * np.uint32(0x2C1B3C6D)) >> np.uint32(33 - n_slots.bit_length())
 
 
-def _build_index(block: pa.Table, tolerance: Tolerance) -> _Index:
-    rows = block.to_pylist()
+def _build_indexes(block: pa.Table, tolerance: Tolerance) -> list[_Index]:
+    """One index for the pieces that have q-grams, and one for each shorter length."""
+    by_q = defaultdict(list)
+    for row in block.to_pylist():
+        by_q[min(len(row["piece"]) // 4, tolerance.q)].append(row)
+    return [_build_index(rows, q) for q, rows in by_q.items()]
+
+
+def _build_index(rows: list[dict], q: int) -> _Index:
     pieces = [np.frombuffer(part, np.uint32) for row in rows for part in (row["piece"], *row["excerpts"])]
     n_parts = np.array([1 + len(row["excerpts"]) for row in rows])
     item_ids = np.repeat(np.array([row["item_id"] for row in rows], object), n_parts)
@@ -187,43 +215,50 @@ def _build_index(block: pa.Table, tolerance: Tolerance) -> _Index:
     letters = np.zeros((len(pieces), lengths.max()), np.uint32)
     letters[np.arange(letters.shape[1]) < lengths[:, None]] = np.concatenate(pieces)
 
-    counts = lengths - tolerance.q + 1
+    counts = lengths - q + 1
     piece_numbers, positions = np.repeat(np.arange(len(pieces)), counts), ranges(np.zeros_like(counts), counts)
     n_slots = 1 << min(len(positions).bit_length() + 4, 23)
-    slots = _slots(letters.ravel(), tolerance.q, n_slots)[piece_numbers * letters.shape[1] + positions]
+    slots = _slots(letters.ravel(), q, n_slots)[piece_numbers * letters.shape[1] + positions]
     slot_starts = np.append(0, np.cumsum(np.bincount(slots, minlength=n_slots))).astype(np.int32)
     places = ((piece_numbers << 32) - positions)[np.argsort(slots)]
-    return _Index(item_ids, is_excerpt, letters, lengths, slot_starts, places)
+    return _Index(q, item_ids, is_excerpt, letters, lengths, slot_starts, places)
 
 
-def _search(batches: Iterator[pa.RecordBatch], index: _Index, tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
-    occupied = np.diff(index.slot_starts) > 0
-    # An occurrence cannot bridge a gap that is longer than its budget.
-    gap = index.letters.shape[1] // tolerance.chars_per_edit + 1
+def _search(batches: Iterator[pa.RecordBatch], shared: list[tuple], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
+    indexes = [(index, np.diff(index.slot_starts) > 0) for index in map(_Index._make, shared)]
+    slack = max(index.letters.shape[1] for index, _ in indexes) // tolerance.chars_per_edit + 1
+    # Texts lie a whole band apart, so no occurrence bridges two and no band holds occurrences in two.
+    gap = BAND_STRIDE + 2 * slack
     for chunk in chunks(batches, 1 << 19):
         letters, origins, begins = _normalized(chunk["text"].to_pylist(), gap)
-        regions = _regions(letters, index, occupied, tolerance)
-        found = []
-        for first in range(0, len(regions), SLAB_REGIONS):
-            for piece, start, end, edits in _align(letters, regions[first : first + SLAB_REGIONS], index, tolerance):
+        for index, occupied in indexes:
+            found = []
+            for piece, start, end, edits in _alignments(letters, index, occupied, tolerance):
                 inside = origins[start:end][letters[start:end] != _GAP]
                 row = np.searchsorted(begins, inside[0], "right") - 1
                 found.append((int(row), piece, int(inside[0] - begins[row]), int(inside[-1] + 1 - begins[row]), edits))
-        if places := _places(found, index, gap):
-            rows, *columns = zip(*places, strict=True)
-            named = zip(("item_id", "start", "end", "edits"), columns, strict=True)
-            keys = {name: chunk[name].take(list(rows)) for name in ("row_key", "doc_id")}
-            yield pa.record_batch(keys | {name: pa.array(values, pa.int64()) for name, values in named})
+            if places := _places(found, index, slack):
+                rows, *columns = zip(*places, strict=True)
+                named = zip(("item_id", "start", "end", "edits", "n_chars"), columns, strict=True)
+                keys = {name: chunk[name].take(list(rows)) for name in ("row_key", "doc_id")}
+                yield pa.record_batch(keys | {name: pa.array(values, pa.int64()) for name, values in named})
+
+
+def _alignments(letters: np.ndarray, index: _Index, occupied: np.ndarray, tolerance: Tolerance) -> Iterator[tuple]:
+    regions = _regions(letters, index, occupied, tolerance)
+    for first in range(0, len(regions), SLAB_REGIONS):
+        yield from _align(letters, regions[first : first + SLAB_REGIONS], index, tolerance)
 
 
 def _regions(letters: np.ndarray, index: _Index, occupied: np.ndarray, tolerance: Tolerance) -> np.ndarray:
     """The piece and first diagonal, packed like `places`, of each stride in which a band reaches the bound."""
-    slots = _slots(letters, tolerance.q, len(occupied))
+    slots = _slots(letters, index.q, len(occupied))
     positions = np.flatnonzero(occupied[slots])
     firsts = index.slot_starts[slots[positions]]
     counts = index.slot_starts[slots[positions] + 1] - firsts
     hits_before = np.append(0, np.cumsum(counts))
-    needed, budgets = tolerance.least_shared(index.lengths), index.lengths // tolerance.chars_per_edit
+    budgets = tolerance.budget(index.lengths)
+    needed = index.lengths + 1 - index.q * (budgets + 1)
     longest = index.letters.shape[1]
 
     regions, start = [np.empty(0, np.int64)], 0
@@ -262,7 +297,7 @@ def _align(letters: np.ndarray, regions: np.ndarray, index: _Index, tolerance: T
         cells = cells + differs * np.int32(width)
         np.minimum(cells[:, :-1], skipped, out=cells[:, :-1])
         cells = np.minimum.accumulate(cells - lanes * width, axis=1) + lanes * width
-        alive = cells.min(axis=1) // width <= lengths // tolerance.chars_per_edit
+        alive = cells.min(axis=1) // width <= tolerance.budget(lengths)
         for at in np.flatnonzero(alive & (lengths == done)):
             lane = cells[at].argmin()
             edits, first_lane = divmod(int(cells[at, lane]), width)
@@ -275,7 +310,7 @@ def _align(letters: np.ndarray, regions: np.ndarray, index: _Index, tolerance: T
 
 
 def _places(found: list[tuple[int, ...]], index: _Index, slack: int) -> list[tuple]:
-    """Row, item, start, end and edits: the best of a piece's overlapping alignments, joined per item."""
+    """Row, item, start, end, edits and length: the best of a piece's overlapping alignments, joined per item."""
     best: list[tuple[int, ...]] = []
     for match in sorted(found):
         row, piece, start, _, edits = match
@@ -296,7 +331,7 @@ def _places(found: list[tuple[int, ...]], index: _Index, slack: int) -> list[tup
             joined = {}
             places.append((row, item_id, start, end, joined))
         joined[piece] = edits
-    return [(*place, _edits_of_place(parts, index)) for *place, parts in places]
+    return [(*place, _edits_of_place(parts, index), index.lengths[[*parts]].max()) for *place, parts in places]
 
 
 def _edits_of_place(parts: dict[int, int], index: _Index) -> int:

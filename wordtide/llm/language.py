@@ -4,6 +4,9 @@ The posterior of a language is the product of the likelihood of the visible text
 language that the markup declares, and a prior from the other pages of the host. That prior is smoothed
 towards the host's domain, the domain towards its address suffix, and the suffix towards the crawl. All
 of these, and how far declarations can be trusted, are counted from the texts of all pages.
+
+Beside the model's languages stands one for all others. Its evidence is how many of a text's trigrams are
+rare in the language that fits best, and the declaration or the suffix may then give it a name.
 """
 
 import html
@@ -26,6 +29,8 @@ SMOOTHING_PAGES = 5.0
 # The chances that a declaration and a country suffix are right, before the crawl has shown otherwise.
 DECLARED_RIGHT = 0.9
 SUFFIX_RIGHT = 0.8
+# The share of rare trigrams to expect at least, since pages differ from the texts that a language was learnt from.
+LEAST_RARE_SHARE = 0.1
 UNDETERMINED = "und"
 # Country suffixes under which one language prevails.
 SUFFIX_LANGUAGES = {
@@ -35,7 +40,11 @@ SUFFIX_LANGUAGES = {
     "tr": "tr", "ua": "uk", "uk": "en", "us": "en",
 }
 
-_INVISIBLE = r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+# As in a browser, a script, style or comment that is never closed runs to the end. A menu does not.
+_INVISIBLE = (
+    r"(?is)<(script|style)(?=[\s>])(?![^<>]*/>).*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    r"|<(nav|footer|aside)(?=[\s>])(?:[^<]++|<(?!/?\2[\s>]))*+</\2\s*>|<[^<>]*>"
+)
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -45,14 +54,19 @@ _DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)|^[^.]*)$"
 
 
 class TextModel(NamedTuple):
-    """For each language, the log-probability of every hashed byte trigram."""
+    """For each language, the log-probability of every hashed byte trigram, and the share of rare ones to expect."""
 
     languages: tuple[str, ...]
     log_chances: np.ndarray
+    rare_shares: np.ndarray
 
 
 def fit_text_model(labelled: DataFrame) -> TextModel:
-    """Count the trigrams of all rows that have a `text` and a `lang`, for at most `MAX_LANGUAGES`."""
+    """Count the trigrams of all rows that have a `text` and a `lang`, for at most `MAX_LANGUAGES`.
+
+    Null and empty texts add nothing, texts of any length count whole, and repeated rows count each. The case of
+    `lang` and other columns are ignored, and an empty table gives a model of no language.
+    """
     texts = labelled.where(F.col("lang").isNotNull()).select(F.lower("lang").alias("lang"), text_of().alias("text"))
     languages = sorted(row.lang for row in texts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(languages) > MAX_LANGUAGES:
@@ -61,7 +75,7 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), 1 << GRAM_BITS), np.int64)
         for chunk in chunks(batches):
-            grams, lengths = _trigrams(chunk["text"].to_pylist())
+            grams, lengths, _ = _trigrams(chunk["text"].to_pylist())
             spoken = np.repeat([languages.index(lang) for lang in chunk["lang"].to_pylist()], lengths)
             np.add.at(counts.reshape(-1), spoken << GRAM_BITS | grams, 1)
         cells = np.flatnonzero(counts)
@@ -70,20 +84,24 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     totals = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 1 << GRAM_BITS))
     counts.reshape(-1)[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    n_grams = np.maximum(counts.sum(axis=1), 1)
     # Mixing in one uniform share makes a trigram that no language has seen say nothing about any.
-    chances = 0.99 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + 0.01 / counts.shape[1]
-    return TextModel(tuple(languages), np.log(chances).astype(np.float32))
+    log_chances = np.log(0.99 * counts / n_grams[:, None] + 0.01 / counts.shape[1]).astype(np.float32)
+    # By Good and Turing, new trigrams will be as frequent as those that were seen once.
+    rare_shares = (counts * (_is_rare(log_chances) | (counts == 1))).sum(axis=1) / n_grams
+    return TextModel(tuple(languages), log_chances, np.clip(rare_shares, LEAST_RARE_SHARE, 1 - LEAST_RARE_SHARE))
 
 
 def identify(pages: DataFrame, model: TextModel) -> DataFrame:
     """Per row: `page_id`, `language` and its `confidence`, with `text_language`, `declared` and `host`.
 
     Each kind of evidence that is missing or null is left out, so a page without text is judged by the
-    rest. With no evidence of its own and no other page on its host, or with a model of no language, it
-    is `UNDETERMINED`. Pages of any length are read whole. Repeated rows and null ids are judged one by
-    one, and ties go to the first language. Other columns are ignored; an empty table gives an empty result.
+    rest. A page in a language that the model lacks gets that of its declaration or else its suffix, if the model
+    lacks that too. Otherwise it is `UNDETERMINED`, without a confidence, as is a page with no evidence of its own
+    and no other page on its host. Pages of any length are read whole. Repeated rows and null ids are judged one
+    by one, and ties go to the first language. Other columns are ignored; an empty table gives an empty result.
     """
-    languages = model.languages or (UNDETERMINED,)
+    languages = (*model.languages, UNDETERMINED)
     evidence = settle(_evidence(pages, model), "evidence")
     host_priors = _host_priors(evidence, languages)
     trust = _declaration_likelihoods(evidence, languages)
@@ -96,43 +114,66 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
 
     has_text = _total(F.col("vote")) > 0
     has_neighbours = (F.col("host") != "") & (_total(F.col("host_votes")) > 0)
-    has_hint = F.col("declared").isin(*languages) | _suffix_language(F.col("suffix")).isin(*languages)
-    is_determined = has_text | has_neighbours | has_hint
+    hints = F.col("declared"), _suffix_language(F.col("suffix"))
+    other_name = F.coalesce(*[F.when(~hint.isin(*languages), hint) for hint in hints])
+    named = F.coalesce(F.nullif(_likeliest("posterior", languages), F.lit(UNDETERMINED)), other_name)
+    rows = rows.withColumn("language", F.when(has_text | has_neighbours | F.coalesce(*hints).isNotNull(), named))
+    confidence = F.round(F.array_max("posterior") / _total(F.col("posterior")), 6)
     return rows.select(
         "page_id",
-        F.when(is_determined, _likeliest("posterior", languages)).otherwise(UNDETERMINED).alias("language"),
-        F.round(F.array_max("posterior") / _total(F.col("posterior")), 6).alias("confidence"),
+        F.coalesce("language", F.lit(UNDETERMINED)).alias("language"),
+        F.when(F.col("language").isNotNull(), confidence).alias("confidence"),
         F.when(has_text, _likeliest("likelihoods", languages)).alias("text_language"),
         "declared",
         F.nullif("host", F.lit("")).alias("host"),
     )
 
 
-def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed trigrams of the lower-cased texts, one text after another, and how many each has."""
+def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed trigrams of the lower-cased texts in turn, how many each has, and the middle byte of each trigram."""
     spaced = [b" ".join([b"", *text.lower().encode(errors="replace").split(), b""]) for text in texts]
     data = np.frombuffer(b"".join(spaced), np.uint8).astype(np.uint32)
     grams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(0x9E3779B1) >> (32 - GRAM_BITS)
     lengths = np.array([len(text) for text in spaced])
     inside = np.ones(len(data), bool)
     inside[np.cumsum(lengths) - 1] = inside[np.cumsum(lengths) - 2] = False
-    return grams[inside[:-2]], np.maximum(lengths - 2, 0)
+    return grams[inside[:-2]], np.maximum(lengths - 2, 0), data[1:-1][inside[:-2]]
+
+
+def _is_rare(log_chances: np.ndarray) -> np.ndarray:
+    """Whether trigrams are less likely than if all were alike."""
+    return log_chances < -GRAM_BITS * np.log(2)
+
+
+def _log_likelihoods(texts: list[str], model: TextModel) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each language of the model and a last one for all others, and the trigrams of each text."""
+    grams, lengths, middles = _trigrams(texts)
+    if not model.languages:
+        return np.zeros((len(texts), 1)), lengths
+    page = np.repeat(np.arange(len(texts)), lengths)
+    sums = np.column_stack([np.bincount(page, row[grams], len(texts)) for row in model.log_chances])
+    best = sums.argmax(axis=1)
+    # Another language is taken to have half as many of the best one's usual trigrams. Digits and signs say nothing.
+    odds_if_rare = np.log((1 + model.rare_shares) / (2 * model.rare_shares))[best]
+    is_letter = (middles >= 0x80) | (middles - ord("a") < 26)
+    is_rare = _is_rare(model.log_chances[best[page], grams])
+    n_rare, n_usual = (np.bincount(page[is_letter & kind], minlength=len(texts)) for kind in (is_rare, ~is_rare))
+    return np.column_stack([sums, sums.max(axis=1) + n_rare * odds_if_rare - n_usual * np.log(2)]), lengths
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """Each page's address and declaration, the `likelihoods` of its text, and its `vote`, 0 without text."""
-    log_chances = pages.sparkSession.sparkContext.broadcast(model.log_chances)
+    shared = pages.sparkSession.sparkContext.broadcast(tuple(model))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            grams, lengths = _trigrams([html.unescape(text) for text in chunk["text"].to_pylist()])
-            page = np.repeat(np.arange(len(chunk)), lengths)
-            sums = [np.bincount(page, row[grams], len(chunk)) for row in log_chances.value] or [np.zeros(len(chunk))]
+            texts = [html.unescape(text) for text in chunk["text"].to_pylist()]
+            sums, lengths = _log_likelihoods(texts, TextModel(*shared.value))
             # Trigrams are far from independent, so their evidence is let grow with the root of their number.
-            tempered = np.column_stack(sums) / np.sqrt(np.maximum(lengths, 1))[:, None]
+            tempered = sums / np.sqrt(np.maximum(lengths, 1))[:, None]
             likelihoods = np.exp(tempered - tempered.max(axis=1, keepdims=True))
             votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * (lengths > 0)[:, None]
-            widths = np.full(len(chunk), len(sums))
+            widths = np.full(len(chunk), sums.shape[1])
             weighed = chunk.drop_columns("text").append_column("likelihoods", lists(likelihoods.ravel(), widths))
             yield weighed.append_column("vote", lists(votes.ravel(), widths))
 
@@ -163,7 +204,7 @@ def _host_priors(evidence: DataFrame, languages: Sequence[str]) -> DataFrame:
     all_votes = [votes or 0.0 for votes in hosts.agg(_summed("host_votes", languages)).first()[0]]
 
     crawl = _smoothed(_less(F.lit(all_votes), "suffix_votes"), F.lit([1 / len(languages)] * len(languages)))
-    national = _suffix_language(F.col("suffix"))
+    national = _in_model(_suffix_language(F.col("suffix")), languages)
     spoken = F.array(*[F.when(national == name, SUFFIX_RIGHT).otherwise(0.0) for name in languages])
     leaning = F.zip_with(crawl, spoken, lambda share, own: (1 - SUFFIX_RIGHT) * share + own)
     expected = F.when(national.isin(*languages), leaning).otherwise(crawl)
@@ -183,7 +224,11 @@ def _declaration_likelihoods(evidence: DataFrame, languages: Sequence[str]) -> n
 
 
 def _declared_index(languages: Sequence[str]) -> Column:
-    return F.nullif(F.array_position(F.lit(list(languages)), F.col("declared")), F.lit(0)) - 1
+    return F.array_position(F.lit(list(languages)), _in_model(F.col("declared"), languages)) - 1
+
+
+def _in_model(language: Column, languages: Sequence[str]) -> Column:
+    return F.when(~language.isin(*languages), UNDETERMINED).otherwise(language)
 
 
 def _suffix_language(suffix: Column) -> Column:

@@ -29,6 +29,11 @@ def shape(text: str) -> str:
         ("pay GB82 WEST 1234 5698 7654 32 now", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("Ask Anna Weber. WEBER knows.", [("female", "Anna"), ("family", "Weber"), ("family", "WEBER")]),
         ("Mrs. Zuri Okoro met Dr Li", [("female", "Zuri"), ("family", "Okoro"), ("family", "Li")]),
+        ("John Fitzgerald Kenmore", [("male", "John"), ("given", "Fitzgerald"), ("family", "Kenmore")]),
+        ("Mr. J.R. van Dyk, Director", [("initial", "J"), ("initial", "R"), ("family", "Dyk")]),
+        ("Anna van der Berg", [("female", "Anna"), ("family", "Berg")]),
+        ("Frau Dr. Ilka Roth", [("female", "Ilka"), ("family", "Roth")]),
+        ("at 2001:DB8::8A2E:370 on 2024:03:01", [("ipv6", "2001:DB8::8A2E:370")]),
         ("Иван Петров", [("male", "Иван"), ("family", "Петров")]),
         ("Version 2.0 at 1709254802001 on 2024-03-01, 999.1.1.1 or 1.2.3.4.5. The End. Anna went.", []),
     ],
@@ -72,6 +77,46 @@ def test_crowded_forms_still_get_distinct_surrogates_that_are_nobodys_own(spark)
     assert not {new for _, new in mapping} & {*addresses, *names}
 
 
+def test_a_person_whom_one_document_introduces_has_one_surrogate_in_all(spark):
+    people = [prose(seed, 3).title().split()[::2] for seed in range(30)]
+    forms = "Mrs. {} {}", "Dr {} {}", "We met {} {} there", "{1}, {0}"
+    texts = [form.format(*person) for person in people for form in forms]
+    strangers = [f"{people[0][1]} is a town", f"{people[0][0]} {people[1][1]}"]
+    rows = records(pii.pseudonymize(documents(spark, list(enumerate(texts + strangers))), KEY).orderBy("doc_id"))
+    stand_ins = [replacements(row) for row in rows[: len(texts) : len(forms)]]
+    assert [row["text"] for row in rows] == [form.format(*person) for person in stand_ins for form in forms] + strangers
+    assert len({name for person in people + stand_ins for name in person}) == 4 * len(people)
+    assert all(given.endswith("a") or entities._GENDERS[given.lower()] == "female" for given, _ in stand_ins)
+
+
+def test_a_format_is_given_up_only_when_its_values_are_used_up(spark):
+    form = [f"{a}@{b}.example" for a in "aeiou" for b in "aeiou"]
+    rows = records(pii.pseudonymize(documents(spark, list(enumerate(form[:15]))), KEY))
+    stand_ins = {row["text"] for row in rows}
+    assert len(stand_ins) == 15
+    assert stand_ins & set(form) == set(form[15:])
+
+
+def test_the_mapping_is_that_of_drawing_one_attempt_after_another(spark):
+    addresses = sorted(f"{a}{b}@a.example" for a in "bcdfghklmn" for b in "0123456789")
+    pending, taken, expected = addresses, set(addresses), {}
+    for attempt in range(entities.SAME_FORM_ATTEMPTS):
+        for address in pending:
+            if (drawn := entities.surrogate(KEY.encode(), "email", address, attempt)) not in taken:
+                expected[address] = drawn
+                taken.add(drawn)
+        pending = [address for address in pending if address not in expected]
+    found = rows_of(pii.pseudonymize(documents(spark, list(enumerate(addresses))), KEY)["doc_id", "text"])
+    assert {addresses[doc_id]: text for doc_id, text in found} == expected
+
+
+def test_addresses_in_any_script_and_of_the_new_kind_stay_such():
+    chinese = entities.surrogate(b"k", "email", "用户@例子.中国", 0)
+    assert re.fullmatch(r"[\u4e00-\u9fff]{2}@[\u4e00-\u9fff]{2}\.中国", chinese)
+    [mention] = entities.mentions("2001:0db8:0:0:0:0:0:17")
+    assert re.fullmatch(r"\w{4}:\w{3}::\w{2}", entities.surrogate(b"k", mention.kind, mention.value, 0))
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 50_000)
     rows = [(None, "no one"), (1, None), (2, ""), *[(3, "a@b.example")] * 2, (4, f"{long_text} a@b.example")]

@@ -1,16 +1,19 @@
 """Find personal data in one text, and invent a stand-in of the same form for it."""
 
 import hmac
+import ipaddress
+import math
 import random
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
-from itertools import zip_longest
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
-# From this attempt on a surrogate grows, since every value of the original's exact form may be taken.
-SAME_FORM_ATTEMPTS = 6
+# From these attempts on a surrogate grows. Only an entity whose form has no value left gets as far as the first.
+SAME_FORM_ATTEMPTS = 64
+SAME_LENGTH_NAME_ATTEMPTS = 6
 # Up to this attempt a given name is a real one; after that it is made of syllables.
 LISTED_NAME_ATTEMPTS = 2
 
@@ -64,6 +67,8 @@ TITLES = {
     "male": "Mr Herr Herrn Monsieur Señor Sr Господин Κύριος",
     "given": "Dr Prof",
 }
+# Words inside a name that stay as they are.
+PARTICLES = "al bin da de del della den der di du el ibn la le ten ter van von zu"
 
 _GENDERS = {
     name: gender
@@ -72,16 +77,23 @@ _GENDERS = {
     for name in names.split()
 }
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
-_NAME = r"[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я][^\W\d_]+(?:-[^\W\d_]+)?"
+_CAPITAL = "[A-ZÀ-ÖØ-ÞΆΈ-ΫЀ-Я]"
+_NAME = rf"{_CAPITAL}[^\W\d_]+(?:-[^\W\d_]+)?"
+_PART = rf"(?:{_NAME}|(?:{_CAPITAL}\.){{1,3}})"
 _AFTER_TITLE = "|".join(rf"(?<=\b{title}\.)" for title in _TITLE_GENDERS)
-_NAME_RUN = re.compile(rf"(?<![\w-]){_NAME}(?:(?:\.(?:{_AFTER_TITLE}))? {_NAME})+")
+_PARTICLES = rf"(?:(?:{PARTICLES.replace(' ', '|')}) ){{0,2}}"
+_NAME_RUN = re.compile(rf"(?<![\w-]){_PART}(?:(?:\.(?:{_AFTER_TITLE})|,)? {_PARTICLES}{_PART})+")
 _NAME_WORD = re.compile(rf"(?<![\w-]){_NAME}")
+_WITH_INITIALS = re.compile(rf"(?<![\w-])((?:{_CAPITAL}\. ?){{1,3}}{_PARTICLES})?({_NAME})")
+# The parts of an IPv4 address by their width, short of those for multicast.
+_OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
 _DIGIT = re.compile(r"\d")
 # In order of precedence. The entity is group 1; a telephone number keeps its country code.
 _PATTERNS = {
     "email": re.compile(r"(?<![\w.%+-])[.%+-]*+(\w[\w.%+-]*+@[\w-]++(?:\.[\w-]++)+)"),
     "iban": re.compile(r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
     "ip": re.compile(r"(?<!\w)(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.\d)"),
+    "ipv6": re.compile(r"(?i)(?<![\w:])([0-9a-f]{4}(?::{1,2}[0-9a-f]{1,4}){1,7})(?!\w|:\w)"),
     "card": re.compile(r"(?<![\w+])(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?!\w)"),
     "ssn": re.compile(r"(?<![\w+-])(\d{3}-\d{2}-\d{4})(?![\w-])"),
     "phone": re.compile(
@@ -90,6 +102,8 @@ _PATTERNS = {
     ),
 }
 NAME_KINDS = ("female", "male", "given", "family")
+# Two neighbouring words of a name, and two that are one if any document says so.
+KNOWN_PAIR, POSSIBLE_PAIR = "known pair", "possible pair"
 
 
 class Mention(NamedTuple):
@@ -101,17 +115,26 @@ class Mention(NamedTuple):
     value: str
 
 
-def mentions(text: str) -> list[Mention]:
-    """The personal data in a text, in order and without overlaps."""
-    found = []
-    has_digits = _DIGIT.search(text) is not None
-    for kind, pattern in _PATTERNS.items():
-        if "@" in text if kind == "email" else has_digits:
-            places = [(match.span(1), _canonical(kind, match[1])) for match in pattern.finditer(text)]
-            valid = [Mention(*span, kind, value) for span, value in places if _is_plausible(kind, value)]
-            text = replaced(text, valid, ["\0" * (mention.end - mention.start) for mention in valid])
-            found += valid
-    return sorted([*found, *_names(text)])
+def evidence(text: str) -> set[tuple[str, str]]:
+    """Kind and value of the entities that a text reveals by itself, and of its known and possible pairs."""
+    found, rest = _patterned(text)
+    return {(mention.kind, mention.value) for mention in found}.union(_name_evidence(rest))
+
+
+def mentions(text: str, names: Mapping[str, str] | None = None) -> list[Mention]:
+    """The personal data in a text, in order and without overlaps.
+
+    `names` gives the kind of every word that is a name; by default, of those that the text itself reveals.
+    """
+    found, rest = _patterned(text)
+    if names is None:
+        names = {value: kind for kind, value in _name_evidence(rest) if kind in NAME_KINDS}
+    for match in _WITH_INITIALS.finditer(rest) if names else ():
+        if (value := match[2].lower()) in names:
+            initials = [at for at in range(*match.span(1)) if rest[at].isupper()]
+            found += [Mention(at, at + 1, "initial", rest[at].lower()) for at in initials]
+            found.append(Mention(*match.span(2), names[value], value))
+    return sorted(found)
 
 
 def replaced(text: str, places: list[Mention], replacements: list[str]) -> str:
@@ -126,33 +149,38 @@ def replaced(text: str, places: list[Mention], replacements: list[str]) -> str:
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The canonical stand-in for an entity; without the key it says nothing about the original but its form."""
     draw = random.Random(hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), "sha256"))
-    extra = max(attempt - SAME_FORM_ATTEMPTS + 1, 0)
     if kind in NAME_KINDS:
-        return _name(draw, kind, value, attempt, extra)
-    if kind == "email":
-        address, _, suffix = value.rpartition(".")
-        return _alike(draw, "a" * extra + address) + "." + suffix
-    if kind == "ip":
-        if extra:
-            return "2001:db8:" + ":".join(f"{draw.getrandbits(16):x}" for _ in range(6))
-        same_width = {1: (1, 9), 2: (10, 99), 3: (100, 223)}
-        return ".".join(str(draw.randint(*same_width[len(octet)])) for octet in value.split("."))
-    if kind == "iban":
-        account = _alike(draw, value[4:] + "0" * extra)
-        return f"{value[:2]}{98 - _iban_remainder(value[:2] + '00' + account):02}{account}".lower()
-    digits = _alike(draw, value + "0" * extra)
-    if kind == "card":
-        body = value[0] + digits[1:-1]
-        return body + str((_luhn_remainder(value) - _luhn_remainder(body + "0")) % 10)
-    return digits
+        return _name(draw, kind, value, attempt, max(attempt - SAME_LENGTH_NAME_ATTEMPTS + 1, 0))
+    if kind == "initial":
+        return draw.choice(_alphabet(value).replace(value, ""))
+    if attempt >= SAME_FORM_ATTEMPTS:
+        value = _grown(kind, value, attempt - SAME_FORM_ATTEMPTS + 1)
+    return _with_checksum(kind, value, [draw.choice(options) for options in _choices(kind, value)])
+
+
+def form_of(kind: str, value: str) -> tuple[str | None, int | None]:
+    """The first value of an entity's form and how many it has; nothing for a name, or a form too large to fill up."""
+    sizes = list(map(len, _choices(kind, value)))
+    if kind in NAME_KINDS or sum(map(math.log2, sizes)) > 60:
+        return None, None
+    return value_of_form(kind, value, 0), math.prod(sizes)
+
+
+def value_of_form(kind: str, value: str, number: int) -> str:
+    """The value with a number, from 0, among all that have the form of the given one."""
+    parts = []
+    for options in _choices(kind, value):
+        number, chosen = divmod(number, len(options))
+        parts.append(options[chosen])
+    return _with_checksum(kind, value, parts)
 
 
 def spelled_like(original: str, kind: str, stand_in: str) -> str:
     """A canonical stand-in with the case, digits and separators of one mention of the original."""
     if kind in NAME_KINDS:
         return stand_in.upper() if original.isupper() else stand_in.title()
-    if kind == "ip":
-        return stand_in
+    if kind in ("ip", "ipv6"):
+        return stand_in.upper() if original.isupper() else stand_in
     if kind == "email":
         pairs = zip_longest(stand_in, original[: len(stand_in)], fillvalue="")
         return "".join(new.upper() if old.isupper() else new for new, old in pairs)
@@ -160,7 +188,25 @@ def spelled_like(original: str, kind: str, stand_in: str) -> str:
     return "".join(_in_digits_of(old, next(letters)) if old.isalnum() else old for old in original) + "".join(letters)
 
 
-def _canonical(kind: str, mention: str) -> str:
+def _patterned(text: str) -> tuple[list[Mention], str]:
+    """The entities that have a fixed pattern, and the text with their places blanked."""
+    found = []
+    has_digits = _DIGIT.search(text) is not None
+    for kind, pattern in _PATTERNS.items():
+        if "@" in text if kind == "email" else has_digits:
+            places = [(match.span(1), _canonical(kind, match[1])) for match in pattern.finditer(text)]
+            valid = [Mention(*span, kind, value) for span, value in places if value and _is_plausible(kind, value)]
+            text = replaced(text, valid, ["\0" * (mention.end - mention.start) for mention in valid])
+            found += valid
+    return found, text
+
+
+def _canonical(kind: str, mention: str) -> str | None:
+    if kind == "ipv6":
+        try:
+            return ipaddress.IPv6Address(mention).compressed
+        except ValueError:
+            return None
     if kind == "email":
         return mention.lower()
     if kind == "ip":
@@ -179,23 +225,33 @@ def _is_plausible(kind: str, value: str) -> bool:
     return kind != "phone" or len(value) >= 7
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Names that follow a title or begin with a known given name, and every other mention of their parts."""
-    kinds: dict[str, str] = {}
+def _name_evidence(text: str) -> Iterator[tuple[str, str]]:
+    """Reads the runs of capitalized words. From a title or a listed given name on, they are a name."""
     for run in _NAME_RUN.findall(text):
-        words = [word.rstrip(".") for word in run.split()]
-        for at, word in enumerate(words[:-1]):
-            following = [name.lower() for name in words[at + 1 : at + 3] if name not in _TITLE_GENDERS]
-            if word in _TITLE_GENDERS and words[at + 1] not in _TITLE_GENDERS:
-                if len(following) == 2:
-                    kinds.setdefault(following[0], _GENDERS.get(following[0], _TITLE_GENDERS[word]))
-                kinds.setdefault(following[-1], _GENDERS.get(following[-1], "family"))
-            elif word.lower() in _GENDERS and words[at + 1] not in _TITLE_GENDERS:
-                kinds.setdefault(word.lower(), _GENDERS[word.lower()])
-                kinds.setdefault(following[0], _GENDERS.get(following[0], "family"))
-    for match in _NAME_WORD.finditer(text) if kinds else ():
-        if (value := match[0].lower()) in kinds:
-            yield Mention(*match.span(), kinds[value], value)
+        clauses = [_NAME_WORD.findall(clause) for clause in run.split(",")]
+        # A comma may stand between a family name and a given one.
+        pairs = [(after[0], before[-1]) for before, after in pairwise(clauses) if before and after]
+        for words in clauses:
+            pairs += pairwise(words)
+            for gender, name in _persons(words):
+                kinds = [gender, *["given"] * (len(name) - 2), "family"][-len(name) :]
+                yield from ((_GENDERS.get(word, kind), word) for word, kind in zip(name, kinds, strict=True))
+                yield from ((KNOWN_PAIR, " ".join(pair)) for pair in pairwise(name))
+        yield from ((POSSIBLE_PAIR, " ".join(pair).lower()) for pair in pairs)
+
+
+def _persons(words: list[str]) -> list[tuple[str | None, list[str]]]:
+    """The gender of each name's title, None if it has none, and its words in lower case."""
+    persons: list[tuple[str | None, list[str]]] = []
+    for word in words:
+        if word in _TITLE_GENDERS:
+            before = persons.pop()[0] if persons and not persons[-1][1] else "given"
+            persons.append((_TITLE_GENDERS[word] if before == "given" else before, []))
+        elif persons:
+            persons[-1][1].append(word.lower())
+        elif word.lower() in _GENDERS:
+            persons.append((None, [word.lower()]))
+    return [(gender, name) for gender, name in persons if len(name) > (gender is None)]
 
 
 def _name(draw: random.Random, kind: str, value: str, attempt: int, extra: int) -> str:
@@ -216,21 +272,52 @@ def _name(draw: random.Random, kind: str, value: str, attempt: int, extra: int)
 
 
 def _script_of(letter: str) -> Script:
-    return SCRIPTS.get(unicodedata.name(letter, "").partition(" ")[0], SCRIPTS["LATIN"])
+    return SCRIPTS.get(_family_of(letter)[0], SCRIPTS["LATIN"])
+
+
+def _choices(kind: str, value: str) -> list[Sequence]:
+    """What may stand in each place of a value's form."""
+    if ":" in value:
+        return [letter if letter in ":0" else string.hexdigits[1:16] for letter in value]
+    if kind == "ip":
+        return [part if part == "." else _OCTETS[len(part)] for part in re.split(r"(\.)", value)]
+    # A suffix, a country or a card's network stays, and check digits are worked out afterwards.
+    free = {"email": range(value.rfind(".")), "iban": range(4, len(value)), "card": range(1, len(value) - 1)}
+    return [_alphabet(letter) if kind not in free or at in free[kind] else letter for at, letter in enumerate(value)]
 
 
-def _alike(draw: random.Random, value: str) -> str:
-    """A random digit for each digit, and a letter of the same script and sound for each letter."""
+def _with_checksum(kind: str, original: str, parts: Sequence) -> str:
+    drawn = "".join(map(str, parts))
+    if kind == "iban":
+        return f"{drawn[:2]}{98 - _iban_remainder(drawn[:2] + '00' + drawn[4:]):02}{drawn[4:]}"
+    if kind == "card":
+        return drawn[:-1] + str((_luhn_remainder(original) - _luhn_remainder(drawn[:-1] + "0")) % 10)
+    return drawn
 
-    def another(letter: str) -> str:
-        if letter.isdecimal():
-            return _in_digits_of(letter, draw.choice(string.digits))
-        if not letter.isalpha():
-            return letter
-        script = _script_of(letter)
-        return draw.choice(script.vowels if letter in script.vowels else script.consonants)
 
-    return "".join(map(another, value))
+def _grown(kind: str, value: str, extra: int) -> str:
+    """A value of the next larger form."""
+    if kind == "ip":
+        return ":".join(["ffff"] * 8)
+    return "a" * extra + value if kind == "email" else value + "0" * extra
+
+
+def _alphabet(letter: str) -> str:
+    """What may stand for a character: a digit for a digit, and a letter of the same script and sound for a letter."""
+    if letter.isdecimal():
+        return "".join(_in_digits_of(letter, digit) for digit in string.digits)
+    if not letter.isalpha():
+        return letter
+    family = _family_of(letter)
+    if script := SCRIPTS.get(family[0]):
+        return script.vowels if letter in script.vowels else script.consonants
+    # Of any other script, the letters that stand near this one in Unicode.
+    block = ord(letter) // 256 * 256
+    return "".join(other for other in map(chr, range(block, block + 256)) if _family_of(other) == family)
+
+
+def _family_of(letter: str) -> tuple[str, str]:
+    return unicodedata.name(letter, "").partition(" ")[0], unicodedata.category(letter)
 
 
 def _in_digits_of(old: str, new: str) -> str:

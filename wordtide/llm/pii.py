@@ -2,22 +2,33 @@
 
 Names keep their gender and script, and numbers and addresses their format. An entity has one surrogate
 throughout the corpus, however it is spelled. No two entities share one, and none is a real entity of
-the corpus. Tasks derive surrogates from the key alone, so only the few that collided are ever joined
-back to the documents.
+the corpus. What is a name, and of which kind, is settled for the whole corpus, so a person who has a title
+in one document is also known in the others. Tasks derive most surrogates from the key alone; only names
+and the few others that collided are joined back to the documents.
 """
 
-from collections.abc import Iterator
-from itertools import count
+import hmac
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wordtide.llm import entities
 from wordtide.llm.arrays import chunks
 from wordtide.llm.corpus import row_key, settle, text_of
+from wordtide.llm.prefix_sums import with_prefix_sums
+
+# A form with no more than so many values for each of its entities is too crowded to draw from at random.
+CROWDED_VALUES = 4
+ROWS_PER_BATCH = 1 << 14
 
 _ENTITY = ["kind", "value"]
+_FORM = ["kind", "form"]
+_CLAIM = ["space", "surrogate"]
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _RESULT = "doc_id long, text string, n_replaced long, replaced array<struct<kind:string,start:long,end:long>>"
 
@@ -25,8 +36,10 @@ _RESULT = "doc_id long, text string, n_replaced long, replaced array<struct<kind
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Per row: `doc_id`, the new `text`, and the kind and place in it of everything `replaced`.
 
-    Covers e-mail and IP addresses, telephone, card, account and social security numbers, and names
-    that follow a title or begin with a known given name. Offsets count code points, end exclusive.
+    Covers e-mail and IP addresses, telephone, card, account and social security numbers, and names with
+    their initials. A name is known if, in any document, it follows a title or begins with a listed given name.
+    Offsets count code points, end exclusive. A surrogate is longer than its original's format only if no value
+    of that format is left.
 
     A null text stays null, and one without personal data is unchanged. Texts of any length are read
     whole. Repeated rows and null ids are rewritten one by one. Of entities that want the same surrogate
@@ -41,51 +54,122 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         text_of().alias("text"),
         F.col("text").isNull().alias("is_null"),
     )
-    found = texts.select("row_key", "text").mapInArrow(_detect, "row_key string, kind string, value string")
-    found = settle(found, "found")
-    retried = found.join(_retries(found.select(*_ENTITY).distinct(), secret), _ENTITY).groupBy("row_key")
-    retried = settle(retried.agg(F.collect_set(F.struct(*_ENTITY, "attempt")).alias("retries")), "retried")
-    return texts.join(retried, "row_key", "left").mapInArrow(lambda batches: _rewrite(batches, secret), _RESULT)
+    evidence = texts.select("row_key", "text").mapInArrow(_detect, "row_key string, kind string, value string")
+    found = settle(_entities_by_row(settle(evidence, "evidence")), "found")
+    known = found.join(_settled_surrogates(found.select(*_ENTITY).distinct(), secret), _ENTITY).groupBy("row_key")
+    known = settle(known.agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("known")), "known")
+    return texts.join(known, "row_key", "left").mapInArrow(lambda batches: _rewrite(batches, secret), _RESULT)
 
 
 def corpus_key(docs: DataFrame) -> str:
-    """A key for when none is managed: the same for the same texts, and unknown to anyone without all of them."""
+    """A key for when none is managed: the same for the same texts, and unknown to anyone without all of them.
+
+    Adding or changing one document changes it, and with it all surrogates.
+    """
     halves = [F.sum(F.xxhash64(F.lit(half), "text").cast("decimal(38,0)")) for half in range(2)]
     return ":".join(map(str, docs.agg(*halves).first()))
 
 
-def _retries(real: DataFrame, secret: bytes) -> DataFrame:
-    """The entities whose first surrogate is not free, with the `attempt` that is.
+def _entities_by_row(evidence: DataFrame) -> DataFrame:
+    """`row_key`, `kind` and `value`. A name has the kind that most documents give it, and a gender if any does."""
+    kind = F.col("kind")
+    known_pairs = settle(evidence.where(kind == entities.KNOWN_PAIR).select("value").distinct(), "pairs")
+    confirmed = evidence.where(kind == entities.POSSIBLE_PAIR).join(known_pairs, "value", "semi")
+    stated = evidence.where(_is_name())
+    names = stated.select("row_key", "value").union(confirmed.select("row_key", F.explode(F.split("value", " "))))
+    votes = stated.groupBy(*_ENTITY).count()
+    kinds = votes.groupBy("value").agg(F.max_by("kind", F.struct(kind != "given", "count", "kind")).alias("kind"))
+    patterned = evidence.where(~_is_name() & ~kind.isin(entities.KNOWN_PAIR, entities.POSSIBLE_PAIR))
+    return patterned.unionByName(names.join(settle(kinds, "kinds"), "value"))
+
+
+def _settled_surrogates(real: DataFrame, secret: bytes) -> DataFrame:
+    """The `surrogate` of every name, and of every other entity that does not get the first that it draws.
 
     In each step the unsettled entities claim their next surrogate. A claim wins unless the value is real,
     was won before, or is claimed by a lesser entity.
     """
-    space = F.when(F.col("kind").isin(*entities.NAME_KINDS), "name").otherwise(F.col("kind")).alias("space")
-    pending = settle(real, "entities")
-    claims = pending.select(space, F.col("value").alias("surrogate"), F.lit(-1).alias("attempt"), *_ENTITY)
-    for attempt in count():
-        proposed = _proposals(pending, secret, attempt).select(space, "surrogate", F.lit(attempt), *_ENTITY)
-        rivals = claims.union(proposed).groupBy("space", "surrogate")
-        best = rivals.agg(F.min(F.struct("attempt", *_ENTITY)).alias("best"))
-        claims = settle(best.select("space", "surrogate", "best.*"), "claims")
-        pending = settle(pending.join(claims.where(F.col("attempt") == attempt), _ENTITY, "anti"), "unsettled")
-        if pending.isEmpty():
-            return claims.where(F.col("attempt") > 0).select(*_ENTITY, "attempt")
 
+    def describe(kind: str, value: str) -> Iterator[tuple]:
+        yield kind, value, *entities.form_of(kind, value), _draw(secret, value)
+
+    def propose(kind: str, value: str, attempt: int) -> Iterator[tuple]:
+        yield kind, value, attempt, entities.surrogate(secret, kind, value, attempt)
+
+    formed = settle(_mapped(real, describe, "kind string, value string, form string, size long, draw binary"), "forms")
+    taken = formed.select(_space(), F.col("value").alias("surrogate"))
+    allotted = settle(_allotted(formed, taken, secret), "allotted")
+    settled = allotted.where(F.col("surrogate").isNotNull())
+    first_attempt = F.when(F.col("is_crowded"), entities.SAME_FORM_ATTEMPTS).otherwise(0).alias("attempt")
+    pending = formed.join(allotted.withColumn("is_crowded", F.lit(True)), _ENTITY, "left")
+    pending = pending.where(F.col("surrogate").isNull()).select(*_ENTITY, first_attempt)
+    taken = taken.union(settled.select(_space(), "surrogate"))
+    while True:
+        claims = _mapped(pending, propose, "kind string, value string, attempt int, surrogate string")
+        claims = settle(claims.select("*", _space()), "claims")
+        if claims.isEmpty():
+            return settle(settled, "surrogates")
+        rivals = claims.join(taken.join(claims, _CLAIM, "semi"), _CLAIM, "anti").groupBy(*_CLAIM)
+        best = rivals.agg(F.min(F.struct(*_ENTITY, "attempt")).alias("best"))
+        won = settle(best.select(*_CLAIM, "best.*"), "won")
+        taken = taken.union(won.select(*_CLAIM))
+        settled = settled.union(won.where(_is_name() | (F.col("attempt") > 0)).select(*_ENTITY, "surrogate"))
+        pending = claims.join(won, _ENTITY, "anti").select(*_ENTITY, (F.col("attempt") + 1).alias("attempt"))
+
+
+def _allotted(formed: DataFrame, taken: DataFrame, secret: bytes) -> DataFrame:
+    """The entities of crowded forms, each with a `surrogate` for as long as the form has free values.
+
+    These are listed, and matched with the entities by rank in a keyed order.
+    """
+
+    def list_values(kind: str, form: str, size: int, start: int) -> Iterator[tuple]:
+        for number in range(start, min(start + ROWS_PER_BATCH, size)):
+            value = entities.value_of_form(kind, form, number)
+            yield kind, form, value, _draw(secret, value)
+
+    counted = formed.groupBy(*_FORM, "size").count()
+    crowded = settle(counted.where(F.col("size") <= CROWDED_VALUES * F.col("count")).drop("count"), "crowded")
+    members = formed.join(crowded, _FORM, "semi")
+    if crowded.isEmpty():
+        return members.limit(0).select(*_ENTITY, F.lit("").alias("surrogate"))
+    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(ROWS_PER_BATCH))).alias("start")
+    pieces = crowded.select("*", start).repartition(formed.sparkSession.sparkContext.defaultParallelism)
+    values = _mapped(pieces, list_values, "kind string, form string, surrogate string, draw binary")
+    free = settle(values.select("*", _space()).join(taken, _CLAIM, "anti"), "free")
+    wanting, offered = (with_prefix_sums(side, _FORM, ["draw"], rank=F.lit(1)) for side in (members, free))
+    return wanting.join(offered, [*_FORM, "rank"], "left").select(*_ENTITY, "surrogate")
+
+
+def _is_name() -> Column:
+    return F.col("kind").isin(*entities.NAME_KINDS)
+
+
+def _space() -> Column:
+    """Among what a surrogate must be distinct."""
+    return F.when(_is_name(), "name").otherwise(F.col("kind")).alias("space")
+
+
+def _draw(secret: bytes, value: str) -> bytes:
+    return hmac.digest(secret, value.encode(), "sha256")[:16]
+
+
+def _mapped(rows: DataFrame, expand: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """The rows that `expand` makes from the values of each given one."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
-def _proposals(pending: DataFrame, secret: bytes, attempt: int) -> DataFrame:
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            surrogates = [entities.surrogate(secret, row["kind"], row["value"], attempt) for row in batch.to_pylist()]
-            yield batch.append_column("surrogate", pa.array(surrogates, pa.string()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (new for batch in batches for row in batch.to_pylist() for new in expand(**row))
+        while some := list(islice(made, ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema)
 
-    return pending.select(*_ENTITY).mapInArrow(propose, "kind string, value string, surrogate string")
+    return rows.mapInArrow(run, columns)
 
 
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         rows = zip(chunk["row_key"].to_pylist(), chunk["text"].to_pylist(), strict=True)
-        found = {(key, mention.kind, mention.value) for key, text in rows for mention in entities.mentions(text)}
+        found = {(key, *piece) for key, text in rows for piece in entities.evidence(text)}
         if found:
             yield pa.record_batch([pa.array(column) for column in zip(*found, strict=True)], ["row_key", *_ENTITY])
 
@@ -93,9 +177,9 @@ def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rewrite(batches: Iterator[pa.RecordBatch], secret: bytes) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts, spans = [], []
-        for row in chunk.select(["text", "is_null", "retries"]).to_pylist():
-            attempts = {(retry["kind"], retry["value"]): retry["attempt"] for retry in row["retries"] or ()}
-            text, places = _rewritten(row["text"], secret, attempts)
+        for row in chunk.select(["text", "is_null", "known"]).to_pylist():
+            known = {(entity["kind"], entity["value"]): entity["surrogate"] for entity in row["known"] or ()}
+            text, places = _rewritten(row["text"], secret, known)
             texts.append(None if row["is_null"] else text)
             spans.append(places)
         yield pa.record_batch({
@@ -106,11 +190,11 @@ def _rewrite(batches: Iterator[pa.RecordBatch], secret: bytes) -> Iterator[pa.Re
         })
 
 
-def _rewritten(text: str, secret: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str, list[tuple]]:
-    mentions = entities.mentions(text)
+def _rewritten(text: str, secret: bytes, known: dict[tuple[str, str], str]) -> tuple[str, list[tuple]]:
+    mentions = entities.mentions(text, {value: kind for kind, value in known if kind in entities.NAME_KINDS})
     replacements, places, shift = [], [], 0
     for start, end, kind, value in mentions:
-        stand_in = entities.surrogate(secret, kind, value, attempts.get((kind, value), 0))
+        stand_in = known.get((kind, value)) or entities.surrogate(secret, kind, value, 0)
         replacements.append(entities.spelled_like(text[start:end], kind, stand_in))
         places.append((kind, start + shift, start + shift + len(replacements[-1])))
         shift += len(replacements[-1]) - (end - start)

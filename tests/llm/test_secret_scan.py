@@ -69,6 +69,17 @@ def test_the_network_adds_nothing_that_a_rule_covers(spark, detector):
     ]
 
 
+def test_the_network_scans_odd_rows(spark, detector):
+    key = finding(2)[1]
+    short, long = f"{prose(1, 6)} {key} {prose(2, 6)}", f"{prose(3, 50_000)} {key} {prose(2, 6)}"
+    rows = [(None, short), (1, None), (2, ""), (3, short), (3, short), (4, long)]
+    summary = secret_scan.summarize(secret_scan.scan(with_clashes(documents(spark, rows)), detector))
+    assert rows_of(summary["doc_id", "spans"]) == [
+        (doc_id, f"learned:{text.index(key)}:{text.index(key) + len(key)}" if text else "") for doc_id, text in rows
+    ]
+    assert secret_scan.scan(documents(spark, []), detector).collect() == []
+
+
 def test_chances_are_calibrated_and_recall_lowers_the_threshold_when_labels_disagree(spark):
     draw = random.Random(1)
     noisy = [(*finding(seed)[:3], draw.random() < (0.9 if seed % 2 == 0 else 0.2)) for seed in range(4_000)]

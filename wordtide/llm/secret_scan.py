@@ -22,9 +22,9 @@ from wordtide.llm.char_network import CONTEXT_CHARS, Example
 from wordtide.llm.corpus import text_of
 from wordtide.llm.logistic import logistic_fit, sigmoid
 
-# Bounds on what training collects: findings of each label, and the length of one.
+# Default bounds on what training collects: findings of each label, and the length of one.
 MAX_FINDINGS = 10_000
-MAX_FINDING_CHARS = 1_024
+MAX_FINDING_CHARS = 4_096
 MIN_RECALL = 0.98
 TRAINING_STEPS = 800
 
@@ -59,15 +59,20 @@ class Detector(NamedTuple):
 
 
 def fit(
-    findings: DataFrame, min_recall: float = MIN_RECALL, max_findings: int = MAX_FINDINGS, steps: int = TRAINING_STEPS
+    findings: DataFrame,
+    min_recall: float = MIN_RECALL,
+    max_findings: int = MAX_FINDINGS,
+    max_chars: int = MAX_FINDING_CHARS,
+    steps: int = TRAINING_STEPS,
 ) -> Detector | None:
     """Learn from rows of `before`, `candidate`, `after` and `is_secret`; None unless both labels occur.
 
     A seeded sample of at most `max_findings` distinct findings of each label is used, a quarter of its
-    candidates for calibration only. A null context is empty, and rows without a candidate or a label are
-    skipped. Each threshold is 0.5, or as much lower as an expected recall of `min_recall` takes.
+    candidates for calibration only. So that it has a bounded size, it is drawn from the candidates of up to
+    `max_chars` characters; `scan` has no such bound. A null context is empty, and rows without a candidate or
+    a label are skipped. Each threshold is 0.5, or as much lower as an expected recall of `min_recall` takes.
     """
-    usable = findings.where(F.length("candidate").between(1, MAX_FINDING_CHARS)).select(
+    usable = findings.where(F.length("candidate").between(1, max_chars)).select(
         F.right(text_of("before"), F.lit(CONTEXT_CHARS)).alias("before"),
         text_of("candidate").alias("candidate"),
         F.left(text_of("after"), F.lit(CONTEXT_CHARS)).alias("after"),

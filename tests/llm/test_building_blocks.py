@@ -37,7 +37,10 @@ def test_chunks_hold_every_row_once_and_are_bounded():
     assert all(sum(map(len, chunk[1:])) <= 1_000 for chunk in cut)
 
 
-def test_equal_keys_meet_in_one_bucket_however_many_buckets_there_are(spark):
+@pytest.mark.parametrize("fan_out", [postings.FAN_OUT, 3])
+def test_equal_keys_meet_in_one_bucket_however_many_buckets_there_are(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(postings, "FAN_OUT", fan_out)
+    monkeypatch.setattr(postings, "BUCKET_POSTINGS", 30)
     n_buckets = postings.bucket_count(spark, 1_000, bucket_postings=30)
 
     def post(batches):
@@ -48,10 +51,15 @@ def test_equal_keys_meet_in_one_bucket_however_many_buckets_there_are(spark):
 
     packed = spark.range(0, 1_000, numPartitions=3).mapInArrow(post, "bucket int, keys array<long>")
     assert n_buckets >= 1_000 / 30
-    counted = postings.by_bucket(packed, count, "key long, n long")
+    counted = postings.by_bucket(packed, n_buckets, count, "key long, n long")
     assert rows_of(counted) == sorted(Counter(number % 300 for number in range(1_000)).items())
 
 
+def test_a_chunk_fills_its_rows_even_for_millions_of_buckets():
+    keys = np.arange(postings.CHUNK_BYTES // 7)
+    assert len(keys) / len(postings.pack(10_000_000, keys)) > 100
+
+
 def test_prefix_sums_of_a_key_with_most_rows(spark):
     rows = [("hot" if at % 5 else None, at, at % 7) for at in range(400)]
     summed = with_prefix_sums(small(spark, "key string, at long, n long", rows), ["key"], ["at"], total=F.col("n"))

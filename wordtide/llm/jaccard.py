@@ -193,7 +193,7 @@ def _shared_tokens(texts: DataFrame, summaries: DataFrame, width: int, hot_docum
     # A recomputed task must cut the same chunks, even if its input comes in another order.
     texts = texts.sortWithinPartitions("doc_id")
     packed = texts.mapInArrow(post, "bucket int, keys array<long>, doc_ids array<long>")
-    tokens = postings.by_bucket(packed, _merge_shingles, _TOKENS)
+    tokens = postings.by_bucket(packed, n_buckets, _merge_shingles, _TOKENS)
     return tokens.union(texts.mapInArrow(bypass, _TOKENS)) if len(hottest) else tokens
 
 
@@ -235,7 +235,8 @@ def _with_prefixes(tokens: DataFrame, sizes: DataFrame, min_percent: int) -> Dat
     """One row per set that can have a link: its `weights`, its `probes`, and its other `prefixes`.
 
     A token is in the prefix if it and those after it weigh enough to make a link. A probe's `reach` is
-    the size of the largest partner for which they do.
+    the size of the largest partner for which they do. The `signatures` have a bit for every token of each other
+    prefix, so two prefixes whose signatures share no bit share no token.
     """
     size, document = F.col("size"), Window.partitionBy("doc_id")
     merged = tokens.repartition("doc_id").groupBy("doc_id", "token")
@@ -248,20 +249,22 @@ def _with_prefixes(tokens: DataFrame, sizes: DataFrame, min_percent: int) -> Dat
     rows = rows.select("*", F.array(*rests).alias("rest"))
     in_prefix = [100 * F.col("rest")[n] >= min_percent * size for n in range(len(rests))]
     reach = quotient((100 + min_percent) * F.col("rest")[0], min_percent) - size
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("token", F.lit(64)).cast("int"))
     return rows.groupBy("doc_id", "size").agg(
         (F.sum(F.col("weight") * F.log("frequency")) / size).alias("centrality"),
         F.map_from_entries(F.collect_list(F.struct("token", "weight"))).alias("weights"),
         F.collect_list(F.when(in_prefix[0], F.struct("token", reach.alias("reach")))).alias("probes"),
         F.array(*[F.collect_list(F.when(member, F.col("token"))) for member in in_prefix[1:]]).alias("prefixes"),
+        F.array(*[F.bit_or(F.when(member, bit)) for member in in_prefix[1:]]).alias("signatures"),
     )
 
 
 def _probes(index: ShingleIndex) -> DataFrame:
-    return index.sets.select("doc_id", "size", "centrality", F.inline("probes"))
+    return index.sets.select("doc_id", "size", "centrality", "signatures", F.inline("probes"))
 
 
 def _pairs_with_centres(probes: DataFrame) -> DataFrame:
-    best = F.max(F.struct("centrality", "doc_id", "size", "reach"))
+    best = F.max(F.struct("centrality", "doc_id", "size", "reach", "signatures"))
     # Spark splits a hot key of a join only if neither side comes straight from an aggregation.
     centres = settle(probes.groupBy("token").agg(best.alias("other")), "centres")
     return _within_reach(probes.join(centres, "token"))
@@ -286,7 +289,7 @@ def _pairs_across(probes: DataFrame) -> DataFrame:
     partners = contested.select(
         "token",
         F.pmod(F.xxhash64("doc_id"), "n_tiles").alias("tile"),
-        F.struct("doc_id", "size", "reach", "label").alias("other"),
+        F.struct("doc_id", "size", "reach", "signatures", "label").alias("other"),
     )
     once = (F.col("other.label") == F.col("main_label")) | (F.col("other.label") < F.col("label"))
     return _within_reach(outsiders.join(partners, ["token", "tile"]).where(once))
@@ -294,25 +297,33 @@ def _pairs_across(probes: DataFrame) -> DataFrame:
 
 def _within_reach(met: DataFrame) -> DataFrame:
     fits = (F.col("size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("reach"))
+    for order in range(len(_global_orders()) - 1):
+        fits &= F.col("signatures")[order].bitwiseAND(F.col("other.signatures")[order]) != 0
     ends = F.col("doc_id"), F.col("other.doc_id")
     return met.where(fits & (ends[0] != ends[1])).select(F.least(*ends), F.greatest(*ends)).toDF("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, index: ShingleIndex) -> DataFrame:
     """The candidates that meet in the prefixes of all other orders too, and then prove similar."""
-    for side in "ab":
-        content = F.struct("size", "prefixes", "weights").alias(f"set_{side}")
-        pairs = pairs.join(index.sets.select(F.col("doc_id").alias(side), content), side)
     meets = F.forall(F.zip_with("set_a.prefixes", "set_b.prefixes", lambda x, y: F.arrays_overlap(x, y)), lambda x: x)
+    survivors = _with_sets(_with_sets(pairs, index, "prefixes").where(meets), index, "size", "weights")
     common = F.map_zip_with("set_a.weights", "set_b.weights", lambda _, x, y: F.when(x == y, x).otherwise(0))
     n_shared = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, weight: total + weight)
     # Unlike a projection, a generator keeps the count from being worked out again inside the filter.
-    counted = pairs.where(meets).withColumn("n_shared", F.explode(F.array(n_shared)))
+    counted = survivors.withColumn("n_shared", F.explode(F.array(n_shared)))
     n_union = F.col("set_a.size") + F.col("set_b.size") - F.col("n_shared")
     linked = counted.where(100 * F.col("n_shared") >= index.min_percent * n_union)
     return linked.select("a", "b", "n_shared", (F.col("n_shared") / n_union).alias("jaccard"))
 
 
+def _with_sets(pairs: DataFrame, index: ShingleIndex, *columns: str) -> DataFrame:
+    """`a` and `b` with these columns of their sets, as `set_a` and `set_b`."""
+    pairs = pairs.select("a", "b")
+    for side in "ab":
+        pairs = pairs.join(index.sets.select("doc_id", F.struct(*columns)).toDF(side, f"set_{side}"), side)
+    return pairs
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the ids in a column by their components."""
     joined = rows.join(labels.toDF(column, "component"), column, "left")

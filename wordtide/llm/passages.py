@@ -82,7 +82,7 @@ def _recurrences(texts: DataFrame, width: int) -> DataFrame:
     packed = texts.sortWithinPartitions("doc_id").mapInArrow(
         post, "bucket int, keys array<long>, doc_ids array<long>, marks array<int>"
     )
-    windows = postings.by_bucket(packed, _earlier_windows, "doc_id long, mark int, origin long, start int")
+    windows = postings.by_bucket(packed, n_buckets, _earlier_windows, "doc_id long, mark int, origin long, start int")
 
     in_order = Window.partitionBy("doc_id").orderBy("mark")
     step = F.struct(quotient(F.col("mark"), 2) - F.col("start"), "origin")

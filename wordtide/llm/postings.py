@@ -1,22 +1,26 @@
 """Bring equal fingerprints together when there is one for every word of the corpus.
 
 A row for each would triple the shuffle. Tasks instead send one row of arrays per chunk and bucket,
-and there are always enough buckets for each to fit in memory.
+and there are always enough buckets for each to fit in memory. A chunk could not fill its rows for
+millions of buckets, so postings then travel in steps, each of which tells at most `FAN_OUT` places apart.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordtide.llm.arrays import lists, run_lengths, run_starts, scramble
 
 BUCKET_POSTINGS = 1 << 21
 CHUNK_BYTES = 4 << 20
+FAN_OUT = 1 << 12
 
 
 def bucket_count(spark: SparkSession, n_postings: int, bucket_postings: int = BUCKET_POSTINGS) -> int:
@@ -26,27 +30,20 @@ def bucket_count(spark: SparkSession, n_postings: int, bucket_postings: int = BU
 
 
 def pack(n_buckets: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per `bucket` with an array of its `keys` and of each other column, in their order."""
-    bucket = ((scramble(keys) >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    lengths = run_lengths(starts, len(order))
-    arrays = {name: lists(values[order], lengths) for name, values in {"keys": keys.view(np.int64), **columns}.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **arrays})
+    """One row per `bucket`, or run of buckets, with an array of its `keys` and of each other column, in their order."""
+    return _packed(n_buckets, _strides(n_buckets)[0], keys, **columns)
 
 
-def by_bucket(postings: DataFrame, reduce: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+def by_bucket(postings: DataFrame, n_buckets: int, reduce: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     """Call `reduce` once per bucket of packed postings, with each column as one array."""
-    names = postings.columns[1:]
-
-    def reduce_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in groupby(_cut_at_buckets(batches), lambda piece: piece["bucket"][0].as_py()):
-            held = list(pieces)
-            yield reduce(**{name: np.concatenate([piece[name].flatten() for piece in held]) for name in names})
-
     partitions = _shuffle_partitions(postings.sparkSession)
-    dealt = postings.repartitionById(partitions, F.col("bucket") % partitions)
-    return dealt.sortWithinPartitions("bucket").mapInArrow(reduce_each, schema)
+    for stride, finer in pairwise(_strides(n_buckets)):
+        # A run of buckets need not meet in one task, so it is shared among as many as it would fill.
+        n_shares = math.ceil(partitions * stride / n_buckets)
+        share = F.col("bucket") * n_shares + F.pmod(F.xxhash64(F.col("keys")[0]), F.lit(n_shares))
+        repack = partial(_packed, n_buckets, finer)
+        postings = _gathered(postings, (share % partitions).cast("int"), repack, postings.schema, BUCKET_POSTINGS)
+    return _gathered(postings, F.col("bucket") % partitions, reduce, schema, math.inf)
 
 
 def shared_keys(keys: np.ndarray) -> np.ndarray:
@@ -60,6 +57,47 @@ def shared_keys(keys: np.ndarray) -> np.ndarray:
     return order[shared]
 
 
+def _strides(n_buckets: int) -> list[int]:
+    """How many buckets a row stands for in each step."""
+    strides = [1]
+    while n_buckets > strides[0] * FAN_OUT:
+        strides.insert(0, strides[0] * FAN_OUT)
+    return strides
+
+
+def _packed(n_buckets: int, stride: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    bucket = ((scramble(keys) >> 32) * np.uint64(n_buckets) >> 32) // np.uint64(stride)
+    order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets // stride)), kind="stable")
+    starts = run_starts(bucket[order])
+    lengths = run_lengths(starts, len(order))
+    arrays = {name: lists(values[order], lengths) for name, values in {"keys": keys.view(np.int64), **columns}.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **arrays})
+
+
+def _gathered(
+    postings: DataFrame, task: Column, reduce: Callable[..., pa.RecordBatch], schema: str | StructType, enough: float
+) -> DataFrame:
+    """Send rows to their tasks, and reduce the postings of a bucket whenever there are `enough` or no more."""
+    names = postings.columns[1:]
+
+    def reduced(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return reduce(**{name: np.concatenate([piece[name].flatten() for piece in held]) for name in names})
+
+    def reduce_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in groupby(_cut_at_buckets(batches), lambda piece: piece["bucket"][0].as_py()):
+            held, n_held = [], 0
+            for piece in pieces:
+                if n_held >= enough:
+                    yield reduced(held)
+                    held, n_held = [], 0
+                held.append(piece)
+                n_held += len(piece["keys"].flatten())
+            yield reduced(held)
+
+    dealt = postings.repartitionById(_shuffle_partitions(postings.sparkSession), task)
+    return dealt.sortWithinPartitions("bucket").mapInArrow(reduce_each, schema)
+
+
 def _cut_at_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in pairwise([*run_starts(batch["bucket"].to_numpy()), len(batch)]):

@@ -1,15 +1,18 @@
 """Quality rules count what they say, and the pairwise model ranks held-out documents."""
 
 import random
+import shutil
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import documents, prose, records, sample_rows, sample_texts, with_clashes
-from tests.support import rows_of, sample_data, small
+from tests.support import as_arrow, rows_of, sample_data, small
 from wordtide.llm import jobs, quality_model, quality_rules
+from wordtide.llm.corpus import DOCUMENTS, LABELS
 from wordtide.llm.quality_rules import Rule
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -82,6 +85,16 @@ def test_held_out_documents_are_ranked_and_predicted_well(spark):
     assert np.mean([row["predicted"] == quality for row, quality in held_out]) > 0.97
 
 
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path):
+    labels = sample_rows("labels", "sf0.01")
+    for row in labels:
+        row["quality"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0
+    pq.write_table(as_arrow(LABELS.schema, [tuple(row.values()) for row in labels]), LABELS.path(str(tmp_path)))
+    shutil.copyfile(DOCUMENTS.path(sample_data("sf0.01")), DOCUMENTS.path(str(tmp_path)))
+    given, flipped = (rows_of(jobs.quality_scores(spark, folder)) for folder in (sample_data("sf0.01"), str(tmp_path)))
+    assert flipped == given
+
+
 def test_preferences_alone_teach_an_order_that_is_cut_at_a_quantile(spark):
     texts = {n: prose(n, 100) + "#" * n for n in range(40)}
     described = quality_model.describe(with_clashes(documents(spark, texts)))

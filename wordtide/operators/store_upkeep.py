@@ -46,8 +46,10 @@ def compact(store: CellStore, remove: Remove, span: Span | None = None, correcte
 def upsert_in_increments(store: CellStore, writes: DataFrame, n_increments: int) -> None:
     """Apply a write log as it would come to a new store: the first increment in bulk, the others to the log."""
     for number, increment in enumerate(in_increments(writes, n_increments)):
-        apply = store.put if number else store.load
-        apply(current_cells(increment))
+        if number:
+            store.put(increment)
+        else:
+            store.load(current_cells(increment))
 
 
 def by_minute_written(writes: DataFrame) -> DataFrame:

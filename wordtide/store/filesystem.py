@@ -1,6 +1,7 @@
 """Folders on whatever file system Hadoop reaches: HDFS, an object store or a local disk."""
 
 import copy
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -50,8 +51,13 @@ class Folder:
 
     def numbers(self, column: str) -> list[int]:
         """The values of the sub-folders named `<column>=<integer>`, ascending."""
-        prefix = f"{column}="
-        return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+        if not self.exists():
+            return []
+        # One text for all entries, since asking the JVM for each would take seconds for a year of periods.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(jvm, "java.util.Arrays").deepToString(paths)
+        return sorted(map(int, re.findall(rf"/{column}=(-?\d+)(?=, |]$)", listing)))
 
     def make_temporary(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""

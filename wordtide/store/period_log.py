@@ -18,8 +18,8 @@ PERIOD = "period_start_ms"
 END_OF_TIME_MS = 2**63 - 1
 # Up to so many periods are looked for by name, which unlike a listing does not slow down as a table ages.
 FEW_PERIODS = 4
-# A filter names so many runs of time at most. Beyond that it takes in the shortest gaps between them.
-MAX_RUNS = 64
+# A longer filter is slow to plan, so beyond so many runs of time it takes in the shortest gaps between them.
+MAX_RUNS = 16
 # Parquet keeps the least and greatest value of every page, so a scan of a sorted file skips all but a few.
 PAGE_ROWS = 1024
 SMALL_PAGES = {"parquet.page.row.count.limit": PAGE_ROWS}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import batch_time
 from wordtide.functions.text import split_words
 from wordtide.operators.cells import encode_cells
-from wordtide.operators.words import count_words, refuse_null_values
+from wordtide.operators.words import count_words, refuse_null_values, words
 from wordtide.store.cell_store import CellStore
 from wordtide.store.client import Connect, send_cells
 from wordtide.store.period_log import Span
@@ -66,17 +66,17 @@ class CountJob(StreamJob):
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         # The query's id lasts as long as its checkpoint, and so as long as its trigger ids keep rising.
         writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        now = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
-        counts = count_words(rows, *self.store.owners, "batch_time_ms", split=_words_or_null)
-        counts = counts.withColumn("written_at", now)
-        span = None
+        by, span, earlier = [*self.store.owners, "batch_time_ms"], None, None
+        # Spark cannot cache a trigger's own rows if they come straight from a merge join, but it can a projection.
+        messages = rows.select(*by, F.col("msg_value").cast("string"))
         with ExitStack() as caches:
             if trigger_id > 0:
-                span = Span.of_batches(caches.enter_context(cached(counts)), F.col("batch_time_ms"))
+                span = Span.of_batches(caches.enter_context(cached(messages)), F.col("batch_time_ms"))
                 if span is None:
                     return
-                counts = self._plus_earlier(counts, span, writer, trigger_id)
-            if (self.show or self.connect) and not counts.is_cached:
+                earlier = self._earlier_counts(span, writer, trigger_id)
+            counts = _counts(messages, by, earlier, trigger_id)
+            if self.show or self.connect:
                 caches.enter_context(cached(counts))
             if self.show:
                 self.show(counts)
@@ -88,36 +88,39 @@ class CountJob(StreamJob):
     def result(self) -> DataFrame:
         return self.store.cells()
 
-    def _plus_earlier(self, counts: DataFrame, span: Span, writer: str, trigger_id: int) -> DataFrame:
-        reached = self._reached(writer, trigger_id, span.first)
+    def _earlier_counts(self, span: Span, writer: str, trigger_id: int) -> DataFrame | None:
+        """What this job has stored for the span's batches; None if they are all new.
+
+        The job remembers a time that none of its batches lies after, and asks the store for it once after a start.
+        """
+        reached = self._reached_before.get(trigger_id)
+        if reached is None:
+            reached = self.store.reached_by(writer, span.first)
         self._reached_before = {trigger_id + 1: max(reached, span.last)}
-        if reached < span.first:
-            return counts
-
-        key = [*self.store.owners, "batch_time_ms", "word"]
-        earlier = (
-            self.store.counts_written_by(writer, trigger_id, span.until(reached))
-            .groupBy(*key)
-            .agg(
-                F.max_by("n", "trigger_id").alias("earlier_n"),
-                # A trigger that is run again finds its own sum, perhaps compacted into the only write left.
-                (F.max("trigger_id") == trigger_id).alias("includes_this"),
-                F.max("written_at").alias("earlier_at"),
-            )
-        )
-        added = F.when(F.col("includes_this"), 0).otherwise(F.col("n"))
-        return counts.join(earlier, key, "left").select(
-            *key,
-            (added + F.coalesce("earlier_n", F.lit(0))).alias("n"),
-            # After a restart on a host whose clock is behind, the sum must still outrank its part.
-            F.greatest("written_at", F.timestamp_millis(F.unix_millis("earlier_at") + 1)).alias("written_at"),
-        )
-
-    def _reached(self, writer: str, trigger_id: int, since_ms: int) -> int:
-        """A time that no batch written so far lies after. The store is asked once after a start."""
-        if trigger_id in self._reached_before:
-            return self._reached_before[trigger_id]
-        return self.store.reached_by(writer, since_ms)
+        return None if reached < span.first else self.store.counts_written_by(writer, trigger_id, span.until(reached))
+
+
+def _counts(messages: DataFrame, by: list[str], earlier: DataFrame | None, trigger_id: int) -> DataFrame:
+    """The `n` and `written_at` to store for each word of the messages. Earlier counts join the same one shuffle."""
+    now = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
+    if earlier is None:
+        return count_words(messages, *by, split=_words_or_null).withColumn("written_at", now)
+    both = words(messages, *by, split=_words_or_null).unionByName(earlier, allowMissingColumns=True)
+    totals = both.groupBy(*by, "word").agg(
+        F.count_if(F.col("trigger_id").isNull()).alias("new_n"),
+        F.max_by("n", "trigger_id").alias("earlier_n"),
+        # A trigger that is run again finds its own sum, perhaps compacted into the only write left.
+        (F.max("trigger_id") == trigger_id).alias("includes_this"),
+        F.max("written_at").alias("earlier_at"),
+    )
+    added = F.when(F.col("includes_this"), 0).otherwise(F.col("new_n"))
+    return totals.where(F.col("new_n") > 0).select(
+        *by,
+        "word",
+        (added + F.coalesce("earlier_n", F.lit(0))).alias("n"),
+        # After a restart on a host whose clock is behind, the sum must still outrank its part.
+        F.greatest(now, F.timestamp_millis(F.unix_millis("earlier_at") + 1)).alias("written_at"),
+    )
 
 
 def _words_or_null(line: Column) -> Column:

@@ -31,6 +31,8 @@ from wordtide.store.workspace import cached
 GAP_STEPS = 16
 # A heap entry is `gap + drift << ROW_BITS | row in the block`.
 ROW_BITS = 14
+# Points no farther than this from the origin have squared distances that fit in 64 bits.
+MAX_LENGTH = 1.5e9
 COMPONENTS_PER_TASK = 1 << 25
 
 # The components are integers of the fewest bytes that hold all those of the block.
@@ -131,7 +133,7 @@ def _seeds(kept: DataFrame, settings: Settings) -> np.ndarray:
 
 def _integers(components: np.ndarray, settings: Settings) -> np.ndarray:
     scaled = np.floor(components.reshape(-1, settings.dimensions) * settings.scale)
-    if np.abs(scaled).max(initial=0) > math.isqrt(2**60 // settings.dimensions):
+    if np.linalg.norm(scaled, axis=1).max(initial=0) > MAX_LENGTH:
         raise ValueError("squared distances could exceed 64 bits; lower the scale")
     return scaled.astype(np.int64)
 

@@ -107,6 +107,24 @@ def test_gradients_agree_with_differences():
         assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_a_score_is_that_of_convolving_position_by_position():
+    weights = {name: value + 0.01 for name, value in char_network.initial_weights(2).items()}
+    zones = ["\n" * 27 + "pwd: ", "aB3/é", " x" + "\n" * 30]
+    embedded, zone_of = [np.zeros(char_network.EMBEDDING)] * 2, []
+    for zone, text in enumerate(zones):
+        for char in text.replace("é", "\x7f"):
+            kind = [char.islower(), char.isupper(), char.isdigit(), char.isspace(), True].index(True)
+            embedded.append(weights["chars"][ord(char)] + weights["classes"][kind] + weights["zones"][zone])
+            zone_of.append(zone)
+    windows = [np.concatenate((embedded + embedded[:2])[at : at + 5]) for at in range(len(zone_of))]
+    active = np.maximum(windows @ weights["kernel"] + weights["kernel_bias"], 0)
+    before, inside, after = (active[np.equal(zone_of, zone)] for zone in range(3))
+    pooled = np.hstack([before.max(0), inside.max(0), after.max(0), inside.mean(0), np.log(5 / 32)])
+    hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
+    expected = hidden @ weights["output"] + weights["output_bias"]
+    assert char_network.logits(weights, [("pwd: ", "aB3/é", " x")]) == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_score_depends_neither_on_slabs_nor_on_other_candidates(monkeypatch):
     weights, examples = char_network.initial_weights(1), [finding(0)[:3], ("", "Ab1/" * 500, ""), finding(1)[:3]]
     alone = [char_network.logits(weights, [example])[0] for example in examples]

@@ -10,7 +10,7 @@ import pytest
 from tests.support import T0, cell_write, frame, physical_plan, rows_of, sample_data, small
 from wordtide.functions.clock import DAY_MS, HOUR_MS, TEN_MINUTES_MS
 from wordtide.operators import cells
-from wordtide.operators.store_upkeep import compact
+from wordtide.operators.store_upkeep import compact, upsert_in_increments
 from wordtide.plans import counting
 from wordtide.sources.tables import CELL_WRITES
 from wordtide.store import cell_files, cell_store
@@ -53,6 +53,17 @@ def test_only_cells_with_later_writes_are_aggregated_and_only_their_stretch_is_j
     assert len(aggregated.inputFiles()) == 2 < len(store.files())
 
 
+def test_counts_from_base_and_log_equal_those_of_all_writes(spark, store, awkward_dir):
+    writes = CELL_WRITES.read(spark, awkward_dir)
+    expected = rows_of(cells.stored_counts(writes))
+    upsert_in_increments(store, writes, 2)
+    assert rows_of(store.counts()) == expected
+    store.rewrite()
+    span = Span(expected[len(expected) // 3][0], expected[len(expected) // 2][0])
+    assert rows_of(store.counts(span)) == [count for count in expected if span.first <= count[0] <= span.last]
+    assert "Exchange" not in physical_plan(store.counts())
+
+
 def test_any_mix_of_puts_loads_and_partial_compactions_gives_the_latest_writes(spark, store, remove, monkeypatch):
     monkeypatch.setattr(cell_files, "STRETCH_CELLS", 5)
     draw, latest, ids = random.Random(4), {}, iter(range(10**6))

@@ -108,12 +108,8 @@ def latest_count_writes(writes: DataFrame) -> DataFrame:
 
     The order of writes is put as one number. Spark can then aggregate by hashing, where for a struct it sorts.
     """
-    word_writes = batch_writes(writes).where(~is_malformed(F.col("qualifier")))
     order = F.unix_micros("written_at").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("write_id")
-    decoded = word_writes.withColumns(
-        {"word": F.col("qualifier").cast("string"), "n": decode_count(F.col("cell_value")), "order": order}
-    )
-    latest = decoded.groupBy("batch_time_ms", "word").agg(
+    latest = _word_writes(writes).withColumn("order", order).groupBy("batch_time_ms", "word").agg(
         F.max("written_at").alias("written_at"),
         F.max_by("write_id", "order").alias("write_id"),
         F.max_by("n", "order").alias("n"),
@@ -129,6 +125,11 @@ def stored_counts(writes: DataFrame) -> DataFrame:
     return latest_count_writes(writes).where(F.col("n").isNotNull()).select("batch_time_ms", "word", "n")
 
 
+def counts_of(cells: DataFrame) -> DataFrame:
+    """As `stored_counts`, for cells that are resolved already, and so without a shuffle."""
+    return _word_writes(cells).where(F.col("n") > 0).select("batch_time_ms", "word", "n")
+
+
 def period_counts(counts: DataFrame, length_ms: int, name: str) -> DataFrame:
     """Sum batch counts per word and period; the period's end goes into the column `name`."""
     return counts.groupBy(round_up(F.col("batch_time_ms"), length_ms).alias(name), "word").agg(F.sum("n").alias("n"))
@@ -205,6 +206,11 @@ def salted(cells: DataFrame) -> DataFrame:
     return cells.withColumn("bucket", bucket).withColumn("salted_key", salted_key)
 
 
+def _word_writes(writes: DataFrame) -> DataFrame:
+    decoded = {"word": F.col("qualifier").cast("string"), "n": decode_count(F.col("cell_value"))}
+    return batch_writes(writes).where(~is_malformed(F.col("qualifier"))).withColumns(decoded)
+
+
 def _leading_rows(writes: DataFrame, limit: int, reverse: bool) -> Row:
     """Of the first `limit` rows: `n_rows`, their `last_key`, and the `most_writes` that one of them has."""
     rows = writes.groupBy("row_key").count().orderBy("row_key", ascending=not reverse).limit(limit)

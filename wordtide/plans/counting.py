@@ -244,7 +244,7 @@ def batch_sink(spark: SparkSession, data_dir: str, output: str | None = None) ->
     root = output_folder(spark, output, "store")
     job = CountJob(replay(spark, MESSAGES, data_dir), CellStore.create(spark, root), root, skip_nulls=True, show=None)
     job.run()
-    return cells.stored_counts(job.store.writes())
+    return job.store.counts()
 
 
 def _resumable_job(spark: SparkSession, data_dir: str, root: str) -> CountJob:

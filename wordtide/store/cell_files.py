@@ -171,7 +171,8 @@ class CellFiles:
         kept = sorted(set(rewrite.parts) - set(replaced))
         stretches = _stretches(sizes, [part.first_ms for part in kept if part.in_base], rewrite.generation)
         if stretches:
-            writer = _in_files(rows.select(*self._base_schema.names), stretches, sorted(sizes)).write
+            typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._base_schema])
+            writer = _in_files(typed, stretches, sorted(sizes)).write
             writer.options(**SMALL_PAGES).partitionBy("first_ms").parquet(self._base(rewrite.generation))
         if (self._listed()[0], self._generation) != (rewrite.follows, rewrite.generation):
             raise ConcurrentRewriteError(f"{self.folder.path} was rewritten by another job meanwhile")

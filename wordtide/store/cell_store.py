@@ -7,7 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.cell_bytes import COUNTS_FAMILY, COUNTS_TABLE, ROW_KEY_SUFFIX, batch_time_of, row_key_of
-from wordtide.operators.cells import ALL_KEYS, KeyRange, current_cells, decode_cells, later_than, narrowed, scan
+from wordtide.operators.cells import (
+    ALL_KEYS,
+    KeyRange,
+    counts_of,
+    current_cells,
+    decode_cells,
+    later_than,
+    narrowed,
+    scan,
+    stored_counts,
+)
 from wordtide.sources.tables import CELL_KEY, CELL_WRITES
 from wordtide.store.cell_files import (
     KEYED_TIMES,
@@ -151,6 +161,12 @@ class CellStore:
         settled, open_writes = self._settled_and_open(self._files.parts())
         return settled.where("is_current").select(*self.key, *_VERSION).union(current_cells(open_writes, self.key))
 
+    def counts(self, span: Span | None = None) -> DataFrame:
+        """`(batch_time_ms, word, n)` of the current counts, as the analyses of series take them: all, or a span's."""
+        settled, open_writes = self._settled_and_open(self._files.parts(span))
+        wanted = F.col("filed_ms").between(span.first, span.last) if span else F.lit(True)
+        return counts_of(settled.where(wanted & F.col("is_current"))).union(stored_counts(open_writes.where(wanted)))
+
     def scan(self, limit: int, keys: KeyRange = ALL_KEYS, reverse: bool = False) -> DataFrame:
         """The first or, in `reverse`, the last `limit` rows in a range of keys, as `cells.scan` gives them.
 

@@ -240,4 +240,5 @@ def _in_files(rows: DataFrame, stretches: Sequence[Part], periods: Sequence[int]
     placed = rows.select("*", _period()).join(rows.sparkSession.createDataFrame(pa.Table.from_pylist(places)), "period")
     file = F.col("first_file") + F.pmod(F.xxhash64(*CELL_KEY), "n_files")
     dealt = placed.repartitionById(n_files, file.cast("int")).select(*rows.columns, "first_ms")
-    return dealt.sortWithinPartitions("first_ms", "filed_ms", "row_key")
+    stray_key = F.when(F.col("filed_ms") == STRAY_MS, F.col("row_key"))
+    return dealt.sortWithinPartitions("first_ms", "filed_ms", stray_key)

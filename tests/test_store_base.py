@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import T0, cell_write, frame, physical_plan, rows_of, sample_data, small
+from tests.support import T0, cell_write, frame, physical_plan, recorded, rows_of, sample_data, small
 from wordtide.functions.clock import DAY_MS, HOUR_MS, TEN_MINUTES_MS
 from wordtide.operators import cells
 from wordtide.operators.store_upkeep import compact, upsert_in_increments
@@ -95,6 +95,29 @@ def test_a_sparse_week_is_one_file_however_often_it_is_compacted(spark, store, r
     assert pq.ParquetFile(file).read()["row_key"].to_pylist() == [f"{time} ms" for time in times]
 
 
+def test_a_first_load_keeps_no_cells_back_and_a_compaction_joins_its_small_periods(spark, store, remove, monkeypatch):
+    monkeypatch.setattr(cell_files, "STRETCH_CELLS", 3)
+    words_by_hour = ["a", "ab", "abc", "a"]
+    writes = [cell_write(1, word, 1, batch=T0 + at * HOUR_MS) for at, own in enumerate(words_by_hour) for word in own]
+    with recorded(monkeypatch, cell_store, "cached") as caches:
+        store.load(writes_of(spark, *writes, cell_write(2, "z", 1, row_key="probe")))
+    loaded, before = store.files(), rows_of(store.cells())
+    assert (caches, len(loaded), len(before)) == ([], 5, 8)
+    compact(store, remove)
+    compacted = store.files()
+    assert (len(compacted), len(set(compacted) & set(loaded))) == (4, 3)
+    assert rows_of(store.cells()) == before
+    compact(store, remove)
+    assert store.files() == compacted
+
+
+def test_a_store_that_was_loaded_with_nothing_takes_another_load(spark, store):
+    store.load(writes_of(spark))
+    assert store.files() == []
+    store.load(writes_of(spark, cell_write(1, "a", 1)))
+    assert counts_in(store) == [("a", 1)]
+
+
 def test_a_wide_row_is_split_and_full_stretches_are_not_written_again(spark, store, remove, monkeypatch):
     monkeypatch.setattr(cell_files, "STRETCH_CELLS", 100)
     monkeypatch.setattr(cell_files, "FILE_CELLS", 100)

@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -95,6 +95,13 @@ def with_their_stretches(parts: Sequence[Part], periods: Collection[int]) -> lis
     return [part for part in parts if part in small or part.holds_any(ascending)]
 
 
+def mergeable(parts: Sequence[Part]) -> set[Part]:
+    """What a compaction can improve: the periods of the log, and small stretches that lie side by side."""
+    stretches = [part for part in parts if part.in_base and not part.is_stray]
+    small_pairs = [pair for pair in pairwise(stretches) if all(part.n_cells < STRETCH_CELLS for part in pair)]
+    return {part for part in parts if not part.in_base}.union(*small_pairs)
+
+
 class CellFiles:
     """Finds, reads and writes the parts of one table. Rows have the given columns, among them `filed_ms`."""
 
@@ -171,12 +178,20 @@ class CellFiles:
         kept = sorted(set(rewrite.parts) - set(replaced))
         stretches = _stretches(sizes, [part.first_ms for part in kept if part.in_base], rewrite.generation)
         if stretches:
-            typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self._base_schema])
-            writer = _in_files(typed, stretches, sorted(sizes)).write
-            writer.options(**SMALL_PAGES).partitionBy("first_ms").parquet(self._base(rewrite.generation))
-        if (self._listed()[0], self._generation) != (rewrite.follows, rewrite.generation):
-            raise ConcurrentRewriteError(f"{self.folder.path} was rewritten by another job meanwhile")
-        self._list_of(rewrite.generation).publish_text(json.dumps([*kept, *stretches]))
+            self._write_base(rewrite, _in_files(self._typed(rows), stretches, sorted(sizes)))
+        self._publish(rewrite, [*kept, *stretches])
+
+    def finish_first_load(self, rewrite: Rewrite, rows: DataFrame) -> None:
+        """Make rows the base of an empty store in one pass, without keeping them to measure them first.
+
+        Every period becomes a stretch, whose size is then read from its files' footers. Spark splits the large
+        periods among tasks, and the next compaction joins the small ones.
+        """
+        dated = self._typed(rows).withColumn("first_ms", _period())
+        self._write_base(rewrite, dated.hint("rebalance", "first_ms"), maxRecordsPerFile=FILE_CELLS)
+        written = self.folder.spark.read.schema(dated.schema).parquet(self._base(rewrite.generation))
+        sizes = sorted(written.groupBy("first_ms").count().collect())
+        self._publish(rewrite, [_logged(period, rewrite.generation)._replace(n_cells=n) for period, n in sizes])
 
     def replaced_files(self) -> Iterator[list[str]]:
         """The files that are still there but no longer read, those of a few folders at a time."""
@@ -192,6 +207,19 @@ class CellFiles:
             if files := self.files(replaced[start : start + FOLDERS_PER_LISTING]):
                 yield files
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._base_schema])
+
+    def _write_base(self, rewrite: Rewrite, dealt: DataFrame, **options: int) -> None:
+        stray_key = F.when(F.col("filed_ms") == STRAY_MS, F.col("row_key"))
+        writer = dealt.sortWithinPartitions("first_ms", "filed_ms", stray_key).write
+        writer.options(**SMALL_PAGES, **options).partitionBy("first_ms").parquet(self._base(rewrite.generation))
+
+    def _publish(self, rewrite: Rewrite, parts: Sequence[Part]) -> None:
+        if (self._listed()[0], self._generation) != (rewrite.follows, rewrite.generation):
+            raise ConcurrentRewriteError(f"{self.folder.path} was rewritten by another job meanwhile")
+        self._list_of(rewrite.generation).publish_text(json.dumps(parts))
+
     def _base(self, generation: int) -> str:
         return f"{self.folder.path}/_base/generation={generation}"
 
@@ -230,7 +258,7 @@ def _stretches(sizes: Mapping[int, int], fences: Sequence[int], generation: int)
 
 
 def _in_files(rows: DataFrame, stretches: Sequence[Part], periods: Sequence[int]) -> DataFrame:
-    """A sorted partition for each file. A stretch's cells are dealt by hash, so even one very wide row is split."""
+    """A partition for each file. A stretch's cells are dealt by hash, so even one very wide row is split."""
     places, n_files = [], 0
     for stretch in stretches:
         place = {"first_ms": stretch.first_ms, "first_file": n_files, "n_files": -(-stretch.n_cells // FILE_CELLS)}
@@ -239,6 +267,4 @@ def _in_files(rows: DataFrame, stretches: Sequence[Part], periods: Sequence[int]
         n_files += place["n_files"]
     placed = rows.select("*", _period()).join(rows.sparkSession.createDataFrame(pa.Table.from_pylist(places)), "period")
     file = F.col("first_file") + F.pmod(F.xxhash64(*CELL_KEY), "n_files")
-    dealt = placed.repartitionById(n_files, file.cast("int")).select(*rows.columns, "first_ms")
-    stray_key = F.when(F.col("filed_ms") == STRAY_MS, F.col("row_key"))
-    return dealt.sortWithinPartitions("first_ms", "filed_ms", stray_key)
+    return placed.repartitionById(n_files, file.cast("int")).select(*rows.columns, "first_ms")

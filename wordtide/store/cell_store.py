@@ -25,6 +25,7 @@ from wordtide.store.cell_files import (
     CellFiles,
     Part,
     filed_time,
+    mergeable,
     period_sizes,
     with_their_stretches,
 )
@@ -120,19 +121,22 @@ class CellStore:
     def rewrite(
         self, span: Span | None = None, *, added: DataFrame | None = None, corrected: DataFrame | None = None
     ) -> None:
-        """Move the log, or its periods that reach into a span, into the base. Other stretches are not touched.
+        """Move the log, or its periods that reach into a span, into the base, and join the small stretches there.
 
         What is read changes in one step, so a stop at any point changes no cell. Jobs may go on writing, but only
         one rewrite may run at a time. A counting job's own last write of a cell stays even if another writer has
         replaced it, since that job may yet add to it. `corrected` names cells, once each, with a `cell_value` that
         all their writes are to have had; null deletes the cell.
         """
-        if added is None and corrected is None and all(part.in_base for part in self._files.parts(span)):
+        if added is None and corrected is None and not mergeable(self._files.parts(span)):
+            return
+        rewrite = self._files.begin_rewrite()
+        if added is not None and corrected is None and not rewrite.parts:
+            self._files.finish_first_load(rewrite, added.withColumn("is_current", F.lit(True)))
             return
         with ExitStack() as caches:
-            rewrite = self._files.begin_rewrite()
             sizes = {} if added is None else period_sizes(caches.enter_context(cached(added)))
-            periods = {*sizes, *(part.first_ms for part in self._files.parts(span) if not part.in_base)}
+            periods = {*sizes, *(part.first_ms for part in mergeable(self._files.parts(span)))}
             if corrected is not None:
                 periods.update(period_sizes(_booked(corrected, IMPORTED)))
             replaced = with_their_stretches(rewrite.parts, periods)

@@ -70,6 +70,15 @@ def stream_resume_compacted(spark: SparkSession, data_dir: str, output: str | No
     return cells.decode_cells(_resumable_job(spark, data_dir, root).run())
 
 
+def stream_self_compacting(
+    spark: SparkSession, data_dir: str, compact_every: int = 2, output: str | None = None
+) -> DataFrame:
+    """Count with a job that compacts its own store, and fail it once between a compaction and its checkpoint."""
+    job = _resumable_job(spark, data_dir, output_folder(spark, output, "store"), compact_every)
+    fail_after_write(job, trigger_id=compact_every - 1)
+    return cells.decode_cells(job.run())
+
+
 def backlog_catch_up(
     spark: SparkSession,
     data_dir: str,
@@ -247,9 +256,10 @@ def batch_sink(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return job.store.counts()
 
 
-def _resumable_job(spark: SparkSession, data_dir: str, root: str) -> CountJob:
+def _resumable_job(spark: SparkSession, data_dir: str, root: str, compact_every: int | None = None) -> CountJob:
     messages = replay_in_parts(spark, MESSAGES, data_dir, root, TRIGGERS_FOR_FAILURE)
-    return CountJob(messages, CellStore.create(spark, root), root, skip_nulls=True, show=None)
+    store = CellStore.create(spark, root)
+    return CountJob(messages, store, root, skip_nulls=True, show=None, compact_every=compact_every)
 
 
 def _counted_store(spark: SparkSession, data_dir: str, output: str | None) -> CellStore:

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from wordtide.functions.clock import batch_time
 from wordtide.functions.text import split_words
 from wordtide.operators.cells import encode_cells
 from wordtide.operators.words import count_words, refuse_null_values, words
+from wordtide.store.cell_files import ConcurrentRewriteError
 from wordtide.store.cell_store import CellStore
 from wordtide.store.client import Connect, send_cells
 from wordtide.store.period_log import Span
@@ -39,6 +40,9 @@ class CountJob(StreamJob):
     `clock` gives the batch time, by default the end of the two seconds in which a record arrived.
     A null value stops the job unless `skip_nulls` is set. `show` is given each trigger's counts, with
     those of messages without words under a null word. With `connect`, the cells also go to a live store.
+
+    With `compact_every`, the store's log is moved into its base after so many triggers, so a read never
+    resolves more than the writes of those. The job deletes none of the files it replaces.
     """
 
     # The source reads only these columns and those that the clock needs.
@@ -54,16 +58,30 @@ class CountJob(StreamJob):
         skip_nulls: bool = False,
         show: Callable[[DataFrame], None] | None = print_preview,
         connect: Connect | None = None,
+        compact_every: int | None = None,
     ):
+        if compact_every is not None and compact_every < 1:
+            raise ValueError("compactions must be at least one trigger apart")
         checked = messages if skip_nulls else refuse_null_values(messages)
         batch = batch_time() if clock is None else clock.alias("batch_time_ms")
         super().__init__(checked.select(*store.owners, batch, *self.message_columns), folder)
         self.store = store
         self.show = show
         self.connect = connect
+        self.compact_every = compact_every
         self._reached_before: dict[int, int] = {}
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
+        self._write_counts(rows, trigger_id)
+        if self.compact_every and (trigger_id + 1) % self.compact_every == 0:
+            # Another job's compaction has overtaken this one, which is no reason to stop counting.
+            with suppress(ConcurrentRewriteError):
+                self.store.rewrite()
+
+    def result(self) -> DataFrame:
+        return self.store.cells()
+
+    def _write_counts(self, rows: DataFrame, trigger_id: int) -> None:
         # The query's id lasts as long as its checkpoint, and so as long as its trigger ids keep rising.
         writer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         by, span, earlier = [*self.store.owners, "batch_time_ms"], None, None
@@ -85,9 +103,6 @@ class CountJob(StreamJob):
                 send_cells(cells, self.connect)
             self.store.write(cells, writer, trigger_id, span)
 
-    def result(self) -> DataFrame:
-        return self.store.cells()
-
     def _earlier_counts(self, span: Span, writer: str, trigger_id: int) -> DataFrame | None:
         """What this job has stored for the span's batches; None if they are all new.
 

@@ -38,6 +38,9 @@ def add_job_arguments(parser: argparse.ArgumentParser) -> None:
         default=kafka.MAX_RECORDS_PER_TRIGGER,
         help="the most records that a trigger takes from the brokers; default: %(default)s",
     )
+    parser.add_argument(
+        "--compact-every", type=int, metavar="TRIGGERS", help="move the store's log into its base this often"
+    )
     parser.add_argument("--positions", help="table of committed positions to start from and to commit to")
     parser.add_argument(
         "--started-ms",
@@ -77,6 +80,7 @@ def count_job(spark: SparkSession, arguments: argparse.Namespace) -> CountJob:
         "skip_nulls": arguments.skip_nulls,
         "show": None if arguments.quiet else print_preview,
         "connect": hbase_table(arguments.hbase) if arguments.hbase else None,
+        "compact_every": arguments.compact_every,
     }
     if all(re.fullmatch(r"[^/]+:\d+", broker) for broker in arguments.source.split(",")):
         messages = _broker_stream(spark, arguments, positions)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.llm.support import documents, prose, records, sample_texts, with_clashes
-from tests.support import rows_of, sample_data
+from tests.support import rows_of, sample_data, small
 from wordtide.llm import entities, jobs, pii
 
 KEY = "made-up key"
@@ -35,6 +35,12 @@ def shape(text: str) -> str:
         ("Frau Dr. Ilka Roth", [("female", "Ilka"), ("family", "Roth")]),
         ("at 2001:DB8::8A2E:370 on 2024:03:01", [("ipv6", "2001:DB8::8A2E:370")]),
         ("Иван Петров", [("male", "Иван"), ("family", "Петров")]),
+        ("Yesterday Tariq Okoro said no", [("given", "Tariq"), ("family", "Okoro")]),
+        ("my sister Ilka van Roth", [("female", "Ilka"), ("family", "Roth")]),
+        ("Kind Regards,\nNoor K. Aydin", [("given", "Noor"), ("initial", "K"), ("family", "Aydin")]),
+        ("we met Tariq Nguyen", [("given", "Tariq"), ("family", "Nguyen")]),
+        ("Noor Aydin <naydin2@a.example>", [("given", "Noor"), ("family", "Aydin"), ("email", "naydin2@a.example")]),
+        ("The White House said that Acme Corp wrote from Los Angeles. Dear Support Team, Hello World", []),
         ("Version 2.0 at 1709254802001 on 2024-03-01, 999.1.1.1 or 1.2.3.4.5. The End. Anna went.", []),
     ],
 )
@@ -89,6 +95,23 @@ def test_a_person_whom_one_document_introduces_has_one_surrogate_in_all(spark):
     assert all(given.endswith("a") or entities._GENDERS[given.lower()] == "female" for given, _ in stand_ins)
 
 
+def test_people_without_a_title_are_found_by_their_context_or_a_directory_and_rows_stay_whole(spark):
+    introductions = "Dear {},", "Then {} wrote back.", "(posted by {})", "{}, who is 43", "me llamo {}", "a stranger"
+    people = [" ".join(prose(seed, 3).title().split()[::2]) for seed in range(100, 160)]
+    forms = [f"{introductions[at % 6]}|We met {{}} there".replace("{}", "{0}") for at in range(len(people))]
+    texts = [text for form, person in zip(forms, people) for text in form.format(person).split("|")]
+    docs = with_clashes(documents(spark, [(at, text, "web") for at, text in enumerate([*texts, None])]))
+    directory = small(spark, "name string", [(None,), ("Not Here",), *[(name.upper(),) for name in people[5::6]]])
+    protected = pii.protect(docs, KEY, directory)
+    rows = records(protected.orderBy("doc_id"))
+    assert protected.dtypes == docs.dtypes
+    assert [row | {"text": 0} for row in rows] == [row | {"text": 0} for row in records(docs.orderBy("doc_id"))]
+    stand_ins = [row["text"].removeprefix("We met ").removesuffix(" there") for row in rows[1::2]]
+    expected = [text for form, person in zip(forms, stand_ins) for text in form.format(person).split("|")]
+    assert [row["text"] for row in rows] == [*expected, None]
+    assert len(set(" ".join(people + stand_ins).split())) == 4 * len(people)
+
+
 def test_a_format_is_given_up_only_when_its_values_are_used_up(spark):
     form = [f"{a}@{b}.example" for a in "aeiou" for b in "aeiou"]
     rows = records(pii.pseudonymize(documents(spark, list(enumerate(form[:15]))), KEY))

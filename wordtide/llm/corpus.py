@@ -77,6 +77,18 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs), F.struct("*").alias("row"))
 
 
+def beside_text(docs: DataFrame) -> Column:
+    """All columns but `text` as the struct `row`, to carry them past a step that rewrites the text."""
+    return F.struct(*[named(column) for column in docs.drop("text").columns]).alias("row")
+
+
+def with_new_text(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` in their order, from a carried `row` and the new `text`."""
+    carried = rewritten.schema["row"].dataType.names
+    columns = [F.col("row")[column] if column in carried else F.col("text") for column in docs.columns]
+    return rewritten.select(*columns).toDF(*docs.columns)
+
+
 def rows_for(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each decision the `row` that its `row_key` names. The texts are shuffled once."""
     return packed(docs).dropDuplicates(["row_key"]).join(decisions, "row_key")

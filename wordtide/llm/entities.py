@@ -11,6 +11,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
+from wordtide.llm.name_cues import cued_name
+
 # From these attempts on a surrogate grows. Only an entity whose form has no value left gets as far as the first.
 SAME_FORM_ATTEMPTS = 64
 SAME_LENGTH_NAME_ATTEMPTS = 6
@@ -84,6 +86,7 @@ _AFTER_TITLE = "|".join(rf"(?<=\b{title}\.)" for title in _TITLE_GENDERS)
 _PARTICLES = rf"(?:(?:{PARTICLES.replace(' ', '|')}) ){{0,2}}"
 _NAME_RUN = re.compile(rf"(?<![\w-]){_PART}(?:(?:\.(?:{_AFTER_TITLE})|,)? {_PARTICLES}{_PART})+")
 _NAME_WORD = re.compile(rf"(?<![\w-]){_NAME}")
+_CLAUSE = re.compile("[^,]+")
 _WITH_INITIALS = re.compile(rf"(?<![\w-])((?:{_CAPITAL}\. ?){{1,3}}{_PARTICLES})?({_NAME})")
 # The parts of an IPv4 address by their width, short of those for multicast.
 _OCTETS = {1: range(1, 10), 2: range(10, 100), 3: range(100, 224)}
@@ -118,7 +121,7 @@ class Mention(NamedTuple):
 def evidence(text: str) -> set[tuple[str, str]]:
     """Kind and value of the entities that a text reveals by itself, and of its known and possible pairs."""
     found, rest = _patterned(text)
-    return {(mention.kind, mention.value) for mention in found}.union(_name_evidence(rest))
+    return {(mention.kind, mention.value) for mention in found}.union(_name_evidence(rest, found))
 
 
 def mentions(text: str, names: Mapping[str, str] | None = None) -> list[Mention]:
@@ -128,7 +131,7 @@ def mentions(text: str, names: Mapping[str, str] | None = None) -> list[Mention]
     """
     found, rest = _patterned(text)
     if names is None:
-        names = {value: kind for kind, value in _name_evidence(rest) if kind in NAME_KINDS}
+        names = {value: kind for kind, value in _name_evidence(rest, found) if kind in NAME_KINDS}
     for match in _WITH_INITIALS.finditer(rest) if names else ():
         if (value := match[2].lower()) in names:
             initials = [at for at in range(*match.span(1)) if rest[at].isupper()]
@@ -225,15 +228,18 @@ def _is_plausible(kind: str, value: str) -> bool:
     return kind != "phone" or len(value) >= 7
 
 
-def _name_evidence(text: str) -> Iterator[tuple[str, str]]:
-    """Reads the runs of capitalized words. From a title or a listed given name on, they are a name."""
-    for run in _NAME_RUN.findall(text):
-        clauses = [_NAME_WORD.findall(clause) for clause in run.split(",")]
+def _name_evidence(text: str, patterned: Sequence[Mention]) -> Iterator[tuple[str, str]]:
+    """Reads the runs of capitalized words. They are a name from a title or a listed given name on, or by a cue."""
+    addresses = [mention.value for mention in patterned if mention.kind == "email"]
+    mailboxes = {"".join(filter(str.isalpha, address.partition("@")[0])) for address in addresses}
+    for run in _NAME_RUN.finditer(text):
+        placed = [list(_NAME_WORD.finditer(text, *clause.span())) for clause in _CLAUSE.finditer(text, *run.span())]
+        clauses = [[word[0] for word in clause] for clause in placed]
         # A comma may stand between a family name and a given one.
         pairs = [(after[0], before[-1]) for before, after in pairwise(clauses) if before and after]
-        for words in clauses:
+        for words, places in zip(clauses, placed, strict=True):
             pairs += pairwise(words)
-            for gender, name in _persons(words):
+            for gender, name in _persons(words) or filter(None, [cued_name(places, mailboxes)]):
                 kinds = [gender, *["given"] * (len(name) - 2), "family"][-len(name) :]
                 yield from ((_GENDERS.get(word, kind), word) for word, kind in zip(name, kinds, strict=True))
                 yield from ((KNOWN_PAIR, " ".join(pair)) for pair in pairwise(name))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.llm import entities
 from wordtide.llm.arrays import chunks
-from wordtide.llm.corpus import row_key, settle, text_of
+from wordtide.llm.corpus import beside_text, row_key, settle, text_of, with_new_text
 from wordtide.llm.prefix_sums import with_prefix_sums
 
 # A form with no more than so many values for each of its entities is too crowded to draw from at random.
@@ -30,35 +30,28 @@ _ENTITY = ["kind", "value"]
 _FORM = ["kind", "form"]
 _CLAIM = ["space", "surrogate"]
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_RESULT = "doc_id long, text string, n_replaced long, replaced array<struct<kind:string,start:long,end:long>>"
+_REWRITTEN = "text string, n_replaced long, replaced array<struct<kind:string,start:long,end:long>>"
 
 
-def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str, people: DataFrame | None = None) -> DataFrame:
     """Per row: `doc_id`, the new `text`, and the kind and place in it of everything `replaced`.
 
     Covers e-mail and IP addresses, telephone, card, account and social security numbers, and names with
-    their initials. A name is known if, in any document, it follows a title or begins with a listed given name.
-    Offsets count code points, end exclusive. A surrogate is longer than its original's format only if no value
-    of that format is left.
+    their initials. A name is known if, in any document, it follows a title, begins with a listed given name or
+    has one of the `name_cues`. So is every full `name` in `people`, a directory of any size such as that of
+    your customers. Offsets count code points, end exclusive. A surrogate is longer than its original's format
+    only if no value of that format is left.
 
     A null text stays null, and one without personal data is unchanged. Texts of any length are read
     whole. Repeated rows and null ids are rewritten one by one. Of entities that want the same surrogate
     the least gets it. Other columns are ignored, and an empty table gives an empty result.
     """
-    if not key:
-        raise ValueError("surrogates need a secret key")
-    secret = key.encode()
-    texts = docs.select(
-        row_key(docs),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        text_of().alias("text"),
-        F.col("text").isNull().alias("is_null"),
-    )
-    evidence = texts.select("row_key", "text").mapInArrow(_detect, "row_key string, kind string, value string")
-    found = settle(_entities_by_row(settle(evidence, "evidence")), "found")
-    known = found.join(_settled_surrogates(found.select(*_ENTITY).distinct(), secret), _ENTITY).groupBy("row_key")
-    known = settle(known.agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("known")), "known")
-    return texts.join(known, "row_key", "left").mapInArrow(lambda batches: _rewrite(batches, secret), _RESULT)
+    return _pseudonymized(docs, F.col("doc_id").cast("long").alias("doc_id"), key, people)
+
+
+def protect(docs: DataFrame, key: str, people: DataFrame | None = None) -> DataFrame:
+    """The rows of `docs` with the texts that `pseudonymize` gives them, and all their other columns unchanged."""
+    return with_new_text(_pseudonymized(docs, beside_text(docs), key, people), docs)
 
 
 def corpus_key(docs: DataFrame) -> str:
@@ -70,6 +63,23 @@ def corpus_key(docs: DataFrame) -> str:
     return ":".join(map(str, docs.agg(*halves).first()))
 
 
+def _pseudonymized(docs: DataFrame, carried: Column, key: str, people: DataFrame | None) -> DataFrame:
+    if not key:
+        raise ValueError("surrogates need a secret key")
+    secret = key.encode()
+    texts = docs.select(carried, row_key(docs), text_of().alias("text"), F.col("text").isNull().alias("is_null"))
+    sources = texts.select("row_key", "text")
+    if people is not None:
+        # An entry of the directory reads as a text that introduces its person, and belongs to no row.
+        sources = sources.union(people.select(F.lit(None), F.concat(F.lit("Dr "), F.initcap(text_of("name")))))
+    evidence = settle(sources.mapInArrow(_detect, "row_key string, kind string, value string"), "evidence")
+    found = settle(_entities_by_row(evidence).where(F.col("row_key").isNotNull()), "found")
+    known = found.join(_settled_surrogates(found.select(*_ENTITY).distinct(), secret), _ENTITY).groupBy("row_key")
+    known = settle(known.agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("known")), "known")
+    schema = StructType([texts.schema[0], *StructType.fromDDL(_REWRITTEN)])
+    return texts.join(known, "row_key", "left").drop("row_key").mapInArrow(lambda rows: _rewrite(rows, secret), schema)
+
+
 def _entities_by_row(evidence: DataFrame) -> DataFrame:
     """`row_key`, `kind` and `value`. A name has the kind that most documents give it, and a gender if any does."""
     kind = F.col("kind")
@@ -171,7 +181,8 @@ def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = zip(chunk["row_key"].to_pylist(), chunk["text"].to_pylist(), strict=True)
         found = {(key, *piece) for key, text in rows for piece in entities.evidence(text)}
         if found:
-            yield pa.record_batch([pa.array(column) for column in zip(*found, strict=True)], ["row_key", *_ENTITY])
+            columns = [pa.array(column, pa.string()) for column in zip(*found, strict=True)]
+            yield pa.record_batch(columns, ["row_key", *_ENTITY])
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch], secret: bytes) -> Iterator[pa.RecordBatch]:
@@ -183,7 +194,7 @@ def _rewrite(batches: Iterator[pa.RecordBatch], secret: bytes) -> Iterator[pa.Re
             texts.append(None if row["is_null"] else text)
             spans.append(places)
         yield pa.record_batch({
-            "doc_id": chunk["doc_id"],
+            chunk.schema[0].name: chunk.column(0),
             "text": pa.array(texts, pa.string()),
             "n_replaced": pa.array(map(len, spans), pa.int64()),
             "replaced": pa.array(spans, pa.list_(_SPAN)),

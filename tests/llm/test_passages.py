@@ -61,6 +61,14 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_stay_whole(spark)
     ]
 
 
+def test_rows_keep_their_columns_and_those_that_lose_nothing_their_white_space(spark):
+    rows = [(None, "a b", "w"), (1, "a  b\n", "x"), (2, "c\na b d", None), (2, "c\na b d", None), (3, None, "z")]
+    docs = with_clashes(documents(spark, [*rows, (4, "a b", "z")]))
+    kept = passages.without_repeats(docs, 2)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept["doc_id", "text", "source"]) == [*rows[:2], *[(2, "c d", None)] * 2, rows[4], (4, "", "z")]
+
+
 def test_digests_of_the_sample(spark):
     digests = [(*row[:3], brute_force.sha256(row[3])) for row in expected(sample_texts(), 50)]
     assert rows_of(jobs.repeated_passage_removal(spark, sample_data("sf0.01"))) == digests

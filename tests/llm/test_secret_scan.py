@@ -80,6 +80,16 @@ def test_the_network_scans_odd_rows(spark, detector):
     assert secret_scan.scan(documents(spark, []), detector).collect() == []
 
 
+def test_redaction_masks_overlapping_findings_once_and_keeps_rows_whole(spark, detector):
+    form = f"{prose(1, 6)} token={{}} {prose(2, 6)} {{}}. {prose(3, 20_000)} 😀"
+    leaking = form.format("x0123456789abcdef0x", finding(6)[1])
+    docs = with_clashes(documents(spark, [(None, None, "a"), (1, "", "b"), (2, leaking, "c"), (2, leaking, "c")]))
+    redacted = secret_scan.redact(docs, detector)
+    assert redacted.dtypes == docs.dtypes
+    masked = 2, form.format(secret_scan.MASK, secret_scan.MASK), "c"
+    assert rows_of(redacted["doc_id", "text", "source"]) == [(None, None, "a"), (1, "", "b"), masked, masked]
+
+
 def test_chances_are_calibrated_and_recall_lowers_the_threshold_when_labels_disagree(spark):
     draw = random.Random(1)
     noisy = [(*finding(seed)[:3], draw.random() < (0.9 if seed % 2 == 0 else 0.2)) for seed in range(4_000)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import quotient
 from wordtide.llm import postings
 from wordtide.llm.arrays import chunks, ranges, rolling_hashes, run_lengths, run_starts, scramble, word_hashes
-from wordtide.llm.corpus import one_text_per_id, settle
+from wordtide.llm.corpus import beside_text, one_text_per_id, settle, with_new_text
 
 WINDOW_WORDS = 50
 # Letters of the passages in one automaton, each of which takes some fifty bytes.
@@ -69,6 +69,13 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, automaton_letters
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
+def without_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of `docs` with all their columns. Only those that lose words get the text of `remove_repeats`."""
+    shortened = remove_repeats(docs, width).where(F.col("n_removed") > 0).select("doc_id", F.col("text").alias("kept"))
+    joined = docs.select(beside_text(docs), "doc_id", "text").join(settle(shortened, "shortened"), "doc_id", "left")
+    return with_new_text(joined.withColumn("text", F.coalesce("kept", "text")), docs)
+
+
 def _recurrences(texts: DataFrame, width: int) -> DataFrame:
     """Per `doc_id`, the runs of `n_windows` windows that the earlier document `origin` has from `start`."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

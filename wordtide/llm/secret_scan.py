@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wordtide.llm import char_network
 from wordtide.llm.arrays import chunks
 from wordtide.llm.char_network import CONTEXT_CHARS, Example
-from wordtide.llm.corpus import text_of
+from wordtide.llm.corpus import beside_text, text_of, with_new_text
 from wordtide.llm.logistic import logistic_fit, sigmoid
 
 # Default bounds on what training collects: findings of each label, and the length of one.
@@ -36,6 +36,7 @@ RULES = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 LEARNED = "learned"
+MASK = "[secret]"
 KINDS = (*RULES, LEARNED)
 
 _ASSIGNED = r"""[:=]\x20*["']?([A-Za-z0-9+/_.!#$%&*?^~-]{8,}=*)"""
@@ -109,20 +110,29 @@ def scan(docs: DataFrame, detector: Detector | None) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            texts = chunk["text"].to_pylist()
-            found: list[list[tuple]] = [[] for _ in texts]
-            for kind, (pattern, least) in RULES.items():
-                for row, start, end in _matches(chunk, texts, pattern):
-                    if end - start >= least:
-                        found[row].append((kind, start, end, None))
-            for row, *span in _learned(chunk, texts, found, detector) if detector else ():
-                found[row].append((LEARNED, *span))
-            ordered = [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "findings": pa.array(ordered, pa.list_(_SPAN))})
+            found = _findings(chunk, chunk["text"].to_pylist(), detector)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "findings": pa.array(found, pa.list_(_SPAN))})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).mapInArrow(find, _RESULT)
 
 
+def redact(docs: DataFrame, detector: Detector | None, mask: str = MASK) -> DataFrame:
+    """The rows of `docs` with all their columns, and the mask in place of whatever `scan` finds in their texts.
+
+    Findings that overlap become one mask, and a null text stays null. Nothing is shuffled.
+    """
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            texts = chunk["text"].to_pylist()
+            found = zip(texts, _findings(chunk, texts, detector), strict=True)
+            yield chunk.set_column(0, "text", pa.array([_masked(*row, mask) for row in found], pa.string()))
+
+    carried = docs.select(text_of().alias("text"), F.col("text").isNull().alias("is_null"), beside_text(docs))
+    masked = carried.mapInArrow(rewrite, carried.schema.toNullable())
+    return with_new_text(masked.withColumn("text", F.when(~F.col("is_null"), F.col("text"))), docs)
+
+
 def summarize(scanned: DataFrame) -> DataFrame:
     """`doc_id`, a count per rule, a digest of the rules' findings, and all `spans` as `kind:start:end`."""
 
@@ -140,6 +150,26 @@ def summarize(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _findings(chunk: pa.RecordBatch, texts: list[str], detector: Detector | None) -> list[list[tuple]]:
+    found: list[list[tuple]] = [[] for _ in texts]
+    for kind, (pattern, least) in RULES.items():
+        for row, start, end in _matches(chunk, texts, pattern):
+            if end - start >= least:
+                found[row].append((kind, start, end, None))
+    for row, *span in _learned(chunk, texts, found, detector) if detector else ():
+        found[row].append((LEARNED, *span))
+    return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
+
+
+def _masked(text: str, findings: list[tuple], mask: str) -> str:
+    parts, covered = [], 0
+    for _, start, end, _ in findings:
+        if start >= covered:
+            parts += text[covered:start], mask
+        covered = max(covered, end)
+    return "".join([*parts, text[covered:]])
+
+
 def _threshold(chances: np.ndarray, min_recall: float) -> float:
     """A new secret falls under the k-th least of n held-back ones with chance k / (n + 1)."""
     if not len(chances):

@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.support import documents, prose, records
+from tests.llm.support import documents, prose, records, with_clashes
 from tests.support import as_arrow
 from wordtide.llm import jobs, secret_scan
 from wordtide.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
@@ -48,6 +48,26 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents(spark, tmp_p
     assert all(row["text"] == clean[row["doc_id"]] for row in shards)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [None, 3, 4, 4, 5]),
+        ("jaccard_join", [None, 1, 2, 3, 4, 5]),
+        ("decontamination", [None, 1, 2, 3, 4, 4]),
+        ("mixing", [None, 1, 2, 3, 4, 4, 5]),
+        ("sharding", [None, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_a_stage_keeps_odd_rows_whole_among_clashing_columns(spark, tmp_path, name, kept_ids):
+    item = prose(1_000, 15)
+    rows = [(None, prose(0, 40)), (1, None), (2, ""), (3, prose(3, 60_000)), *[(4, prose(4, 40))] * 2]
+    docs = with_clashes(documents(spark, [*rows, (5, f"{prose(5, 60_000)} {item}")]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_folder(tmp_path, benchmark=[(1, item)]))
+    added = ["shard", "slot"] if name == "sharding" else []
+    given = {row["doc_id"]: row for row in records(docs.drop(*added))}
+    assert records(result.drop(*added).orderBy("doc_id")) == [given[doc_id] for doc_id in kept_ids]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,5 +1,6 @@
 """Quality rules count what they say, and the pairwise model ranks held-out documents."""
 
+import math
 import random
 import shutil
 import zlib
@@ -106,6 +107,22 @@ def test_preferences_alone_teach_an_order_that_is_cut_at_a_quantile(spark):
     assert sum(kept for *_, kept in scored) == 30
 
 
+def test_the_fit_is_that_of_plain_gradient_descent_pair_by_pair(spark):
+    draw, n_features = np.random.default_rng(5), len(quality_model.FEATURES)
+    features = (draw.standard_normal((40, n_features)) * np.arange(1, n_features + 1)).astype(np.float32).astype(float)
+    pairs = [tuple(draw.choice(40, 2, replace=False).tolist()) for _ in range(120)]
+    scale, weights = features.std(axis=0), np.zeros(n_features)
+    for _ in range(600):
+        slope = quality_model.RIDGE * weights
+        for better, worse in pairs:
+            difference = (features[better] - features[worse]) / scale
+            slope -= difference / (1 + math.exp(difference @ weights)) / len(pairs)
+        weights -= slope / 2
+    described = small(spark, "doc_id long, features array<float>", list(enumerate(features.tolist())))
+    ranker = quality_model.fit(described, small(spark, "better long, worse long", pairs))
+    assert ranker.weights == pytest.approx((weights / scale).tolist(), abs=1e-6)
+
+
 def test_odd_rows_are_scored_and_one_kind_of_label_teaches_no_order(spark):
     docs = documents(spark, [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "b"), (4, prose(1, 50_000))])
     labels = small(spark, "doc_id long, label int", [(1, 1), (3, 1), (3, None), (None, 0), (99, 0)])

@@ -26,7 +26,7 @@ from wordtide.llm.logistic import logistic_fit, sigmoid
 MAX_FINDINGS = 10_000
 MAX_FINDING_CHARS = 4_096
 MIN_RECALL = 0.98
-TRAINING_STEPS = 800
+TRAINING_STEPS = 1_600
 
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 # Per kind: a pattern whose last group is the secret, and the secret's least length.

@@ -1,6 +1,7 @@
 """Surrogates keep form and reference, and never collide. All names and numbers here are made up for the test."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -48,6 +49,16 @@ def test_what_is_detected(text, found):
     assert [(mention.kind, text[mention.start : mention.end]) for mention in entities.mentions(text)] == found
 
 
+@pytest.mark.parametrize("kind", entities._PATTERNS)
+def test_the_quick_test_for_a_pattern_rules_out_none_of_its_matches(kind):
+    pieces = ["+1 202 555 0143", "+442079460958", "(202)555 0143", "202.555-0143", "GB82WEST12345698765432", "ab@c.de"]
+    pieces += ["1.22.133.4", "ABCD::E", "3782 822463 10005", "4111-1111-1111-1111", "٤" * 13, "000-12-3456", *" -.:1"]
+    texts = map("".join, product(pieces, repeat=3))
+    matching = list(filter(entities._PATTERNS[kind].search, texts))
+    assert matching
+    assert all(map(entities._SIGNS[kind].search, matching))
+
+
 def test_surrogates_keep_format_checksum_script_and_gender(spark):
     originals = ["Jo.Doe7@mail.example.com", "4111-1111-1111-1111", "192.0.2.77", "GB82WEST12345698765432"]
     texts = [" ; ".join(originals), "٤١١١١١١١١١١١١١١١", "Anna Weber", "Ольга Петрова", "Νικόλαος Δήμας"]

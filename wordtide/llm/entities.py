@@ -80,11 +80,13 @@ _GENDERS = {
 }
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 _CAPITAL = "[A-ZÀ-ÖØ-ÞΆΈ-ΫЀ-Я]"
-_NAME = rf"{_CAPITAL}[^\W\d_]+(?:-[^\W\d_]+)?"
-_PART = rf"(?:{_NAME}|(?:{_CAPITAL}\.){{1,3}})"
+_LETTERS = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+_NAME = _CAPITAL + _LETTERS
+# A name or initials. It looks behind only after its capital, which lets a search skip all other characters.
+_PART = rf"{_CAPITAL}(?<![\w-].)(?:{_LETTERS}|\.(?:{_CAPITAL}\.){{0,2}})"
 _AFTER_TITLE = "|".join(rf"(?<=\b{title}\.)" for title in _TITLE_GENDERS)
 _PARTICLES = rf"(?:(?:{PARTICLES.replace(' ', '|')}) ){{0,2}}"
-_NAME_RUN = re.compile(rf"(?<![\w-]){_PART}(?:(?:\.(?:{_AFTER_TITLE})|,)? {_PARTICLES}{_PART})+")
+_NAME_RUN = re.compile(rf"{_PART}(?:(?:\.(?:{_AFTER_TITLE})|,)? {_PARTICLES}{_PART})+")
 _NAME_WORD = re.compile(rf"(?<![\w-]){_NAME}")
 _CLAUSE = re.compile("[^,]+")
 _WITH_INITIALS = re.compile(rf"(?<![\w-])((?:{_CAPITAL}\. ?){{1,3}}{_PARTICLES})?({_NAME})")
@@ -104,6 +106,16 @@ _PATTERNS = {
         r"((?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11})(?!\d)"
     ),
 }
+# Something that every text with a match of a pattern holds, and that is far quicker to look for.
+_SIGNS = {
+    "email": re.compile("@"),
+    "iban": re.compile("[A-Z][A-Z][0-9][0-9]"),
+    "ip": re.compile(r"\.[0-9]{1,3}\.[0-9]"),
+    "ipv6": re.compile(":[0-9a-fA-F]"),
+    "card": re.compile(r"\d\d\d\d[ -]?\d{4}"),
+    "ssn": re.compile(r"-\d\d-"),
+    "phone": re.compile(r"[+\d](?:(?<=\+)\d|\d\d[ .-]\d{4})"),
+}
 NAME_KINDS = ("female", "male", "given", "family")
 # Two neighbouring words of a name, and two that are one if any document says so.
 KNOWN_PAIR, POSSIBLE_PAIR = "known pair", "possible pair"
@@ -196,7 +208,7 @@ def _patterned(text: str) -> tuple[list[Mention], str]:
     found = []
     has_digits = _DIGIT.search(text) is not None
     for kind, pattern in _PATTERNS.items():
-        if "@" in text if kind == "email" else has_digits:
+        if (has_digits or kind == "email") and _SIGNS[kind].search(text):
             places = [(match.span(1), _canonical(kind, match[1])) for match in pattern.finditer(text)]
             valid = [Mention(*span, kind, value) for span, value in places if value and _is_plausible(kind, value)]
             text = replaced(text, valid, ["\0" * (mention.end - mention.start) for mention in valid])

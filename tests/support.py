@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.plans.statements import statement, with_definitions
 from wordtide.sources.tables import ALL_TABLES, Table
+from wordtide.store import workspace
 
 # 2024-03-01 01:00 UTC, the start of an hour.
 T0 = 1_709_254_800_000
@@ -113,6 +115,20 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
 
 
+def split_joins(monkeypatch, job: Callable[[], DataFrame]) -> set[str]:
+    """The joins of a job and of its stored steps in which Spark splits a hot partition, each as its key columns."""
+    steps, write_table = [], workspace.write_table
+    with monkeypatch.context() as patch:
+        patch.setattr(workspace, "write_table", lambda rows, path: steps.append(rows) or write_table(rows, path))
+        steps.append(job())
+    keys = []
+    for step in steps:
+        if "Join" in physical_plan(step):
+            step._jdf.queryExecution().toRdd().count()
+            keys += re.findall(r"Join\(skew=true\) \[(.*?)\], \[", physical_plan(step))
+    return {" ".join(dict.fromkeys(re.findall(r"(\w+)#\d", key))) for key in keys}
+
+
 @contextmanager
 def recorded(monkeypatch, owner, name):
     """The results of a method, for as long as the context lasts."""

@@ -38,23 +38,6 @@ from wordtide.streaming.preview import PreviewJob
 from wordtide.streaming.retraction import CompactedCountsJob
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Settings under which small tables are planned as large ones are: in many tasks, and never broadcast."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 @pytest.mark.parametrize(("descending", "include_current"), [(False, True), (True, True), (False, False)])
 def test_running_in_blocks_equals_one_window(spark, descending, include_current):
     rng = random.Random(3)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import arrival_minute
 from wordtide.functions.text import reading_terms
 from wordtide.operators.log import records
+from wordtide.operators.lookup import without_listed
 from wordtide.operators.ordered import top_per_group
 from wordtide.operators.words import lines
 from wordtide.sources.tables import RECORD_KEY
@@ -98,10 +99,10 @@ def theme_shares(
 
 def _texts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The records as `minute_end_ms`, their distinct `words`, and a `draw` that spreads them evenly."""
-    kept = F.array_except(reading_terms(F.col("line")), stop_words.agg(F.collect_set(F.lower("word"))).scalar())
     unique = records(messages, arrival_minute(), "msg_value").dropna(subset="msg_value")
     texts = lines(unique, "minute_end_ms", F.xxhash64(*RECORD_KEY).alias("draw"))
-    return materialize(texts.select("minute_end_ms", "draw", kept.alias("words")), "texts")
+    split = texts.select("minute_end_ms", "draw", reading_terms(F.col("line")).alias("words"))
+    return materialize(without_listed(split, "words", stop_words.select(F.lower("word").alias("word"))), "texts")
 
 
 def _vocabulary(texts: DataFrame) -> DataFrame:

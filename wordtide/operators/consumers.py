@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import MINUTE_MS, round_down
 from wordtide.functions.text import word_total
 from wordtide.operators.log import arrival_ms, offset_block
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ordered import running_at, with_previous
 from wordtide.operators.words import lines
 from wordtide.sources.tables import PARTITION_KEY, RECORD_KEY
@@ -42,7 +43,7 @@ def offset_ranges(messages: DataFrame, positions: DataFrame, started_ms: int, st
     ranges = messages.groupBy(*PARTITION_KEY).agg(*ends).join(positions, list(PARTITION_KEY), "left")
     ranges = ranges.select(*PARTITION_KEY, start.alias("from_offset"), F.greatest(start, "stop").alias("until_offset"))
     is_wanted = (F.col("msg_offset") >= F.col("from_offset")) & (F.col("msg_offset") < F.col("until_offset"))
-    located = messages.join(materialize(ranges, "ranges"), list(PARTITION_KEY))
+    located = look_up(messages, materialize(ranges, "ranges"), PARTITION_KEY)
     return located.groupBy(*ranges.columns).agg(F.count_if(is_wanted).alias("n_wanted"))
 
 
@@ -53,7 +54,7 @@ def consumer_lag(messages: DataFrame, groups: DataFrame, commits: DataFrame) ->
     standing = materialize(subscribed.join(latest_positions(commits), list(POSITION_KEY), "left"), "positions")
     # Records already read are dropped before the shuffle that removes copies.
     unread = (
-        messages.join(standing, list(PARTITION_KEY))
+        look_up(messages, standing, PARTITION_KEY)
         .where(F.col("msg_offset") >= F.col("position"))
         .groupBy(*POSITION_KEY)
         .agg(F.count_distinct("msg_offset").alias("unread"), F.min(arrival_ms()).alias("oldest_unread_ms"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import quotient
 from wordtide.functions.text import nonempty_words
+from wordtide.operators.lookup import look_up, without_listed
 from wordtide.operators.words import lines
 from wordtide.sources.tables import RECORD_KEY
 from wordtide.store.workspace import materialize
@@ -22,8 +23,8 @@ def frequent_word_sets(
     At most `one_in` times the mean message length of words can be frequent, which bounds the work on
     a message however long it is; equal messages are worked on once.
     """
-    kept_words = F.array_except(nonempty_words(F.col("line")), stop_words.agg(F.collect_set("word")).scalar())
-    held = lines(messages, *RECORD_KEY).select(*RECORD_KEY, F.posexplode(kept_words).alias("pos", "word"))
+    split = lines(messages, *RECORD_KEY).select(*RECORD_KEY, nonempty_words(F.col("line")).alias("words"))
+    held = without_listed(split, "words", stop_words).select(*RECORD_KEY, F.posexplode("words").alias("pos", "word"))
     singles = materialize(
         held.groupBy("word").agg(F.count("*").alias("support"), F.count_if(F.col("pos") == 0).alias("leads")), "singles"
     )
@@ -39,7 +40,7 @@ def frequent_word_sets(
         growing = _extended(growing, members[-1])
         if levels:
             # A set can only be frequent if it is still frequent without its first word.
-            growing = growing.join(levels[-1].toDF(*members[1:], "support"), members[1:], "left_semi")
+            growing = look_up(growing, levels[-1].toDF(*members[1:], "support"), members[1:], "left_semi")
         supports = growing.groupBy(*members).agg(F.sum("weight").alias("support"))
         levels.append(materialize(supports.where(is_frequent), f"sets_of_{size}"))
         growing = growing.join(levels[-1], members, "left_semi")

@@ -24,7 +24,7 @@ from wordtide.operators.lookup import without_listed
 from wordtide.operators.ordered import top_per_group
 from wordtide.operators.words import lines
 from wordtide.sources.tables import RECORD_KEY
-from wordtide.store.workspace import cached, materialize
+from wordtide.store.workspace import Successive, cached, materialize
 
 # The part of every theme that is ordinary language; it keeps common words from deciding a theme.
 BACKGROUND = 0.3
@@ -74,10 +74,10 @@ def theme_shares(
 
         noise = [F.xxhash64(F.lit(seed), F.lit(theme), "term") / 2.0**63 for theme in themes]
         model = needs.withColumns({theme: INITIAL_SPREAD * F.col("trust") * n for theme, n in zip(themes, noise)})
-        sizes, distinctness = np.ones(n_themes), []
+        sizes, distinctness, passes = np.ones(n_themes), [], Successive("themes")
         for _ in range(max_iterations):
             counts = summed(model, _block_sums(themes, sizes, by_term=True), "term")
-            counts = materialize(counts.join(vocabulary.select("term", "trust"), "term"), "themes")
+            counts = passes.store(counts.join(vocabulary.select("term", "trust"), "term"))
             sizes, reached = _sizes_and_distinctness(counts, themes)
             model = needs.drop("trust").join(counts, "term").withColumns(_evidence(themes, sizes))
             distinctness.append(reached)

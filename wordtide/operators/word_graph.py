@@ -9,7 +9,7 @@ from wordtide.functions.clock import quotient
 from wordtide.functions.text import nonempty_words
 from wordtide.operators.language import both_ways, with_both_sides, word_pairs
 from wordtide.operators.words import count_words
-from wordtide.store.workspace import cached, materialize
+from wordtide.store.workspace import Successive, cached, materialize
 
 LINKS_PER_SLICE = 20_000
 STEPS_PER_CHECKPOINT = 5
@@ -35,6 +35,7 @@ def rank_words(
     links = materialize(numbered.select(F.inline(F.array(_link("a", "b"), _link("b", "a")))), "links")
     scores = nodes.select("id", "last_slice", F.lit(1 / n_nodes).alias("score"))
     each_slice = F.explode(F.sequence(F.lit(0), "last_slice")).alias("slice")
+    checkpoints = Successive("scores")
     with cached(links.repartition("source", "slice").sortWithinPartitions("source", "slice")) as placed_links:
         for step in range(1, iterations + 1):
             sent = scores.select(F.col("id").alias("source"), each_slice, "score")
@@ -44,7 +45,7 @@ def rank_words(
                 .agg(((1 - damping) / n_nodes + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
             )
             if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
-                scores = materialize(scores, f"scores_{step}")
+                scores = checkpoints.store(scores)
     return nodes.join(scores, "id").select("word", "score", "degree")
 
 
@@ -72,6 +73,7 @@ def connected_words(pairs: DataFrame) -> DataFrame:
     """
     links = materialize(pairs, "links")
     members = both_ways(links).select("word", F.col("word").alias("component")).distinct()
+    remaining = Successive("links")
     for step in count():
         if links.isEmpty():
             break
@@ -81,7 +83,7 @@ def connected_words(pairs: DataFrame) -> DataFrame:
         members = moved.select("word", F.coalesce("leader", "component").alias("component"))
         contracted = with_both_sides(links, leaders).where(F.col("leader_a") != F.col("leader_b"))
         ends = F.least("leader_a", "leader_b").alias("word_a"), F.greatest("leader_a", "leader_b").alias("word_b")
-        links = materialize(contracted.select(*ends).distinct(), "links")
+        links = remaining.store(contracted.select(*ends).distinct())
     return materialize(members, "members")
 
 

@@ -53,11 +53,17 @@ class Folder:
         prefix = f"{column}="
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
-    def make_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
+    def make_temporary(self) -> Callable[[], None]:
+        """Make this folder, which must be new. It goes when the application ends or the result is called."""
         self._make_new()
         self._fs.deleteOnExit(self._path)
 
+        def discard() -> None:
+            if self._fs.delete(self._path, True):
+                self._fs.cancelDeleteOnExit(self._path)
+
+        return discard
+
     def make_own(self) -> Remove:
         """Make this folder, which must be new, and return the means to delete files in it and nowhere else."""
         self._make_new()

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +64,23 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, name))
 
 
+class Successive:
+    """The states of an iteration, of which shared storage holds two at most, however many steps it takes."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self._discard_latest: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As `materialize`. Once the rows are safely written, the state before them can no longer be read."""
+        folder = Folder(rows.sparkSession, output_folder(rows.sparkSession, None, "scratch"))
+        discard = folder.make_temporary()
+        stored = write_table(rows, f"{folder.path}/{self.name}")
+        self._discard_latest()
+        self._discard_latest = discard
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them. Lost blocks are recomputed."""

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import T0, cell_write, frame, make_data, recorded, rows_of, rows_scanned
+from tests.support import T0, cell_write, frame, make_data, physical_plan, recorded, rows_of, rows_scanned
 from wordtide import cli
 from wordtide.functions.clock import TEN_MINUTES_MS
 from wordtide.operators import cells
@@ -64,6 +64,48 @@ def test_one_row_opens_one_period_and_the_folder_of_other_keys(spark, root, monk
     assert folders == {"period_start_ms=0", f"period_start_ms={T0 + period * TEN_MINUTES_MS}"}
 
 
+@pytest.fixture(scope="module")
+def sparse(spark, tmp_path_factory) -> CellStore:
+    """Every row has the word `a`. Three have `é`, the last of them written twice, and one has the empty word."""
+    store = CellStore.create(spark, str(tmp_path_factory.mktemp("sparse")))
+    writes = [cell_write(1, "a", 1, row_key=key) for key in KEYS]
+    writes += [cell_write(1, word, at, row_key=KEYS[at]) for word, at in [("é", 3), ("é", 20), ("é", 42), ("", 20)]]
+    store.put(frame(spark, CELL_WRITES, [*writes, cell_write(2, "é", 7, row_key=KEYS[42])]))
+    store.rewrite(Span(TIMES[16], TIMES[31]))
+    return store
+
+
+@pytest.mark.parametrize(
+    ("words", "limit", "reverse", "expected"),
+    [
+        (["é"], 2, False, [(3, 1, "é", 3), (20, 1, "é", 20)]),
+        (["é", "", "é"], 2, True, [(20, 1, "", 20), (20, 2, "é", 20), (42, 1, "é", 7)]),
+        (["never"], 1, False, []),
+        ([], 1, False, []),
+    ],
+)
+def test_only_the_rows_that_hold_a_wanted_word_count(sparse, words, limit, reverse, expected):
+    scanned = sparse.scan(limit, reverse=reverse, words=words)
+    assert rows_of(scanned["row_key", "pos", "word", "n"]) == [(KEYS[at], *cell) for at, *cell in expected]
+
+
+def test_a_word_reaches_the_files_and_older_periods_stay_closed(spark, sparse, monkeypatch):
+    with recorded(monkeypatch, CellFiles, "read") as opened:
+        scanned = sparse.scan(1, reverse=True, words=["é"])
+    folders = {Path(file).parent.name for rows in opened for file in rows.inputFiles()}
+    assert folders == {f"period_start_ms={T0 + period * TEN_MINUTES_MS}" for period in range(20, 24)}
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = physical_plan(scanned)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(qualifier" in plan
+
+
+def test_the_command_line_scans_one_word(spark, root, capsys):
+    cli.main(["scan", "--store", root, "--limit", "2", "--start-row", KEYS[1], "--word", "b"])
+    printed = [line.split(", timestamp=")[0] for line in capsys.readouterr().out.splitlines()]
+    assert printed == [f"{key}  column=word_counts:b" for key in KEYS[1:3]]
+
+
 def test_the_command_line_scans_a_range_backwards(spark, root, capsys):
     cli.main(["scan", "--store", root, "--limit", "2", "--stop-row", KEYS[3], "--reverse"])
     printed = [line.split(", timestamp=")[0] for line in capsys.readouterr().out.splitlines()]

@@ -55,6 +55,7 @@ def parser() -> argparse.ArgumentParser:
     show.add_argument("--start-row", help="least row key, or a prefix of it")
     show.add_argument("--stop-row", help="row key before which to stop")
     show.add_argument("--reverse", action="store_true", help="begin with the last row")
+    show.add_argument("--word", action="append", help="read only the cells of this word; may be repeated")
     show.set_defaults(action=_scan)
 
     rewrite = commands.add_parser("compact", help="rewrite the store into few files and print those now redundant")
@@ -114,7 +115,7 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _scan(spark: SparkSession, arguments: argparse.Namespace) -> None:
     keys = KeyRange(arguments.start_row, arguments.stop_row)
-    cells = CellStore.open(spark, arguments.store).scan(arguments.limit, keys, arguments.reverse)
+    cells = CellStore.open(spark, arguments.store).scan(arguments.limit, keys, arguments.reverse, arguments.word)
     for cell in cells.orderBy("row_key", "pos", ascending=[not arguments.reverse, True]).toLocalIterator():
         column = cell.qualifier_hex if cell.word is None else cell.word
         value = cell.value_hex if cell.n is None else cell.n

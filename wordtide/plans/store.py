@@ -20,6 +20,8 @@ LAST_EXPORT_MS = 1_709_247_600_000
 ERASED_SENDERS = "relay-main,user-5"
 # The default start of a range scan: a prefix of the keys of 2024-02-29 at 22:33 UTC.
 FIRST_SCANNED_KEY = "1709246"
+# The words whose latest counts are read by default, with a space between them, which no word can hold.
+SCANNED_WORDS = "the von"
 N_INCREMENTS = 3
 
 
@@ -46,6 +48,13 @@ def store_tail_scan(spark: SparkSession, data_dir: str, limit: int = 30, output:
     return _upserted(spark, data_dir, output).scan(limit, reverse=True)
 
 
+def store_word_scan(
+    spark: SparkSession, data_dir: str, words: str = SCANNED_WORDS, limit: int = 100, output: str | None = None
+) -> DataFrame:
+    """Apply the write log to a store and read the latest counts of some words, going back only as far as they take."""
+    return _upserted(spark, data_dir, output).scan(limit, reverse=True, words=words.split(" "))
+
+
 def wide_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the stored counts of each batch into one sparse row with an entry per word."""
     return cells.wide_rows(cells.stored_counts(CELL_WRITES.read(spark, data_dir)))

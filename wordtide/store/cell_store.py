@@ -171,18 +171,27 @@ class CellStore:
         wanted = F.col("filed_ms").between(span.first, span.last) if span else F.lit(True)
         return counts_of(settled.where(wanted & F.col("is_current"))).union(stored_counts(open_writes.where(wanted)))
 
-    def scan(self, limit: int, keys: KeyRange = ALL_KEYS, reverse: bool = False) -> DataFrame:
+    def scan(
+        self, limit: int, keys: KeyRange = ALL_KEYS, reverse: bool = False, words: Sequence[str] | None = None
+    ) -> DataFrame:
         """The first or, in `reverse`, the last `limit` rows in a range of keys, as `cells.scan` gives them.
 
         Parts are opened in key order until they hold enough rows, and none beyond the last of those rows is opened
         at all. Keys of other forms may sort anywhere, so their one folder always takes part.
+
+        With `words`, only their cells are read and numbered, and a row without any does not count towards the limit.
         """
+        wanted = F.lit(True) if words is None else F.col("qualifier").isin([word.encode() for word in words])
+
+        def read(opened: Sequence[Part]) -> DataFrame:
+            return self._files.read(opened).where(wanted)
+
         parts = _within(self._files.parts(), keys)
         ordered = [part for part in parts if not part.is_stray]
         if reverse:
             ordered.sort(key=lambda part: part.last_ms, reverse=True)
-        keys = narrowed(keys, map(self._files.read, leading(ordered)), limit, reverse)
-        return scan(self._files.read(_within(parts, keys)), limit, keys, reverse)
+        keys = narrowed(keys, map(read, leading(ordered)), limit, reverse)
+        return scan(read(_within(parts, keys)), limit, keys, reverse)
 
     def cells_by_word(self, span: Span | None = None) -> DataFrame:
         """The current write of each `batch_time_ms` and `word`, placed as counts are, so they join with no shuffle."""

@@ -48,6 +48,16 @@ def test_rules_on_odd_texts(spark):
     assert sorted(rows_of(summary), key=str) == sorted(expected, key=str)
 
 
+def test_a_whole_match_begins_at_the_name_and_only_its_value_must_be_long(spark):
+    docs = documents(spark, {1: '😀 Token = "0123456789abcdef"', 2: "password = 'elevenchars'"})
+    summary = secret_scan.summarize(secret_scan.scan(docs, None, whole_matches=True))
+    spans = "assign:2:27,hex:11:27"
+    assert rows_of(summary) == [
+        (1, 1, 0, 1, brute_force.sha256(spans), spans),
+        (2, 0, 0, 0, brute_force.sha256(""), ""),
+    ]
+
+
 def test_held_out_secrets_are_found_with_the_promised_recall(spark, detector):
     held_out = dict(enumerate(map(finding, range(5_000, 5_400))))
     docs = documents(spark, {doc_id: "".join(parts[:3]) for doc_id, parts in held_out.items()})

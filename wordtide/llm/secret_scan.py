@@ -97,12 +97,13 @@ def fit(
     return Detector(weights, float(slope), float(intercept), tuple(thresholds))
 
 
-def scan(docs: DataFrame, detector: Detector | None) -> DataFrame:
+def scan(docs: DataFrame, detector: Detector | None, whole_matches: bool = False) -> DataFrame:
     """Per row: `doc_id` and its `findings`, each with kind, start, end and, if it is learned, its chance.
 
     Offsets count code points, end exclusive, and findings are in order of start and then of `KINDS`.
     Rules match leftmost and without overlap, each by itself; the network adds the candidates that no
-    rule's finding covers. Without a detector only the rules apply.
+    rule's finding covers. Without a detector only the rules apply. A rule's finding is the secret alone or,
+    with `whole_matches`, all that the rule matched, so that an assignment begins at its name.
 
     A null or empty text has no findings. Texts and candidates of any length are read whole. Repeated rows
     and null ids are scanned one by one. Other columns are ignored, and an empty table gives an empty result.
@@ -110,7 +111,7 @@ def scan(docs: DataFrame, detector: Detector | None) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            found = _findings(chunk, chunk["text"].to_pylist(), detector)
+            found = _findings(chunk, chunk["text"].to_pylist(), detector, whole_matches)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "findings": pa.array(found, pa.list_(_SPAN))})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text")).mapInArrow(find, _RESULT)
@@ -150,12 +151,14 @@ def summarize(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _findings(chunk: pa.RecordBatch, texts: list[str], detector: Detector | None) -> list[list[tuple]]:
+def _findings(
+    chunk: pa.RecordBatch, texts: list[str], detector: Detector | None, whole_matches: bool = False
+) -> list[list[tuple]]:
     found: list[list[tuple]] = [[] for _ in texts]
     for kind, (pattern, least) in RULES.items():
-        for row, start, end in _matches(chunk, texts, pattern):
+        for row, match_start, start, end in _matches(chunk, texts, pattern):
             if end - start >= least:
-                found[row].append((kind, start, end, None))
+                found[row].append((kind, match_start if whole_matches else start, end, None))
     for row, *span in _learned(chunk, texts, found, detector) if detector else ():
         found[row].append((LEARNED, *span))
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
@@ -185,12 +188,12 @@ def _are_assigned(examples: list[Example]) -> np.ndarray:
     return np.array([_ENDS_IN_ASSIGNMENT.search(before) is not None for before, _, _ in examples], bool)
 
 
-def _matches(chunk: pa.RecordBatch, texts: list[str], pattern: str) -> Iterator[tuple[int, int, int]]:
-    """Row, start and end of the last group of every match. Arrow first rules out most texts, much faster."""
+def _matches(chunk: pa.RecordBatch, texts: list[str], pattern: str) -> Iterator[tuple[int, int, int, int]]:
+    """Row and start of every match, and start and end of its last group. Arrow first rules out most texts, faster."""
     compiled = re.compile(pattern, re.ASCII)
     for row in np.flatnonzero(pc.match_substring_regex(chunk["text"], pattern).to_numpy(zero_copy_only=False)).tolist():
         for match in compiled.finditer(texts[row]):
-            yield row, *match.span(compiled.groups)
+            yield row, match.start(), *match.span(compiled.groups)
 
 
 def _learned(chunk: pa.RecordBatch, texts: list[str], found: list[list[tuple]], detector: Detector) -> list[tuple]:
@@ -198,7 +201,7 @@ def _learned(chunk: pa.RecordBatch, texts: list[str], found: list[list[tuple]],
     candidates = {
         (row, start, start + len(texts[row][start:end].rstrip(".")))
         for pattern in (_ASSIGNED, _BARE)
-        for row, start, end in _matches(chunk, texts, pattern)
+        for row, _, start, end in _matches(chunk, texts, pattern)
         if pattern is _ASSIGNED or not _PLAIN_WORD.fullmatch(texts[row], start, end)
     }
     places = sorted((place for place in candidates if place[2] > place[1]), key=lambda place: (*place[:2], -place[2]))

@@ -9,9 +9,11 @@ from wordtide.functions.text import nonempty_words, word_windows
 from wordtide.operators.ordered import top_per_group
 from wordtide.operators.series import watched_words
 from wordtide.operators.words import count_words, lines, occurrences_and_holders
-from wordtide.store.workspace import materialize
+from wordtide.store.workspace import in_small_tasks, materialize, materialize_in_small_tasks, text_tasks
 
 ALL_TOPICS = "*"
+# A word with more meetings than this may have too many contexts to gather them in one task.
+COMMON_MEETINGS = 2_000
 
 
 def topic_vocabulary(messages: DataFrame) -> DataFrame:
@@ -118,36 +120,49 @@ def similar_words(messages: DataFrame, rules: DataFrame, reach: int = 2, k: int
     and two words are compared by the cosine of their descriptions. Every word takes part, however rare.
     Only the watched words are compared with the rest, and only through the contexts that they share.
     """
-    pairs = materialize(word_pairs(messages, reach), "pairs")
+    pairs = materialize_in_small_tasks(word_pairs(messages, reach), "pairs")
     # A single meeting of two rare words has a high lift by luck, so scores are shrunk by their evidence.
-    weight = F.log(_lift(pairs)) * F.col("n") / (F.col("n") + 1)
-    weighted = with_both_sides(pairs, _meetings(pairs, 1)).select("word_a", "word_b", weight.alias("weight"))
-    contexts = materialize(both_ways(weighted.where(F.col("weight") > 0)), "contexts")
+    weight = (F.log(_lift(pairs)) * F.col("n") / (F.col("n") + 1)).alias("weight")
+    are_common = [(F.col(f"meetings_{side}") > COMMON_MEETINGS).alias(f"is_common_{side}") for side in "ab"]
+    weighted = with_both_sides(pairs, _meetings(pairs, 1)).select("word_a", "word_b", weight, *are_common)
+    positive = materialize_in_small_tasks(weighted.where(F.col("weight") > 0), "weights")
+    contexts = positive.select(F.inline(F.array(_context("a", "b"), _context("b", "a"))), "weight")
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    lengths = materialize(contexts.groupBy("word").agg(length.alias("length")), "lengths")
-
-    watched = contexts.join(watched_words(rules), "word", "left_semi").select(
-        F.col("word").alias("word_a"), "other", F.col("weight").alias("watched_weight")
-    )
-    products = (
-        contexts.join(watched, "other")
-        .where(F.col("word") != F.col("word_a"))
-        .groupBy("word_a", F.col("word").alias("word_b"))
-        .agg(F.sum(F.col("weight") * F.col("watched_weight")).alias("product"), F.count("*").alias("shared_contexts"))
-    )
-    scored = with_both_sides(products, lengths).select(
-        F.col("word_a").alias("watched_word"),
-        F.col("word_b").alias("word"),
-        (F.col("product") / (F.col("length_a") * F.col("length_b"))).alias("similarity"),
-        "shared_contexts",
-    )
+    lengths = materialize_in_small_tasks(contexts.groupBy("word").agg(length.alias("length")), "lengths")
+
+    watched = materialize(lengths.join(watched_words(rules), "word", "left_semi"), "watched")
+    watcher = F.struct(F.col("word").alias("watched_word"), (F.col("weight") / F.col("length")).alias("unit"))
+    by_context = contexts.join(watched, "word").groupBy("other").agg(F.collect_list(watcher).alias("watchers"))
+    shared = contexts.join(materialize(by_context, "watchers"), "other").drop("other")
+    # A rare word has fewer contexts than products, so its contexts are gathered and its products never move.
+    n_tasks = max(2 * text_tasks(positive), messages.sparkSession.sparkContext.defaultParallelism)
+    of_rare = shared.where(~F.col("is_common")).repartition(n_tasks, "word").join(lengths, "word")
+    of_common = _products(shared.where("is_common")).join(lengths, "word")
+    products = _products(of_rare, "length").unionByName(of_common)
+    scored = products.withColumn("similarity", F.col("product") / F.col("length"))
     ranked = top_per_group(scored, ["watched_word"], [F.round("similarity", 9).desc(), "word"], k)
     return ranked.select("watched_word", "pos", "word", "similarity", "shared_contexts")
 
 
+def _context(side: str, other_side: str) -> Column:
+    """A pair as one of its words sees it."""
+    word, other = F.col(f"word_{side}").alias("word"), F.col(f"word_{other_side}").alias("other")
+    return F.struct(word, other, F.col(f"is_common_{side}").alias("is_common"))
+
+
+def _products(shared: DataFrame, *keep: str) -> DataFrame:
+    """Each word's `product` with each watched word, from its contexts with the `watchers` that have them too."""
+    return (
+        shared.select("word", *keep, "weight", F.inline("watchers"))
+        .where(F.col("word") != F.col("watched_word"))
+        .groupBy("word", "watched_word", *keep)
+        .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"), F.count("*").alias("shared_contexts"))
+    )
+
+
 def _windows(messages: DataFrame, width: int, *keep: str) -> DataFrame:
     """One row per non-empty word `w0` with the words `w1`, `w2`, ... that follow it in its message."""
-    split = lines(messages, *keep).select(*keep, nonempty_words(F.col("line")).alias("words"))
+    split = in_small_tasks(lines(messages, *keep)).select(*keep, nonempty_words(F.col("line")).alias("words"))
     return split.select(*keep, F.inline(word_windows(F.col("words"), width)))
 
 

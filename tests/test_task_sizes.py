@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_statement, make_data, message, physical_plan
-from wordtide.plans import language
+from wordtide.plans import language, log
 from wordtide.sources.tables import MESSAGES
 from wordtide.store import workspace
 
@@ -52,3 +52,8 @@ def test_neighbours_are_the_same_whichever_words_count_as_common(spark, data_dir
     # The products of rare words are finished in the task that makes them.
     assert re.search(r"HashAggregate.*watched_word.*\n.*HashAggregate.*partial_sum", physical_plan(neighbours))
     assert_matches_statement(neighbours, "word_neighbours", data_dir)
+
+
+def test_postings_are_counted_and_listed_in_small_tasks(spark, data_dir, n_tasks, written):
+    assert_matches_statement(log.word_postings(spark, data_dir), "word_postings", data_dir)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", written[0]) == [str(n_tasks)] * 2

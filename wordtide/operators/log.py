@@ -8,7 +8,7 @@ from wordtide.functions.text import byte_length, is_malformed
 from wordtide.operators.ordered import running, with_previous
 from wordtide.operators.words import words
 from wordtide.sources.tables import PARTITION_KEY, RECORD_KEY
-from wordtide.store.workspace import materialize
+from wordtide.store.workspace import materialize, text_tasks
 
 OFFSETS_PER_BLOCK = 2**18
 
@@ -194,10 +194,12 @@ def word_postings(messages: DataFrame) -> DataFrame:
 
     A list has one entry per record of one batch, which is as far as the layout lets it be split.
     """
-    # Removing copies by the record key leaves the rows placed so that counting per record needs no shuffle.
-    unique = messages.select(*RECORD_KEY, batch_time(), "msg_value").dropDuplicates(list(RECORD_KEY))
+    n_tasks = max(text_tasks(messages), messages.sparkSession.sparkContext.defaultParallelism)
+    # Rows placed by their record key lose their copies and are counted per record without a further shuffle.
+    placed = messages.select(*RECORD_KEY, batch_time(), "msg_value").repartition(n_tasks, *RECORD_KEY)
+    unique = placed.dropDuplicates(list(RECORD_KEY))
     per_record = words(unique, *RECORD_KEY, "batch_time_ms").groupBy(*RECORD_KEY, "batch_time_ms", "word").count()
-    return per_record.groupBy("batch_time_ms", "word").agg(
+    return per_record.repartition(n_tasks, "batch_time_ms", "word").groupBy("batch_time_ms", "word").agg(
         F.sort_array(F.collect_list(F.struct(*RECORD_KEY, F.col("count").alias("n")))).alias("postings"),
         F.sum("count").alias("total"),
     )

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_statement, make_data, message, physical_plan
+from tests.support import assert_matches_statement, cell_write, frame, make_data, message, physical_plan, rows_of
+from wordtide.operators.cells import decode_cells
 from wordtide.plans import language, log
-from wordtide.sources.tables import MESSAGES
+from wordtide.sources.tables import CELL_WRITES, MESSAGES
 from wordtide.store import workspace
+from wordtide.store.cell_store import CellStore
 
 
 @pytest.fixture
@@ -57,3 +59,19 @@ def test_neighbours_are_the_same_whichever_words_count_as_common(spark, data_dir
 def test_postings_are_counted_and_listed_in_small_tasks(spark, data_dir, n_tasks, written):
     assert_matches_statement(log.word_postings(spark, data_dir), "word_postings", data_dir)
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", written[0]) == [str(n_tasks)] * 2
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """A base of three cells, and a log that replaces one, comes too late for another and adds a fourth."""
+    store = CellStore.create(spark, f"{tmp_path}/store")
+    store.load(frame(spark, CELL_WRITES, [cell_write(1, word, 1) for word in "abc"]))
+    store.put(frame(spark, CELL_WRITES, [*[cell_write(2, "a", 2)] * 2, cell_write(0, "b", 9), cell_write(3, "d", 3)]))
+    return store
+
+
+def test_a_compaction_shuffles_and_sorts_its_cells_once(store, written, monkeypatch):
+    monkeypatch.setattr("wordtide.store.cell_files.FILE_CELLS", 3)
+    store.rewrite()
+    assert re.findall(r"- (Exchange|Sort|Window|InMemoryTableScan) ", written[-1]) == ["Window", "Sort", "Exchange"]
+    assert rows_of(decode_cells(store.writes())["word", "n"]) == [("a", 2), ("b", 1), ("c", 1), ("d", 3)]

@@ -12,7 +12,7 @@ other folder holds one unbroken range of keys. A rewrite changes what is read in
 import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -36,6 +36,8 @@ STRAY_MS = 0
 STRETCH_CELLS = 250_000
 FILE_CELLS = 4_000_000
 FOLDERS_PER_LISTING = 256
+# The order of the rows that a task writes to the base.
+BASE_ORDER = ("first_ms", "filed_ms", "row_key")
 
 _PARTS = "_parts.json"
 
@@ -172,13 +174,24 @@ class CellFiles:
         return Rewrite(generation, follows, [part for part in self.parts() if part.generation < generation])
 
     def finish_rewrite(
-        self, rewrite: Rewrite, replaced: Collection[Part], rows: DataFrame, sizes: Mapping[int, int]
+        self,
+        rewrite: Rewrite,
+        replaced: Collection[Part],
+        writes: DataFrame,
+        sizes: Mapping[int, int],
+        resolve: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Write rows, with their `period_sizes`, as stretches of the base, and let these count for some parts."""
+        """Make writes, with their `period_sizes`, into stretches of the base, and let these count for some parts.
+
+        The writes are shuffled once, to the `file` of their cell, and there `resolve` picks the rows to keep.
+        """
         kept = sorted(set(rewrite.parts) - set(replaced))
         stretches = _stretches(sizes, [part.first_ms for part in kept if part.in_base], rewrite.generation)
         if stretches:
-            self._write_base(rewrite, _in_files(self._typed(rows), stretches, sorted(sizes)))
+            rows = resolve(_in_files(writes, stretches, sorted(sizes)))
+            ordered = rows.select(*self._base_schema.names, "first_ms").sortWithinPartitions(*BASE_ORDER)
+            left = self._write_base(rewrite, ordered)
+            stretches = [part._replace(n_cells=left[part.first_ms]) for part in stretches if part.first_ms in left]
         self._publish(rewrite, [*kept, *stretches])
 
     def finish_first_load(self, rewrite: Rewrite, rows: DataFrame) -> None:
@@ -187,10 +200,10 @@ class CellFiles:
         Every period becomes a stretch, whose size is then read from its files' footers. Spark splits the large
         periods among tasks, and the next compaction joins the small ones.
         """
-        dated = self._typed(rows).withColumn("first_ms", _period())
-        self._write_base(rewrite, dated.hint("rebalance", "first_ms"), maxRecordsPerFile=FILE_CELLS)
-        written = self.folder.spark.read.schema(dated.schema).parquet(self._base(rewrite.generation))
-        sizes = sorted(written.groupBy("first_ms").count().collect())
+        dealt = self.typed(rows).withColumn("first_ms", _period()).hint("rebalance", "first_ms")
+        stray_key = F.when(F.col("filed_ms") == STRAY_MS, F.col("row_key"))
+        ordered = dealt.sortWithinPartitions("first_ms", "filed_ms", stray_key)
+        sizes = sorted(self._write_base(rewrite, ordered, maxRecordsPerFile=FILE_CELLS).items())
         self._publish(rewrite, [_logged(period, rewrite.generation)._replace(n_cells=n) for period, n in sizes])
 
     def replaced_files(self) -> Iterator[list[str]]:
@@ -207,13 +220,15 @@ class CellFiles:
             if files := self.files(replaced[start : start + FOLDERS_PER_LISTING]):
                 yield files
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Rows with just the columns and types of the base."""
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._base_schema])
 
-    def _write_base(self, rewrite: Rewrite, dealt: DataFrame, **options: int) -> None:
-        stray_key = F.when(F.col("filed_ms") == STRAY_MS, F.col("row_key"))
-        writer = dealt.sortWithinPartitions("first_ms", "filed_ms", stray_key).write
-        writer.options(**SMALL_PAGES, **options).partitionBy("first_ms").parquet(self._base(rewrite.generation))
+    def _write_base(self, rewrite: Rewrite, ordered: DataFrame, **options: int) -> dict[int, int]:
+        """Write the stretches, and return how many rows each `first_ms` has by its files' footers."""
+        path = self._base(rewrite.generation)
+        ordered.write.options(**SMALL_PAGES, **options).partitionBy("first_ms").parquet(path)
+        return dict(self.folder.spark.read.schema(ordered.schema).parquet(path).groupBy("first_ms").count().collect())
 
     def _publish(self, rewrite: Rewrite, parts: Sequence[Part]) -> None:
         if (self._listed()[0], self._generation) != (rewrite.follows, rewrite.generation):
@@ -267,4 +282,4 @@ def _in_files(rows: DataFrame, stretches: Sequence[Part], periods: Sequence[int]
         n_files += place["n_files"]
     placed = rows.select("*", _period()).join(rows.sparkSession.createDataFrame(pa.Table.from_pylist(places)), "period")
     file = F.col("first_file") + F.pmod(F.xxhash64(*CELL_KEY), "n_files")
-    return placed.repartitionById(n_files, file.cast("int")).select(*rows.columns, "first_ms")
+    return placed.select(*rows.columns, "first_ms", file.cast("int").alias("file")).repartitionById(n_files, "file")

@@ -20,6 +20,7 @@ from wordtide.operators.cells import (
 )
 from wordtide.sources.tables import CELL_KEY, CELL_WRITES
 from wordtide.store.cell_files import (
+    BASE_ORDER,
     KEYED_TIMES,
     STRAY_MS,
     CellFiles,
@@ -140,13 +141,16 @@ class CellStore:
             if corrected is not None:
                 periods.update(period_sizes(_booked(corrected, IMPORTED)))
             replaced = with_their_stretches(rewrite.parts, periods)
-            if replaced or added is None:
-                rows = self._resolved(replaced, added)
-                rows = caches.enter_context(cached(rows if corrected is None else self._corrected(rows, corrected)))
-                sizes = period_sizes(rows)
-            else:
-                rows = added.withColumn("is_current", F.lit(True))
-            self._files.finish_rewrite(rewrite, replaced, rows, sizes)
+            writes = self._files.read(replaced)
+            if added is not None:
+                writes = writes.unionByName(self._files.typed(added.withColumn("is_current", F.lit(None))))
+            if replaced:
+                sizes = period_sizes(writes)
+            resolve = self._resolved
+            if corrected is not None:
+                values = corrected.select(*self.key, filed_time(), F.struct("cell_value").alias("correction"))
+                writes, resolve = writes.unionByName(values, allowMissingColumns=True), self._corrected
+            self._files.finish_rewrite(rewrite, replaced, writes, sizes, resolve)
 
     def files(self) -> list[str]:
         """The data files that count."""
@@ -231,17 +235,15 @@ class CellStore:
         dated = writes.withColumn("batch_time_ms", batch_time_of(F.col("row_key")))
         return dated.where(span.holds("filed_ms") | (filed == STRAY_MS)) if span else dated
 
-    def _settled_and_open(self, parts: Sequence[Part], added: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    def _settled_and_open(self, parts: Sequence[Part]) -> tuple[DataFrame, DataFrame]:
         """The rows of the base whose cells were not written since, and all writes of the other cells.
 
         A stretch without a later write in any of its periods is not even joined.
         """
         logged = [part for part in parts if not part.in_base]
         later, periods = self._files.read(logged), [part.first_ms for part in logged]
-        if added is not None:
-            later = later.unionByName(added.withColumn("is_current", F.lit(None)).select(*later.columns))
         stretches = {part for part in parts if part.in_base}
-        busy = {part for part in stretches if added is not None or part.holds_any(periods)}
+        busy = {part for part in stretches if part.holds_any(periods)}
         quiet = self._files.read(stretches - busy)
         if not busy:
             return quiet, later
@@ -249,21 +251,34 @@ class CellStore:
         settled = quiet.unionByName(rows.join(rewritten, self.key, "left_anti"))
         return settled, later.unionByName(rows.join(rewritten, self.key, "left_semi"))
 
-    def _resolved(self, parts: Sequence[Part], added: DataFrame | None) -> DataFrame:
-        """What the base keeps of some parts: each cell's current write, and each counting job's last."""
-        settled, open_writes = self._settled_and_open(parts, added)
-        job = F.when(F.col("trigger_id").isNotNull(), F.col("writer")).alias("job")
-        version = F.struct(*_VERSION, "writer", "trigger_id")
-        latest = open_writes.groupBy(*self.key, job).agg(F.max(version).alias("latest"))
-        judged = latest.withColumn("is_current", latest.latest == F.max("latest").over(Window.partitionBy(*self.key)))
-        needed = judged.where(F.col("is_current") | F.col("job").isNotNull())
-        return settled.unionByName(needed.select(*self.key, "latest.*", "is_current", filed_time()))
-
-    def _corrected(self, rows: DataFrame, corrected: DataFrame) -> DataFrame:
+    def _resolved(self, dealt: DataFrame) -> DataFrame:
+        """What the base keeps of writes that lie in their files: each cell's current one, and each counting job's last.
+
+        One sort serves both this and the files. A row with a `correction` is no write; it gives that to the writes of
+        its cell as `corrected`.
+        """
+        job, version = F.col("job"), F.struct(*_VERSION, "writer", "trigger_id")
+        rest_of_key = [name for name in reversed(self.key) if name not in BASE_ORDER]
+        in_order = Window.partitionBy(*BASE_ORDER, *rest_of_key, "file").orderBy(
+            job, *map(F.desc, (*_VERSION, "writer", "trigger_id"))
+        )
+        whole_cell = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        facts = {
+            "is_last": F.lag("file").over(in_order).isNull() | ~F.lag(job).over(in_order).eqNullSafe(job),
+            "is_latest": version == F.max(version).over(whole_cell),
+            "is_open": F.max(F.col("is_current").isNull() & F.col("writer").isNotNull()).over(whole_cell),
+        }
+        if "correction" in dealt.columns:
+            facts["corrected"] = F.max("correction").over(whole_cell)
+        judged = dealt.withColumn("job", F.when(F.col("trigger_id").isNotNull(), F.col("writer"))).withColumns(facts)
+        is_current = F.when(F.col("is_open"), F.col("is_latest")).otherwise(F.col("is_current"))
+        return judged.where(F.col("is_last") & (is_current | job.isNotNull())).withColumn("is_current", is_current)
+
+    def _corrected(self, dealt: DataFrame) -> DataFrame:
         """A corrected write gets an id of its own and, if it is current, a later time, so exports see the change."""
-        values = corrected.select(*self.key, F.struct("cell_value").alias("corrected"))
         value = F.col("corrected.cell_value")
-        kept = rows.join(values, self.key, "left").where(F.col("corrected").isNull() | value.isNotNull())
+        writes = self._resolved(dealt).where(F.col("correction").isNull())
+        kept = writes.where(F.col("corrected").isNull() | value.isNotNull())
         differs, written_at = value != F.col("cell_value"), F.col("written_at")
         return kept.withColumns(
             {

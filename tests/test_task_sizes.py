@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_matches_statement, cell_write, frame, make_data, message, physical_plan, rows_of
 from wordtide.operators.cells import decode_cells
 from wordtide.plans import language, log
+from wordtide.plans.store import sender_erasure
 from wordtide.sources.tables import CELL_WRITES, MESSAGES
 from wordtide.store import workspace
 from wordtide.store.cell_store import CellStore
@@ -75,3 +76,10 @@ def test_a_compaction_shuffles_and_sorts_its_cells_once(store, written, monkeypa
     store.rewrite()
     assert re.findall(r"- (Exchange|Sort|Window|InMemoryTableScan) ", written[-1]) == ["Window", "Sort", "Exchange"]
     assert rows_of(decode_cells(store.writes())["word", "n"]) == [("a", 2), ("b", 1), ("c", 1), ("d", 3)]
+
+
+def test_messages_are_shuffled_once_to_be_archived_and_not_at_all_to_be_erased(spark, data_dir, written):
+    fates = sender_erasure(spark, data_dir, "other")
+    assert rows_of(fates.where("word IN ('a', 'id0')").drop("row_key")) == [("a", 400, 300), ("id0", 1, None)]
+    archived, copied = (plan for plan in written if "record_time" in plan)
+    assert (archived.count("- Exchange"), copied.count("- Exchange")) == (1, 0)

@@ -10,7 +10,7 @@ from wordtide.operators.cells import encode_cells
 from wordtide.operators.store_upkeep import compact
 from wordtide.operators.words import words
 from wordtide.sources.tables import CELL_KEY
-from wordtide.store.archive import MessageArchive
+from wordtide.store.archive import MessageArchive, has_copies
 from wordtide.store.cell_store import CellStore
 from wordtide.store.filesystem import Remove
 from wordtide.store.period_log import NO_TIME, Span
@@ -29,8 +29,10 @@ def erase_senders(archive: MessageArchive, store: CellStore, senders: Sequence[b
     is_erased = F.col("msg_key").isin(list(senders)).eqNullSafe(True)
     arrivals = Span.touched(archive.records.read().where(is_erased), "arrival_ms")
     if arrivals:
+        rows = archive.deliveries(_whole_batches(arrivals))
         # An erasure that stopped may have left a row and its copy.
-        rows = archive.deliveries(_whole_batches(arrivals)).distinct()
+        if has_copies(rows):
+            rows = rows.distinct()
         compact(store, remove, NO_TIME, materialize(_recounted(rows.withColumn("is_erased", is_erased)), "recounts"))
         for table in archive.tables:
             table.erase(is_erased, arrivals)

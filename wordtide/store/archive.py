@@ -19,6 +19,11 @@ _COLUMNS = f"{MESSAGES.schema}, arrival_ms bigint, trigger_id bigint, n_deliveri
 _ROW_KEY = [*RECORD_KEY, "trigger_id"]
 
 
+def has_copies(rows: DataFrame) -> bool:
+    """Whether some archived row is there twice, as after an erasure that stopped. Only keys are shuffled."""
+    return not rows.groupBy(*_ROW_KEY).count().where(F.col("count") > 1).isEmpty()
+
+
 class ArchiveTable:
     """Messages by topic and hour of arrival. Files that an erasure replaced are skipped until they are deleted."""
 
@@ -34,9 +39,13 @@ class ArchiveTable:
         rows = self._with_files(arrivals._replace(first=-END_OF_TIME_MS, last=END_OF_TIME_MS))
         tainted = materialize(rows.where(is_erased).select("file").distinct(), "tainted")
         if not tainted.isEmpty():
-            others = rows.where(~is_erased).join(tainted, "file", "left_semi").dropDuplicates(_ROW_KEY)
+            others = rows.where(~is_erased).join(tainted, "file", "left_semi")
             # An earlier attempt may have copied some of them already.
-            self.log.append(others.join(rows.join(tainted, "file", "left_anti"), _ROW_KEY, "left_anti"))
+            if has_copies(rows):
+                copied = rows.join(tainted, "file", "left_anti")
+                self.log.append(others.dropDuplicates(_ROW_KEY).join(copied, _ROW_KEY, "left_anti"))
+            else:
+                self.log.append(others, as_divided=True)
             self._replaced.append(tainted)
 
     def hand_over(self, remove: Remove) -> None:

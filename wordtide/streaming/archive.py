@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import HOUR_MS, round_down
 from wordtide.functions.text import byte_length
 from wordtide.operators.log import arrival_ms
-from wordtide.sources.tables import RECORD_KEY
+from wordtide.sources.tables import PARTITION_KEY, RECORD_KEY
 from wordtide.store.archive import MessageArchive
 from wordtide.store.period_log import Span
 from wordtide.store.workspace import cached
 from wordtide.streaming.job import StreamJob
 
+RECORDS_PER_BLOCK = 2**15
+
 
 class ArchiveJob(StreamJob):
     """Files records, bytes unchanged, by topic and hour of arrival, and notes how often each was delivered.
@@ -26,10 +28,13 @@ class ArchiveJob(StreamJob):
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         records = self.archive.records
-        unique = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_deliveries"))
-        unique = unique.withColumn("trigger_id", F.lit(trigger_id))
+        # A block of offsets is bounded, holds all copies of its records and fills few folders.
+        block = round_down(F.col("msg_offset"), RECORDS_PER_BLOCK)
+        placed = rows.withColumn("block", block).repartition(*PARTITION_KEY, "block")
+        unique = placed.groupBy(*placed.columns).agg(F.count("*").alias("n_deliveries"))
+        unique = unique.drop("block").withColumn("trigger_id", F.lit(trigger_id))
         if records.log.is_empty():
-            records.log.append(unique)
+            records.log.append(unique, as_divided=True)
             return
         with cached(unique):
             if span := Span.touched(unique, "arrival_ms"):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_statement, cell_write, frame, make_data, message, physical_plan, rows_of
 from wordtide.operators.cells import decode_cells
-from wordtide.plans import language, log
+from wordtide.plans import counting, language, log
 from wordtide.plans.store import sender_erasure
 from wordtide.sources.tables import CELL_WRITES, MESSAGES
 from wordtide.store import workspace
@@ -83,3 +83,16 @@ def test_messages_are_shuffled_once_to_be_archived_and_not_at_all_to_be_erased(s
     assert rows_of(fates.where("word IN ('a', 'id0')").drop("row_key")) == [("a", 400, 300), ("id0", 1, None)]
     archived, copied = (plan for plan in written if "record_time" in plan)
     assert (archived.count("- Exchange"), copied.count("- Exchange")) == (1, 0)
+
+
+def test_a_read_shuffles_the_base_once(store, as_if_large):
+    counts = store.cells()
+    assert len(counts.collect()) == 4
+    assert physical_plan(counts).count("ReusedExchange") == 2
+
+
+def test_a_trigger_that_runs_again_stores_no_cell_twice(spark, tmp_path):
+    data_dir = make_data(tmp_path / "data", messages=[[message("a b")], [message("a c")], [message("d")]])
+    counts = counting.stream_resume_compacted(spark, data_dir, f"{tmp_path}/job")
+    assert rows_of(counts["word", "n"]) == [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
+    assert CellStore.open(spark, f"{tmp_path}/job").writes().count() == 4

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -167,13 +169,13 @@ class CellStore:
     def cells(self) -> DataFrame:
         """The current write of every cell. Only the cells that have a write in the log are aggregated."""
         settled, open_writes = self._settled_and_open(self._files.parts())
-        return settled.where("is_current").select(*self.key, *_VERSION).union(current_cells(open_writes, self.key))
+        return settled.select(*self.key, *_VERSION).union(current_cells(open_writes, self.key))
 
     def counts(self, span: Span | None = None) -> DataFrame:
         """`(batch_time_ms, word, n)` of the current counts, as the analyses of series take them: all, or a span's."""
         settled, open_writes = self._settled_and_open(self._files.parts(span))
         wanted = F.col("filed_ms").between(span.first, span.last) if span else F.lit(True)
-        return counts_of(settled.where(wanted & F.col("is_current"))).union(stored_counts(open_writes.where(wanted)))
+        return counts_of(settled.where(wanted)).union(stored_counts(open_writes.where(wanted)))
 
     def scan(
         self, limit: int, keys: KeyRange = ALL_KEYS, reverse: bool = False, words: Sequence[str] | None = None
@@ -236,7 +238,7 @@ class CellStore:
         return dated.where(span.holds("filed_ms") | (filed == STRAY_MS)) if span else dated
 
     def _settled_and_open(self, parts: Sequence[Part]) -> tuple[DataFrame, DataFrame]:
-        """The rows of the base whose cells were not written since, and all writes of the other cells.
+        """The current cells of the base that were not written since, and the writes that compete for the others.
 
         A stretch without a later write in any of its periods is not even joined.
         """
@@ -244,12 +246,16 @@ class CellStore:
         later, periods = self._files.read(logged), [part.first_ms for part in logged]
         stretches = {part for part in parts if part.in_base}
         busy = {part for part in stretches if part.holds_any(periods)}
-        quiet = self._files.read(stretches - busy)
+        columns = [*self.key, *_VERSION, "filed_ms"]
+        later, quiet = later.select(*columns), self._files.read(stretches - busy).where("is_current").select(*columns)
         if not busy:
             return quiet, later
-        rows, rewritten = self._files.read(busy), later.select(*self.key).distinct()
-        settled = quiet.unionByName(rows.join(rewritten, self.key, "left_anti"))
-        return settled, later.unionByName(rows.join(rewritten, self.key, "left_semi"))
+        rows, rewritten = self._files.read(busy).where("is_current").select(*columns), later.select(*self.key)
+        # With the same filters on both, the two joins share one shuffle of each side.
+        has_key = reduce(and_, [F.col(name).isNotNull() for name in self.key])
+        keyed, rewritten = rows.where(has_key), rewritten.where(has_key).distinct()
+        settled = quiet.union(rows.where(~has_key)).unionByName(keyed.join(rewritten, self.key, "left_anti"))
+        return settled, later.unionByName(keyed.join(rewritten, self.key, "left_semi"))
 
     def _resolved(self, dealt: DataFrame) -> DataFrame:
         """What the base keeps of writes that lie in their files: each cell's current one, and each counting job's last.

@@ -97,11 +97,11 @@ class CountJob(StreamJob):
             if self.show or self.connect:
                 caches.enter_context(cached(counts))
             if self.show:
-                self.show(counts)
+                self.show(counts.drop("is_stored"))
             cells = encode_cells(counts.where(F.col("word").isNotNull()))
             if self.connect:
                 send_cells(cells, self.connect)
-            self.store.write(cells, writer, trigger_id, span)
+            self.store.write(cells.where(~F.col("is_stored")), writer, trigger_id, span)
 
     def _earlier_counts(self, span: Span, writer: str, trigger_id: int) -> DataFrame | None:
         """What this job has stored for the span's batches; None if they are all new.
@@ -116,10 +116,14 @@ class CountJob(StreamJob):
 
 
 def _counts(messages: DataFrame, by: list[str], earlier: DataFrame | None, trigger_id: int) -> DataFrame:
-    """The `n` and `written_at` to store for each word of the messages. Earlier counts join the same one shuffle."""
+    """The `n` and `written_at` to store for each word of the messages. Earlier counts join the same one shuffle.
+
+    `is_stored` marks the sums that an earlier attempt at this trigger has stored already.
+    """
     now = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
     if earlier is None:
-        return count_words(messages, *by, split=_words_or_null).withColumn("written_at", now)
+        counts = count_words(messages, *by, split=_words_or_null)
+        return counts.withColumns({"written_at": now, "is_stored": F.lit(False)})
     both = words(messages, *by, split=_words_or_null).unionByName(earlier, allowMissingColumns=True)
     totals = both.groupBy(*by, "word").agg(
         F.count_if(F.col("trigger_id").isNull()).alias("new_n"),
@@ -135,6 +139,7 @@ def _counts(messages: DataFrame, by: list[str], earlier: DataFrame | None, trigg
         (added + F.coalesce("earlier_n", F.lit(0))).alias("n"),
         # After a restart on a host whose clock is behind, the sum must still outrank its part.
         F.greatest(now, F.timestamp_millis(F.unix_millis("earlier_at") + 1)).alias("written_at"),
+        F.col("includes_this").eqNullSafe(True).alias("is_stored"),
     )
 
 

@@ -96,3 +96,8 @@ def test_a_trigger_that_runs_again_stores_no_cell_twice(spark, tmp_path):
     counts = counting.stream_resume_compacted(spark, data_dir, f"{tmp_path}/job")
     assert rows_of(counts["word", "n"]) == [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
     assert CellStore.open(spark, f"{tmp_path}/job").writes().count() == 4
+
+
+def test_phrases_are_counted_in_small_tasks(spark, data_dir, n_tasks, written):
+    assert_matches_statement(language.phrase_counts(spark, data_dir), "phrase_counts", data_dir)
+    assert_split_and_counted_in(n_tasks, written[0])

@@ -35,7 +35,7 @@ def phrase_counts(messages: DataFrame, min_count: int = 3) -> DataFrame:
     """The phrases of two and three consecutive words that recur, and in how many topics."""
     two, three = F.concat("w0", F.lit(" "), "w1"), F.concat("w0", F.lit(" "), "w1", F.lit(" "), "w2")
     phrases = _windows(messages, 3, "topic").select("topic", F.posexplode(F.array(two, three)).alias("pos", "phrase"))
-    return (
+    recurring = (
         phrases.where(F.col("phrase").isNotNull())
         .groupBy("phrase", (F.col("pos") + 2).alias("n_words"), "topic")
         .count()
@@ -43,6 +43,7 @@ def phrase_counts(messages: DataFrame, min_count: int = 3) -> DataFrame:
         .agg(F.sum("count").alias("n"), F.count("*").alias("n_topics"))
         .where(F.col("n") >= min_count)
     )
+    return materialize_in_small_tasks(recurring, "phrases")
 
 
 def word_pairs(messages: DataFrame, reach: int) -> DataFrame:

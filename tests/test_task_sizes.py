@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_statement, cell_write, frame, make_data, message, physical_plan, rows_of
+from wordtide.models.themes import count_blocks
 from wordtide.operators.cells import decode_cells
 from wordtide.plans import counting, language, log
 from wordtide.plans.store import sender_erasure
@@ -101,3 +102,7 @@ def test_a_trigger_that_runs_again_stores_no_cell_twice(spark, tmp_path):
 def test_phrases_are_counted_in_small_tasks(spark, data_dir, n_tasks, written):
     assert_matches_statement(language.phrase_counts(spark, data_dir), "phrase_counts", data_dir)
     assert_split_and_counted_in(n_tasks, written[0])
+
+
+def test_blocks_of_themes_first_fill_the_cores_then_grow_and_then_multiply():
+    assert [count_blocks(n_terms, 10, 4) for n_terms in (1, 30, 50, 240, 241, 24_000)] == [1, 3, 4, 4, 8, 400]

@@ -35,6 +35,8 @@ INITIAL_SPREAD = 0.2
 # Fitting ends when a pass makes the themes more distinct by less than this part.
 MIN_GAIN = 0.04
 TERMS_PER_BLOCK = 2**20
+# Once every core has a block, blocks grow up to so many times, as a larger one needs fewer rows of the model per term.
+MAX_BLOCK_GROWTH = 6
 
 # From the records of a block and its rows of the model to rows of sums.
 BlockSums = Callable[[pa.Table, pa.Table], pa.Table]
@@ -57,7 +59,8 @@ def theme_shares(
     themes = [f"theme_{number}" for number in range(n_themes)]
     texts = _texts(messages, stop_words)
     vocabulary = _vocabulary(texts)
-    n_blocks = math.ceil((texts.agg(F.sum(F.array_size("words") + 1)).first()[0] or 1) / terms_per_block)
+    n_terms = texts.agg(F.sum(F.array_size("words") + 1)).first()[0] or 1
+    n_blocks = count_blocks(n_terms, terms_per_block, messages.sparkSession.sparkContext.defaultParallelism)
     blocks = texts.select(
         F.pmod("draw", F.lit(n_blocks)).alias("block"),
         "minute_end_ms",
@@ -97,6 +100,12 @@ def theme_shares(
     return shares.join(leading, "theme", "left").select("theme", leading_words, "minute_end_ms", "share", "n_records")
 
 
+def count_blocks(n_terms: int, terms_per_block: int, n_cores: int) -> int:
+    """As few blocks of bounded size as keep all cores busy, since every pass sends the model to each block."""
+    n_small = math.ceil(n_terms / terms_per_block)
+    return min(n_small, n_cores * math.ceil(n_small / (MAX_BLOCK_GROWTH * n_cores)))
+
+
 def _texts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The records as `minute_end_ms`, their distinct `words`, and a `draw` that spreads them evenly."""
     unique = records(messages, arrival_minute(), "msg_value").dropna(subset="msg_value")

@@ -106,3 +106,8 @@ def test_phrases_are_counted_in_small_tasks(spark, data_dir, n_tasks, written):
 
 def test_blocks_of_themes_first_fill_the_cores_then_grow_and_then_multiply():
     assert [count_blocks(n_terms, 10, 4) for n_terms in (1, 30, 50, 240, 241, 24_000)] == [1, 3, 4, 4, 8, 400]
+
+
+def test_the_words_of_each_sender_are_counted_in_small_tasks(spark, data_dir, n_tasks, written):
+    assert_matches_statement(language.dominant_senders(spark, data_dir), "dominant_senders", data_dir)
+    assert_split_and_counted_in(n_tasks, written[0])

@@ -100,9 +100,10 @@ def topic_keywords(messages: DataFrame, k: int = 20) -> DataFrame:
 
 def dominant_senders(messages: DataFrame, min_count: int = 10) -> DataFrame:
     """The words of a minute that one sender supplied more than half of."""
-    per_sender = count_words(messages, arrival_minute(), "msg_key", split=nonempty_words)
+    texts = in_small_tasks(messages.select(arrival_minute(), "msg_key", "msg_value"))
+    per_sender = count_words(texts, "minute_end_ms", "msg_key", split=nonempty_words)
     from_sender = F.when(F.col("msg_key").isNotNull(), F.col("n"))
-    return (
+    driven = (
         per_sender.groupBy("minute_end_ms", "word")
         .agg(
             F.sum("n").alias("n"),
@@ -112,6 +113,7 @@ def dominant_senders(messages: DataFrame, min_count: int = 10) -> DataFrame:
         )
         .where((F.col("n") >= min_count) & (2 * F.col("sender_n") > F.col("n")))
     )
+    return materialize_in_small_tasks(driven, "driven_words")
 
 
 def similar_words(messages: DataFrame, rules: DataFrame, reach: int = 2, k: int = 10) -> DataFrame:

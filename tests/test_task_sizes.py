@@ -111,3 +111,10 @@ def test_blocks_of_themes_first_fill_the_cores_then_grow_and_then_multiply():
 def test_the_words_of_each_sender_are_counted_in_small_tasks(spark, data_dir, n_tasks, written):
     assert_matches_statement(language.dominant_senders(spark, data_dir), "dominant_senders", data_dir)
     assert_split_and_counted_in(n_tasks, written[0])
+
+
+def test_pairs_are_counted_in_small_tasks_and_the_session_stays_as_it_was(spark, data_dir, n_tasks, written):
+    settings = spark.conf.getAll
+    assert_matches_statement(language.collocations(spark, data_dir), "collocations", data_dir)
+    assert_split_and_counted_in(n_tasks, written[0])
+    assert spark.conf.getAll == settings

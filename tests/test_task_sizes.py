@@ -13,6 +13,7 @@ from wordtide.plans.store import sender_erasure
 from wordtide.sources.tables import CELL_WRITES, MESSAGES
 from wordtide.store import workspace
 from wordtide.store.cell_store import CellStore
+from wordtide.streaming.counting import CountJob
 
 
 @pytest.fixture
@@ -118,3 +119,16 @@ def test_pairs_are_counted_in_small_tasks_and_the_session_stays_as_it_was(spark,
     assert_matches_statement(language.collocations(spark, data_dir), "collocations", data_dir)
     assert_split_and_counted_in(n_tasks, written[0])
     assert spark.conf.getAll == settings
+
+
+def test_writes_are_sorted_by_a_number_that_tells_their_cells_apart(store):
+    assert set(re.findall(r"SortAggregate\(key=\[(\w+)#", physical_plan(store.cells()))) == {"place"}
+    assert rows_of(decode_cells(store.cells())["word", "n"]) == [("a", 2), ("b", 1), ("c", 1), ("d", 3)]
+
+
+def test_a_counting_job_reads_its_files_in_small_parts(spark, tmp_path, monkeypatch):
+    data_dir = make_data(tmp_path, messages=[[message("a")]], consumer_groups=[[("g", "chat", None)]])
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+    monkeypatch.setattr(CountJob, "process", lambda _, rows, __: seen.append(rows.sparkSession.conf.get(setting)))
+    counting.group_word_counts(spark, data_dir)
+    assert (seen, spark.conf.get(setting, None)) == (["16m"], None)

@@ -42,6 +42,8 @@ IMPORTED = "import"
 # Who wrote a cell and, for a streaming job, in which trigger; and the time that it is filed under.
 _BOOKKEEPING = "writer string, trigger_id bigint, filed_ms bigint"
 _VERSION = ("written_at", "write_id", "cell_value")
+# What a time of thirteen digits leaves free of a long.
+_HASH_BITS = 19
 
 
 class MissingTableError(LookupError):
@@ -169,7 +171,11 @@ class CellStore:
     def cells(self) -> DataFrame:
         """The current write of every cell. Only the cells that have a write in the log are aggregated."""
         settled, open_writes = self._settled_and_open(self._files.parts())
-        return settled.select(*self.key, *_VERSION).union(current_cells(open_writes, self.key))
+        # Spark sorts far faster if the first column tells most rows apart, which no column of the key does.
+        time = F.coalesce(batch_time_of(F.col("row_key")), F.lit(STRAY_MS))
+        place = F.shiftleft(time, _HASH_BITS) + F.pmod(F.hash(*self.key), F.lit(1 << _HASH_BITS))
+        resolved = current_cells(open_writes.withColumn("place", place), ["place", *self.key])
+        return settled.select(*self.key, *_VERSION).union(resolved.drop("place"))
 
     def counts(self, span: Span | None = None) -> DataFrame:
         """`(batch_time_ms, word, n)` of the current counts, as the analyses of series take them: all, or a span's."""

@@ -16,7 +16,7 @@ from wordtide.store.cell_store import CellStore
 from wordtide.store.client import Connect, send_cells
 from wordtide.store.period_log import Span
 from wordtide.store.workspace import cached
-from wordtide.streaming.job import StreamJob
+from wordtide.streaming.job import QUERY_DEFAULTS, StreamJob
 from wordtide.streaming.preview import print_preview
 
 
@@ -47,6 +47,8 @@ class CountJob(StreamJob):
 
     # The source reads only these columns and those that the clock needs.
     message_columns: tuple[str, ...] = ("msg_value",)
+    # A task keeps a count for each cell that its messages feed, which takes many times their stored size.
+    query_defaults = QUERY_DEFAULTS | {"spark.sql.files.maxPartitionBytes": "16m"}
 
     def __init__(
         self,

@@ -132,3 +132,9 @@ def test_a_counting_job_reads_its_files_in_small_parts(spark, tmp_path, monkeypa
     monkeypatch.setattr(CountJob, "process", lambda _, rows, __: seen.append(rows.sparkSession.conf.get(setting)))
     counting.group_word_counts(spark, data_dir)
     assert (seen, spark.conf.get(setting, None)) == (["16m"], None)
+
+
+def test_vocabularies_are_counted_in_small_tasks(spark, data_dir, n_tasks, written):
+    assert_matches_statement(language.topic_word_totals(spark, data_dir), "topic_word_totals", data_dir)
+    assert f"RoundRobinPartitioning({n_tasks})" in written[0]
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", written[0]))) >= n_tasks

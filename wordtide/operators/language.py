@@ -18,17 +18,19 @@ COMMON_MEETINGS = 2_000
 
 def topic_vocabulary(messages: DataFrame) -> DataFrame:
     """Occurrences, messages and exact distinct senders of each word, per topic and over all topics."""
+    texts = in_small_tasks(messages.select("topic", "msg_key", "msg_value"))
     per_sender = (
-        occurrences_and_holders(messages, "topic", "msg_key")
+        occurrences_and_holders(texts, "topic", "msg_key")
         .groupBy("topic", "word", "msg_key")
         .agg(F.count_if("is_occurrence").alias("n"), F.count_if(~F.col("is_occurrence")).alias("n_messages"))
     )
     sums = [F.sum(name).alias(name) for name in ("n", "n_messages")]
     in_topic = per_sender.groupBy("topic", "word").agg(*sums, F.count("msg_key").alias("n_senders"))
     overall = per_sender.groupBy("word").agg(*sums, F.count_distinct("msg_key").alias("n_senders"))
-    return in_topic.select(F.lit(False).alias("all_topics"), "*").unionByName(
+    vocabulary = in_topic.select(F.lit(False).alias("all_topics"), "*").unionByName(
         overall.withColumns({"all_topics": F.lit(True), "topic": F.lit(ALL_TOPICS)})
     )
+    return materialize_in_small_tasks(vocabulary, "vocabulary")
 
 
 def phrase_counts(messages: DataFrame, min_count: int = 3) -> DataFrame:

@@ -120,6 +120,8 @@ def split_joins(monkeypatch, job: Callable[[], DataFrame]) -> set[str]:
     steps, write_table = [], workspace.write_table
     with monkeypatch.context() as patch:
         patch.setattr(workspace, "write_table", lambda rows, path: steps.append(rows) or write_table(rows, path))
+        # The steps are run again below, so an iteration must keep the tables that they read.
+        patch.setattr(workspace.Successive, "store", lambda states, rows: workspace.materialize(rows, states.name))
         steps.append(job())
     keys = []
     for step in steps:

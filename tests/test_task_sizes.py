@@ -138,3 +138,14 @@ def test_vocabularies_are_counted_in_small_tasks(spark, data_dir, n_tasks, writt
     assert_matches_statement(language.topic_word_totals(spark, data_dir), "topic_word_totals", data_dir)
     assert f"RoundRobinPartitioning({n_tasks})" in written[0]
     assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", written[0]))) >= n_tasks
+
+
+def test_links_lie_in_as_few_partitions_as_the_cores_need(spark, data_dir, written):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 211)
+    try:
+        language.word_rank(spark, data_dir, iterations=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    sizes = re.findall(r"hashpartitioning\(source#\w+, slice#\w+, (\d+)\)", written[-1])
+    assert set(sizes) == {str(spark.sparkContext.defaultParallelism)}

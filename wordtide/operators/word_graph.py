@@ -9,9 +9,10 @@ from wordtide.functions.clock import quotient
 from wordtide.functions.text import nonempty_words
 from wordtide.operators.language import both_ways, with_both_sides, word_pairs
 from wordtide.operators.words import count_words
-from wordtide.store.workspace import Successive, cached, materialize
+from wordtide.store.workspace import Successive, cached, materialize, materialize_in_small_tasks
 
 LINKS_PER_SLICE = 20_000
+LINKS_PER_TASK = 8_000_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -22,9 +23,10 @@ def rank_words(
 
     The links are partitioned and sorted once and stay in place; each step moves only scores. The
     commonest words neighbour most of the vocabulary, so their links are cut into slices that spread
-    over the partitions, and every slice gets a copy of the score.
+    over the partitions, and every slice gets a copy of the score. A partition sends one sum for each word
+    that it links to, so there are only as many as the cores and the number of links call for.
     """
-    pairs = materialize(word_pairs(messages, reach=1), "pairs")
+    pairs = materialize_in_small_tasks(word_pairs(messages, reach=1), "pairs")
     strengths = both_ways(pairs).groupBy("word").agg(F.sum("n").alias("strength"), F.count("*").alias("degree"))
     last_slice = quotient(F.col("degree"), links_per_slice).cast("int")
     identified = strengths.withColumns({"id": F.monotonically_increasing_id(), "last_slice": last_slice})
@@ -36,7 +38,11 @@ def rank_words(
     scores = nodes.select("id", "last_slice", F.lit(1 / n_nodes).alias("score"))
     each_slice = F.explode(F.sequence(F.lit(0), "last_slice")).alias("slice")
     checkpoints = Successive("scores")
-    with cached(links.repartition("source", "slice").sortWithinPartitions("source", "slice")) as placed_links:
+    n_cores = messages.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * (links.count() // (n_cores * LINKS_PER_TASK) + 1)
+    with cached(links.repartition(n_tasks, "source", "slice").sortWithinPartitions("source", "slice")) as placed_links:
+        # Only once the cache is filled does the planner know how it is partitioned.
+        placed_links.count()
         for step in range(1, iterations + 1):
             sent = scores.select(F.col("id").alias("source"), each_slice, "score")
             scores = (
